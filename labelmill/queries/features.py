@@ -6,12 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelmill.operators import extent, features, statistics
+from labelmill.operators import extent, features, label_reports, statistics
 from labelmill.plans.catalogue import read_catalogue
 from labelmill.plans.digitise import Digitisation
 from labelmill.plans.refresh import refresh_features
 from labelmill.queries.inputs import catalogue_and_words, stored, working_copy
-from labelmill.schemas import SCALED_COLUMNS
+from labelmill.schemas import LABEL_FIELDS, SCALED_COLUMNS
 from labelmill.session import checkpoint, side_by_side
 from labelmill.sources.stores import Folder
 
@@ -58,6 +58,12 @@ def classifier_rows(spark: SparkSession, folder: str) -> DataFrame:
     return features.usable_rows(features.word_features(words, catalogue))
 
 
+def labelling_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per record, how many stored words survive each stage on the way to the classifier."""
+    catalogue, words = catalogue_and_words(spark, folder)
+    return label_reports.funnel(words, catalogue.candidate_values(LABEL_FIELDS), extent.text_extents(words))
+
+
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The three nested feature sets of every usable word, ready for any learner."""
     return features.feature_lists(classifier_rows(spark, folder))

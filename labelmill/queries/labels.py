@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.operators import label_reports, labels, lines
-from labelmill.operators.extent import text_extents
 from labelmill.queries.inputs import catalogue_and_words, stored, working_copy
 from labelmill.schemas import FIELD_VERSIONS, LABEL_FIELDS
 from labelmill.sources.stores import Folder
@@ -56,12 +55,6 @@ def frequent_unlabelled_words(spark: SparkSession, folder: str) -> DataFrame:
     return label_reports.unlabelled_tokens(words, catalogue.candidate_values(LABEL_FIELDS))
 
 
-def labelling_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record, how many stored words survive each stage on the way to the classifier."""
-    catalogue, words = catalogue_and_words(spark, folder)
-    return label_reports.funnel(words, catalogue.candidate_values(LABEL_FIELDS), text_extents(words))
-
-
 def approx_label_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of how many different words and records stand behind each weak label."""
     catalogue, words = catalogue_and_words(spark, folder)
