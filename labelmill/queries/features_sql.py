@@ -14,6 +14,7 @@ _BOUNDS = ", ".join(
 _SCALED = ", ".join(
     f"({side}0 - min_{side}0) / nullif(max_{side}1 - min_{side}0, 0) AS scaled_{side}0" for side, _ in _SIDES
 )
+_IN_UNIT_RANGE = " AND ".join(f"{column} BETWEEN 0 AND 1" for column in SCALED_COLUMNS)
 
 TEXT_EXTENTS = f"""
 SELECT occid, {_BOUNDS} FROM ocr_words WHERE {_HAS_PAGE} AND {_CLEAR_OF_MARGIN} AND {IS_WORD} GROUP BY occid
@@ -43,8 +44,12 @@ WHERE {" AND ".join(f"{side}0 > min_{side}0" for side, _ in _SIDES)}
 
 CLASSIFIER_ROWS = f"""
 SELECT id, occid, strlen(trim(text, ' '))::int AS text_len, label, {", ".join(SCALED_COLUMNS)}, text
-FROM ({SCALED_FEATURES})
-WHERE {" AND ".join(f"{column} BETWEEN 0 AND 1" for column in SCALED_COLUMNS)}
+FROM ({SCALED_FEATURES}) WHERE {_IN_UNIT_RANGE}
+"""
+
+PLACEABLE_WORDS = f"""
+SELECT * FROM (SELECT id, occid, text, {_SCALED} FROM ocr_words JOIN ({TEXT_EXTENTS}) USING (occid))
+WHERE {IS_WORD} AND {_IN_UNIT_RANGE}
 """
 
 LABELLING_FUNNEL = f"""

@@ -9,6 +9,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from labelmill.operators.catalogue import Catalogue
 from labelmill.schemas import BOX_COLUMNS, TABLES, WORD
+from labelmill.sources.filesystem import FileSystem
 
 
 @contextlib.contextmanager
@@ -32,6 +34,32 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.set(key, value)
 
 
+class Crash(Exception):
+    """Stands for the death of the process at a chosen moment."""
+
+
+def _crash_at(part_of_path: str, published: bool):
+    rename = FileSystem.rename
+
+    def crashing_rename(files: FileSystem, source: str, target: str) -> None:
+        if published or part_of_path not in target:
+            rename(files, source, target)
+        if part_of_path in target:
+            raise Crash(target)
+
+    return mock.patch.object(FileSystem, "rename", crashing_rename)
+
+
+def crash_before_publishing(part_of_path: str):
+    """Within this context, a job dies when it has written such a path's files but not yet made them visible."""
+    return _crash_at(part_of_path, published=False)
+
+
+def crash_after_publishing(part_of_path: str):
+    """Within this context, a job dies right after making such a path visible, before it can note that."""
+    return _crash_at(part_of_path, published=True)
+
+
 @functools.cache
 def stored_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -103,6 +131,11 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | I
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_new_ids(rows: list[dict], folder: str) -> None:
+    ids = {row["id"] for row in rows}
+    assert len(ids) == len(rows) and min(ids) > max(row["id"] for row in stored_rows(folder, "ocr_words"))
+
+
 def word(row_id: int, text: str | None, boxes: Sequence[float] = (20, 20, 500, 400) * 3, **others) -> dict:
     """A stored word of record ``d1`` on a page of 1000 by 800; ``boxes`` are those of area, line and word."""
     scan = {"occid": "d1", "filename": "d1.jpg", "processed": WORD, "x": 1000, "y": 800}
