@@ -19,49 +19,55 @@ from labelmill.schemas import EDGES, LEVELS
 # HTML elements that never have content or an end tag.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_ROLES = frozenset({"ocr_page", "ocr_carea", "ocr_line", "ocrx_word"})
+
+_NAME = r"[a-zA-Z][^\s/>]*+"
 _VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
 
 # One piece of markup and the text after it. Comments, scripts and declarations capture nothing.
 _TOKEN = re.compile(
     rf"""(?:<(?:
-            /([a-z][^\s/>]*+)[^>]*+>?
-          | (?!script\b|style\b)([a-z][^\s/>]*+)
-            (?:[\s/]*+(?:class\s*=\s*({_VALUE})|id\s*=\s*({_VALUE})|title\s*=\s*({_VALUE})
-                        |[^\s/>][^\s/>=]*+(?:\s*=\s*{_VALUE})?))*
+            /({_NAME})[^>]*+>?
+          | [sS](?i:cript\b.*?(?:</script\s*>|\Z)|tyle\b.*?(?:</style\s*>|\Z))
+          | ({_NAME})
+            (?:[\s/]*+(?:[cC](?i:lass)\s*+=\s*+({_VALUE})
+                       | [iI][dD]\s*+=\s*+({_VALUE})
+                       | [tT](?i:itle)\s*+=\s*+({_VALUE})
+                       | [^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE}|)))*
             [\s/]*?(/>|>|\Z)
           | !--.*?(?:-->|\Z)
-          | script.*?(?:</script\s*>|\Z)
-          | style.*?(?:</style\s*>|\Z)
           | [!?/][^>]*+>?
-        ))?
-        ([^<]*+(?:<(?![a-z!?/])[^<]*+)*+)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+        )|)
+        (<(?![a-zA-Z!?/])[^<]*+|[^<]*+)""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 
-_NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)"
-_BOX_PROPERTY = r"bbox (?P<values>[^;]*)"
-_BOX_VALUES = r"^\s*" + r"\s+".join(f"(?P<{edge}>{_NUMBER})" for edge in EDGES) + r"(?:\s|$)"
+_FOUR_NUMBERS = r"^\s*(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:\s+|$)){4}"
 
 
 def parse_boxes(titles: pa.Array) -> dict[str, pa.Array]:
     """The four edges after ``bbox`` in each title; all null unless all four are decimal numbers."""
-    values = pc.struct_field(pc.extract_regex(titles, _BOX_PROPERTY), "values")
-    box = pc.extract_regex(values, _BOX_VALUES)
-    return {edge: pc.struct_field(box, edge).cast(pa.float64()) for edge in EDGES}
+    always_with_box = pc.binary_join_element_wise(titles, "bbox ", ";")
+    from_box_on = pc.list_element(pc.split_pattern(always_with_box, "bbox ", max_splits=1), 1)
+    box = pc.list_element(pc.split_pattern(from_box_on, ";", max_splits=1), 0)
+    sound_box = pc.if_else(pc.match_substring_regex(box, _FOUR_NUMBERS), pc.ascii_ltrim_whitespace(box), None)
+    numbers = pc.ascii_split_whitespace(sound_box)
+    return {edge: pc.list_element(numbers, place).cast(pa.float64()) for place, edge in enumerate(EDGES)}
 
 
-def _attribute(value: str) -> str | None:
-    if not value:
-        return None
-    return unescape(value[1:-1] if value[0] in "'\"" else value)
+def _decoded(attributes: list[str]) -> pa.Array:
+    """Attribute values without their quotes and with entities decoded; null where there was none."""
+    unquoted = (value[1:-1] if value.startswith(("'", '"')) else value or None for value in attributes)
+    return pa.array([unescape(value) if value and "&" in value else value for value in unquoted], pa.string())
 
 
 class Outline:
     """The pages and words of a batch of documents, gathered column by column."""
 
     def __init__(self) -> None:
-        self._ids: list[str | None] = []
-        self._titles: list[str | None] = []
+        self._roles: dict[str, frozenset[str]] = {}
+        self._ids: list[str] = []
+        self._titles: list[str] = []
         self._texts: list[str] = []
         self._words: list[tuple[int, int, int]] = []
         self._pages: list[int] = []
@@ -84,10 +90,13 @@ class Outline:
                     areas, lines, words = outer_scopes.pop()
             elif tag_end:
                 outer = areas, lines, words
-                if "ocr" in classes:
-                    element, roles = len(texts), _attribute(classes).split()
-                    self._ids.append(_attribute(element_id))
-                    self._titles.append(_attribute(title))
+                roles = self._roles.get(classes)
+                if roles is None:
+                    roles = self._roles[classes] = _ROLES.intersection(unescape(classes.strip("'\"")).split())
+                if roles:
+                    element = len(texts)
+                    self._ids.append(element_id)
+                    self._titles.append(title)
                     texts.append("")
                     if "ocrx_word" in roles:
                         found += [(area, line, element) for area, line in lines]
@@ -114,8 +123,7 @@ class Outline:
 
     def columns(self) -> dict[str, pa.Array]:
         """``words``, ``pages`` and ``n_skipped``, each with one entry per document."""
-        ids = pa.array(self._ids, pa.string())
-        boxes = parse_boxes(pa.array(self._titles, pa.string()))
+        ids, boxes = _decoded(self._ids), parse_boxes(_decoded(self._titles))
         members = dict(zip(LEVELS, np.array(self._words, np.int32).reshape(-1, len(LEVELS)).T))
         words = {f"{level}_id": ids.take(members[level]) for level in LEVELS}
         words["text"] = pa.array(self._texts, pa.string()).take(members["word"])

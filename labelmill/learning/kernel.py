@@ -21,6 +21,14 @@ _KERNEL_TOLERANCE = 1e-7
 # Decisions this close to zero are ties; rounding noise must not give equal rows different labels.
 _TIE = 1e-7
 
+# Few enough rows for their features and decisions to stay in the CPU cache.
+_ROWS_PER_STEP = 256
+
+
+def in_steps(rows: np.ndarray, size: int = _ROWS_PER_STEP) -> list[np.ndarray]:
+    """A batch of rows cut into short runs; no rows give one empty run."""
+    return np.split(rows, range(size, len(rows), size))
+
 
 def gaussian_kernel(points: np.ndarray, others: np.ndarray, gamma: float) -> np.ndarray:
     """``exp(-gamma * squared distance)`` between each point and each of the others."""
@@ -71,7 +79,7 @@ def label_moments(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def solve_pairs(moments: np.ndarray, costs: Sequence[float]) -> np.ndarray:
-    """Weights by feature, cost and label pair, each minimising ``|w|²/2 + C * squared errors``.
+    """Weights by label pair, cost and feature, each minimising ``|w|²/2 + C * squared errors``.
 
     The first label of a pair has target 1 and the second -1. The intercept is not penalised.
     """
@@ -84,14 +92,20 @@ def solve_pairs(moments: np.ndarray, costs: Sequence[float]) -> np.ndarray:
     spreads, axes = np.linalg.eigh(scatter)
     slopes = axes @ ((axes.mT @ target) / (np.maximum(spreads, 0)[:, :, None] + 0.5 / np.asarray(costs)))
     intercepts = mean_target[:, :, None] - mean[:, None, :] @ slopes
-    return np.concatenate([slopes, intercepts], axis=1).transpose(1, 2, 0)
+    return np.concatenate([slopes, intercepts], axis=1).mT
 
 
 def vote(features: np.ndarray, weights: np.ndarray, labels: int) -> np.ndarray:
-    """Per row and cost, the label that wins most of its pairs; ties go to the earlier label."""
-    width, costs, pairs = weights.shape
-    first, second = (np.eye(labels, dtype=weights.dtype)[side] for side in np.triu_indices(labels, 1))
-    first_wins = features.astype(weights.dtype, copy=False) @ weights.reshape(width, costs * pairs)
-    np.greater(first_wins, -_TIE, out=first_wins)
-    votes = first_wins.reshape(len(features) * costs, pairs) @ (first - second) + second.sum(axis=0)
-    return votes.argmax(axis=1).reshape(len(features), costs)
+    """Per cost and row, the label that wins most of its pairs; ties go to the earlier label."""
+    pairs, costs, width = weights.shape
+    decisions = weights.reshape(pairs * costs, width) @ features.T.astype(weights.dtype, copy=False)
+    first_wins = (decisions > -_TIE).view(np.uint8).reshape(pairs, costs * len(features))
+    # Each label starts as the winner of all pairs in which it comes second.
+    votes = np.repeat(np.arange(labels, dtype=np.uint8)[:, None], costs * len(features), axis=1)
+    for label in range(labels - 1):
+        against_later, first_wins = first_wins[: labels - 1 - label], first_wins[labels - 1 - label :]
+        votes[label] += against_later.sum(axis=0, dtype=np.uint8)
+        votes[label + 1 :] -= against_later
+    # With the label in the low byte, a plain maximum finds the winner far faster than argmax does.
+    standings = (votes.astype(np.uint16) << 8) | ~np.arange(labels, dtype=np.uint8)[:, None]
+    return (~standings.max(axis=0).astype(np.uint8)).reshape(costs, len(features))

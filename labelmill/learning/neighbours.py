@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from labelmill.learning.kernel import in_steps
 from labelmill.learning.training import as_points
 
 MAX_PROTOTYPES = 8_192
@@ -44,9 +45,8 @@ def nearest_neighbour_prediction(
     centres, votes = as_points(prototypes[: len(columns)]), as_points(prototypes[len(columns) :])
 
     def predict(*features: pa.Array) -> pa.Array:
-        points = as_points(features)
-        parts = np.split(points, range(_ROWS_PER_SEARCH, len(points), _ROWS_PER_SEARCH))
-        return pa.array(labels).take(np.concatenate([_poll(part, centres, votes, neighbours) for part in parts]))
+        steps = in_steps(as_points(features), _ROWS_PER_SEARCH)
+        return pa.array(labels).take(np.hstack([_poll(step, centres, votes, neighbours) for step in steps]))
 
     return F.arrow_udf(predict, StringType())(*columns)
 

@@ -64,5 +64,5 @@ def load_results(folder: Folder) -> SavedResults:
     settings = Settings(row.feature_set, row.c, row.gamma)
     landmarks = np.reshape(row.landmarks, (-1, len(settings.columns)))
     kernel = KernelMap(row.kernel_gamma, landmarks, np.reshape(row.whitening, (len(landmarks), len(landmarks))))
-    weights = np.reshape(row.weights, (kernel.width, 1, math.comb(len(row.labels), 2)))
+    weights = np.reshape(row.weights, (math.comb(len(row.labels), 2), 1, kernel.width))
     return SavedResults(KernelClassifier(settings, row.labels, kernel, weights), row.accuracy, save)

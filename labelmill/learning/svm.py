@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from labelmill.learning.kernel import LANDMARKS, KernelMap, vote
+from labelmill.learning.kernel import LANDMARKS, KernelMap, in_steps, vote
 from labelmill.learning.training import TrainingSet, as_points
 from labelmill.operators.features import FEATURE_SETS
 
@@ -56,7 +56,8 @@ class KernelClassifier:
             return F.lit(None).cast("string")
 
         def predict(*columns: pa.Array) -> pa.Array:
-            return pa.array(labels).take(vote(kernel.features(as_points(columns)), weights, len(labels))[:, 0])
+            answers = [vote(kernel.features(step), weights, len(labels)) for step in in_steps(as_points(columns))]
+            return pa.array(labels).take(np.hstack(answers)[0])
 
         return F.arrow_udf(predict, StringType())(*self.settings.columns)
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.learning.kernel import LANDMARKS, KernelMap, label_moments, solve_pairs, vote
+from labelmill.learning.kernel import LANDMARKS, KernelMap, in_steps, label_moments, solve_pairs, vote
 from labelmill.operators.features import FEATURE_SETS
 from labelmill.session import side_by_side
 
@@ -26,9 +26,6 @@ _LANDMARK_CANDIDATES = 1_024
 # How many partial sums one task adds up.
 _FAN_IN = 16
 
-# Rows per step within a task, few enough for their features and decisions to stay in the CPU cache.
-_ROWS_PER_VOTE = 256
-
 NO_FOLD = -1
 
 
@@ -91,7 +88,7 @@ class TrainingSet:
         held_out: Sequence[int] = (NO_FOLD,),
         precision: type = np.float64,
     ) -> list[np.ndarray]:
-        """For each kernel with its costs: weights by held-out fold, feature, cost and label pair."""
+        """For each kernel with its costs: weights by held-out fold, label pair, cost and feature."""
         labels, pairs = len(self.labels), math.comb(len(self.labels), 2)
         widths = [kernel.width for kernel in kernels]
 
@@ -110,7 +107,7 @@ class TrainingSet:
         per_kernel = self._moments(kernels).repartitionById(tasks, "kernel").groupBy("kernel")
         solved = per_kernel.applyInArrow(solve, "kernel bigint, weights binary").toArrow()
         found = dict(zip(solved["kernel"].to_pylist(), solved["weights"]))
-        shapes = [(len(held_out), width, len(values), pairs) for width, values in zip(widths, costs)]
+        shapes = [(len(held_out), pairs, len(values), width) for width, values in zip(widths, costs)]
         return [
             np.frombuffer(found[number].as_buffer() if pairs else b"", precision).reshape(shape)
             for number, shape in enumerate(shapes)
@@ -126,10 +123,8 @@ class TrainingSet:
             right = np.zeros(shape, np.int64)
             for fold, points, targets in (part for batch in batches for part in _by_fold(batch, labels)):
                 for number, (kernel, model) in enumerate(zip(kernels, models[fold].value)):
-                    for start in range(0, len(points), _ROWS_PER_VOTE):
-                        rows = slice(start, start + _ROWS_PER_VOTE)
-                        answers = vote(kernel.features(points[rows]), model, len(labels))
-                        right[number] += (answers == targets[rows, None]).sum(axis=0)
+                    answers = [vote(kernel.features(step), model, len(labels)) for step in in_steps(points)]
+                    right[number] += (np.hstack(answers) == targets).sum(axis=1)
             numbers, costs = np.indices(shape).reshape(2, -1)
             yield pa.RecordBatch.from_pydict({"kernel": numbers, "cost": costs, "n_right": right.ravel()})
 

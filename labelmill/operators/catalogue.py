@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from labelmill.operators.partitioning import salted_join
 from labelmill.operators.relational import conform, number_rows, update_from
 from labelmill.schemas import IMAGES, RAW_LABELS, RECORDS
+from labelmill.session import scratch_table
 
 CATALOGUE_TABLES = ("occurrences", "images", "rawlabels")
 
@@ -53,6 +54,13 @@ class Catalogue:
         paired = salted_join(scans, self.open_records(), ["occid"], like=self.images)
         return paired.selectExpr("url", "rawstr", "* EXCEPT (url, rawstr)")
 
+    def candidate_rows(self, columns: Sequence[str]) -> DataFrame:
+        """``occid`` and ``columns`` of all candidates, stored so that a join with words knows their size.
+
+        Spark takes the result of a join to be huge, and would rather broadcast the words than that.
+        """
+        return scratch_table(self.candidates().selectExpr("occid", *columns), "candidates")
+
     def candidate_values(self, columns: Sequence[str]) -> DataFrame:
         """The distinct values of ``occid`` and ``columns`` among the candidates."""
         values = self.open_records().selectExpr("occid", *columns)

@@ -51,12 +51,6 @@ def text_extents(words: DataFrame, rules: PageRules = PageRules()) -> DataFrame:
     return counted.groupBy("occid").agg(*map(F.expr, bounds))
 
 
-def widest_extents(extents: DataFrame) -> DataFrame:
-    """Combine several extents of one record, such as a stored one and that of newly arrived words."""
-    bounds = (f"{bound}({bound}_{column}) AS {bound}_{column}" for column, bound in _BOUNDS.items())
-    return extents.groupBy("occid").agg(*map(F.expr, bounds))
-
-
 def extent_losses(words: DataFrame, rules: PageRules = PageRules()) -> DataFrame:
     """Per scan, its rows by the first rule of ``text_extents`` that they fail."""
     fate = (

@@ -18,6 +18,7 @@ from labelmill.operators.partitioning import spread
 from labelmill.schemas import BOX_COLUMNS, EDGES, ELEMENT_IDS, LEVELS, WORDS
 
 WORD_FIELDS = (*ELEMENT_IDS, "text", *BOX_COLUMNS)
+VERDICT_COLUMNS = ("path", "status", "n_words", "n_bad", "n_skipped")
 
 _PAGE = StructType([StructField("page_id", StringType()), *(StructField(e, DoubleType()) for e in EDGES)])
 _OUTLINE_COLUMNS = (
@@ -65,7 +66,7 @@ def parse_documents(rows: DataFrame) -> DataFrame:
 
 def parse_files(hocr_files: DataFrame, *kept: str) -> DataFrame:
     """``parse_documents`` over a whole table of files, keeping ``path`` and the named columns."""
-    return parse_documents(spread(hocr_files.select("path", *kept, "hocr"), "path"))
+    return parse_documents(spread(hocr_files, "path").selectExpr("path", *kept, "hocr"))
 
 
 def word_rows(documents: DataFrame, *kept: str) -> DataFrame:
@@ -90,11 +91,6 @@ def page_sizes(documents: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(documents: DataFrame) -> DataFrame:
-    """One row per parsed file with its status and word counts."""
-    return documents.select("path", "status", "n_words", "n_bad", "n_skipped")
-
-
 def daily_intake(documents: DataFrame) -> DataFrame:
     """Per UTC day of ``modified``, the parsed files by status and the words of the usable ones."""
     # Whole days since the epoch, so that the session's time zone plays no part.

@@ -21,10 +21,6 @@ _FUNNEL_STAGES = ("compared", "matched", "labelled", "scaled", "usable")
 
 def field_coverage(words: DataFrame, records: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
     """Per field, in how many records OCR recovers its value, and how many words it matches and labels."""
-
-    def per_field(aggregate: str, name: str) -> Column:
-        return F.expr(f"array({', '.join(aggregate.format(n) for n in range(len(fields)))}) AS {name}")
-
     filled = records.withColumn("filled", F.expr(as_bits(f"trim({field}) <> ''" for field in fields)))
     compared = label_words(words.select("id", "occid", "text"), filled, fields, ["filled"])
     # Words without a match need not be told apart, so they fold into one row before the shuffle.
@@ -33,16 +29,22 @@ def field_coverage(words: DataFrame, records: DataFrame, fields: Sequence[str] =
         F.expr("bit_or(matches) AS matches"),
         F.expr("bit_or(if(bit_count(matches) = 1, matches, 0L)) AS labels"),
     )
-    per_record = per_word.groupBy("occid").agg(
-        F.expr("bit_or(filled) AS filled"),
-        per_field("sum(bit_get(matches, {}))", "matched"),
-        per_field("sum(bit_get(labels, {}))", "labelled"),
+    # One row per record, and one per pattern of matches among the words, from the same pass.
+    units = per_word.groupingSets([["occid"], ["matches", "labels"]], "occid", "matches", "labels").agg(
+        F.expr("bit_or(filled) AS filled"), F.expr("bit_or(matches) AS found"), F.expr("count(*) AS n_words")
     )
-    totals = per_record.agg(
-        per_field("count_if(bit_get(filled, {}) = 1)", "n_records_filled"),
-        per_field("count_if(matched[{}] > 0)", "n_records_found"),
-        per_field("coalesce(sum(matched[{}]), 0)", "n_words_matched"),
-        per_field("coalesce(sum(labelled[{}]), 0)", "n_words_labelled"),
+    patterns = units.groupBy("filled", "found", "labels").agg(
+        F.expr("count(occid) AS n_records"), F.expr("sum(if(occid IS NULL, n_words, 0)) AS n_words")
+    )
+
+    def per_field(count: str, bits: str) -> str:
+        return f"array({', '.join(f'ifnull(sum({count} * bit_get({bits}, {n})), 0)' for n in range(len(fields)))})"
+
+    totals = patterns.selectExpr(
+        f"{per_field('n_records', 'filled')} AS n_records_filled",
+        f"{per_field('n_records', 'found')} AS n_records_found",
+        f"{per_field('n_words', 'found')} AS n_words_matched",
+        f"{per_field('n_words', 'labels')} AS n_words_labelled",
     )
     names = _name_array(fields).alias("field")
     report = totals.select(F.inline(F.arrays_zip(names, *totals.columns)))
@@ -52,15 +54,13 @@ def field_coverage(words: DataFrame, records: DataFrame, fields: Sequence[str] =
 def field_conflicts(words: DataFrame, records: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
     """Per pair of fields, the words and records in which both match and so cancel the label."""
     compared = label_words(words.select("id", "occid", "text"), records, fields)
-    matching = F.filter(_name_array(fields), lambda _, place: F.bit_get("matches", place) == 1)
-    ambiguous = compared.where("bit_count(matches) > 1").select("id", "occid", matching.alias("fields"))
-    conflicts = (
-        ambiguous.withColumn("field_a", F.explode("fields"))
-        .withColumn("field_b", F.explode("fields"))
-        .where("field_a < field_b")
-    )
+    conflicts = compared.where("bit_count(matches) > 1")
+    for side in "ab":
+        each_field = F.posexplode(_name_array(fields)).alias(f"bit_{side}", f"field_{side}")
+        conflicts = conflicts.select("*", each_field).where(f"bit_get(matches, bit_{side}) = 1")
     pair = ("field_a", "field_b")
-    per_word = conflicts.groupBy(*pair, "occid", "id").agg(F.expr("any(size(fields) = 2) AS only_pair"))
+    only_pair = F.expr("any(bit_count(matches) = 2) AS only_pair")
+    per_word = conflicts.where("field_a < field_b").groupBy(*pair, "occid", "id").agg(only_pair)
     return per_word.groupBy(*pair).agg(
         F.expr("count(*) AS n_words"),
         F.expr("count(DISTINCT occid) AS n_records"),

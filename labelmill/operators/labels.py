@@ -48,20 +48,22 @@ def sole_field(matches: str, fields: Fields) -> Column:
 def _searchable(field: str, fields: Fields) -> str:
     if not isinstance(fields, Mapping):
         return f"lower({field})"
-    versions = ", ".join(f"lower({column})" for column in fields[field])
-    return f"concat_ws({_VERSION_SEPARATOR}, array_distinct(array({versions})))"
+    first, *others = fields[field]
+    # Most versions repeat the first, and need not be searched again.
+    versions = [first, *(f"if({other} = {first}, NULL, {other})" for other in others)]
+    return f"concat_ws({_VERSION_SEPARATOR}, {', '.join(f'lower({version})' for version in versions)})"
 
 
-def _paired(words: DataFrame, records: DataFrame, fields: Fields, carried: Sequence[str]) -> DataFrame:
-    """Each word beside each row of its record. Case is folded before the join, once per row."""
+def _paired(words: DataFrame, kept: Column, records: DataFrame, fields: Fields, carried: Sequence[str]) -> DataFrame:
+    """Each kept word beside each row of its record. Case is folded before the join, once per row."""
     values = records.selectExpr("occid", *carried, *(f"{_searchable(f, fields)} AS _in_{f}" for f in fields))
-    return salted_join(words, values, ["occid"]).withColumn("token", token("text"))
+    return salted_join(words.where(kept).withColumn("token", token("text")), values, ["occid"], like=words)
 
 
 def field_matches(words: DataFrame, records: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
     """Per word and record row, ``in_<field>``: the field's value if it contains the word, else null."""
-    texts = words.select("id", "occid", "text").where(has_several_bytes("text"))
-    return _paired(texts, records, fields, fields).selectExpr(
+    texts = words.select("id", "occid", "text")
+    return _paired(texts, has_several_bytes("text"), records, fields, fields).selectExpr(
         "id", "occid", "text", *(f"if(contains(_in_{f}, token), {f}, NULL) AS in_{f}" for f in fields)
     )
 
@@ -79,7 +81,7 @@ def label_words(
 
     Specks and markers give no row. ``carried`` names record columns to keep as well.
     """
-    paired = _paired(words.where(is_word("text")), records, fields, carried)
+    paired = _paired(words, is_word("text"), records, fields, carried)
     matches = as_bits(f"contains(_in_{field}, token)" for field in fields)
     compared = paired.selectExpr(*words.columns, *carried, "token", f"{matches} AS matches")
     return compared.withColumn("label", sole_field("matches", fields))

@@ -12,9 +12,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
-from labelmill.functions.similarity import SCORERS, NameBlock, ratio_score
+from labelmill.functions.similarity import SCORERS, NameBlock
 from labelmill.functions.text import normalise_name, spelling, strip_noise
 from labelmill.operators.partitioning import busy_partitions, salted_join
 from labelmill.operators.relational import drop_repeated
@@ -54,7 +53,14 @@ def best_per(key: str, matches: DataFrame, top: int = 1) -> DataFrame:
     return matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
 
-def _distinct_spellings(spelled: DataFrame) -> DataFrame:
+def counted_strings(strings: DataFrame) -> DataFrame:
+    """Each distinct non-null ``array_to_string`` with ``n_rows`` and its ``spelling``."""
+    counted = strings.dropna(subset="array_to_string").groupBy("array_to_string")
+    return counted.agg(F.expr("count(*) AS n_rows")).withColumn("spelling", spelling("array_to_string"))
+
+
+def distinct_spellings(spelled: DataFrame) -> DataFrame:
+    """The distinct non-empty values of ``spelling``, spread over all cores: they are short but costly to score."""
     spellings = spelled.select("spelling").distinct()
     return spellings.repartition(busy_partitions(spelled), F.xxhash64("spelling")).where("spelling <> ''")
 
@@ -100,16 +106,17 @@ class NameMatcher:
         """Every row of ``strings`` with ``clean_text`` and the best match for its ``array_to_string``."""
         cleaned = strings.withColumn("clean_text", strip_noise("array_to_string"))
         spelled = cleaned.withColumn("spelling", normalise_name("clean_text"))
-        best = self._scored(_distinct_spellings(spelled), top=1)
+        best = self.score(distinct_spellings(spelled), top=1)
         return salted_join(spelled, best, ["spelling"], "left").select(*cleaned.columns, *MATCH_COLUMNS)
 
     def shortlist(self, strings: DataFrame, top: int = 3) -> DataFrame:
         """The ``top`` matches of each distinct string, with their rank and the string's number of rows."""
-        counted = _counted_strings(strings)
-        ranked = salted_join(counted, self._scored(_distinct_spellings(counted), top), ["spelling"])
+        counted = counted_strings(strings)
+        ranked = salted_join(counted, self.score(distinct_spellings(counted), top), ["spelling"])
         return ranked.select("array_to_string", "rank", *MATCH_COLUMNS, "n_rows")
 
-    def _scored(self, spellings: DataFrame, top: int) -> DataFrame:
+    def score(self, spellings: DataFrame, top: int) -> DataFrame:
+        """The ``top`` matches of each of some distinct, non-empty spellings, with their ``rank``."""
         if not self._in_one_block:
             return best_per("spelling", self._scored_by_block(checkpoint(spellings), top), top)
         choices, scorer, cutoff = self._choices, self.scorer, self.cutoff
@@ -152,43 +159,3 @@ def _in_blocks(rows: DataFrame, text: str, size: int) -> tuple[DataFrame, str]:
     counts = banded.groupBy("band").count().collect() or [(0, 1)]
     blocks = f"map({', '.join(f'{band}, {math.ceil(count / size)}' for band, count in counts)})"
     return banded.selectExpr("*", f"int(pmod(xxhash64({text}), {blocks}[band])) AS block"), blocks
-
-
-def _counted_strings(strings: DataFrame) -> DataFrame:
-    counted = strings.dropna(subset="array_to_string").groupBy("array_to_string")
-    return counted.agg(F.expr("count(*) AS n_rows")).withColumn("spelling", spelling("array_to_string"))
-
-
-def _with_signatures(rows: DataFrame, text: str, count: int, size: int) -> DataFrame:
-    """One row per signature: the ``size`` letter pairs of the text that come first in a random order.
-
-    Two texts share a signature with about the ``size``-th power of their share of common letter pairs.
-    """
-    padded = f"concat(' ', {text}, ' ')"
-    pairs = f"array_distinct(transform(sequence(1, char_length({text}) + 1), n -> hash(substr({padded}, n, 2))))"
-    first_pairs = f"slice(sort_array(transform(pairs, pair -> hash(pair, shuffle))), 1, {size})"
-    signatures = f"transform(sequence(1, {count}), shuffle -> xxhash64({first_pairs}))"
-    return rows.selectExpr("*", f"{pairs} AS pairs").selectExpr(*rows.columns, f"explode({signatures}) AS signature")
-
-
-def _ratio_scores(texts: pa.Array, names: pa.Array) -> pa.Array:
-    return pa.array(map(ratio_score, texts.to_pylist(), names.to_pylist()), pa.int32())
-
-
-def approximate_matches(
-    strings: DataFrame, name_catalogue: DataFrame, cutoff: int = CUTOFF, signatures: int = 32, size: int = 3
-) -> DataFrame:
-    """A match for each distinct string, scoring only names that share a MinHash signature with it.
-
-    The work follows the number of similar pairs instead of the size of the catalogue. Scores are
-    true ``ratio`` scores, but a few good matches are missed; more ``signatures`` miss fewer.
-    """
-    counted = _counted_strings(strings)
-    texts = _with_signatures(_distinct_spellings(counted), "spelling", signatures, size)
-    names = _with_signatures(match_choices(name_catalogue), "name", signatures, size)
-    similar = salted_join(texts, names, ["signature"]).drop("signature").distinct()
-    # Marked as non-deterministic only so that the filter does not make Spark score each pair twice.
-    score = F.arrow_udf(_ratio_scores, IntegerType()).asNondeterministic()
-    scored = similar.withColumn("score", score("spelling", "name")).where(F.col("score") >= cutoff)
-    matched = salted_join(counted, best_per("spelling", scored), ["spelling"], "left")
-    return matched.select("array_to_string", "n_rows", *MATCH_COLUMNS)

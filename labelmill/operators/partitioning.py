@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot if it has more rows than one slice should hold.
@@ -14,6 +15,10 @@ ROWS_PER_SLICE = 100_000
 _SAMPLED_ROWS_PER_SLICE = 100
 _MAX_HOT_KEYS = 1_000
 _MAX_SLICES = 8_192
+_KNOWN_SLICES: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], str]] = WeakKeyDictionary()
+
+# A lookup side within this stored size per task is hashed, which saves sorting the larger side.
+_MAX_HASHED_BYTES_PER_TASK = 8 << 20
 
 # Spark does not cut input files into pieces below this size, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -24,24 +29,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the size up to which the session broadcasts a join side."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, key: Column | str) -> DataFrame:
     """Give every core a share of an input that is too small for Spark to split. Others pass unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES // 2:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores, key)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def busy_partitions(rows: DataFrame) -> int:
     """How many partitions to ask for where rows are small but costly, so that none are coalesced."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(rows.sparkSession.sparkContext.defaultParallelism, _shuffle_partitions(rows))
 
 
 def salted_join(
@@ -53,23 +55,28 @@ def salted_join(
     like: DataFrame | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which no key of ``rows`` lands in a single task.
+    """An inner, left, semi or anti join in which no hot key of ``rows`` lands in a single task.
 
-    The rows of a hot key are cut into slices, and each slice meets its own copy of that key's
-    ``lookup`` rows, so the result is that of a plain join. The slice is part of the join key even
-    if no key is hot. Both sides then have a shuffle of their own, which adaptive execution needs to
-    split any skew that is left, including skew in ``lookup``.
+    If either side is within the session's broadcast limit, this is a plain join. Otherwise the rows of
+    each hot key are cut into slices, and each slice meets its own copy of that key's ``lookup`` rows.
+    The slice is part of the join key even if no key is hot. Both sides then have a shuffle of their
+    own, which adaptive execution needs to split any skew that is left, including skew in ``lookup``.
 
-    ``like`` is a cheaper DataFrame with the same spread of keys, such as the table that ``rows``
-    was derived from. It is only used to find the hot keys.
+    ``like`` is a cheaper DataFrame with the same spread of keys, such as the table that ``rows`` was
+    derived from. It stands in for ``rows`` in finding sizes and hot keys, and never affects the result.
     """
     like = rows if like is None else like
+    size, lookup_size = estimated_bytes(like), estimated_bytes(lookup)
     helpers = []
-    if not (fits_broadcast(like) or fits_broadcast(lookup)):
-        slices = _slices_per_key(like, on)
-        # Unlike a random number, the partition of a row is the same when a lost task is run again.
-        rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {slices}) AS _slice")
+    if min(size, lookup_size) > rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        slices = _slices_per_key(like, tuple(on))
+        # Unlike a random number, this salt is the same when a lost task is run again. The partition
+        # tells wholly equal rows apart.
+        salt = f"hash(spark_partition_id(), `{rows.columns[0]}`)"
+        rows = rows.selectExpr("*", f"pmod({salt}, {slices}) AS _slice")
         lookup = lookup.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _slice")
+        if lookup_size <= min(size, _MAX_HASHED_BYTES_PER_TASK * _shuffle_partitions(rows)):
+            lookup = lookup.hint("shuffle_hash")
         helpers.append("_slice")
     if not null_safe:
         return rows.join(lookup, [*on, *helpers], how).drop(*helpers)
@@ -78,14 +85,21 @@ def salted_join(
     return rows.join(lookup, ["_key", *helpers], how).drop("_key", *helpers)
 
 
-def _slices_per_key(rows: DataFrame, on: Sequence[str]) -> str:
-    """An SQL expression for the number of slices of a row's key: 1 unless the key is hot."""
-    key = f"xxhash64({', '.join(on)})"
+def _slices_per_key(rows: DataFrame, on: tuple[str, ...]) -> str:
+    """SQL for the number of slices of a row's key. Several joins like one DataFrame look only once."""
+    known = _KNOWN_SLICES.setdefault(rows, {})
+    if on not in known:
+        key = f"xxhash64({', '.join(on)})"
+        hot = _hot_keys(rows.selectExpr(*on), key)
+        # Several slices per partition, because slices are hashed to partitions and few would land unevenly.
+        needed = max(math.ceil(max(hot.values(), default=0) / ROWS_PER_SLICE), 16 * busy_partitions(rows))
+        listed = ", ".join(f"{value}L" for value in hot)
+        known[on] = f"if({key} IN ({listed}), {min(needed, _MAX_SLICES)}, 1)" if hot else "1"
+    return known[on]
+
+
+def _hot_keys(rows: DataFrame, key: str) -> dict[int, float]:
+    """The hottest values of ``key`` with their estimated numbers of rows."""
     share = min(1.0, _SAMPLED_ROWS_PER_SLICE / ROWS_PER_SLICE)
-    counts = rows.select(*on).sample(share, seed=0).groupBy(F.expr(key)).count()
-    hot = counts.where(F.col("count") > ROWS_PER_SLICE * share).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    if not hot:
-        return "1"
-    needed = math.ceil(hot[0]["count"] / share / ROWS_PER_SLICE)
-    slices = min(max(needed, busy_partitions(rows)), _MAX_SLICES)
-    return f"if({key} IN ({', '.join(f'{row[0]}L' for row in hot)}), {slices}, 1)"
+    counts = rows.sample(share, seed=0).groupBy(F.expr(key)).agg(F.expr(f"count(*) / {share}D AS n_rows"))
+    return dict(counts.where(f"n_rows > {ROWS_PER_SLICE}").orderBy(F.desc("n_rows")).take(_MAX_HOT_KEYS))

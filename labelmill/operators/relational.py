@@ -19,12 +19,8 @@ _PLACE_BITS = 33
 def conform(rows: DataFrame, schema: StructType, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Fit rows to a target table: rename and cast what they have, and fill the rest with nulls."""
     sources = {(renames or {}).get(name, name).lower(): f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(
-        *(
-            f"CAST({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in schema
-        )
-    )
+    values = {field: sources.get(field.name.lower(), "NULL") for field in schema}
+    return rows.selectExpr(*(f"CAST({values[f]} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
 def largest(column: str, *tables: DataFrame) -> int | None:

@@ -6,23 +6,22 @@ whole or not at all, and one that is already there is kept, so tasks and runs ca
 
 from __future__ import annotations
 
-import os
 import subprocess
-import uuid
 from collections.abc import Callable, Iterator
 from http.client import HTTPException
+from io import BytesIO
 from urllib.parse import urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.functions.filenames import HOCR_FOLDER, IMAGE_FOLDER, image_path
+from labelmill.functions.filenames import image_path
 from labelmill.functions.image_header import image_size
 from labelmill.operators.partitioning import busy_partitions
 from labelmill.session import scratch_table
+from labelmill.sources.filesystem import FileSystem, TaskFolder
 
 _DOWNLOAD_SECONDS = 120
 _RECOGNITION_SECONDS = 600
@@ -49,49 +48,27 @@ def run_tesseract(image: bytes) -> bytes:
     return done.stdout
 
 
-class _ScanFolder:
-    """The target folder as one task sees it."""
-
-    def __init__(self, root: str):
-        location = root.replace("s3a://", "s3://") if urlsplit(root).scheme else os.path.abspath(root)
-        self._files, self._root = fs.FileSystem.from_uri(location)
-        for subfolder in (IMAGE_FOLDER, HOCR_FOLDER):
-            self._files.create_dir(f"{self._root}/{subfolder}")
-
-    def has(self, path: str) -> bool:
-        return self._files.get_file_info(f"{self._root}/{path}").is_file
-
-    def read(self, path: str) -> bytes:
-        with self._files.open_input_file(f"{self._root}/{path}") as file:
-            return file.read()
-
-    def write(self, path: str, content: bytes) -> None:
-        unfinished = f"{self._root}/_writing-{uuid.uuid4().hex}"
-        with self._files.open_output_stream(unfinished) as file:
-            file.write(content)
-        self._files.move(unfinished, f"{self._root}/{path}")
-
-
 def _acquire(
-    scan: dict, folder: _ScanFolder, fetch: Callable[[str], bytes], recognise: Callable[[bytes], bytes]
+    scan: dict, folder: TaskFolder, fetch: Callable[[str], bytes], recognise: Callable[[bytes], bytes]
 ) -> tuple[str, str | None]:
     """Bring one scan as far as it goes; return its outcome and, for a failure, the error."""
     if folder.has(scan["hocr_path"]) and folder.has(scan["image_path"]):
         return "already_there", None
     if folder.has(scan["image_path"]):
-        image = folder.read(scan["image_path"])
+        with folder.open(scan["image_path"]) as file:
+            image = file.read()
     else:
         try:
             image = scan["content"] if image_size(scan["content"] or b"") else fetch(scan["url"])
         except _SCAN_ERRORS as error:
             return "download_failed", str(error)
-        folder.write(scan["image_path"], image)
+        folder.write(scan["image_path"], BytesIO(image))
     if not folder.has(scan["hocr_path"]):
         try:
             document = recognise(image)
         except _SCAN_ERRORS as error:
             return "recognition_failed", str(error)
-        folder.write(scan["hocr_path"], document)
+        folder.write(scan["hocr_path"], BytesIO(document))
     return "read", None
 
 
@@ -111,20 +88,23 @@ def fetch_and_read(
     usable_name = "filename NOT IN ('', '.', '..') AND octet_length(filename) <= 250 AND instr(filename, '\\0') = 0"
     readers = queue.where(f"NOT name_taken AND {usable_name}").groupBy("hocr_path")
     scans = queue.join(readers.agg(F.expr("min(occid) AS occid")).select("occid"), "occid", "left_semi")
+    scans = scans.repartition(busy_partitions(scans), "image_path")
     if mirror is None:
         scans = scans.withColumn("content", F.lit(None).cast("binary"))
     else:
-        scans = scans.join(mirror.selectExpr("path AS image_path", "content"), "image_path", "left")
+        # However well images compress on disk, they are too large to broadcast or to hash.
+        scans = scans.join(mirror.selectExpr("path AS image_path", "content").hint("merge"), "image_path", "left")
+
+    uri = FileSystem(queue.sparkSession, root).uri(root)
 
     def acquire_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = _ScanFolder(root)
+        folder = TaskFolder(uri)
         for batch in batches:
             results = [_acquire(scan, folder, fetch, recognise) for scan in batch.to_pylist()]
             outcomes, errors = (pa.array([result[n] for result in results], pa.string()) for n in (0, 1))
             yield pa.RecordBatch.from_pydict({"occid": batch["occid"], "outcome": outcomes, "error": errors})
 
-    work = scans.repartition(busy_partitions(scans), "occid")
-    done = scratch_table(work.mapInArrow(acquire_batches, "occid string, outcome string, error string"), "fetched")
+    done = scratch_table(scans.mapInArrow(acquire_batches, "occid string, outcome string, error string"), "fetched")
     skipped = f"CASE WHEN url IS NULL THEN 'no_url' WHEN {usable_name} THEN 'name_taken' ELSE 'unusable_name' END"
     return queue.join(done, "occid", "left").selectExpr(
         "occid", "url", "image_path", "hocr_path", f"coalesce(outcome, {skipped}) AS outcome", "error"

@@ -10,16 +10,16 @@ from labelmill.operators.catalogue import choose_scans
 from labelmill.operators.extent import text_extents
 from labelmill.operators.features import features_from_labels
 from labelmill.operators.labels import field_matches, labels_from_matches
-from labelmill.operators.partitioning import spread
 from labelmill.plans.catalogue import read_catalogue
-from labelmill.plans.ingest import measure_scans, merge_page_sizes, store_pending_scans
+from labelmill.plans.ingest import merge_page_sizes, store_pending_scans
+from labelmill.plans.inspect_files import measure_scans
 from labelmill.schemas import SCALED_COLUMNS
 from labelmill.session import side_by_side
 from labelmill.sources.stores import Folder, Store
 
 log = logging.getLogger(__name__)
 
-STAGES = ("candidates", "words", "page_sizes", "matches", "labels", "extents", "features")
+STAGES = ("candidates", "words", "page_sizes", "matches", "labels", "features")
 
 
 class Digitisation:
@@ -32,8 +32,10 @@ class Digitisation:
     def __init__(self, source: Store, output: Folder):
         self.output = output
         self.words = output.table("ocr_words")
-        self._catalogue, self._stored_words, self._hocr_files, self._image_files = read_catalogue(
-            source, "ocr_words", "hocr_files", "image_files"
+        self._source = source
+        # Opening the inputs checks their schemas, before anything is written.
+        self._catalogue, self._hocr_files, self._image_files, _ = read_catalogue(
+            source, "hocr_files", "image_files", "ocr_words"
         )
 
     def run(self, until: str = STAGES[-1]) -> Digitisation:
@@ -59,7 +61,7 @@ class Digitisation:
         side_by_side(
             self.output.spark,
             lambda: self.output.create_once("candidate_records", self._catalogue.candidates),
-            lambda: self.output.create_once("ocr_words", lambda: spread(self._stored_words, "id")),
+            lambda: self.output.copy_from(self._source, "ocr_words"),
             lambda: measure_scans(self._image_files, self.output),
         )
 
@@ -73,15 +75,18 @@ class Digitisation:
             merge_page_sizes(self.words, measure_scans(self._image_files, self.output), "page-sizes")
 
     def _store_matches(self) -> None:
-        candidates = self.output.read("candidate_records")
-        self.output.create_once("word_field_matches", lambda: field_matches(self.words.read(), candidates))
+        """Also stores the extents, which need nothing but the words."""
+        words, candidates = self.words.read(), self.output.read("candidate_records")
+        side_by_side(
+            self.output.spark,
+            lambda: self.output.create_once("word_field_matches", lambda: field_matches(words, candidates)),
+            lambda: self.output.create_once("text_extent", lambda: text_extents(words)),
+        )
 
     def _store_labels(self) -> None:
-        self.output.create_once("word_labels", lambda: labels_from_matches(self.output.read("word_field_matches")))
-
-    def _store_extents(self) -> None:
-        self.output.create_once("text_extent", lambda: text_extents(self.words.read()))
+        matches = self.output.read("word_field_matches")
+        self.output.create_once("word_labels", lambda: labels_from_matches(matches))
 
     def _store_features(self) -> None:
-        labels, extents = self.output.read_all("word_labels", "text_extent")
-        self.output.create_once("word_features", lambda: features_from_labels(labels, self.words.read(), extents))
+        inputs = self.output.read_all("word_labels", "ocr_words", "text_extent")
+        self.output.create_once("word_features", lambda: features_from_labels(*inputs))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from labelmill.operators.extent import text_extents
 from labelmill.operators.features import word_features
 from labelmill.operators.partitioning import salted_join
 from labelmill.operators.relational import update_from
-from labelmill.plans.ingest import measure_scans, store_pending_scans
+from labelmill.plans.ingest import store_pending_scans
+from labelmill.plans.inspect_files import measure_scans
 from labelmill.schemas import WORD
 from labelmill.session import side_by_side
 from labelmill.sources.stores import Folder
+from labelmill.sources.table import Table
 
 
 def refresh_features(
@@ -34,32 +38,35 @@ def refresh_features(
         return words.written_by(ingest_tag)
 
     added, sizes = side_by_side(tables.spark, add_scans, lambda: measure_scans(image_files, progress))
-    resized = update_from(words.read(), sizes, "filename")
+    stored = words.read()
+    resized = update_from(stored, sizes, "filename")
     # Once the sizes are merged nothing tells which of them were new, so this list is stored first.
     touched = progress.create_once("touched", lambda: _touched_records(added, resized, features.read()))
-    keys = touched.select("occid")
     if not words.has(run):
-        # Words without a key have no features, but they take their page sizes like all others.
-        keyless = resized.where("occid IS NULL AND changed").select("occid").distinct()
-        redone = salted_join(resized, keys.union(keyless), ["occid"], "left_semi", like=words.read(), null_safe=True)
+        redone = salted_join(resized, touched.select("occid"), ["occid"], "left_semi", like=stored, null_safe=True)
         words.replace("occid", redone, tag=run)
 
-    fresh = words.written_by(run)
+    def redo(table: Table, compute: Callable[[DataFrame], DataFrame]) -> None:
+        if not table.has(run):
+            table.replace("occid", compute(words.written_by(run)), deleting=touched, tag=run)
+
     side_by_side(
         tables.spark,
-        lambda: extents.has(run) or extents.replace("occid", text_extents(fresh), fresh.select("occid").distinct(), run),
-        lambda: features.has(run) or features.replace("occid", word_features(fresh, catalogue), keys, run),
+        lambda: redo(extents, text_extents),
+        lambda: redo(features, lambda fresh: word_features(fresh, catalogue)),
     )
     return (
-        touched.join(_rows_per_record(features.written_by(run), "n_after"), "occid", "left")
+        touched.where("occid IS NOT NULL")
+        .join(_rows_per_record(features.written_by(run), "n_after"), "occid", "left")
         .join(extents.written_by(run).selectExpr("occid", "true AS has_extent"), "occid", "left")
         .fillna({"n_before": 0, "n_after": 0, "has_extent": False})
     )
 
 
 def _touched_records(added: DataFrame, resized: DataFrame, features: DataFrame) -> DataFrame:
+    """Includes the null key: its words have no features, but they do have page sizes and an extent."""
     causes = added.where(f"processed = {WORD}").selectExpr("occid", "true AS is_new")
-    causes = causes.union(resized.where("changed AND occid IS NOT NULL").selectExpr("occid", "false"))
+    causes = causes.union(resized.where("changed").selectExpr("occid", "false"))
     reasons = causes.groupBy("occid").agg(F.expr("if(any(is_new), 'new_words', 'page_size') AS reason"))
     return reasons.join(_rows_per_record(features, "n_before"), "occid", "left")
 

@@ -20,8 +20,8 @@ def set_up_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """Append the delivery's records to the record table, and return them as stored."""
-    delivered, records = Folder(spark, folder).read_all("source_records", "occurrences")
-    return register_records(delivered, working_copy("occurrences", records), "delivery")
+    source = Folder(spark, folder)
+    return register_records(source.read("source_records"), working_copy(source, "occurrences"), "delivery")
 
 
 def append_images(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,17 +30,17 @@ def append_images(spark: SparkSession, folder: str) -> DataFrame:
     delivered, images, raw_labels = side_by_side(
         spark,
         lambda: source.read("source_images"),
-        lambda: working_copy("images", source.read("images")),
-        lambda: working_copy("rawlabels", source.read("rawlabels")),
+        lambda: working_copy(source, "images"),
+        lambda: working_copy(source, "rawlabels"),
     )
     return register_scans(delivered, images, raw_labels, "delivery")
 
 
 def refresh_image_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Update the addresses of stored images from the delivery, and flag what matched and what changed."""
-    delivered, images = Folder(spark, folder).read_all("source_images", "images")
-    table = working_copy("images", images)
-    return table.rewrite(refresh_addresses(table.read(), delivered), "addresses")
+    source = Folder(spark, folder)
+    images = working_copy(source, "images")
+    return images.rewrite(refresh_addresses(images.read(), source.read("source_images")), "addresses")
 
 
 def candidate_records(spark: SparkSession, folder: str) -> DataFrame:

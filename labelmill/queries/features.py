@@ -10,7 +10,7 @@ from labelmill.operators import extent, features, label_reports, statistics
 from labelmill.plans.catalogue import read_catalogue
 from labelmill.plans.digitise import Digitisation
 from labelmill.plans.refresh import refresh_features
-from labelmill.queries.inputs import catalogue_and_words, stored, working_copy
+from labelmill.queries.inputs import catalogue_and_words, stored
 from labelmill.schemas import LABEL_FIELDS, SCALED_COLUMNS
 from labelmill.session import checkpoint, side_by_side
 from labelmill.sources.stores import Folder
@@ -41,14 +41,14 @@ def scaled_word_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_changed_features(spark: SparkSession, folder: str) -> DataFrame:
     """Store extents and features, take in new scans and page sizes, and redo just the records they touch."""
-    catalogue, words, *files = read_catalogue(Folder(spark, folder), "ocr_words", "hocr_files", "image_files")
-    output = Folder.scratch(spark, "refresh")
+    source, output = Folder(spark, folder), Folder.scratch(spark, "refresh")
+    catalogue, words, *files = read_catalogue(source, "ocr_words", "hocr_files", "image_files")
 
     def store_derived_tables() -> None:
         extents = output.create("text_extent", extent.text_extents(words))
         output.create("word_features", features.word_features(words, catalogue, extents=extents))
 
-    side_by_side(spark, store_derived_tables, lambda: working_copy("ocr_words", words, output))
+    side_by_side(spark, store_derived_tables, lambda: output.copy_from(source, "ocr_words"))
     return refresh_features(output, catalogue, *files, run="refresh")
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.operators.catalogue import Catalogue
-from labelmill.operators.partitioning import spread
 from labelmill.plans.catalogue import read_catalogue
 from labelmill.sources.stores import Folder
 from labelmill.sources.table import Table
@@ -16,11 +15,9 @@ def catalogue_and_words(spark: SparkSession, folder: str) -> tuple[Catalogue, Da
     return read_catalogue(Folder(spark, folder), "ocr_words")
 
 
-def working_copy(name: str, rows: DataFrame, output: Folder | None = None) -> Table:
+def working_copy(source: Folder, name: str) -> Table:
     """A stored copy of an input table that a query is free to change."""
-    table = (output or Folder.scratch(rows.sparkSession, name)).table(name)
-    table.create(spread(rows, rows.columns[0]))
-    return table
+    return Folder.scratch(source.spark, name).copy_from(source, name)
 
 
 def stored(name: str, rows: DataFrame) -> DataFrame:

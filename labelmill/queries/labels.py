@@ -15,25 +15,26 @@ from labelmill.sources.stores import Folder
 def word_field_matches(spark: SparkSession, folder: str, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
     """For each word and candidate row of its record, the fields that contain the word."""
     catalogue, words = catalogue_and_words(spark, folder)
-    return stored("word_field_matches", labels.field_matches(words, catalogue.candidates(), fields))
+    return stored("word_field_matches", labels.field_matches(words, catalogue.candidate_rows(fields), fields))
 
 
 def word_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each word's weak label: the one field of its record that contains it."""
     catalogue, words = catalogue_and_words(spark, folder)
-    return stored("word_labels", labels.weak_labels(words, catalogue.candidates()))
+    return stored("word_labels", labels.weak_labels(words, catalogue.candidate_rows(LABEL_FIELDS)))
 
 
 def word_labels_accent_blind(spark: SparkSession, folder: str) -> DataFrame:
     """Weak labels with accents ignored, since OCR often loses them, beside the usual ones."""
     catalogue, words = catalogue_and_words(spark, folder)
-    return labels.accent_blind_labels(words, catalogue.candidates())
+    return labels.accent_blind_labels(words, catalogue.candidate_rows(LABEL_FIELDS))
 
 
 def word_labels_all_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Weak labels from all 16 catalogue fields, each in any of its four stored versions."""
     catalogue, words = catalogue_and_words(spark, folder)
-    labelled = labels.label_words(words.select("id", "occid", "text"), catalogue.candidates(), FIELD_VERSIONS)
+    records = catalogue.candidate_rows(labels.field_columns(FIELD_VERSIONS))
+    labelled = labels.label_words(words.select("id", "occid", "text"), records, FIELD_VERSIONS)
     return labelled.selectExpr("id", "occid", "text", "label", "bit_count(matches) AS n_fields")
 
 
@@ -68,9 +69,10 @@ def line_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_raw_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Fill each missing raw label text from the stored words of its scan."""
-    raw_labels, images, words = Folder(spark, folder).read_all("rawlabels", "images", "ocr_words")
-    table = working_copy("rawlabels", raw_labels)
-    return table.rewrite(lines.fill_label_texts(table.read(), images, words), "label-texts")
+    source = Folder(spark, folder)
+    raw_labels = working_copy(source, "rawlabels")
+    filled = lines.fill_label_texts(raw_labels.read(), *source.read_all("images", "ocr_words"))
+    return raw_labels.rewrite(filled, "label-texts")
 
 
 def collector_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelmill.operators import collectors, matching
+from labelmill.operators import collectors, matching, minhash
 from labelmill.operators.clusters import cluster_spellings
 from labelmill.plans.collectors import fill_in_collectors, find_collectors, match_names
 from labelmill.queries.inputs import working_copy
@@ -37,7 +37,7 @@ def match_shortlist(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_collector_matches(spark: SparkSession, folder: str) -> DataFrame:
     """A match for each distinct string by MinHash, which misses a few but suits very large catalogues."""
-    return matching.approximate_matches(*Folder(spark, folder).read_all("name_queries", "name_catalogue"))
+    return minhash.approximate_matches(*Folder(spark, folder).read_all("name_queries", "name_catalogue"))
 
 
 def unique_collectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +52,9 @@ def match_cutoff_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_missing_collectors(spark: SparkSession, folder: str, cutoff: int = matching.CUTOFF) -> DataFrame:
     """Write matched collectors into the records that lack one, keeping each score for later checking."""
-    records, strings, names = Folder(spark, folder).read_all("occurrences", "name_queries", "name_catalogue")
-    filled = fill_in_collectors(working_copy("occurrences", records), strings, names, cutoff)
+    source = Folder(spark, folder)
+    strings, names = source.read_all("name_queries", "name_catalogue")
+    filled = fill_in_collectors(working_copy(source, "occurrences"), strings, names, cutoff)
     return filled.select("occid", "catalognumber", "recordedby", "collector_id", "score")
 
 

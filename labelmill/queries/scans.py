@@ -9,25 +9,30 @@ from labelmill.operators.ingest import stored_counts, without_double_reads
 from labelmill.operators.relational import largest
 from labelmill.plans import ingest
 from labelmill.plans.catalogue import IntegrityError, read_catalogue
+from labelmill.plans.inspect_files import check_documents, extract_words, measure_scans
 from labelmill.queries.inputs import stored, working_copy
-from labelmill.session import side_by_side
+from labelmill.session import scratch_path, side_by_side
 from labelmill.sources.stores import Folder
+from labelmill.sources.table import Table
+
+
+def _ingest_inputs(spark: SparkSession, folder: str) -> tuple[Table, DataFrame, DataFrame]:
+    """A working copy of the word table, the scan chosen for each candidate, and the hOCR files."""
+    source = Folder(spark, folder)
+    words, (catalogue, files) = side_by_side(
+        spark, lambda: working_copy(source, "ocr_words"), lambda: read_catalogue(source, "hocr_files")
+    )
+    return words, catalogue.scan_choices(), files
 
 
 def hocr_words(spark: SparkSession, folder: str) -> DataFrame:
     """One row per word of every hOCR file. Words that lack an id or a box also go to a reject table."""
-    output, documents = Folder.scratch(spark, "hocr"), hocr.parse_files(Folder(spark, folder).read("hocr_files"))
-    words = output.create("hocr_words", hocr.word_rows(documents, "path"))
-    output.create("hocr_rejects", hocr.incomplete_words(words))
-    return words
+    return extract_words(Folder(spark, folder).read("hocr_files"), Folder.scratch(spark, "hocr"))
 
 
 def hocr_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """The status and word counts of every hOCR file. Files that are not ok go to a quarantine table."""
-    output, files = Folder.scratch(spark, "hocr"), Folder(spark, folder).read("hocr_files")
-    verdicts = output.create("hocr_verdicts", hocr.file_verdicts(hocr.parse_files(files)))
-    output.create("hocr_quarantine", files.join(verdicts.where("status <> 'ok'"), "path"))
-    return verdicts
+    return check_documents(Folder(spark, folder).read("hocr_files"), Folder.scratch(spark, "hocr"))
 
 
 def hocr_page_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +42,7 @@ def hocr_page_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_pending_scans(spark: SparkSession, folder: str) -> DataFrame:
     """Store the words of every pending record, or a marker if its scan fails; return the new rows."""
-    catalogue, words, files = read_catalogue(Folder(spark, folder), "ocr_words", "hocr_files")
-    return ingest.store_pending_scans(working_copy("ocr_words", words), catalogue.scan_choices(), files)
+    return ingest.store_pending_scans(*_ingest_inputs(spark, folder))
 
 
 def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,30 +50,24 @@ def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     Every start opens the word table and the progress anew, so it knows only what is on disk.
     """
-    catalogue, words, files = read_catalogue(Folder(spark, folder), "ocr_words", "hocr_files")
-    output, choices = Folder.scratch(spark, "resume"), catalogue.scan_choices()
-    table, last_stored_id = side_by_side(
-        spark, lambda: working_copy("ocr_words", words, output), lambda: largest("id", words)
-    )
+    words, choices, files = _ingest_inputs(spark, folder)
+    progress, last_stored_id = scratch_path(spark, "progress"), largest("id", words.read())
 
     def start(stop_at: int | None = None) -> list[int]:
-        reopened = Folder(spark, output.root)
-        return ingest.store_in_batches(
-            reopened.table("ocr_words"), choices, files, reopened, should_stop=lambda batch: batch == stop_at
-        )
+        reopened = Table(spark, words.path, words.declared), choices, files, Folder(spark, progress)
+        return ingest.store_in_batches(*reopened, should_stop=lambda batch: batch == stop_at)
 
     start(stop_at=1)
     start()
     if repeated := start():
         raise IntegrityError(f"batches {repeated} were stored after the queue was finished")
     added = f"count_if(id > {last_stored_id or 0}) AS n_added"
-    return stored_counts(table.read(), added, "count(DISTINCT id) AS n_ids")
+    return stored_counts(words.read(), added, "count(DISTINCT id) AS n_ids")
 
 
 def retry_failed_scans(spark: SparkSession, folder: str) -> DataFrame:
     """Read failed records again, replace their markers by words where possible, and report each outcome."""
-    catalogue, words, files = read_catalogue(Folder(spark, folder), "ocr_words", "hocr_files")
-    return ingest.retry_failed(working_copy("ocr_words", words), catalogue.scan_choices(), files)
+    return ingest.retry_failed(*_ingest_inputs(spark, folder))
 
 
 def overlong_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +78,7 @@ def overlong_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def image_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The width and height of every readable scan. The paths of the others go to a table of their own."""
-    return ingest.measure_scans(Folder(spark, folder).read("image_files"), Folder.scratch(spark, "sizes"))
+    return measure_scans(Folder(spark, folder).read("image_files"), Folder.scratch(spark, "sizes"))
 
 
 def unreadable_images(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,8 +91,8 @@ def update_page_sizes(spark: SparkSession, folder: str) -> DataFrame:
     source, output = Folder(spark, folder), Folder.scratch(spark, "sizes")
     words, sizes = side_by_side(
         spark,
-        lambda: working_copy("ocr_words", source.read("ocr_words"), output),
-        lambda: ingest.measure_scans(source.read("image_files"), output),
+        lambda: output.copy_from(source, "ocr_words"),
+        lambda: measure_scans(source.read("image_files"), output),
     )
     return ingest.merge_page_sizes(words, sizes).select("id", "occid", "filename", "x", "y", "changed")
 

@@ -1,32 +1,46 @@
-"""The few file-system calls that the jobs need, on any store that Spark can reach."""
+"""The few file-system calls that the jobs need. None of them deletes anything."""
 
 from __future__ import annotations
 
+import shutil
+import uuid
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from labelmill.session import small_frame
+
+_COPY_BUFFER_BYTES = 8 << 20
+
 
 class FileSystem:
-    """Lists and renames paths on the file system that holds ``root``. It never deletes anything."""
+    """Lists and renames paths on the store that holds ``root``, with Spark's own connectors and credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._store = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The full address of ``path``, with the scheme and host that Spark takes it to have."""
+        return self._store.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 
-    def holds_data(self, path: str) -> bool:
-        """Whether ``path`` is a file, or a folder with anything in it that Spark does not treat as hidden."""
-        if not self.exists(path):
-            return False
-        entries = self._store.listStatus(self._path(path))
-        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
-
     def names_in(self, folder: str) -> list[str]:
-        """The sorted names in ``folder``; none if it does not exist."""
-        if not self.exists(folder):
+        """The sorted names in ``folder``: none if it does not exist, and its own if it is a file."""
+        path = self._path(folder)
+        if not self._store.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path(folder)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._store.listStatus(path))
+        # Fetched as one string, since every value that is asked of the JVM costs a message.
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in listed.split("\0") if entry)
 
     def rename(self, source: str, target: str) -> None:
         """Rename a folder to a name that is still free."""
@@ -34,4 +48,57 @@ class FileSystem:
         nested = f"{target}/{source.rpartition('/')[2]}"
         renamed = not self.exists(target) and self._store.rename(self._path(source), self._path(target))
         if not renamed or self.exists(nested):
-            raise FileExistsError(f"{target} was written by another job in the meantime")
+            raise FileExistsError(f"{target} is already taken")
+
+
+class TaskFolder:
+    """A folder as Python code within a task reaches it. A file written here appears whole or not at all."""
+
+    def __init__(self, uri: str):
+        self._store, self._root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://"))
+
+    def has(self, name: str) -> bool:
+        return self._store.get_file_info(f"{self._root}/{name}").is_file
+
+    def open(self, name: str) -> BinaryIO:
+        return self._store.open_input_file(f"{self._root}/{name}")
+
+    def write(self, name: str, content: BinaryIO) -> None:
+        path, unfinished = f"{self._root}/{name}", f"{self._root}/_writing-{uuid.uuid4().hex}"
+        self._store.create_dir(path.rpartition("/")[0])
+        with self._store.open_output_stream(unfinished) as file:
+            shutil.copyfileobj(content, file, _COPY_BUFFER_BYTES)
+        self._store.move(unfinished, path)
+
+
+def file_copier(spark: SparkSession, files: list[str], near: str) -> Callable[[str], None] | None:
+    """A function that has tasks copy Parquet ``files``, given as URIs, to a folder on the store of ``near``.
+
+    None unless the files lie in one folder that is not a partition, and Python can reach both stores.
+    """
+    folders = {file.rpartition("/")[0] for file in files}
+    names = [unquote(file.rpartition("/")[2]) for file in sorted(files)]
+    store = FileSystem(spark, near)
+    if len(folders) != 1 or "=" in (source := folders.pop()):
+        return None
+    try:
+        TaskFolder(source).open(names[0]).close()
+        TaskFolder(store.uri(near)).has(names[0])
+    except (OSError, ValueError):
+        return None
+
+    def copy_into(folder: str) -> None:
+        target = store.uri(folder)
+
+        def copy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            origin, destination = TaskFolder(source), TaskFolder(target)
+            for batch in batches:
+                for file in batch.to_pylist():
+                    with origin.open(file["name"]) as content:
+                        destination.write(f"part-{file['number']:06d}.parquet", content)
+                yield batch
+
+        listed = small_frame(spark, enumerate(names), "number int, name string")
+        listed.mapInArrow(copy_batches, listed.schema).write.format("noop").mode("append").save()
+
+    return copy_into

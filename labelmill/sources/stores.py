@@ -105,6 +105,17 @@ class Folder(Store):
     def create(self, name: str, rows: DataFrame) -> DataFrame:
         return self.table(name).create(rows)
 
+    def copy_from(self, source: Store, name: str) -> Table:
+        """This folder's copy of a table in ``source``, which is made now unless it is already there."""
+        table = self.table(name)
+        if table.exists():
+            return table
+        if isinstance(source, Folder):
+            table.create_as_copy_of(source.table(name))
+        else:
+            table.create(source.read(name))
+        return table
+
 
 class Warehouse(Store):
     """Tables in one database of the session's catalog."""

@@ -3,32 +3,32 @@
 A new table is a plain Parquet folder. Each later change is one more Parquet folder under its
 ``_changes``, written under a hidden name and renamed when complete. A stopped job therefore
 leaves a change whole or not at all, and files that were once written are never touched again.
-A table expects one writer at a time.
+A table expects one writer at a time, and a file system that renames folders in one step.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from functools import reduce
-from itertools import groupby
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from labelmill.operators.partitioning import salted_join
+from labelmill.operators.relational import conform
 from labelmill.schemas import check_schema
-from labelmill.sources.filesystem import FileSystem
-
-# Merges are resolved while reading. After this many, the table is written out whole again.
-MERGES_BEFORE_COMPACTION = 16
+from labelmill.sources.filesystem import FileSystem, file_copier
 
 _DELETED = StructField("_deleted", BooleanType())
+_CHANGE = StructField("_change", StringType())
+_IS_LIVE = "_deleted IS NOT TRUE"
 
 
 class _Change(NamedTuple):
-    """One folder of rows. The fields before ``path`` make up its name, separated by dots."""
+    """One folder of rows, named ``_change=<number>.<kind>.<key>.<tag>``."""
 
     number: str
     kind: str
@@ -41,8 +41,8 @@ class Table:
     """The table at ``path``. If a schema is declared, stored and written rows are checked against it.
 
     The changing methods take an optional ``tag`` naming the unit of work, such as a batch. A job
-    that starts again asks ``has(tag)`` to learn whether that work is already in the table. The first
-    change to a table that does not exist yet brings it into being.
+    that starts again asks ``has(tag)`` to learn whether that work is already in the table. Appending
+    to or merging into a table that does not exist yet brings it into being.
     """
 
     def __init__(self, spark: SparkSession, path: str, declared: StructType | None = None):
@@ -73,25 +73,27 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later changes do not affect the returned DataFrame."""
-        schema, changes = self.schema, self._changes_in_force()
-        if all(change.kind != "replace" for change in changes):
-            return self._scan([change.path for change in changes], schema)
-        return self._resolve(changes)
+        schema, changes = self.schema, self._changes()
+        rewrites = [place for place, change in enumerate(changes) if change.kind == "rewrite"]
+        in_force = changes[max(rewrites, default=0) :]
+        if any(change.kind == "replace" for change in in_force):
+            return self._merged(in_force)
+        return self._scan([change.path for change in in_force], schema)
 
     def written_by(self, tag: str) -> DataFrame:
         """The rows that were written under ``tag``, whatever has become of them since."""
         paths = [change.path for change in self._changes() if change.tag == tag]
-        written = self._scan(paths, StructType([*self.schema, _DELETED]))
-        return written.where(f"{_DELETED.name} IS NOT TRUE").drop(_DELETED.name)
+        return self._scan(paths, StructType([*self.schema, _DELETED])).where(_IS_LIVE).drop(_DELETED.name)
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Write a new table and return its stored rows. An existing table is never overwritten."""
-        if self.exists():
-            raise FileExistsError(f"{self.path} already exists")
-        schema = self._checked(rows.schema)
-        self._publish(rows, self.path)
-        self._schema = schema
-        return self._scan([self.path], schema)
+        return self._create(rows.schema, rows.write.parquet)
+
+    def create_as_copy_of(self, source: Table) -> DataFrame:
+        """``create`` from another table. Where that is plain Parquet, tasks copy its files undecoded."""
+        rows = source.read()
+        copy_files = None if source.was_changed() else file_copier(self.spark, rows.inputFiles(), self.path)
+        return self._create(rows.schema, copy_files or rows.write.parquet)
 
     def append(self, rows: DataFrame, tag: str = "untagged") -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
@@ -106,20 +108,16 @@ class Table:
         check_schema(self.path, rows.schema, self.schema)
         return self._scan([self._add_change(rows, "rewrite", "rows", tag)], rows.schema)
 
-    def replace(
-        self, key: str, rows: DataFrame, deleting: DataFrame | None = None, tag: str = "untagged"
-    ) -> None:
+    def replace(self, key: str, rows: DataFrame, deleting: DataFrame | None = None, tag: str = "untagged") -> None:
         """In one step, delete every row whose ``key`` occurs in ``rows`` or ``deleting``, and add ``rows``.
 
-        Null counts as a key. Only the new rows and the deleted keys are written.
+        Null counts as a key. Only the new rows and the deleted keys are written; until the next
+        ``compact``, reading pays for that with a join.
         """
-        change = self._fitted(rows).withColumn(_DELETED.name, F.lit(False))
+        change = self._fitted(rows).selectExpr("*", "false AS _deleted")
         if deleting is not None:
-            deletions = deleting.select(key, F.lit(True).alias(_DELETED.name))
-            change = change.unionByName(deletions, allowMissingColumns=True)
+            change = change.unionByName(deleting.selectExpr(key, "true AS _deleted"), allowMissingColumns=True)
         self._add_change(change, "replace", key, tag)
-        if sum(change.kind == "replace" for change in self._changes_in_force()) >= MERGES_BEFORE_COMPACTION:
-            self.compact()
 
     def compact(self) -> None:
         """Write the current rows out whole, so that reading them is a plain scan again."""
@@ -131,50 +129,62 @@ class Table:
         return StructType([field for field in schema if field.name != _DELETED.name])
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's columns. Those beyond the declared ones are null where not given."""
         if self._schema is None and not self.exists():
             self._schema = self._checked(rows.schema)
-        check_schema(self.path, rows.schema, self.schema)
-        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+        check_schema(self.path, rows.schema, self.declared or self.schema)
+        return conform(rows, self.schema)
 
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _scan(self, paths: list[str], schema: StructType, **options: str) -> DataFrame:
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
-    def _publish(self, rows: DataFrame, path: str) -> None:
-        parent, slash, _ = path.rpartition("/")
-        unfinished = f"{parent}{slash}_writing-{uuid.uuid4().hex}"
-        rows.write.parquet(unfinished)
-        self._files.rename(unfinished, path)
+    def _create(self, schema: StructType, write: Callable[[str], None]) -> DataFrame:
+        if self.exists():
+            raise FileExistsError(f"{self.path} already exists")
+        schema = self._checked(schema)
+        self._publish(write, self.path)
+        self._schema = schema
+        return self._scan([self.path], schema)
 
     def _add_change(self, rows: DataFrame, kind: str, key: str, tag: str) -> str:
+        if not re.fullmatch(r"[\w.-]+", tag):
+            raise ValueError(f"a tag consists of letters, digits, dots and dashes, unlike {tag!r}")
         number = max((int(change.number) for change in self._changes()), default=0) + 1
-        path = f"{self.path}/_changes/{number:08d}.{kind}.{key}.{tag}"
-        self._publish(rows, path)
+        path = f"{self.path}/_changes/_change={number:08d}.{kind}.{key}.{tag}"
+        self._publish(rows.write.parquet, path)
         return path
 
-    def _changes(self) -> list[_Change]:
-        folder = f"{self.path}/_changes"
-        finished = [name for name in self._files.names_in(folder) if name[0].isdigit()]
-        created = [_Change("0", "rewrite", "rows", "created", self.path)] * self._files.holds_data(self.path)
-        return [*created, *(_Change(*name.split(".", 3), f"{folder}/{name}") for name in finished)]
-
-    def _changes_in_force(self) -> list[_Change]:
-        changes = self._changes()
-        rewrites = [place for place, change in enumerate(changes) if change.kind == "rewrite"]
-        return changes[max(rewrites, default=0) :]
+    def _publish(self, write: Callable[[str], None], path: str) -> None:
+        parent, slash, _ = path.rpartition("/")
+        unfinished = f"{parent}{slash}_writing-{uuid.uuid4().hex}"
+        write(unfinished)
+        self._files.rename(unfinished, path)
 
-    def _resolve(self, changes: list[_Change]) -> DataFrame:
+    def _changes(self) -> list[_Change]:
+        """All changes in order; the files that the table was created with count as the first."""
+        names, changes = self._files.names_in(self.path), []
+        if any(not name.startswith(("_", ".")) for name in names):
+            changes.append(_Change("0", "rewrite", "rows", "created", self.path))
+        for name in self._files.names_in(f"{self.path}/_changes") if "_changes" in names else ():
+            if name.startswith("_change="):
+                changes.append(_Change(*name.partition("=")[2].split(".", 3), f"{self.path}/_changes/{name}"))
+        return changes
+
+    def _merged(self, changes: list[_Change]) -> DataFrame:
         """Keep each row unless a later merge names its key: one join per key column, however many merges."""
-        schema = StructType([*self.schema, _DELETED])
-        layers: list[DataFrame] = []
-        merges: dict[str, list[DataFrame]] = {}
-        for merge, run in groupby(changes, lambda change: change if change.kind == "replace" else None):
-            layer = self._scan([change.path for change in run], schema)
-            layers.append(layer.selectExpr("*", f"{len(layers)} AS _layer"))
-            if merge:
-                merges.setdefault(merge.key, []).append(layers[-1])
-        rows = stored = reduce(DataFrame.union, layers).where(f"{_DELETED.name} IS NOT TRUE")
-        for key, merged in merges.items():
-            last = reduce(DataFrame.union, merged).groupBy(key).agg(F.expr("max(_layer) AS _last"))
+        schema, folder = StructType([*self.schema, _DELETED, _CHANGE]), f"{self.path}/_changes"
+
+        def numbered(paths: list[str], **options: str) -> DataFrame:
+            number = "coalesce(int(left(_change, 8)), 0) AS _number"
+            return self._scan(paths, schema, **options).selectExpr("* EXCEPT (_change)", number)
+
+        stored = numbered([change.path for change in changes if change.path != self.path], basePath=folder)
+        if changes[0].path == self.path:
+            stored = stored.union(numbered([self.path]))
+        rows = stored.where(_IS_LIVE)
+        for key in sorted({change.key for change in changes if change.kind == "replace"}):
+            merges = [change.path for change in changes if (change.kind, change.key) == ("replace", key)]
+            last = numbered(merges, basePath=folder).groupBy(key).agg(F.expr("max(_number) AS _last"))
             rows = salted_join(rows, last, [key], "left", like=stored, null_safe=True)
-            rows = rows.where("_last IS NULL OR _layer >= _last").drop("_last")
+            rows = rows.where("_last IS NULL OR _number >= _last").drop("_last")
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-import functools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from labelmill.session import scratch_path
 from labelmill.sources.table import Table
 
+_MIN_FILES_PER_BATCH = 3
+
 
 def write_batches(
     stream: DataFrame,
@@ -27,14 +30,11 @@ def write_batches(
     after a stop, and the tag is what keeps it from being stored twice. Progress is saved at the path
     ``progress``. The stream ends when it has caught up, unless ``every`` gives an interval to go on at.
     """
-
-    @functools.cache
-    def stream_id() -> str:
-        """Stays the same across restarts, and tells this stream's batches from those of any other."""
-        return target.spark.read.schema("id string").json(f"{progress}/metadata").first().id
+    # The id stays the same across restarts, and tells this stream's batches from those of any other.
+    stream_id: Future[str] = Future()
 
     def write_once(batch: DataFrame, number: int) -> None:
-        tag = f"{stream_id()}-{number}"
+        tag = f"{stream_id.result()}-{number}"
         if not target.has(tag):
             write(batch, tag)
         elif mode != "append":
@@ -43,18 +43,24 @@ def write_batches(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).foreachBatch(write_once).start()
+    query = writer.trigger(**trigger).foreachBatch(write_once).start()
+    stream_id.set_result(query.id)
+    return query
 
 
-def replay(table: Table, batches: int = 3) -> DataFrame:
-    """The rows of a stored table as a stream of about so many batches, to backfill a streaming job.
+def replay(table: Table, columns: Sequence[str] | None = None, batches: int = 3) -> DataFrame:
+    """All rows of a stored table as a stream of about so many batches, to backfill a streaming job.
 
-    A table with enough files is streamed where it lies. Any other is first written out in parts.
+    A table with enough files is streamed where it lies. Any other is first written out in parts, with
+    just the ``columns`` that the job needs.
     """
-    rows, path = table.read(), table.path
-    files = len(rows.inputFiles())
-    if files < batches or table.was_changed():
-        files, path = max(batches, rows.rdd.getNumPartitions()), scratch_path(table.spark, "replay")
-        rows.repartition(files).write.parquet(path)
-    reader = table.spark.readStream.schema(table.declared or table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+    declared = table.declared or table.schema
+    schema = StructType([declared[name] for name in columns or declared.names])
+    rows, path = table.read().selectExpr(*schema.names), table.path
+    if len(rows.inputFiles()) < batches or table.was_changed():
+        path = scratch_path(table.spark, "replay")
+        parts = batches * max(rows.rdd.getNumPartitions(), _MIN_FILES_PER_BATCH)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(path)
+        rows = table.spark.read.schema(schema).parquet(path)
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    return table.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -29,6 +29,13 @@ def _append_each(
     return write_batches(stream, target, progress, lambda batch, tag: target.append(compute(batch), tag), every)
 
 
+def _upsert_each(totals: DataFrame, key: str, target: Table, progress: str, every: str | None) -> StreamingQuery:
+    def write(changed: DataFrame, tag: str) -> None:
+        target.replace(key, changed, tag=tag)
+
+    return write_batches(totals, target, progress, write, every, mode="update")
+
+
 def store_words(
     hocr_files: DataFrame, queue: DataFrame, words: Table, progress: str, every: str | None = None
 ) -> StreamingQuery:
@@ -67,20 +74,12 @@ def classify_files(
 
 
 def track_extents(words: DataFrame, extents: Table, progress: str, every: str | None = None) -> StreamingQuery:
-    """Widen the stored extent of each record for which words arrive.
+    """Upsert the extent of each record for which words arrive; start the stream with all words so far.
 
-    A record can gain words at any time, so its extent never expires. It is therefore kept in the table
-    alone, and not also in the stream's state, which would grow without bound on the executors.
+    A record can gain words at any time, so its twelve numbers stay in the stream's state for good. With
+    very many records, keep that state on disk, as ``RECOMMENDED_SETTINGS`` does.
     """
-
-    def write(batch: DataFrame, tag: str) -> None:
-        widened = arrived = extent.text_extents(batch)
-        if extents.exists():
-            stored = salted_join(extents.read(), arrived.select("occid"), ["occid"], "left_semi", null_safe=True)
-            widened = extent.widest_extents(arrived.unionByName(stored))
-        extents.replace("occid", widened, tag=tag)
-
-    return write_batches(words, extents, progress, write, every)
+    return _upsert_each(extent.text_extents(words), "occid", extents, progress, every)
 
 
 def apply_page_sizes(
@@ -105,9 +104,4 @@ def apply_page_sizes(
 
 def track_intake(hocr_files: DataFrame, days: Table, progress: str, every: str | None = None) -> StreamingQuery:
     """Keep the counts of files and words per day. The state is one row per day, so it needs no watermark."""
-    totals = hocr.daily_intake(hocr.parse_files(hocr_files, "modified"))
-
-    def write(changed_days: DataFrame, tag: str) -> None:
-        days.replace("day", changed_days, tag=tag)
-
-    return write_batches(totals, days, progress, write, every, mode="update")
+    return _upsert_each(hocr.daily_intake(hocr.parse_files(hocr_files, "modified")), "day", days, progress, every)

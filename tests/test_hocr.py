@@ -121,7 +121,7 @@ def test_a_folder_of_files_stands_in_for_the_table(spark, tmp_path):
     (tmp_path / "hocr" / "empty +%20.hocr").touch()
     parsed = hocr.parse_files(Folder(spark, str(tmp_path)).read("hocr_files"))
     statuses = {"hocr/a b+%20ñ.hocr": "ok", "hocr/latin.hocr": "ok", "hocr/empty +%20.hocr": "no_words"}
-    assert lookup(hocr.file_verdicts(parsed), "path", "status") == statuses
+    assert lookup(parsed, "path", "status") == statuses
     assert set(lookup(hocr.word_rows(parsed, "path"), "path", "text").values()) == {"río", "r�o"}
 
 

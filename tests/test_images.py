@@ -3,7 +3,8 @@
 import pytest
 
 from labelmill.functions.image_header import image_size
-from labelmill.plans.ingest import measure_scans, merge_page_sizes
+from labelmill.plans.ingest import merge_page_sizes
+from labelmill.plans.inspect_files import measure_scans
 from labelmill.queries import scans
 from labelmill.sources.stores import Folder
 from tests import brute_force

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from labelmill.functions import similarity
 from labelmill.functions.text import strip_noise
-from labelmill.operators import matching
+from labelmill.operators import matching, minhash
 from labelmill.operators.matching import NameMatcher
 from labelmill.plans.collectors import fill_in_collectors
 from labelmill.queries import names, streams
@@ -143,6 +143,15 @@ def test_approximate_matches_are_true_scores_and_miss_few_good_ones(spark, table
     assert good > 100 and missed <= math.ceil(0.05 * good)
 
 
+def test_strings_in_a_crowded_bucket_are_matched_exactly_instead_of_pairwise(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "MAX_NAMES_PER_SIGNATURE", 2)
+    family = entries(f"{initial}. Hernández Rodríguez" for initial in "ABCDEFGH")
+    texts = ["Hernández Rodríguez", "F. Hernandez Rodríguez", "zzzz"]
+    found = minhash.approximate_matches(strings(spark, *texts), frame(spark, "name_catalogue", family))
+    known = brute_force.choices_in(family)
+    assert_same_rows(found, [{"array_to_string": t, "n_rows": 1} | brute_force.best_match(t, known) for t in texts])
+
+
 def test_precision_and_recall_at_each_cutoff(spark, tables):
     known = defaultdict(set)
     for record in stored_rows(tables, "occurrences"):
