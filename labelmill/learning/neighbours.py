@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 from labelmill.learning.kernel import in_steps
 from labelmill.learning.training import as_points
 
-MAX_PROTOTYPES = 8_192
+MAX_PROTOTYPES = 4_096
 
 # Cells per axis of the unit range. Even with six features, the coarsest grid stays within the limit.
 _RESOLUTIONS = (1 << 30, 256, 64, 32, 24, 16, 12, 8, 6, 4)

@@ -52,6 +52,15 @@ def _by_fold(batch: pa.RecordBatch, labels: list[str]) -> Iterator[tuple[int, np
         yield fold, points[rows], targets[rows]
 
 
+def _deal(efforts: Sequence[int], tasks: int) -> list[int]:
+    """A task for each piece of work: the largest pieces first, each to the task that has least so far."""
+    loads, task_of = [0] * tasks, [0] * len(efforts)
+    for piece in sorted(range(len(efforts)), key=lambda piece: -efforts[piece]):
+        task_of[piece] = loads.index(min(loads))
+        loads[task_of[piece]] += efforts[piece]
+    return task_of
+
+
 def _total(sums: pa.ChunkedArray) -> np.ndarray:
     return sum(np.frombuffer(partial.as_buffer()) for partial in sums)
 
@@ -102,9 +111,10 @@ class TrainingSet:
                 weights.append(solve_pairs(np.ascontiguousarray(moments.T), costs[number]))
             return pa.table({"kernel": [number], "weights": [np.stack(weights).astype(precision).tobytes()]})
 
-        # Neighbouring kernels cost about the same to solve, so dealing them out in turn evens the load.
         tasks = min(len(kernels), self.spark.sparkContext.defaultParallelism)
-        per_kernel = self._moments(kernels).repartitionById(tasks, "kernel").groupBy("kernel")
+        task_of_kernel = ", ".join(map(str, _deal([width**2 for width in widths], tasks)))
+        dealt = self._moments(kernels).withColumn("task", F.expr(f"array({task_of_kernel})[kernel]"))
+        per_kernel = dealt.repartitionById(tasks, "task").groupBy("task", "kernel")
         solved = per_kernel.applyInArrow(solve, "kernel bigint, weights binary").toArrow()
         found = dict(zip(solved["kernel"].to_pylist(), solved["weights"]))
         shapes = [(len(held_out), pairs, len(values), width) for width, values in zip(widths, costs)]

@@ -9,10 +9,10 @@ from labelmill.learning.svm import KernelClassifier, train_classifier
 from labelmill.operators.collectors import best_strings, fill_collectors
 from labelmill.operators.extent import placeable_words
 from labelmill.operators.features import split_rows, usable_rows
-from labelmill.operators.lines import LINE_WORD_COLUMNS, collector_strings
+from labelmill.operators.lines import LINE_KEY, LINE_WORD_COLUMNS, collector_strings
 from labelmill.operators.matching import CUTOFF, NameMatcher
 from labelmill.plans.digitise import Digitisation
-from labelmill.schemas import SCALED_COLUMNS, WORD
+from labelmill.schemas import CORNER_COLUMNS, SCALED_COLUMNS, WORD
 from labelmill.session import side_by_side
 from labelmill.sources.stores import Folder, Store
 from labelmill.sources.table import Table
@@ -48,7 +48,8 @@ def find_collectors(
     digitised, matcher = side_by_side(
         source.spark, Digitisation(source, output).run, lambda: NameMatcher(names, cutoff=cutoff)
     )
-    new_words = digitised.flagged_words().where(f"is_new AND processed = {WORD}")
+    words = digitised.flagged_words("id", *LINE_KEY, "word_id", "processed", "text", *CORNER_COLUMNS)
+    new_words = words.where(f"is_new AND processed = {WORD}")
 
     def predict() -> DataFrame:
         classifier = model or train_classifier(split_rows(usable_rows(output.read("word_features"))))

@@ -11,9 +11,9 @@ from labelmill.operators.extent import text_extents
 from labelmill.operators.features import features_from_labels
 from labelmill.operators.labels import field_matches, labels_from_matches
 from labelmill.plans.catalogue import read_catalogue
-from labelmill.plans.ingest import merge_page_sizes, store_pending_scans
+from labelmill.plans.ingest import store_pending_scans
 from labelmill.plans.inspect_files import measure_scans
-from labelmill.schemas import SCALED_COLUMNS
+from labelmill.schemas import CORNER_COLUMNS, SCALED_COLUMNS
 from labelmill.session import side_by_side
 from labelmill.sources.stores import Folder, Store
 
@@ -45,15 +45,15 @@ class Digitisation:
             log.info("stage %s is done", stage)
         return self
 
-    def flagged_words(self) -> DataFrame:
-        """The word table with ``is_new``, which is true for the rows that this job added."""
+    def flagged_words(self, *columns: str) -> DataFrame:
+        """Columns of the word table, ``id`` among them, and ``is_new`` for whether this job added the row."""
         first_new_id = self.words.written_by("ingest").selectExpr("min(id)").first()[0]
         is_new = "false" if first_new_id is None else f"id >= {first_new_id}"
-        return self.words.read().selectExpr("*", f"{is_new} AS is_new")
+        return self.words.read(*columns).selectExpr("*", f"{is_new} AS is_new")
 
     def traced_features(self) -> DataFrame:
         """The classifier's input, with each word named by its scan and ``word_id`` instead of its row id."""
-        origins = self.flagged_words().select("id", "filename", "word_id", "is_new")
+        origins = self.flagged_words("id", "filename", "word_id")
         traced = self.output.read("word_features").join(origins, "id")
         return traced.selectExpr("occid", "filename", "word_id", "text", "is_new", "label", *SCALED_COLUMNS)
 
@@ -72,15 +72,15 @@ class Digitisation:
 
     def _store_page_sizes(self) -> None:
         if not self.words.has("page-sizes"):
-            merge_page_sizes(self.words, measure_scans(self._image_files, self.output), "page-sizes")
+            self.words.update("filename", measure_scans(self._image_files, self.output), "page-sizes")
 
     def _store_matches(self) -> None:
         """Also stores the extents, which need nothing but the words."""
-        words, candidates = self.words.read(), self.output.read("candidate_records")
+        words, candidates = self.words.read("id", "occid", "text"), self.output.read("candidate_records")
         side_by_side(
             self.output.spark,
             lambda: self.output.create_once("word_field_matches", lambda: field_matches(words, candidates)),
-            lambda: self.output.create_once("text_extent", lambda: text_extents(words)),
+            lambda: self.output.create_once("text_extent", lambda: text_extents(self.words.read())),
         )
 
     def _store_labels(self) -> None:
@@ -88,5 +88,6 @@ class Digitisation:
         self.output.create_once("word_labels", lambda: labels_from_matches(matches))
 
     def _store_features(self) -> None:
-        inputs = self.output.read_all("word_labels", "ocr_words", "text_extent")
-        self.output.create_once("word_features", lambda: features_from_labels(*inputs))
+        words = self.words.read("id", "occid", "text", *CORNER_COLUMNS)
+        labels, extents = self.output.read_all("word_labels", "text_extent")
+        self.output.create_once("word_features", lambda: features_from_labels(labels, words, extents))

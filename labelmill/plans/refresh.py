@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,9 @@ from labelmill.operators.partitioning import salted_join
 from labelmill.operators.relational import update_from
 from labelmill.plans.ingest import store_pending_scans
 from labelmill.plans.inspect_files import measure_scans
-from labelmill.schemas import WORD
+from labelmill.schemas import CORNER_COLUMNS, WORD
 from labelmill.session import side_by_side
 from labelmill.sources.stores import Folder
-from labelmill.sources.table import Table
 
 
 def refresh_features(
@@ -38,23 +37,18 @@ def refresh_features(
         return words.written_by(ingest_tag)
 
     added, sizes = side_by_side(tables.spark, add_scans, lambda: measure_scans(image_files, progress))
-    stored = words.read()
-    resized = update_from(stored, sizes, "filename")
     # Once the sizes are merged nothing tells which of them were new, so this list is stored first.
-    touched = progress.create_once("touched", lambda: _touched_records(added, resized, features.read()))
+    touched = progress.create_once("touched", lambda: _touched_records(words.read(), added, sizes, features.read()))
     if not words.has(run):
-        redone = salted_join(resized, touched.select("occid"), ["occid"], "left_semi", like=stored, null_safe=True)
-        words.replace("occid", redone, tag=run)
-
-    def redo(table: Table, compute: Callable[[DataFrame], DataFrame]) -> None:
-        if not table.has(run):
-            table.replace("occid", compute(words.written_by(run)), deleting=touched, tag=run)
-
-    side_by_side(
-        tables.spark,
-        lambda: redo(extents, text_extents),
-        lambda: redo(features, lambda fresh: word_features(fresh, catalogue)),
-    )
+        words.update("filename", sizes, run)
+    corners = words.read("id", "occid", "text", *CORNER_COLUMNS)
+    if not extents.has(run):
+        fresh = salted_join(words.read(), touched, ["occid"], "left_semi", like=corners, null_safe=True)
+        extents.replace("occid", text_extents(fresh), deleting=touched, tag=run)
+    if not features.has(run):
+        records = salted_join(catalogue.records, touched, ["occid"], "left_semi")
+        redone = word_features(corners, replace(catalogue, records=records), extents=extents.written_by(run))
+        features.replace("occid", redone, deleting=touched, tag=run)
     return (
         touched.where("occid IS NOT NULL")
         .join(_rows_per_record(features.written_by(run), "n_after"), "occid", "left")
@@ -63,10 +57,10 @@ def refresh_features(
     )
 
 
-def _touched_records(added: DataFrame, resized: DataFrame, features: DataFrame) -> DataFrame:
+def _touched_records(words: DataFrame, added: DataFrame, sizes: DataFrame, features: DataFrame) -> DataFrame:
     """Includes the null key: its words have no features, but they do have page sizes and an extent."""
     causes = added.where(f"processed = {WORD}").selectExpr("occid", "true AS is_new")
-    causes = causes.union(resized.where("changed").selectExpr("occid", "false"))
+    causes = causes.union(update_from(words, sizes, "filename").where("changed").selectExpr("occid", "false"))
     reasons = causes.groupBy("occid").agg(F.expr("if(any(is_new), 'new_words', 'page_size') AS reason"))
     return reasons.join(_rows_per_record(features, "n_before"), "occid", "left")
 

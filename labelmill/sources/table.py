@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,14 @@ _IS_LIVE = "_deleted IS NOT TRUE"
 
 
 class _Change(NamedTuple):
-    """One folder of rows, named ``_change=<number>.<kind>.<key>.<tag>``."""
+    """One folder of rows, named ``_change=<number>.<kind>.<columns>.<tag>``.
+
+    Only merges have ``columns``: their key, followed by any columns that they update.
+    """
 
     number: str
     kind: str
-    key: str
+    columns: str
     tag: str
     path: str
 
@@ -71,14 +75,18 @@ class Table:
     def has(self, tag: str) -> bool:
         return any(change.tag == tag for change in self._changes())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later changes do not affect the returned DataFrame."""
+    def read(self, *columns: str) -> DataFrame:
+        """The rows as they are now; later changes do not affect the returned DataFrame.
+
+        Naming the ``columns`` that are needed saves applying updates to the others.
+        """
         schema, changes = self.schema, self._changes()
         rewrites = [place for place, change in enumerate(changes) if change.kind == "rewrite"]
         in_force = changes[max(rewrites, default=0) :]
-        if any(change.kind == "replace" for change in in_force):
-            return self._merged(in_force)
-        return self._scan([change.path for change in in_force], schema)
+        if any(change.columns for change in in_force):
+            return self._merged(in_force, columns or schema.names)
+        rows = self._scan([change.path for change in in_force], schema)
+        return rows.selectExpr(*columns) if columns else rows
 
     def written_by(self, tag: str) -> DataFrame:
         """The rows that were written under ``tag``, whatever has become of them since."""
@@ -97,7 +105,7 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str = "untagged") -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
-        return self._scan([self._add_change(self._fitted(rows), "append", "rows", tag)], self.schema)
+        return self._scan([self._add_change(self._fitted(rows), "append", tag)], self.schema)
 
     def rewrite(self, rows: DataFrame, tag: str = "untagged") -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored.
@@ -106,7 +114,7 @@ class Table:
         an audit trail, but do not become columns of the table.
         """
         check_schema(self.path, rows.schema, self.schema)
-        return self._scan([self._add_change(rows, "rewrite", "rows", tag)], rows.schema)
+        return self._scan([self._add_change(rows, "rewrite", tag)], rows.schema)
 
     def replace(self, key: str, rows: DataFrame, deleting: DataFrame | None = None, tag: str = "untagged") -> None:
         """In one step, delete every row whose ``key`` occurs in ``rows`` or ``deleting``, and add ``rows``.
@@ -117,7 +125,16 @@ class Table:
         change = self._fitted(rows).selectExpr("*", "false AS _deleted")
         if deleting is not None:
             change = change.unionByName(deleting.selectExpr(key, "true AS _deleted"), allowMissingColumns=True)
-        self._add_change(change, "replace", key, tag)
+        self._add_change(change, "replace", tag, [key])
+
+    def update(self, key: str, values: DataFrame, tag: str = "untagged") -> None:
+        """Set the other columns of ``values``, which has one row per ``key``, on all stored rows with that key.
+
+        Only ``values`` is written, so the cost does not depend on the size of the table; until the next
+        ``compact``, reading those columns pays with a join. An updated column must never serve as a key.
+        """
+        check_schema(self.path, self.schema, values.schema)
+        self._add_change(values, "update", tag, [key, *(name for name in values.columns if name != key)])
 
     def compact(self) -> None:
         """Write the current rows out whole, so that reading them is a plain scan again."""
@@ -146,11 +163,11 @@ class Table:
         self._schema = schema
         return self._scan([self.path], schema)
 
-    def _add_change(self, rows: DataFrame, kind: str, key: str, tag: str) -> str:
+    def _add_change(self, rows: DataFrame, kind: str, tag: str, columns: Sequence[str] = ()) -> str:
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"a tag consists of letters, digits, dots and dashes, unlike {tag!r}")
         number = max((int(change.number) for change in self._changes()), default=0) + 1
-        path = f"{self.path}/_changes/_change={number:08d}.{kind}.{key}.{tag}"
+        path = f"{self.path}/_changes/_change={number:08d}.{kind}.{'-'.join(columns)}.{tag}"
         self._publish(rows.write.parquet, path)
         return path
 
@@ -164,27 +181,38 @@ class Table:
         """All changes in order; the files that the table was created with count as the first."""
         names, changes = self._files.names_in(self.path), []
         if any(not name.startswith(("_", ".")) for name in names):
-            changes.append(_Change("0", "rewrite", "rows", "created", self.path))
+            changes.append(_Change("0", "rewrite", "", "created", self.path))
         for name in self._files.names_in(f"{self.path}/_changes") if "_changes" in names else ():
             if name.startswith("_change="):
                 changes.append(_Change(*name.partition("=")[2].split(".", 3), f"{self.path}/_changes/{name}"))
         return changes
 
-    def _merged(self, changes: list[_Change]) -> DataFrame:
-        """Keep each row unless a later merge names its key: one join per key column, however many merges."""
-        schema, folder = StructType([*self.schema, _DELETED, _CHANGE]), f"{self.path}/_changes"
-
-        def numbered(paths: list[str], **options: str) -> DataFrame:
-            number = "coalesce(int(left(_change, 8)), 0) AS _number"
-            return self._scan(paths, schema, **options).selectExpr("* EXCEPT (_change)", number)
-
-        stored = numbered([change.path for change in changes if change.path != self.path], basePath=folder)
-        if changes[0].path == self.path:
-            stored = stored.union(numbered([self.path]))
+    def _numbered(self, changes: list[_Change]) -> DataFrame:
+        """The rows of some changes, each with the ``_number`` of its change."""
+        schema = StructType([*self.schema, _DELETED, _CHANGE])
+        later = [change.path for change in changes if change.path != self.path]
+        scans = [self._scan(later, schema, basePath=f"{self.path}/_changes")] if later else []
+        if len(later) < len(changes):
+            scans.append(self._scan([self.path], schema))
+        number = "coalesce(int(left(_change, 8)), 0) AS _number"
+        return reduce(DataFrame.union, scans).selectExpr("* EXCEPT (_change)", number)
+
+    def _merged(self, changes: list[_Change], columns: Sequence[str]) -> DataFrame:
+        """Apply to each row the last later merge that names its key. Merges of one sort share one join."""
+        stored = self._numbered([change for change in changes if change.kind != "update"])
         rows = stored.where(_IS_LIVE)
-        for key in sorted({change.key for change in changes if change.kind == "replace"}):
-            merges = [change.path for change in changes if (change.kind, change.key) == ("replace", key)]
-            last = numbered(merges, basePath=folder).groupBy(key).agg(F.expr("max(_number) AS _last"))
-            rows = salted_join(rows, last, [key], "left", like=stored, null_safe=True)
-            rows = rows.where("_last IS NULL OR _number >= _last").drop("_last")
-        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+        for sort in sorted({change.columns for change in changes if change.columns}):
+            key, *updated = sort.split("-")
+            wanted = [name for name in updated if name in columns]
+            if updated and not wanted:
+                continue
+            latest = ("max(_number) AS _last", *(f"max_by({name}, _number) AS _new_{name}" for name in wanted))
+            merges = self._numbered([change for change in changes if change.columns == sort])
+            last = merges.groupBy(key).agg(*map(F.expr, latest))
+            rows = salted_join(rows, last, [key], "left", like=stored, null_safe=not updated)
+            if updated:
+                rows = rows.withColumns({name: F.expr(f"if(_last > _number, _new_{name}, {name})") for name in wanted})
+            else:
+                rows = rows.where("_last IS NULL OR _last <= _number")
+            rows = rows.drop(*last.columns[1:])
+        return rows.selectExpr(*(f"`{name}`" for name in columns))

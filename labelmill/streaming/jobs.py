@@ -16,9 +16,8 @@ from labelmill.operators import extent, hocr, images
 from labelmill.operators.ingest import read_arrived_scans
 from labelmill.operators.labels import weak_labels
 from labelmill.operators.matching import NameMatcher
-from labelmill.operators.partitioning import salted_join
 from labelmill.plans.ingest import WordWriter
-from labelmill.session import scratch_table, side_by_side
+from labelmill.session import checkpoint
 from labelmill.sources.table import Table
 from labelmill.streaming.batches import write_batches
 
@@ -87,17 +86,14 @@ def apply_page_sizes(
 ) -> StreamingQuery:
     """Set the page size on the words of each arriving image, and list the files that are unreadable.
 
-    Only the words of those images are written again, not the word table.
+    A batch writes only its sizes to the word table, so it never reads or rewrites any words.
     """
 
     def write(files: DataFrame, tag: str) -> None:
-        measured, stored = side_by_side(
-            words.spark, lambda: scratch_table(images.measure_images(files), "sizes"), words.read
-        )
+        measured = checkpoint(images.measure_images(files))
         if not unreadable.has(tag):
             unreadable.append(images.unreadable_paths(measured), tag)
-        resized = salted_join(stored.drop("x", "y"), images.readable_sizes(measured), ["filename"])
-        words.replace("filename", resized, tag=tag)
+        words.update("filename", images.readable_sizes(measured), tag)
 
     return write_batches(image_files, words, progress, write, every)
 

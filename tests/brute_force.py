@@ -188,6 +188,10 @@ def choices_in(entries: list[dict]) -> list[dict]:
     return [entry | {"name": normalised(entry["recordedby"])} for entry in once]
 
 
+def best_first(match: dict) -> tuple:
+    return -match["score"], match["collector_id"] is None, match["collector_id"], match["recordedby"]
+
+
 def ranked_matches(text: str | None, choices: list[dict], scorer: str = "ratio", cutoff: int = 40) -> list[dict]:
     """Every choice that reaches the cutoff, best first."""
     spelling = normalised(cleaned(text))
@@ -196,7 +200,7 @@ def ranked_matches(text: str | None, choices: list[dict], scorer: str = "ratio",
         for choice in choices
         if (points := score(scorer, spelling, choice["name"])) >= cutoff
     ]
-    return sorted(scored, key=lambda m: (-m["score"], m["collector_id"] is None, m["collector_id"], m["recordedby"]))
+    return sorted(scored, key=best_first)
 
 
 def best_match(text: str | None, choices: list[dict], scorer: str = "ratio", cutoff: int = 40) -> dict:

@@ -83,7 +83,7 @@ _OPENING = st.builds(
     st.sampled_from(["4", "", "x"]),
     st.sampled_from(["", "", "", "/"]),
 )
-_OTHER = st.sampled_from(["</div>", "</span>", "</p>", "<br>", "<b>", "</b>", "<!-- <p> -->", "año", " ", "&#233;", "&lt;"])
+_OTHER = st.sampled_from([*"</div> </span> </p> <br> <b> </b> <!--<p>--> año &#233; &lt;".split(), " "])
 
 
 @settings(max_examples=400, deadline=None, database=None)

@@ -46,7 +46,8 @@ def test_sizes_of_all_files(spark, tables):
 def test_all_words_get_the_size_of_their_scan(spark, tables):
     before = stored_rows(tables, "ocr_words")
     after = [new | {"changed": new != old} for old, new in zip(before, brute_force.with_page_sizes(before, tables))]
-    assert_same_rows(scans.update_page_sizes(spark, tables), only(after, "id", "occid", "filename", "x", "y", "changed"))
+    expected = only(after, "id", "occid", "filename", "x", "y", "changed")
+    assert_same_rows(scans.update_page_sizes(spark, tables), expected)
 
 
 def test_sizes_from_a_folder_are_merged_once(spark, tmp_path, output):

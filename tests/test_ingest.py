@@ -125,15 +125,17 @@ def test_overlong_values_of_all_pending_scans(spark, tables):
 
 def test_whole_scans_are_quarantined_uncut(spark, output):
     long_key = "7" * 23
-    records = [{"occid": "fits"}, {"occid": "wide"}, {"occid": long_key}, {"occid": "failed", "catalognumber": "1" * 10}]
+    records = [{"occid": "fits"}, {"occid": "wide"}, {"occid": long_key}]
+    records.append({"occid": "failed", "catalognumber": "1" * 10})
     files = [
         {"path": "hocr/fits.hocr", "hocr": hocr_document("𝔩" * 107)},
         {"path": "hocr/wide.hocr", "hocr": hocr_document("short", "ñ" * 108)},
     ]
-    choices = catalogue_of(spark, records).scan_choices()
-    report = ingest.quarantine_overlong(frame(spark, "ocr_words", []), choices, frame(spark, "hocr_files", files), output)
+    no_words, choices = frame(spark, "ocr_words", []), catalogue_of(spark, records).scan_choices()
+    report = ingest.quarantine_overlong(no_words, choices, frame(spark, "hocr_files", files), output)
     assert sorted(map(tuple, report.collect())) == [(long_key, "occid", 22, 1, 23), ("wide", "text", 107, 1, 108)]
-    assert lookup(output.read("overlong_scans"), "text", "occid") == {None: long_key, "short": "wide", "ñ" * 108: "wide"}
+    set_aside = lookup(output.read("overlong_scans"), "text", "occid")
+    assert set_aside == {None: long_key, "short": "wide", "ñ" * 108: "wide"}
 
 
 def traced_features(folder: str) -> list[dict]:

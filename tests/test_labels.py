@@ -123,7 +123,8 @@ def test_a_line_reads_left_to_right_and_only_once(spark):
 
 
 def test_vocabulary_estimates_are_close(spark, tables):
-    counts = "count(*) AS n_rows, count(DISTINCT lower(trim(text, ' '))) AS n_tokens, count(DISTINCT occid) AS n_records"
+    counts = """count(*) AS n_rows, count(DISTINCT lower(trim(text, ' '))) AS n_tokens,
+                count(DISTINCT occid) AS n_records"""
     exact = run_sql(tables, f"SELECT label, {counts} FROM ({WORD_LABELS}) GROUP BY label")
     estimated = rows_of(approx_label_vocabulary(spark, tables))
     assert lookup(estimated, "label", "n_rows") == lookup(exact, "label", "n_rows")

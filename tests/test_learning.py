@@ -14,6 +14,7 @@ from labelmill.session import checkpoint, small_frame
 from tests.helpers import Crash, assert_same_rows, crash_before_publishing, lookup, rows_of
 
 SCHEMA = "id bigint, label string, " + ", ".join(f"{name} double" for name in ALL_FEATURES)
+RINGS = ["inner", "middle", "outer"]
 ON_TWO_FEATURES = Settings("word", 100, 4)
 
 
@@ -21,7 +22,7 @@ ON_TWO_FEATURES = Settings("word", 100, 4)
 def rings(spark):
     points = np.random.default_rng(0).random((2000, 6))
     ring = np.digitize(np.hypot(*(points[:, :2] - 0.5).T), [0.2, 0.4])
-    rows = [(n, ("inner", "middle", "outer")[ring[n]], *points[n]) for n in range(len(points))]
+    rows = [(n, RINGS[ring[n]], *points[n]) for n in range(len(points))]
     return checkpoint(split_rows(small_frame(spark, rows, SCHEMA)))
 
 
@@ -90,8 +91,9 @@ def test_grid_scores_equal_plain_cross_validation(rings, monkeypatch, model_byte
     points, targets = as_arrays(rings.where("is_train"), 2)
     assert len(scores) == 3 * 4 and sum(row["is_best"] for row in scores) == 3
     for row in (row for row in scores if row["feature_set"] == "word"):
+        c, gamma = row["c"], row["gamma"] or 0.5
         answers = [
-            exact_predictions(np.delete(points, fold, 0), np.delete(targets, fold), points[fold], row["c"], row["gamma"] or 0.5)
+            exact_predictions(np.delete(points, fold, 0), np.delete(targets, fold), points[fold], c, gamma)
             for fold in np.array_split(np.arange(len(points)), 4)
         ]
         assert row["mean_accuracy"] == pytest.approx((np.concatenate(answers) == targets).mean())
@@ -131,7 +133,7 @@ def test_a_save_replaces_the_one_before_only_when_complete(rings, output):
 
 
 def test_few_rows_give_exact_nearest_neighbours(rings):
-    column = neighbours.nearest_neighbour_prediction(rings.where("is_train"), ALL_FEATURES, ["inner", "middle", "outer"], 1)
+    column = neighbours.nearest_neighbour_prediction(rings.where("is_train"), ALL_FEATURES, RINGS, 1)
     (points, targets), (others, _) = as_arrays(rings.where("is_train"), 6), as_arrays(rings, 6)
     nearest = ((others[:, None] - points) ** 2).sum(axis=2).argmin(axis=1)
     assert [row[1] for row in sorted(rings.select("id", column).collect())] == list(targets[nearest])
@@ -139,5 +141,5 @@ def test_few_rows_give_exact_nearest_neighbours(rings):
 
 def test_many_rows_are_merged_into_prototypes_that_still_tell_the_rings(rings, monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_PROTOTYPES", 300)
-    column = neighbours.nearest_neighbour_prediction(rings.where("is_train"), ALL_FEATURES[:2], ["inner", "middle", "outer"])
+    column = neighbours.nearest_neighbour_prediction(rings.where("is_train"), ALL_FEATURES[:2], RINGS)
     assert accuracy(rings.withColumn("prediction", column)) > 0.9

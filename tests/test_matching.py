@@ -74,7 +74,8 @@ def test_only_the_noise_symbols_are_stripped(spark):
 @pytest.mark.parametrize(("scorer", "scores"), [("ratio", [89, 96, 74, 69]), ("edit", [89, 92, 64, 46])])
 def test_misread_names_find_their_collector(spark, scorer, scores):
     texts = ["H. Garc¢ia", "J Rzedowsk|i", "©T0rres C.)", "Martinez E. S.", "zzzz", "###", "", None]
-    matches = rows_of(NameMatcher(frame(spark, "name_catalogue", entries(COLLECTORS)), scorer).match(strings(spark, *texts)))
+    matcher = NameMatcher(frame(spark, "name_catalogue", entries(COLLECTORS)), scorer)
+    matches = rows_of(matcher.match(strings(spark, *texts)))
     assert lookup(matches, "array_to_string", "collector_id") == dict(zip(texts, [0, 1, 2, 4] + [None] * 4))
     assert lookup(matches, "array_to_string", "score") == dict(zip(texts, scores + [None] * 4))
 
@@ -169,7 +170,7 @@ def test_precision_and_recall_at_each_cutoff(spark, tables):
 def test_records_without_a_collector_get_their_best_match(spark, tables):
     matched = [row for row in expected_matches(tables) if row["score"] and row["occid"] is not None]
     proposals = {}
-    for row in sorted(matched, key=lambda m: (-m["score"], m["collector_id"] is None, m["collector_id"], m["recordedby"])):
+    for row in sorted(matched, key=brute_force.best_first):
         proposals.setdefault(row["occid"], row)
     expected = [
         record
@@ -184,9 +185,10 @@ def test_records_without_a_collector_get_their_best_match(spark, tables):
 def test_filling_keeps_other_columns_obeys_the_cutoff_and_settles(spark, output):
     records = [{"occid": "d1", "recordedby": name, "family": "Rosaceae"} for name in ("  ", "Typed")]
     output.create("occurrences", frame(spark, "occurrences", records))
-    inputs = output.table("occurrences"), strings(spark, "J Rzedowski"), frame(spark, "name_catalogue", entries(COLLECTORS))
-    scores = [lookup(fill_in_collectors(*inputs, cutoff), "recordedby", "score") for cutoff in (97, 96, 96)]
-    assert scores == [{name: score, "Typed": None} for name, score in [("  ", None), ("J. Rzedowski", 96), ("J. Rzedowski", None)]]
+    catalogue = frame(spark, "name_catalogue", entries(COLLECTORS))
+    for cutoff, name, score in [(97, "  ", None), (96, "J. Rzedowski", 96), (96, "J. Rzedowski", None)]:
+        updated = fill_in_collectors(output.table("occurrences"), strings(spark, "J Rzedowski"), catalogue, cutoff)
+        assert lookup(updated, "recordedby", "score") == {name: score, "Typed": None}
     filled = [records[0] | {"recordedby": "J. Rzedowski"}, records[1]]
     assert_same_rows(output.read("occurrences"), frame(spark, "occurrences", filled))
 

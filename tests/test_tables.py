@@ -51,6 +51,19 @@ def test_changes_apply_in_order_and_leave_earlier_files_alone(spark, output, row
     assert before.items() <= files_in(output).items()
 
 
+def test_an_update_sets_the_latest_values_on_the_rows_stored_before_it(output, rows):
+    table = output.table("t")
+    table.create(rows(("a", 1), ("a", 2), ("b", 3), (None, 4)))
+    table.update("name", rows(("a", 5), ("b", 6), (None, 0), ("unknown", 0)))
+    table.update("name", rows(("a", 7)))
+    table.append(rows(("a", 8)))
+    assert content(table) == [(None, 4), ("b", 6), ("a", 7), ("a", 7), ("a", 8)]
+    assert not any(".update." in file for file in table.read("name").inputFiles())
+
+    table.replace("name", rows(("b", 9)))
+    assert content(table) == [(None, 4), ("a", 7), ("a", 7), ("a", 8), ("b", 9)]
+
+
 def test_a_change_that_dies_is_not_seen(output, rows):
     table = output.table("t")
     table.append(rows(("a", 1)))
