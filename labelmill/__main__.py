@@ -1,3 +1,6 @@
+"""Lets ``python -m labelmill`` and ``spark-submit`` run the command line."""
+
 from labelmill.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

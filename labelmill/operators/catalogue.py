@@ -51,7 +51,7 @@ class Catalogue:
     def candidates(self, use_web_copy: bool = False) -> DataFrame:
         """One row per open record row and released scan: ``url``, ``rawstr`` and all record columns."""
         scans = self.released_scans(use_web_copy)
-        paired = salted_join(scans, self.open_records(), ["occid"], like=self.images)
+        paired = salted_join(scans, self.open_records(), ["occid"], like=self.images, many_to_many=True)
         return paired.selectExpr("url", "rawstr", "* EXCEPT (url, rawstr)")
 
     def candidate_rows(self, columns: Sequence[str]) -> DataFrame:

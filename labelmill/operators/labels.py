@@ -57,7 +57,8 @@ def _searchable(field: str, fields: Fields) -> str:
 def _paired(words: DataFrame, kept: Column, records: DataFrame, fields: Fields, carried: Sequence[str]) -> DataFrame:
     """Each kept word beside each row of its record. Case is folded before the join, once per row."""
     values = records.selectExpr("occid", *carried, *(f"{_searchable(f, fields)} AS _in_{f}" for f in fields))
-    return salted_join(words.where(kept).withColumn("token", token("text")), values, ["occid"], like=words)
+    tokens = words.where(kept).withColumn("token", token("text"))
+    return salted_join(tokens, values, ["occid"], like=words, many_to_many=True)
 
 
 def field_matches(words: DataFrame, records: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
@@ -104,6 +105,6 @@ def accent_blind_labels(
     def label(form: str) -> Column:
         return sole_field(as_bits(f"contains({form}[{n}], {form}_token)" for n in range(len(fields))), fields)
 
-    return salted_join(stripped, values, ["occid"], like=texts).select(
+    return salted_join(stripped, values, ["occid"], like=texts, many_to_many=True).select(
         "id", "occid", "text", label("blind").alias("label"), label("strict").alias("strict_label")
     )

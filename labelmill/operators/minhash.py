@@ -15,8 +15,10 @@ from labelmill.operators import matching
 from labelmill.operators.partitioning import salted_join
 from labelmill.session import scratch_table
 
-# A signature shared by more names than this forms no pairs. Strings that have it are matched exactly instead.
-MAX_NAMES_PER_SIGNATURE = 500
+# A signature shared by more than this many names, and by more than this share of the catalogue, forms no
+# pairs. The strings that have it are matched exactly instead, which costs less than so many pairs would.
+CROWDED_NAMES = 32
+CROWDED_SHARE = 0.001
 
 _PAIRS_PER_SIGNATURE = 3
 
@@ -31,7 +33,8 @@ def approximate_matches(
     counted = matching.counted_strings(strings)
     texts = _with_signatures(matching.distinct_spellings(counted), "spelling", signatures)
     names = scratch_table(_with_signatures(matching.match_choices(name_catalogue), "name", signatures), "names")
-    crowded = names.groupBy("signature").count().where(f"count > {MAX_NAMES_PER_SIGNATURE}").select("signature")
+    limit = max(CROWDED_NAMES, CROWDED_SHARE * names.count() / signatures)
+    crowded = names.groupBy("signature").count().where(f"count > {limit}").select("signature")
     if crowded.isEmpty():
         scored = _scored_pairs(texts, names, cutoff)
     else:
@@ -52,7 +55,7 @@ def _with_signatures(rows: DataFrame, text: str, count: int) -> DataFrame:
     pairs = f"array_distinct(transform({places}, place -> hash(substr(concat(' ', {text}, ' '), place, 2))))"
     first_pairs = f"slice(sort_array(transform(pairs, pair -> hash(pair, seed))), 1, {_PAIRS_PER_SIGNATURE})"
     seeded = rows.selectExpr("*", f"{pairs} AS pairs").selectExpr("*", f"explode(sequence(1, {count})) AS seed")
-    return seeded.selectExpr(*rows.columns, f"xxhash64({first_pairs}) AS signature")
+    return seeded.selectExpr(*rows.columns, f"xxhash64(seed, {first_pairs}) AS signature")
 
 
 def _ratio_scores(texts: pa.Array, names: pa.Array) -> pa.Array:

@@ -9,19 +9,22 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it has more rows than one slice should hold.
-ROWS_PER_SLICE = 100_000
+# A key with more rows than this is hot.
+HOT_KEY_ROWS = 20_000
 # Hot keys are looked for in a sample in which a key just on that limit has this many rows.
-_SAMPLED_ROWS_PER_SLICE = 100
-_MAX_HOT_KEYS = 1_000
-_MAX_SLICES = 8_192
-_KNOWN_SLICES: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], str]] = WeakKeyDictionary()
+_SAMPLED_ROWS_OF_HOT_KEY = 50
+# Only the hottest keys are salted; any others are left to adaptive execution.
+_MAX_SALTED_KEYS = 1_000
+# Slices are hashed to partitions, so a partition needs several for the load to even out.
+_SLICES_PER_PARTITION = 16
 
 # A lookup side within this stored size per task is hashed, which saves sorting the larger side.
 _MAX_HASHED_BYTES_PER_TASK = 8 << 20
 
-# Spark does not cut input files into pieces below this size, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Below this size per core, Spark cuts an input into too few pieces to keep half of the cores busy.
+_MIN_BYTES_PER_CORE = 2 << 20
+
+_known_slices: WeakKeyDictionary[DataFrame, dict[str, str]] = WeakKeyDictionary()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,15 +35,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 def spread(rows: DataFrame, key: Column | str) -> DataFrame:
     """Give every core a share of an input that is too small for Spark to split. Others pass unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES // 2:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * _MIN_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, key)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def busy_partitions(rows: DataFrame) -> int:
     """How many partitions to ask for where rows are small but costly, so that none are coalesced."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, _shuffle_partitions(rows))
@@ -53,31 +52,33 @@ def salted_join(
     how: str = "inner",
     *,
     like: DataFrame | None = None,
+    many_to_many: bool = False,
     null_safe: bool = False,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which no hot key of ``rows`` lands in a single task.
+    """An inner, left, semi or anti join in which no hot key lands in a single task.
 
     If either side is within the session's broadcast limit, this is a plain join. Otherwise the rows of
     each hot key are cut into slices, and each slice meets its own copy of that key's ``lookup`` rows.
-    The slice is part of the join key even if no key is hot. Both sides then have a shuffle of their
-    own, which adaptive execution needs to split any skew that is left, including skew in ``lookup``.
+    With ``many_to_many``, which needs an inner join, keys that are hot in ``lookup`` are cut likewise.
 
     ``like`` is a cheaper DataFrame with the same spread of keys, such as the table that ``rows`` was
     derived from. It stands in for ``rows`` in finding sizes and hot keys, and never affects the result.
     """
-    like = rows if like is None else like
-    size, lookup_size = estimated_bytes(like), estimated_bytes(lookup)
-    helpers = []
-    if min(size, lookup_size) > rows.sparkSession._jconf.autoBroadcastJoinThreshold():
-        slices = _slices_per_key(like, tuple(on))
-        # Unlike a random number, this salt is the same when a lost task is run again. The partition
-        # tells wholly equal rows apart.
-        salt = f"hash(spark_partition_id(), `{rows.columns[0]}`)"
-        rows = rows.selectExpr("*", f"pmod({salt}, {slices}) AS _slice")
-        lookup = lookup.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _slice")
+    if many_to_many and how != "inner":
+        raise ValueError(f"both sides can only be sliced in an inner join, not in a {how} join")
+    like, helpers = rows if like is None else like, []
+    limit, lookup_size = rows.sparkSession._jconf.autoBroadcastJoinThreshold(), estimated_bytes(lookup)
+    if lookup_size > limit and (size := estimated_bytes(like)) > limit:
+        lookup_slices = _slices_per_key(lookup, on) if many_to_many else "1"
+        if lookup_slices != "1":
+            lookup, rows = _sliced_and_copied(lookup, rows, lookup_slices, "_lookup_slice")
+            helpers.append("_lookup_slice")
+        # This slice is part of the join key even if no key is hot. Both sides then have a shuffle of
+        # their own, without which adaptive execution cannot split any skew that is left.
+        rows, lookup = _sliced_and_copied(rows, lookup, _slices_per_key(like, on), "_slice")
+        helpers.append("_slice")
         if lookup_size <= min(size, _MAX_HASHED_BYTES_PER_TASK * _shuffle_partitions(rows)):
             lookup = lookup.hint("shuffle_hash")
-        helpers.append("_slice")
     if not null_safe:
         return rows.join(lookup, [*on, *helpers], how).drop(*helpers)
     wrapped = f"struct({', '.join(on)}) AS _key"
@@ -85,21 +86,36 @@ def salted_join(
     return rows.join(lookup, ["_key", *helpers], how).drop("_key", *helpers)
 
 
-def _slices_per_key(rows: DataFrame, on: tuple[str, ...]) -> str:
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _sliced_and_copied(sliced: DataFrame, copied: DataFrame, slices: str, name: str) -> tuple[DataFrame, DataFrame]:
+    # Unlike a random number, this salt is the same when a lost task is run again; unlike a hash of the
+    # row, it tells wholly equal rows apart. An id, where there is one, makes the slices finer.
+    salt = "hash(spark_partition_id(), id)" if "id" in sliced.columns else "spark_partition_id()"
+    return (
+        sliced.selectExpr("*", f"pmod({salt}, {slices}) AS {name}"),
+        copied.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS {name}"),
+    )
+
+
+def _slices_per_key(rows: DataFrame, on: Sequence[str]) -> str:
     """SQL for the number of slices of a row's key. Several joins like one DataFrame look only once."""
-    known = _KNOWN_SLICES.setdefault(rows, {})
-    if on not in known:
-        key = f"xxhash64({', '.join(on)})"
-        hot = _hot_keys(rows.selectExpr(*on), key)
-        # Several slices per partition, because slices are hashed to partitions and few would land unevenly.
-        needed = max(math.ceil(max(hot.values(), default=0) / ROWS_PER_SLICE), 16 * busy_partitions(rows))
-        listed = ", ".join(f"{value}L" for value in hot)
-        known[on] = f"if({key} IN ({listed}), {min(needed, _MAX_SLICES)}, 1)" if hot else "1"
-    return known[on]
+    key, known = f"xxhash64({', '.join(on)})", _known_slices.setdefault(rows, {})
+    if key not in known:
+        partitions = _shuffle_partitions(rows)
+        slices = {
+            f"{value}L": math.ceil(min(count / HOT_KEY_ROWS, partitions) * _SLICES_PER_PARTITION)
+            for value, count in _hot_keys(rows.selectExpr(*on), key).items()
+        }
+        listed = ", ".join(f"{value}, {count}" for value, count in slices.items())
+        known[key] = f"if({key} IN ({', '.join(slices)}), map({listed})[{key}], 1)" if slices else "1"
+    return known[key]
 
 
 def _hot_keys(rows: DataFrame, key: str) -> dict[int, float]:
-    """The hottest values of ``key`` with their estimated numbers of rows."""
-    share = min(1.0, _SAMPLED_ROWS_PER_SLICE / ROWS_PER_SLICE)
+    """The hottest values of ``key`` with their estimated numbers of rows, hottest first."""
+    share = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / HOT_KEY_ROWS)
     counts = rows.sample(share, seed=0).groupBy(F.expr(key)).agg(F.expr(f"count(*) / {share}D AS n_rows"))
-    return dict(counts.where(f"n_rows > {ROWS_PER_SLICE}").orderBy(F.desc("n_rows")).take(_MAX_HOT_KEYS))
+    return dict(counts.where(f"n_rows > {HOT_KEY_ROWS}").orderBy(F.desc("n_rows")).take(_MAX_SALTED_KEYS))

@@ -60,7 +60,7 @@ def output(spark, tmp_path) -> Folder:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: no broadcasts, no coalescing, and hot keys salted."""
-    monkeypatch.setattr(partitioning, "ROWS_PER_SLICE", 20)
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 20)
     no_shortcuts = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -145,7 +145,7 @@ def test_approximate_matches_are_true_scores_and_miss_few_good_ones(spark, table
 
 
 def test_strings_in_a_crowded_bucket_are_matched_exactly_instead_of_pairwise(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "MAX_NAMES_PER_SIGNATURE", 2)
+    monkeypatch.setattr(minhash, "CROWDED_NAMES", 2)
     family = entries(f"{initial}. Hernández Rodríguez" for initial in "ABCDEFGH")
     texts = ["Hernández Rodríguez", "F. Hernandez Rodríguez", "zzzz"]
     found = minhash.approximate_matches(strings(spark, *texts), frame(spark, "name_catalogue", family))

@@ -33,9 +33,13 @@ def test_a_salted_join_equals_a_plain_one(skewed, per_key, as_if_large, how, nul
     assert_same_rows(salted, skewed.join(per_key, same_key, how).drop(per_key.key).select(*salted.columns))
 
 
-def test_a_hot_key_is_shared_between_tasks(skewed, per_key, as_if_large):
-    joined = checkpoint(salted_join(skewed, per_key, ["key"])).withColumn("task", F.spark_partition_id())
-    shares = [count for _, count in joined.where("key = 'hot'").groupBy("task").count().collect()]
+@pytest.mark.parametrize("hot_side", ["rows", "lookup"])
+def test_a_hot_key_on_either_side_is_shared_between_tasks(skewed, per_key, as_if_large, hot_side):
+    rows, lookup = (skewed, per_key) if hot_side == "rows" else (per_key, skewed)
+    joined = checkpoint(salted_join(rows, lookup, ["key"], many_to_many=True))
+    assert_same_rows(joined, rows.join(lookup, "key"))
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).where("key = 'hot'")
+    shares = [count for _, count in tasks.groupBy("task").count().collect()]
     assert len(shares) >= 6 and max(shares) < sum(shares) / 3
 
 
