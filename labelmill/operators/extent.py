@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from labelmill.functions.text import is_word
 from labelmill.operators.hocr import word_rows
 from labelmill.operators.partitioning import salted_join
+from labelmill.operators.relational import computed_once
 from labelmill.schemas import BOX_COLUMNS, CORNER_COLUMNS, LEVELS, SCALED_COLUMNS
 
 # An extent takes the smallest left and top edges and the largest right and bottom edges.
@@ -66,11 +67,9 @@ def extent_losses(words: DataFrame, rules: PageRules = PageRules()) -> DataFrame
 
 def with_scaled_corners(words: DataFrame) -> DataFrame:
     """Add the six scaled columns to words that carry their extent. A flat extent gives null."""
-    scaled = (
-        f"try_divide({side}0 - min_{side}0, max_{side}1 - min_{side}0) AS scaled_{side}0"
-        for side in (corner.removesuffix("0") for corner in CORNER_COLUMNS)
-    )
-    return words.selectExpr("*", *scaled)
+    sides = [corner.removesuffix("0") for corner in CORNER_COLUMNS]
+    scaled = {f"scaled_{side}0": f"try_divide({side}0 - min_{side}0, max_{side}1 - min_{side}0)" for side in sides}
+    return computed_once(words, scaled)
 
 
 def placeable_words(words: DataFrame, extents: DataFrame) -> DataFrame:

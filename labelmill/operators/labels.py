@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from labelmill.functions.text import has_several_bytes, is_word, strip_accents, token
 from labelmill.operators.partitioning import salted_join
+from labelmill.operators.relational import computed_once
 from labelmill.schemas import LABEL_FIELDS
 
 # Either record columns, each a field of its own, or fields with the columns that hold their versions.
@@ -20,8 +21,8 @@ Fields = Sequence[str] | Mapping[str, Sequence[str]]
 
 _MAX_FIELDS = 63
 
-# A byte that no UTF-8 text holds, so that a word cannot match across two versions joined by it.
-_VERSION_SEPARATOR = "string(X'FF')"
+# Compared words are lower-cased, so none can match across two versions joined by a capital letter.
+_VERSION_SEPARATOR = "X"
 
 
 def field_columns(fields: Fields) -> list[str]:
@@ -48,10 +49,8 @@ def sole_field(matches: str, fields: Fields) -> Column:
 def _searchable(field: str, fields: Fields) -> str:
     if not isinstance(fields, Mapping):
         return f"lower({field})"
-    first, *others = fields[field]
-    # Most versions repeat the first, and need not be searched again.
-    versions = [first, *(f"if({other} = {first}, NULL, {other})" for other in others)]
-    return f"concat_ws({_VERSION_SEPARATOR}, {', '.join(f'lower({version})' for version in versions)})"
+    versions = f"array_distinct(array({', '.join(fields[field])}))"
+    return f"array_join(transform({versions}, version -> lower(version)), '{_VERSION_SEPARATOR}')"
 
 
 def _paired(words: DataFrame, kept: Column, records: DataFrame, fields: Fields, carried: Sequence[str]) -> DataFrame:
@@ -84,7 +83,7 @@ def label_words(
     """
     paired = _paired(words, is_word("text"), records, fields, carried)
     matches = as_bits(f"contains(_in_{field}, token)" for field in fields)
-    compared = paired.selectExpr(*words.columns, *carried, "token", f"{matches} AS matches")
+    compared = computed_once(paired, {"matches": matches}).selectExpr(*words.columns, *carried, "token", "matches")
     return compared.withColumn("label", sole_field("matches", fields))
 
 

@@ -23,6 +23,15 @@ def conform(rows: DataFrame, schema: StructType, renames: Mapping[str, str] | No
     return rows.selectExpr(*(f"CAST({values[f]} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add columns, given as SQL, that later filters use without working them out again.
+
+    Spark copies a plain expression into every filter on it. With long expressions that soon makes a
+    generated method too large for the JVM to compile; the output of a generator is never copied.
+    """
+    return rows.selectExpr("*", f"stack(1, {', '.join(columns.values())}) AS ({', '.join(columns)})")
+
+
 def largest(column: str, *tables: DataFrame) -> int | None:
     """The largest value of an integer column over several tables; None if they are all empty."""
     values = tables[0].select(column)

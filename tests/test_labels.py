@@ -77,7 +77,7 @@ def test_ignoring_accents_gains_and_loses_labels(spark):
 
 def test_versions_of_a_field_are_one_match_and_never_run_together(spark):
     record = {"occid": "d1", "habitat_wk_o": "Bosque", "habitat_bkp": "bosque seco", "life_stage_pda": "seco"}
-    read = texts(spark, "bosque", "seco", "quebos", "que bos", "que�bos", "queÿbos")
+    read = texts(spark, "bosque", "seco", "quebos", "que bos", "quexbos", "queXbos")
     found = labels.weak_labels(read, frame(spark, "occurrences", [record]), FIELD_VERSIONS)
     assert lookup(found, "id", "label") == {0: "habitat"} | dict.fromkeys(range(1, 6))
 
