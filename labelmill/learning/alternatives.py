@@ -20,10 +20,11 @@ PREDICTION_COLUMNS = ("prediction_rf", "prediction_nn", "prediction_knn", "predi
 _ROWS_PER_TASK = 5_000
 
 
-def predict_with_alternatives(split: DataFrame, seed: int = 0) -> DataFrame:
+def predict_with_alternatives(split: DataFrame, iterations: int = 40, seed: int = 0) -> DataFrame:
     """Fit a random forest, a neural network, nearest neighbours and a logistic regression, side by side.
 
-    Returns the checkpointed ``split`` with each model's answer on its test rows.
+    ``split`` should be checkpointed; it is returned with each model's answer on its test rows. The network
+    makes about ``iterations`` passes over the training rows, and the regression half as many.
     """
     training = split.where("is_train")
     counts = label_counts(training)
@@ -42,9 +43,9 @@ def predict_with_alternatives(split: DataFrame, seed: int = 0) -> DataFrame:
     estimators = {
         "prediction_rf": RandomForestClassifier(numTrees=16, maxDepth=9, seed=seed),
         "prediction_nn": MultilayerPerceptronClassifier(
-            layers=[len(SCALED_COLUMNS), 32, len(counts)], maxIter=60, seed=seed
+            layers=[len(SCALED_COLUMNS), 32, len(counts)], maxIter=iterations, seed=seed
         ),
-        "prediction_log": LogisticRegression(family="multinomial", maxIter=25),
+        "prediction_log": LogisticRegression(family="multinomial", maxIter=iterations // 2),
     }
     *models, nearest = side_by_side(
         split.sparkSession,

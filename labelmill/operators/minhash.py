@@ -12,12 +12,12 @@ from pyspark.sql.types import IntegerType
 
 from labelmill.functions.similarity import ratio_score
 from labelmill.operators import matching
-from labelmill.operators.partitioning import salted_join
+from labelmill.operators.partitioning import busy_partitions, salted_join
 from labelmill.session import scratch_table
 
 # A signature shared by more than this many names, and by more than this share of the catalogue, forms no
 # pairs. The strings that have it are matched exactly instead, which costs less than so many pairs would.
-CROWDED_NAMES = 32
+CROWDED_NAMES = 100
 CROWDED_SHARE = 0.001
 
 _PAIRS_PER_SIGNATURE = 3
@@ -63,7 +63,11 @@ def _ratio_scores(texts: pa.Array, names: pa.Array) -> pa.Array:
 
 
 def _scored_pairs(texts: DataFrame, names: DataFrame, cutoff: int) -> DataFrame:
-    similar = salted_join(texts, names, ["signature"]).drop("signature").distinct()
+    """Score each text against the names that share at least a third as many signatures as its closest does."""
+    meetings = salted_join(texts, names, ["signature"]).repartition(busy_partitions(texts), "spelling")
+    shared = meetings.groupBy("spelling", "collector_id", "recordedby", "name").count()
+    ranked = shared.selectExpr("*", "max(count) OVER (PARTITION BY spelling) AS most")
     # Marked as non-deterministic only so that the filter does not make Spark score each pair twice.
     score = F.arrow_udf(_ratio_scores, IntegerType()).asNondeterministic()
-    return similar.withColumn("score", score("spelling", "name")).where(f"score >= {cutoff}").drop("name")
+    scored = ranked.where("3 * count >= most").withColumn("score", score("spelling", "name"))
+    return scored.where(f"score >= {cutoff}").select("spelling", *matching.MATCH_COLUMNS)
