@@ -69,6 +69,7 @@ class NameBlock:
     def __init__(self, names: Sequence[str]):
         self._names = names
         self._lengths = np.array([len(name) for name in names])
+        self._longest = int(self._lengths.max())
         # Each name fills whole bytes and leaves at least one bit free, which stops carries.
         widths = self._lengths // 8 + 1
         self._starts = np.cumsum(widths) - widths
@@ -79,6 +80,8 @@ class NameBlock:
 
     def best(self, text: str, scorer: str, cutoff: int, top: int) -> list[tuple[int, int]]:
         """Index and score of the ``top`` names that reach ``cutoff``; of equal scores the earlier wins."""
+        if round(200 * self._longest / (self._longest + len(text))) < cutoff:
+            return []
         common = self.common_subsequences(text)
         if scorer == "edit":
             bounds = np.rint(100 * common / np.maximum(self._lengths, len(text)))

@@ -74,7 +74,7 @@ def with_scaled_corners(words: DataFrame) -> DataFrame:
 
 def placeable_words(words: DataFrame, extents: DataFrame) -> DataFrame:
     """The words, labelled or not, that lie within their record's extent, with their scaled corners."""
-    placed = with_scaled_corners(salted_join(words.where(is_word("text")), extents, ["occid"]))
+    placed = with_scaled_corners(salted_join(words.where(is_word("text")), extents, ["occid"], like=words))
     return placed.where(IN_UNIT_RANGE).selectExpr(*words.columns, *SCALED_COLUMNS)
 
 

@@ -21,8 +21,7 @@ _FUNNEL_STAGES = ("compared", "matched", "labelled", "scaled", "usable")
 
 def field_coverage(words: DataFrame, records: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
     """Per field, in how many records OCR recovers its value, and how many words it matches and labels."""
-    filled = records.withColumn("filled", F.expr(as_bits(f"trim({field}) <> ''" for field in fields)))
-    compared = label_words(words.select("id", "occid", "text"), filled, fields, ["filled"])
+    compared = label_words(words.select("id", "occid", "text"), _with_filled(records, fields), fields, ["filled"])
     # Words without a match need not be told apart, so they fold into one row before the shuffle.
     per_word = compared.groupBy("occid", F.expr("if(matches = 0, NULL, id)")).agg(
         F.expr("bit_or(filled) AS filled"),
@@ -83,6 +82,23 @@ def unlabelled_tokens(words: DataFrame, records: DataFrame, top: int = 100) -> D
     return ranked.selectExpr("leader.token", "place + 1 AS rank", "leader.n_records", "leader.n_words")
 
 
+def scan_agreement(words: DataFrame, records: DataFrame, min_words: int = 10, min_fields: int = 3) -> DataFrame:
+    """Per scan, how many of its record's filled fields its words occur in.
+
+    A scan with enough words that finds none of enough fields ``is_suspect``. Short words such as ``de`` or
+    ``12`` occur anywhere by chance, so only those of four characters or more count.
+    """
+    telling = words.select("id", "occid", "filename", "text").where("char_length(trim(text)) >= 4")
+    compared = label_words(telling, _with_filled(records, LABEL_FIELDS), carried=["filled"])
+    per_scan = compared.groupBy("occid", "filename").agg(
+        F.expr("count(DISTINCT id) AS n_words"),
+        F.expr("bit_count(bit_or(filled)) AS n_fields_filled"),
+        F.expr("bit_count(bit_or(matches)) AS n_fields_found"),
+    )
+    suspect = f"n_fields_found = 0 AND n_words >= {min_words} AND n_fields_filled >= {min_fields}"
+    return per_scan.selectExpr("*", f"{suspect} AS is_suspect")
+
+
 def funnel(words: DataFrame, records: DataFrame, extents: DataFrame) -> DataFrame:
     """Per record key, how many stored words reach each stage on the way to the classifier."""
     compared = label_words(words.select("id", "occid", "text", *CORNER_COLUMNS), records)
@@ -116,5 +132,10 @@ def estimated_vocabulary(words: DataFrame, counted_records: DataFrame) -> DataFr
     )
 
 
+def _with_filled(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``filled``, whose bits say which of the fields are not blank."""
+    return records.withColumn("filled", F.expr(as_bits(f"trim({field}) <> ''" for field in fields)))
+
+
 def _name_array(fields: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(map(repr, fields))})")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +17,22 @@ LINE_WORD_COLUMNS = ("id", *LINE_KEY, "word_id", "word_x0", "text")
 COLLECTOR_FIELD = "recordedby"
 
 
-def assemble_lines(words: DataFrame) -> DataFrame:
+def assemble_lines(words: DataFrame, apart_by: Sequence[str] = (), highest: Sequence[str] = ()) -> DataFrame:
     """One row per line: its non-blank words from left to right, their number and their smallest id.
 
-    Of rows with the same ``word_id`` only the first counts. Those copies are folded before any line
-    is gathered, so a scan that was stored many times does not make a large group.
+    Of rows with the same ``word_id`` only the first counts. Those copies are folded before any line is
+    gathered, so a scan that was stored many times does not make a large group. A line gives a row for
+    each value of the columns ``apart_by``, with the largest value of each column in ``highest``.
     """
+    key, maxima = [*LINE_KEY, *apart_by], [F.max(name).alias(name) for name in highest]
     texts = words.withColumn("text", F.trim("text")).where("text <> ''")
-    firsts = texts.groupBy(*LINE_KEY, "word_id").agg(F.expr("min(struct(id, word_x0, text)) AS word"))
+    firsts = texts.groupBy(*key, "word_id").agg(F.expr("min(struct(id, word_x0, text)) AS word"), *maxima)
     in_order = "sort_array(collect_list(struct(word.word_x0 IS NULL, word.word_x0, word.id, word.text)))"
-    return firsts.groupBy(*LINE_KEY).agg(
+    return firsts.groupBy(*key).agg(
         F.expr(f"array_join({in_order}.text, ' ') AS line_text"),
         F.expr("count(*) AS n_words"),
         F.expr("min(word.id) AS first_id"),
+        *maxima,
     )
 
 

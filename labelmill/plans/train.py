@@ -1,4 +1,4 @@
-"""The training job, and the job that applies a trained classifier to all stored words."""
+"""The training job: from usable rows to a tuned, saved and checked classifier."""
 
 from __future__ import annotations
 
@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame
 
 from labelmill.learning.evaluation import accuracy
 from labelmill.learning.saved import SavedResults, load_results, save_results
-from labelmill.learning.svm import KernelClassifier
 from labelmill.learning.tuning import FULL_GRID, Grid, compare_feature_sets, folded_training_set, grid_scores
-from labelmill.operators.extent import placeable_words
 from labelmill.operators.features import FEATURE_SETS, FOLDS, TRAIN_SHARE, side_counts, split_rows
 from labelmill.plans.catalogue import IntegrityError
-from labelmill.schemas import CORNER_COLUMNS, SCALED_COLUMNS
 from labelmill.session import checkpoint, side_by_side
 from labelmill.sources.stores import Folder
 
@@ -57,11 +54,3 @@ def train_and_save(
         raise IntegrityError(f"the saved accuracy is {saved.accuracy}, but the saved model reaches {recomputed}")
     log.info("best model: %s with accuracy %s", saved.model.settings, saved.accuracy)
     return saved
-
-
-def classify_words(model: KernelClassifier, words: DataFrame, extents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Predict the field of every word within its record's extent; ``has_label`` says if it had a weak label."""
-    placed = placeable_words(words.selectExpr("id", "occid", "text", *CORNER_COLUMNS), extents)
-    labelled = labels.where("label IS NOT NULL").selectExpr("id", "true AS has_label").distinct()
-    flagged = placed.join(labelled, "id", "left").fillna(False, "has_label")
-    return model.classify(flagged.selectExpr("id", "occid", "text", *SCALED_COLUMNS, "has_label"))

@@ -56,6 +56,12 @@ def frequent_unlabelled_words(spark: SparkSession, folder: str) -> DataFrame:
     return label_reports.unlabelled_tokens(words, catalogue.candidate_values(LABEL_FIELDS))
 
 
+def scan_record_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each scan agrees with its record, to find scans that are attached to the wrong one."""
+    catalogue, words = catalogue_and_words(spark, folder)
+    return label_reports.scan_agreement(words, catalogue.candidate_values(LABEL_FIELDS))
+
+
 def approx_label_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of how many different words and records stand behind each weak label."""
     catalogue, words = catalogue_and_words(spark, folder)

@@ -85,6 +85,14 @@ FROM (SELECT *, unnest(fields) AS field_b FROM (SELECT *, unnest(fields) AS fiel
 WHERE field_a < field_b GROUP BY ALL
 """
 
+SCAN_AGREEMENT = f"""
+SELECT occid, filename, count(DISTINCT id) AS n_words,
+       len(list_distinct(flatten(list({_FILLED}))))::int AS n_fields_filled,
+       len(list_distinct(flatten(list({_MATCHING}))))::int AS n_fields_found,
+       n_fields_found = 0 AND n_words >= 10 AND n_fields_filled >= 3 AS is_suspect
+FROM {_PAIRS} WHERE length(trim(text, ' ')) >= 4 GROUP BY occid, filename
+"""
+
 FREQUENT_UNLABELLED_TOKENS = f"""
 WITH unlabelled AS (
     SELECT id, occid, {_TOKEN} AS token FROM ({WORD_LABELS}) GROUP BY ALL HAVING count(label) = 0

@@ -12,13 +12,14 @@ from labelmill.learning import evaluation, tuning
 from labelmill.learning.alternatives import PREDICTION_COLUMNS, predict_with_alternatives
 from labelmill.learning.saved import SavedResults, load_results, save_results
 from labelmill.learning.svm import Settings, train_classifier
-from labelmill.operators.extent import text_extents
-from labelmill.operators.features import scaled_features, split_rows, usable_rows, word_features
-from labelmill.operators.labels import label_words
-from labelmill.plans.train import classify_words, train_and_save
+from labelmill.operators.features import split_rows, usable_rows, word_features
+from labelmill.operators.lines import LINE_WORD_COLUMNS
+from labelmill.operators.suggestions import suggest_values
+from labelmill.plans.classify import classify_words
+from labelmill.plans.train import train_and_save
 from labelmill.queries.features import classifier_rows
 from labelmill.queries.inputs import catalogue_and_words, stored
-from labelmill.schemas import CORNER_COLUMNS, FIELD_VERSIONS, LABEL_FIELDS, SCALED_COLUMNS
+from labelmill.schemas import FIELD_VERSIONS, SCALED_COLUMNS
 from labelmill.session import checkpoint
 from labelmill.sources.stores import Folder
 
@@ -80,12 +81,14 @@ def feature_set_report(spark: SparkSession, folder: str) -> DataFrame:
 def classify_all_words(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted field of every word that can be placed, above all those without a weak label."""
     catalogue, words = catalogue_and_words(spark, folder)
-    corners = words.selectExpr("id", "occid", "text", *CORNER_COLUMNS)
-    labelled = label_words(corners, catalogue.candidate_values(LABEL_FIELDS)).where("label IS NOT NULL")
-    output = Folder.scratch(spark, "classify")
-    labels, extents = output.create_all(labelled=labelled.drop("token"), text_extent=text_extents(words))
-    model = train_classifier(checkpoint(split_rows(usable_rows(scaled_features(labels, extents)))))
-    return output.create("word_predictions", classify_words(model, words, extents, labels))
+    return classify_words(words, catalogue, Folder.scratch(spark, "classify"))
+
+
+def suggest_field_values(spark: SparkSession, folder: str) -> DataFrame:
+    """A value read from the scan for each blank field of a record, for a person to accept or correct."""
+    catalogue, words = catalogue_and_words(spark, folder)
+    predicted = classify_words(words, catalogue, Folder.scratch(spark, "classify"), columns=LINE_WORD_COLUMNS)
+    return suggest_values(predicted, catalogue.records)
 
 
 def classify_without_locality(

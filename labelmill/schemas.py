@@ -53,11 +53,8 @@ FIELD_VERSIONS = {
 # Catalogue fields that a delivery does not carry.
 _UNDELIVERED_FIELDS = ("recordnumber", "stateprovince", "county")
 
-# Guesses at the collector made by outside systems.
-GUESS_FIELDS = ("rcby_rf", "rcby_svm", "rcby_nn", "rcby_knn", "rcby_log")
-
-# The record columns that words are compared with by default.
-LABEL_FIELDS = (
+# Values typed in from the label.
+TYPED_FIELDS = (
     "family",
     "recordedby",
     "verbatimeventdate",
@@ -68,9 +65,14 @@ LABEL_FIELDS = (
     "verbatimlatitude",
     "verbatimlongitude",
     "lifestage",
-    *GUESS_FIELDS,
 )
 
+# Guesses at the collector made by outside systems.
+GUESS_FIELDS = ("rcby_rf", "rcby_svm", "rcby_nn", "rcby_knn", "rcby_log")
+
+# The record columns that words are compared with by default.
+LABEL_FIELDS = (*TYPED_FIELDS, *GUESS_FIELDS)
+
 LEVELS = ("area", "line", "word")
 EDGES = ("x0", "y0", "x1", "y1")
 ELEMENT_IDS = tuple(f"{level}_id" for level in LEVELS)

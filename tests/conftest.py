@@ -9,7 +9,19 @@ import pytest
 from labelmill.operators import partitioning
 from labelmill.session import SHARED_FOLDER_SETTING, build_session
 from labelmill.sources.stores import Folder
-from tests.helpers import settings
+from tests.helpers import settings, write_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="repeat the query tests on ordinary and on empty tables")
+
+
+def pytest_generate_tests(metafunc):
+    """Query tests use the odd tables, which are the harder ones, wherever those exist."""
+    if "tables" in metafunc.fixturenames:
+        folders = [name for name in ("odd", "sf0.01") if os.path.isdir(_table_folder(name))] or ["sf0.01"]
+        chosen = folders if metafunc.config.getoption("--thorough") else folders[:1]
+        metafunc.parametrize("tables", [_table_folder(name) for name in chosen], ids=chosen)
 
 
 @pytest.fixture(scope="session")
@@ -30,10 +42,7 @@ def spark(tmp_path_factory):
 
 
 def _table_folder(name: str) -> str:
-    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
-    if name == "odd" and not os.path.isdir(path):
-        pytest.skip("TEST_DATA_DIR has no folder of odd tables")
-    return path
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -46,10 +55,11 @@ def clean_tables() -> str:
     return _table_folder("sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def tables(request) -> str:
-    """The ordinary tables, and a copy with more nulls, repeated rows and repeated keys."""
-    return _table_folder(request.param)
+@pytest.fixture
+def empty_tables(request, tmp_path) -> str:
+    if not request.config.getoption("--thorough"):
+        pytest.skip("runs with --thorough")
+    return write_tables(tmp_path)
 
 
 @pytest.fixture

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from labelmill.operators import extent, features, labels, lines
+from labelmill.operators import extent, features, label_reports, labels, lines
 from labelmill.queries.features import approx_feature_quartiles
 from labelmill.queries.features_sql import CLASSIFIER_ROWS
 from labelmill.queries.labels import approx_label_vocabulary
@@ -82,6 +82,12 @@ def test_versions_of_a_field_are_one_match_and_never_run_together(spark):
     assert lookup(found, "id", "label") == {0: "habitat"} | dict.fromkeys(range(1, 6))
 
 
+def test_a_scan_that_shares_nothing_with_its_record_is_suspect(spark, records):
+    strange = [word(100 + n, text, filename="other.jpg") for n, text in enumerate(["Asteraceae", "Guatemala", "12"])]
+    report = label_reports.scan_agreement(frame(spark, "ocr_words", WORDS + strange), records, min_words=2)
+    assert sorted(row[1:] for row in report.collect()) == [("d1.jpg", 2, 4, 3, False), ("other.jpg", 2, 4, 0, True)]
+
+
 def test_extent_and_scaled_corners(spark, words):
     (bounds,) = extent.text_extents(words).collect()
     assert tuple(bounds) == ("d1", 20, 20, 500, 700, 30, 30, 400, 460, 30, 30, 200, 460)

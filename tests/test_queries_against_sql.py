@@ -35,6 +35,7 @@ QUERIES_WITH_SQL = {
     labels.field_match_coverage: labels_sql.FIELD_COVERAGE,
     labels.field_match_conflicts: labels_sql.FIELD_CONFLICTS,
     labels.frequent_unlabelled_words: labels_sql.FREQUENT_UNLABELLED_TOKENS,
+    labels.scan_record_agreement: labels_sql.SCAN_AGREEMENT,
     labels.line_texts: labels_sql.LINE_TEXTS,
     labels.fill_raw_labels: labels_sql.FILLED_RAW_LABELS,
     labels.collector_lines: labels_sql.COLLECTOR_LINES,
@@ -69,6 +70,5 @@ def test_result_is_the_same_with_salted_and_shuffled_joins(spark, tiny_tables, a
 
 
 @each_query
-def test_empty_tables(spark, tmp_path, query):
-    empty = write_tables(tmp_path)
-    assert_same_rows(query(spark, empty), run_sql(empty, QUERIES_WITH_SQL[query]))
+def test_empty_tables(spark, empty_tables, query):
+    assert_same_rows(query(spark, empty_tables), run_sql(empty_tables, QUERIES_WITH_SQL[query]))
