@@ -59,7 +59,7 @@ def test_weights_from_sums_minimise_the_stated_loss():
     targets = np.repeat([1, -1], [20, 30])
     weights = solve_pairs(label_moments(features, np.array([0, 20, 50])), [0.1, 10])
     for place, c in enumerate([0.1, 10]):
-        found = weights[:, place, 0]
+        found = weights[0, place]
         gradient = [*found[:-1], 0] + 2 * c * features.T @ (features @ found - targets)
         assert np.allclose(gradient, 0, atol=1e-9)
 
