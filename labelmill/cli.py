@@ -24,11 +24,13 @@ from labelmill.plans.ingest import retry_failed, store_in_batches
 from labelmill.plans.refresh import refresh_features
 from labelmill.plans.train import train_and_save
 from labelmill.queries import catalogue, features, labels, models, names, scans, streams
+from labelmill.schemas import FIELD_VERSIONS, LABEL_FIELDS, SchemaError
 from labelmill.session import build_session
 from labelmill.sources.files import watch_hocr_folder
 from labelmill.sources.stores import Folder, open_store
 from labelmill.streaming.jobs import classify_files
 
+_FIELDS = {"typed": LABEL_FIELDS, "versions": FIELD_VERSIONS}
 _GRIDS = {"full": FULL_GRID, "quick": QUICK_GRID}
 
 
@@ -76,15 +78,15 @@ def _retry(spark: SparkSession, folder: str) -> None:
     retry_failed(tables.table("ocr_words"), held.scan_choices(), files).groupBy("outcome").count().show()
 
 
-def _digitise(spark: SparkSession, source: str, output: str, until: str) -> None:
+def _digitise(spark: SparkSession, source: str, output: str, until: str, fields: str) -> None:
     """Read pending scans, label all words and write the classifier's input."""
-    Digitisation(open_store(spark, source), Folder(spark, output)).run(until)
+    Digitisation(open_store(spark, source), Folder(spark, output), _FIELDS[fields]).run(until)
 
 
-def _refresh(spark: SparkSession, source: str, output: str, run: str) -> None:
+def _refresh(spark: SparkSession, source: str, output: str, run: str, fields: str) -> None:
     """Bring the output of digitise up to date, recomputing only the records that new scans touch."""
     inputs = read_catalogue(open_store(spark, source), "hocr_files", "image_files")
-    refresh_features(Folder(spark, output), *inputs, run).groupBy("reason").count().show()
+    refresh_features(Folder(spark, output), *inputs, run, _FIELDS[fields]).groupBy("reason").count().show()
 
 
 def _train(
@@ -103,10 +105,10 @@ def _match(spark: SparkSession, source: str, names: str, target: str, cutoff: in
     open_store(spark, target).create("collector_matches", matches)
 
 
-def _collectors(spark: SparkSession, source: str, output: str, cutoff: int, saved_model: str | None) -> None:
+def _collectors(spark: SparkSession, source: str, output: str, cutoff: int, saved_model: str, fields: str) -> None:
     """Run all jobs in a chain, from pending scans to a collector for each."""
     model = load_results(Folder(spark, saved_model)).model if saved_model else None
-    find_collectors(open_store(spark, source), Folder(spark, output), cutoff, model)
+    find_collectors(open_store(spark, source), Folder(spark, output), cutoff, model, _FIELDS[fields])
 
 
 def _watch(spark: SparkSession, files: str, model: str, output: str, every: str | None) -> None:
@@ -152,6 +154,7 @@ _ARGUMENTS = {
     "saved_model": {"default": None, "help": "the output folder of train; without it a model is trained"},
     "every": {"default": None, "help": "go on at this interval, such as '1 minute', instead of ending"},
     "until": {"default": STAGES[-1], "choices": STAGES, "help": "the last stage to run"},
+    "fields": {"default": "typed", "choices": _FIELDS, "help": "label by the 15 label fields or by all versions"},
     "batches": {"default": 3, "type": int, "help": "how many batches to cut the queue into"},
     "share": {"default": TRAIN_SHARE, "type": float, "help": "the share of rows to train on"},
     "folds": {"default": FOLDS, "type": int, "help": "the number of cross-validation folds"},
@@ -179,4 +182,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parsed = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("labelmill").setLevel(logging.INFO)
-    parsed.pop("job")(SparkSession.getActiveSession() or build_session(), **parsed)
+    try:
+        parsed.pop("job")(SparkSession.getActiveSession() or build_session(), **parsed)
+    except (FileNotFoundError, FileExistsError, SchemaError) as error:
+        raise SystemExit(f"labelmill: {error}") from error

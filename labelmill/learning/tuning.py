@@ -17,10 +17,10 @@ from labelmill.learning.svm import KernelClassifier, Settings, train_classifiers
 from labelmill.learning.training import ALL_FEATURES, TrainingSet
 from labelmill.operators.features import FEATURE_SETS, FOLDS, contiguous_folds, side_counts
 from labelmill.operators.relational import with_totals
-from labelmill.session import checkpoint, small_frame
+from labelmill.session import small_frame
 
 # Models are broadcast for scoring. A grid whose models need more than this is scored in several passes.
-MODEL_BYTES_PER_PASS = 256 << 20
+MODEL_BYTES_PER_PASS = 128 << 20
 
 
 def geometric_range(start: float, end: float, factor: float) -> tuple[float, ...]:
@@ -53,12 +53,8 @@ QUICK_GRID = Grid(c_values=(1, 10, 100), gamma_values=(0, 0.001, 0.1))
 
 
 def folded_training_set(split: DataFrame, folds: int = FOLDS) -> TrainingSet:
-    """The training side cut into contiguous folds, in enough partitions to keep every core busy."""
-    folded = contiguous_folds(split.where("is_train").selectExpr("id", "label", *ALL_FEATURES), folds)
-    cores = split.sparkSession.sparkContext.defaultParallelism
-    if folded.rdd.getNumPartitions() < cores:
-        folded = checkpoint(folded.repartitionByRange(cores, "position"))
-    return TrainingSet(folded)
+    """The training side of a split, cut into contiguous folds."""
+    return TrainingSet(contiguous_folds(split.where("is_train").selectExpr("id", "label", *ALL_FEATURES), folds))
 
 
 def grid_scores(training: TrainingSet, grid: Grid = FULL_GRID, folds: int = FOLDS) -> DataFrame:

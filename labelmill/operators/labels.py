@@ -25,11 +25,13 @@ _MAX_FIELDS = 63
 _VERSION_SEPARATOR = "X"
 
 
+def _versions(field: str, fields: Fields) -> Sequence[str]:
+    return fields[field] if isinstance(fields, Mapping) else [field]
+
+
 def field_columns(fields: Fields) -> list[str]:
     """The record columns that labelling with ``fields`` reads."""
-    if isinstance(fields, Mapping):
-        return [column for versions in fields.values() for column in versions]
-    return list(fields)
+    return [column for field in fields for column in _versions(field, fields)]
 
 
 def as_bits(conditions: Iterable[str]) -> str:
@@ -60,15 +62,19 @@ def _paired(words: DataFrame, kept: Column, records: DataFrame, fields: Fields,
     return salted_join(tokens, values, ["occid"], like=words, many_to_many=True)
 
 
-def field_matches(words: DataFrame, records: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
-    """Per word and record row, ``in_<field>``: the field's value if it contains the word, else null."""
+def field_matches(words: DataFrame, records: DataFrame, fields: Fields = LABEL_FIELDS) -> DataFrame:
+    """Per word and record row, ``in_<field>``: the field's value if it contains the word, else null.
+
+    A field with versions matches if any of them does, and is shown by its first that is not null.
+    """
     texts = words.select("id", "occid", "text")
-    return _paired(texts, has_several_bytes("text"), records, fields, fields).selectExpr(
+    shown = [f"coalesce({', '.join(_versions(field, fields))}) AS {field}" for field in fields]
+    return _paired(texts, has_several_bytes("text"), records, fields, shown).selectExpr(
         "id", "occid", "text", *(f"if(contains(_in_{f}, token), {f}, NULL) AS in_{f}" for f in fields)
     )
 
 
-def labels_from_matches(matches: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
+def labels_from_matches(matches: DataFrame, fields: Fields = LABEL_FIELDS) -> DataFrame:
     """The labels that follow from a stored result of ``field_matches``."""
     label = sole_field(as_bits(f"in_{field} IS NOT NULL" for field in fields), fields)
     return matches.where(is_word("text")).select("id", "occid", "text", label.alias("label"))

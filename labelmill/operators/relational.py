@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labelmill.operators.partitioning import salted_join
+from labelmill.operators.partitioning import busy_partitions, salted_join
 from labelmill.session import checkpoint
 
 # ``monotonically_increasing_id`` keeps the place within the partition in this many low bits.
@@ -48,8 +48,9 @@ def number_rows(
     Each partition numbers its own rows, and is then shifted by the sizes of those before it. The
     partitions are frozen first, so that a task which is run again hands out the same numbers.
     """
-    ordered = rows.orderBy(*order_by) if order_by else rows
-    frozen = checkpoint(ordered.selectExpr("*", "monotonically_increasing_id() AS _slot"))
+    if order_by:
+        rows = rows.repartitionByRange(busy_partitions(rows), *order_by).sortWithinPartitions(*order_by)
+    frozen = checkpoint(rows.selectExpr("*", "monotonically_increasing_id() AS _slot"))
     partition = f"int(shiftright(_slot, {_PLACE_BITS}))"
     sizes = dict(frozen.groupBy(F.expr(partition)).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)

@@ -9,10 +9,11 @@ from labelmill.learning.svm import KernelClassifier, train_classifier
 from labelmill.operators.collectors import best_strings, fill_collectors
 from labelmill.operators.extent import placeable_words
 from labelmill.operators.features import split_rows, usable_rows
+from labelmill.operators.labels import Fields
 from labelmill.operators.lines import LINE_KEY, LINE_WORD_COLUMNS, collector_strings
 from labelmill.operators.matching import CUTOFF, NameMatcher
 from labelmill.plans.digitise import Digitisation
-from labelmill.schemas import CORNER_COLUMNS, SCALED_COLUMNS, WORD
+from labelmill.schemas import CORNER_COLUMNS, LABEL_FIELDS, SCALED_COLUMNS, WORD
 from labelmill.session import side_by_side
 from labelmill.sources.stores import Folder, Store
 from labelmill.sources.table import Table
@@ -37,7 +38,11 @@ def fill_in_collectors(
 
 
 def find_collectors(
-    source: Store, output: Folder, cutoff: int = CUTOFF, model: KernelClassifier | None = None
+    source: Store,
+    output: Folder,
+    cutoff: int = CUTOFF,
+    model: KernelClassifier | None = None,
+    fields: Fields = LABEL_FIELDS,
 ) -> DataFrame:
     """Digitise the pending scans, and name a collector for each from the positions of its words alone.
 
@@ -46,7 +51,7 @@ def find_collectors(
     """
     names = source.read("name_catalogue")
     digitised, matcher = side_by_side(
-        source.spark, Digitisation(source, output).run, lambda: NameMatcher(names, cutoff=cutoff)
+        source.spark, Digitisation(source, output, fields).run, lambda: NameMatcher(names, cutoff=cutoff)
     )
     words = digitised.flagged_words("id", *LINE_KEY, "word_id", "processed", "text", *CORNER_COLUMNS)
     new_words = words.where(f"is_new AND processed = {WORD}")

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from labelmill.operators.catalogue import choose_scans
 from labelmill.operators.extent import text_extents
 from labelmill.operators.features import features_from_labels
-from labelmill.operators.labels import field_matches, labels_from_matches
+from labelmill.operators.labels import Fields, field_matches, labels_from_matches
 from labelmill.plans.catalogue import read_catalogue
 from labelmill.plans.ingest import store_pending_scans
 from labelmill.plans.inspect_files import measure_scans
-from labelmill.schemas import CORNER_COLUMNS, SCALED_COLUMNS
+from labelmill.schemas import CORNER_COLUMNS, LABEL_FIELDS, SCALED_COLUMNS
 from labelmill.session import side_by_side
 from labelmill.sources.stores import Folder, Store
 
@@ -27,10 +28,13 @@ class Digitisation:
 
     Every stage stores its result in ``output`` in one step and skips what it finds there, so a run that
     was stopped anywhere can simply be started again. ``source`` is never changed.
+
+    Words are compared with ``fields``. For a catalogue that holds only what deliveries carry, and so has
+    nothing in the usual label fields, pass ``FIELD_VERSIONS``.
     """
 
-    def __init__(self, source: Store, output: Folder):
-        self.output = output
+    def __init__(self, source: Store, output: Folder, fields: Fields = LABEL_FIELDS):
+        self.output, self.fields = output, fields
         self.words = output.table("ocr_words")
         self._source = source
         # Opening the inputs checks their schemas, before anything is written.
@@ -77,15 +81,16 @@ class Digitisation:
     def _store_matches(self) -> None:
         """Also stores the extents, which need nothing but the words."""
         words, candidates = self.words.read("id", "occid", "text"), self.output.read("candidate_records")
+        find_matches = partial(field_matches, words, candidates, self.fields)
         side_by_side(
             self.output.spark,
-            lambda: self.output.create_once("word_field_matches", lambda: field_matches(words, candidates)),
+            lambda: self.output.create_once("word_field_matches", find_matches),
             lambda: self.output.create_once("text_extent", lambda: text_extents(self.words.read())),
         )
 
     def _store_labels(self) -> None:
         matches = self.output.read("word_field_matches")
-        self.output.create_once("word_labels", lambda: labels_from_matches(matches))
+        self.output.create_once("word_labels", lambda: labels_from_matches(matches, self.fields))
 
     def _store_features(self) -> None:
         words = self.words.read("id", "occid", "text", *CORNER_COLUMNS)

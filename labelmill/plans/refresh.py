@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 from labelmill.operators.catalogue import Catalogue
 from labelmill.operators.extent import text_extents
 from labelmill.operators.features import word_features
+from labelmill.operators.labels import Fields
 from labelmill.operators.partitioning import salted_join
 from labelmill.operators.relational import update_from
 from labelmill.plans.ingest import store_pending_scans
 from labelmill.plans.inspect_files import measure_scans
-from labelmill.schemas import CORNER_COLUMNS, WORD
+from labelmill.schemas import CORNER_COLUMNS, LABEL_FIELDS, WORD
 from labelmill.session import side_by_side
 from labelmill.sources.stores import Folder
 
 
 def refresh_features(
-    tables: Folder, catalogue: Catalogue, hocr_files: DataFrame, image_files: DataFrame, run: str
+    tables: Folder,
+    catalogue: Catalogue,
+    hocr_files: DataFrame,
+    image_files: DataFrame,
+    run: str,
+    fields: Fields = LABEL_FIELDS,
 ) -> DataFrame:
     """Take in new scans and page sizes, and redo the touched records in the folder's derived tables.
 
@@ -47,7 +53,7 @@ def refresh_features(
         extents.replace("occid", text_extents(fresh), deleting=touched, tag=run)
     if not features.has(run):
         records = salted_join(catalogue.records, touched, ["occid"], "left_semi")
-        redone = word_features(corners, replace(catalogue, records=records), extents=extents.written_by(run))
+        redone = word_features(corners, replace(catalogue, records=records), fields, extents.written_by(run))
         features.replace("occid", redone, deleting=touched, tag=run)
     return (
         touched.where("occid IS NOT NULL")

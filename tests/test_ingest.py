@@ -3,10 +3,11 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import TaskContext
 
 from labelmill.operators.extent import text_extents
 from labelmill.operators.features import word_features
-from labelmill.operators.ingest import pending_queue
+from labelmill.operators.ingest import pending_queue, read_scans
 from labelmill.plans import ingest
 from labelmill.plans.catalogue import read_catalogue
 from labelmill.plans.digitise import STAGES, Digitisation
@@ -65,6 +66,20 @@ def test_a_second_run_adds_nothing_and_stored_rows_stay(spark, tiny_tables, outp
     assert_same_rows(table.read(), stored_rows(tiny_tables, "ocr_words") + first)
 
 
+def test_tasks_that_die_and_run_again_neither_lose_nor_double_words(spark, tiny_tables, output):
+    def die_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a lost executor, made up for this test")
+
+    catalogue, words, files = read_catalogue(Folder(spark, tiny_tables), "ocr_words", "hocr_files")
+    read = read_scans(pending_queue(catalogue.scan_choices(), output.create("ocr_words", words)), files)
+    flaky = read.mapInArrow(die_at_the_end_of_the_first_attempt, read.schema)
+    added = rows_of(ingest.WordWriter(output.table("ocr_words")).append(flaky, "flaky"))
+    assert_same_rows(without(added, "id"), brute_force.ingested_rows(tiny_tables))
+    assert_new_ids(added, tiny_tables)
+
+
 def test_stopping_and_resuming_stores_every_record_once(spark, tables):
     added = brute_force.ingested_rows(tables)
     kinds = Counter((row["occid"], row["processed"]) for row in stored_rows(tables, "ocr_words") + added)

@@ -78,7 +78,10 @@ def test_ignoring_accents_gains_and_loses_labels(spark):
 def test_versions_of_a_field_are_one_match_and_never_run_together(spark):
     record = {"occid": "d1", "habitat_wk_o": "Bosque", "habitat_bkp": "bosque seco", "life_stage_pda": "seco"}
     read = texts(spark, "bosque", "seco", "quebos", "que bos", "quexbos", "queXbos")
-    found = labels.weak_labels(read, frame(spark, "occurrences", [record]), FIELD_VERSIONS)
+    records = frame(spark, "occurrences", [record])
+    found = labels.weak_labels(read, records, FIELD_VERSIONS)
+    matches = labels.field_matches(read, records, FIELD_VERSIONS)
+    assert_same_rows(labels.labels_from_matches(matches, FIELD_VERSIONS), found)
     assert lookup(found, "id", "label") == {0: "habitat"} | dict.fromkeys(range(1, 6))
 
 

@@ -15,7 +15,7 @@ from labelmill.queries import (
     scans_sql,
     streams,
 )
-from tests.helpers import assert_same_rows, run_sql, write_tables
+from tests.helpers import assert_same_rows, run_sql
 
 QUERIES_WITH_SQL = {
     catalogue.set_up_catalogue: catalogue_sql.DELIVERY_INVENTORY,
