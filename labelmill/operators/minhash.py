@@ -5,10 +5,11 @@ The work follows the number of similar pairs instead of the size of the catalogu
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from labelmill.functions.similarity import ratio_score
 from labelmill.operators import matching
@@ -31,9 +32,11 @@ def approximate_matches(
     A few good matches are missed; more ``signatures`` miss fewer.
     """
     counted = matching.counted_strings(strings)
-    texts = _with_signatures(matching.distinct_spellings(counted), "spelling", signatures)
-    names = scratch_table(_with_signatures(matching.match_choices(name_catalogue), "name", signatures), "names")
-    limit = max(CROWDED_NAMES, CROWDED_SHARE * names.count() / signatures)
+    sign = F.arrow_udf(lambda texts: _signatures(texts, signatures), ArrayType(LongType()))
+    choices = scratch_table(matching.match_choices(name_catalogue).withColumn("signature", sign("name")), "names")
+    names = choices.withColumn("signature", F.explode("signature"))
+    texts = matching.distinct_spellings(counted).withColumn("signature", F.explode(sign("spelling")))
+    limit = max(CROWDED_NAMES, CROWDED_SHARE * choices.count())
     crowded = names.groupBy("signature").count().where(f"count > {limit}").select("signature")
     if crowded.isEmpty():
         scored = _scored_pairs(texts, names, cutoff)
@@ -46,16 +49,25 @@ def approximate_matches(
     return matched.select("array_to_string", "n_rows", *matching.MATCH_COLUMNS)
 
 
-def _with_signatures(rows: DataFrame, text: str, count: int) -> DataFrame:
-    """One row per signature: those of the text's letter pairs that come first in one of ``count`` random orders.
+def _signatures(texts: pa.Array, count: int) -> pa.Array:
+    """Per text, ``count`` signatures, each made of the letter pairs that come first in three random orders.
 
     Two texts share a signature with about the third power of their share of common letter pairs.
     """
-    places = f"sequence(1, char_length({text}) + 1)"
-    pairs = f"array_distinct(transform({places}, place -> hash(substr(concat(' ', {text}, ' '), place, 2))))"
-    first_pairs = f"slice(sort_array(transform(pairs, pair -> hash(pair, seed))), 1, {_PAIRS_PER_SIGNATURE})"
-    seeded = rows.selectExpr("*", f"{pairs} AS pairs").selectExpr("*", f"explode(sequence(1, {count})) AS seed")
-    return seeded.selectExpr(*rows.columns, f"xxhash64(seed, {first_pairs}) AS signature")
+    padded = [f" {text}" for text in texts.to_pylist()]
+    letters = np.frombuffer("".join([*padded, " "]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    pairs, starts = _mixed(letters[:-1] << 32 | letters[1:]), np.cumsum([0, *map(len, padded)])[:-1]
+    signatures = np.zeros((len(padded), count), np.uint64)
+    for order, seed in enumerate(_mixed(np.arange(1, count * _PAIRS_PER_SIGNATURE + 1, dtype=np.uint64))):
+        first_pair = np.minimum.reduceat(_mixed(pairs ^ seed), starts)
+        signatures[:, order // _PAIRS_PER_SIGNATURE] += _mixed(first_pair)
+    return pa.array(list(signatures.view(np.int64)), pa.list_(pa.int64()))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """A multiplicative hash of 64-bit integers; the factor is 2**64 over the golden ratio."""
+    values = (values ^ values >> 31) * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ values >> 29
 
 
 def _ratio_scores(texts: pa.Array, names: pa.Array) -> pa.Array:

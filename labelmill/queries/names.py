@@ -47,7 +47,8 @@ def unique_collectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_cutoff_report(spark: SparkSession, folder: str) -> DataFrame:
     """Name matches checked against collectors already typed in, at several cutoffs, to choose a safe one."""
-    return collectors.cutoff_report(match_collectors(spark, folder), Folder(spark, folder).read("occurrences"))
+    records = Folder(spark, folder).read("occurrences")
+    return collectors.cutoff_report(match_collectors(spark, folder, min(collectors.CUTOFFS)), records)
 
 
 def fill_missing_collectors(spark: SparkSession, folder: str, cutoff: int = matching.CUTOFF) -> DataFrame:

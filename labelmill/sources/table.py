@@ -59,10 +59,7 @@ class Table:
     @property
     def schema(self) -> StructType:
         if self._schema is None:
-            oldest = next((change.path for change in self._changes()), None)
-            if oldest is None:
-                raise FileNotFoundError(f"there is no table at {self.path}")
-            self._schema = self._checked(self.spark.read.parquet(oldest).schema)
+            self._open_oldest(self._changes())
         return self._schema
 
     def exists(self) -> bool:
@@ -80,12 +77,15 @@ class Table:
 
         Naming the ``columns`` that are needed saves applying updates to the others.
         """
-        schema, changes = self.schema, self._changes()
+        changes = self._changes()
         rewrites = [place for place, change in enumerate(changes) if change.kind == "rewrite"]
         in_force = changes[max(rewrites, default=0) :]
         if any(change.columns for change in in_force):
-            return self._merged(in_force, columns or schema.names)
-        rows = self._scan([change.path for change in in_force], schema)
+            return self._merged(in_force, columns or self.schema.names)
+        if self._schema is None and len(changes) == 1:
+            rows = self._open_oldest(changes)
+        else:
+            rows = self._scan([change.path for change in in_force], self.schema)
         return rows.selectExpr(*columns) if columns else rows
 
     def written_by(self, tag: str) -> DataFrame:
@@ -140,6 +140,14 @@ class Table:
         """Write the current rows out whole, so that reading them is a plain scan again."""
         self.rewrite(self.read(), "compaction")
 
+    def _open_oldest(self, changes: list[_Change]) -> DataFrame:
+        """The rows that the table began with, from which it learns its schema."""
+        if not changes:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        rows = self.spark.read.parquet(changes[0].path)
+        self._schema = self._checked(rows.schema)
+        return rows
+
     def _checked(self, schema: StructType) -> StructType:
         if self.declared is not None:
             check_schema(self.path, schema, self.declared)
