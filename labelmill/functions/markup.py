@@ -27,18 +27,19 @@ _VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
 # One piece of markup and the text after it. Comments, scripts and declarations capture nothing.
 _TOKEN = re.compile(
     rf"""(?:<(?:
-            /({_NAME})[^>]*+>?
+            /({_NAME})[^>]*+>?                                      # an end tag
           | [sS](?i:cript\b.*?(?:</script\s*>|\Z)|tyle\b.*?(?:</style\s*>|\Z))
-          | ({_NAME})
+          | ({_NAME})                                               # a start tag, then its attributes
             (?:[\s/]*+(?:[cC](?i:lass)\s*+=\s*+({_VALUE})
                        | [iI][dD]\s*+=\s*+({_VALUE})
                        | [tT](?i:itle)\s*+=\s*+({_VALUE})
                        | [^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE}|)))*
-            [\s/]*?(/>|>|\Z)
+            [\s/]*?(/>|>|\Z)                                        # empty if the file is cut off here
           | !--.*?(?:-->|\Z)
           | [!?/][^>]*+>?
         )|)
-        (<(?![a-zA-Z!?/])[^<]*+|[^<]*+)""",
+        (<(?![a-zA-Z!?/])[^<]*+|[^<]*+)                            # text, which may start with a lone <
+    """,
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 
@@ -78,8 +79,10 @@ class Outline:
     def add(self, document: str) -> None:
         """Read one document. Elements are known by their place in ``_ids``, which is document order."""
         texts, found, skipped = self._texts, [], 0
+        # The tag names of the open elements, and for each the scope to go back to when it closes.
         names: list[str] = []
         outer_scopes: list[tuple] = []
+        # The scope: the open areas, the open lines paired with the areas around them, and the open words.
         areas = lines = words = ()
         for closed, opened, classes, element_id, title, tag_end, text in _TOKEN.findall(document):
             if closed:
