@@ -23,6 +23,10 @@ ALL_FEATURES = max(FEATURE_SETS.values(), key=len)
 MAX_LABELS = 32
 _LANDMARK_CANDIDATES = 1_024
 
+# A task's partial sums are equally large however few rows it has, so small partitions are merged.
+_MIN_ROWS_PER_TASK = 1_000
+_MAX_ROWS_PER_TASK = 500_000
+
 # How many partial sums one task adds up.
 _FAN_IN = 16
 
@@ -83,7 +87,9 @@ class TrainingSet:
         self.labels, self.size = list(counts), sum(counts.values())
         self._candidates = np.array(candidates).reshape(-1, len(ALL_FEATURES))
         fold = "fold" if "fold" in rows.columns else "0 AS fold"
-        self._rows = rows.selectExpr(fold, "label", *ALL_FEATURES)
+        wanted = max(self.spark.sparkContext.defaultParallelism, self.size // _MAX_ROWS_PER_TASK)
+        tasks = min(wanted, self.size // _MIN_ROWS_PER_TASK + 1)
+        self._rows = rows.selectExpr(fold, "label", *ALL_FEATURES).coalesce(tasks)
 
     def kernel_map(self, feature_set: str, gamma: float, landmarks: int = LANDMARKS) -> KernelMap:
         """The kernel for a feature set. A gamma of 0 stands for one over the number of features."""

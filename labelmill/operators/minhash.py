@@ -76,7 +76,8 @@ def _ratio_scores(texts: pa.Array, names: pa.Array) -> pa.Array:
 
 def _scored_pairs(texts: DataFrame, names: DataFrame, cutoff: int) -> DataFrame:
     """Score each text against the names that share at least a third as many signatures as its closest does."""
-    meetings = salted_join(texts, names, ["signature"]).repartition(busy_partitions(texts), "spelling")
+    # Spark's estimate of the texts overlooks their many signatures, so it must not broadcast them.
+    meetings = salted_join(texts.hint("merge"), names, ["signature"]).repartition(busy_partitions(texts), "spelling")
     shared = meetings.groupBy("spelling", "collector_id", "recordedby", "name").count()
     ranked = shared.selectExpr("*", "max(count) OVER (PARTITION BY spelling) AS most")
     # Marked as non-deterministic only so that the filter does not make Spark score each pair twice.

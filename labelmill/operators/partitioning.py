@@ -18,11 +18,15 @@ _MAX_SALTED_KEYS = 1_000
 # Slices are hashed to partitions, so a partition needs several for the load to even out.
 _SLICES_PER_PARTITION = 16
 
+# An input of this stored size is no burden to one task, and is not worth searching for hot keys.
+_MAX_UNSALTED_BYTES = 1 << 20
+
 # A lookup side within this stored size per task is hashed, which saves sorting the larger side.
 _MAX_HASHED_BYTES_PER_TASK = 8 << 20
 
 # Below this size per core, Spark cuts an input into too few pieces to keep half of the cores busy.
 _MIN_BYTES_PER_CORE = 2 << 20
+_COSTLY_BYTES_PER_PARTITION = 256 << 10
 
 _known_slices: WeakKeyDictionary[DataFrame, dict[str, str]] = WeakKeyDictionary()
 
@@ -41,8 +45,9 @@ def spread(rows: DataFrame, key: Column | str) -> DataFrame:
 
 
 def busy_partitions(rows: DataFrame) -> int:
-    """How many partitions to ask for where rows are small but costly, so that none are coalesced."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, _shuffle_partitions(rows))
+    """How many partitions to ask for where rows are small but costly: at least one per core, never coalesced."""
+    by_size = min(estimated_bytes(rows) // _COSTLY_BYTES_PER_PARTITION, _shuffle_partitions(rows))
+    return max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
 
 
 def salted_join(
@@ -57,7 +62,7 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no hot key lands in a single task.
 
-    If either side is within the session's broadcast limit, this is a plain join. Otherwise the rows of
+    A side within the session's broadcast limit is broadcast, if the join allows it. Otherwise the rows of
     each hot key are cut into slices, and each slice meets its own copy of that key's ``lookup`` rows.
     With ``many_to_many``, which needs an inner join, keys that are hot in ``lookup`` are cut likewise.
 
@@ -68,7 +73,11 @@ def salted_join(
         raise ValueError(f"both sides can only be sliced in an inner join, not in a {how} join")
     like, helpers = rows if like is None else like, []
     limit, lookup_size = rows.sparkSession._jconf.autoBroadcastJoinThreshold(), estimated_bytes(lookup)
-    if lookup_size > limit and (size := estimated_bytes(like)) > limit:
+    spark_broadcasts_rows = how == "inner" and estimated_bytes(rows) <= min(limit, lookup_size)
+    if not spark_broadcasts_rows and lookup_size <= limit:
+        # Without the hint, adaptive execution may turn this into a shuffle that has no salt.
+        lookup = F.broadcast(lookup)
+    elif not spark_broadcasts_rows and (size := estimated_bytes(like)) > min(limit, _MAX_UNSALTED_BYTES):
         lookup_slices = _slices_per_key(lookup, on) if many_to_many else "1"
         if lookup_slices != "1":
             lookup, rows = _sliced_and_copied(lookup, rows, lookup_slices, "_lookup_slice")

@@ -44,8 +44,16 @@ class Digitisation:
 
     def run(self, until: str = STAGES[-1]) -> Digitisation:
         """Run the stages in order, up to and including ``until``."""
+        steps = {
+            "candidates": self._store_candidates,
+            "words": self._store_words,
+            "page_sizes": self._store_page_sizes,
+            "matches": self._store_matches,
+            "labels": self._store_labels,
+            "features": self._store_features,
+        }
         for stage in STAGES[: STAGES.index(until) + 1]:
-            getattr(self, f"_store_{stage}")()
+            steps[stage]()
             log.info("stage %s is done", stage)
         return self
 
@@ -62,6 +70,7 @@ class Digitisation:
         return traced.selectExpr("occid", "filename", "word_id", "text", "is_new", "label", *SCALED_COLUMNS)
 
     def _store_candidates(self) -> None:
+        """Also copies the word table and measures the images, which need nothing but the inputs."""
         side_by_side(
             self.output.spark,
             lambda: self.output.create_once("candidate_records", self._catalogue.candidates),

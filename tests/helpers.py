@@ -24,14 +24,16 @@ from labelmill.sources.filesystem import FileSystem
 
 @contextlib.contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 class Crash(Exception):

@@ -9,7 +9,7 @@ from labelmill.operators.features import contiguous_folds
 from labelmill.operators.partitioning import salted_join
 from labelmill.operators.relational import number_rows
 from labelmill.session import checkpoint, small_frame
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -43,6 +43,15 @@ def test_a_hot_key_on_either_side_is_shared_between_tasks(skewed, per_key, as_if
     assert len(shares) >= 6 and max(shares) < sum(shares) / 3
 
 
+def test_a_small_side_stays_broadcast_when_adaptive_execution_plans_again(spark, skewed):
+    lookup = skewed.groupBy("key").agg(F.max("id").alias("last"))
+    with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}):
+        counted = salted_join(skewed.union(skewed), lookup, ["key"]).groupBy("key").agg(F.count_distinct("id"))
+        counted.collect()
+    final_plan = counted._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "BroadcastHashJoin" in final_plan and "SortMergeJoin" not in final_plan
+
+
 def test_rows_are_numbered_in_order_across_partitions(spark, as_if_large):
     numbered, count = number_rows(spark.range(1000).repartition(5), "place", start=10, order_by=["id"])
     assert count == 1000 and numbered.where("place <> id + 10").isEmpty()
