@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.functions.text import spelling
+from labelmill.operators.components import connected_components
 from labelmill.operators.partitioning import salted_join, spread
 from labelmill.session import scratch_table
 
 # Shorter spellings are one letter away from too many unrelated ones.
 MIN_LINKED_LENGTH = 6
 
-_LINKS_PER_LOCAL_MERGE = 2_000_000
-
 
 def cluster_spellings(strings: DataFrame, min_length: int = MIN_LINKED_LENGTH) -> DataFrame:
     """One row per distinct spelling with the most frequent spelling of its cluster, and the cluster's size."""
@@ -53,63 +48,3 @@ def single_edit_links(spellings: DataFrame, min_length: int) -> DataFrame:
     root = """coalesce(min(if(place = 0, node, NULL)) OVER (PARTITION BY high, low),
                        min(node) OVER (PARTITION BY high, low, place)) AS root"""
     return remainders.selectExpr("node", root).where("node <> root")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Link every ``node`` straight to ``root``, the smallest node of its component; roots get no row.
-
-    Alternates the large-star and small-star steps of Kiveris et al. (2014), which shorten chains
-    geometrically. After each pass every task also merges the links that it happens to hold.
-    """
-    while True:
-        links = scratch_table(links.mapInArrow(_merge_locally, "node bigint, root bigint"), "links")
-        if _only_stars(links):
-            return links
-        links = _small_star(scratch_table(_large_star(links), "links"))
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether no node has two roots, and no root has a root of its own."""
-    ends = links.selectExpr("node", "1 AS as_leaf").union(links.selectExpr("root", "0"))
-    uses = ends.groupBy("node").agg(F.expr("sum(as_leaf) AS as_leaf"), F.expr("count(*) AS in_all"))
-    return uses.where("as_leaf > 0 AND in_all > 1").isEmpty()
-
-
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.expr("min(root) AS smallest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand the larger neighbours of each node over to its smallest neighbour. Links point downwards."""
-    smallest = _smallest_neighbours(links).withColumnRenamed("node", "root")
-    moved = salted_join(links, smallest, ["root"], "left")
-    return moved.selectExpr("node", "coalesce(smallest, root) AS root").distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Hand each node and its smaller neighbours over to the smallest of them."""
-    paired = salted_join(links, _smallest_neighbours(links), ["node"])
-    return paired.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
-
-
-def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[np.ndarray] = []
-    for batch in batches:
-        held.append(np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]))
-        if sum(links.shape[1] for links in held) >= _LINKS_PER_LOCAL_MERGE:
-            yield _as_stars(np.hstack(held))
-            held = []
-    if held:
-        yield _as_stars(np.hstack(held))
-
-
-def _as_stars(links: np.ndarray) -> pa.RecordBatch:
-    """Replace some links by no more links that connect the same nodes, each to the smallest it reaches."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    ends, parent = ends.reshape(links.shape), np.arange(len(nodes))
-    while (parent[ends[0]] != parent[ends[1]]).any():
-        np.minimum.at(parent, parent[ends].max(axis=0), parent[ends].min(axis=0))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-    leaves = parent != np.arange(len(nodes))
-    return pa.RecordBatch.from_pydict({"node": nodes[leaves], "root": nodes[parent[leaves]]})

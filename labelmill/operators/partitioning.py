@@ -9,12 +9,12 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.session import small_frame
+
 # A key with more rows than this is hot.
 HOT_KEY_ROWS = 20_000
 # Hot keys are looked for in a sample in which a key just on that limit has this many rows.
 _SAMPLED_ROWS_OF_HOT_KEY = 50
-# Only the hottest keys are salted; any others are left to adaptive execution.
-_MAX_SALTED_KEYS = 1_000
 # Slices are hashed to partitions, so a partition needs several for the load to even out.
 _SLICES_PER_PARTITION = 16
 
@@ -28,7 +28,12 @@ _MAX_HASHED_BYTES_PER_TASK = 8 << 20
 _MIN_BYTES_PER_CORE = 2 << 20
 _COSTLY_BYTES_PER_PARTITION = 256 << 10
 
-_known_slices: WeakKeyDictionary[DataFrame, dict[str, str]] = WeakKeyDictionary()
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame | None]] = WeakKeyDictionary()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives to a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -46,7 +51,7 @@ def spread(rows: DataFrame, key: Column | str) -> DataFrame:
 
 def busy_partitions(rows: DataFrame) -> int:
     """How many partitions to ask for where rows are small but costly: at least one per core, never coalesced."""
-    by_size = min(estimated_bytes(rows) // _COSTLY_BYTES_PER_PARTITION, _shuffle_partitions(rows))
+    by_size = min(estimated_bytes(rows) // _COSTLY_BYTES_PER_PARTITION, shuffle_partitions(rows))
     return max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
 
 
@@ -65,6 +70,7 @@ def salted_join(
     A side within the session's broadcast limit is broadcast, if the join allows it. Otherwise the rows of
     each hot key are cut into slices, and each slice meets its own copy of that key's ``lookup`` rows.
     With ``many_to_many``, which needs an inner join, keys that are hot in ``lookup`` are cut likewise.
+    Rows are dealt to slices by their ``id`` if they have one, so such a column should tell them apart.
 
     ``like`` is a cheaper DataFrame with the same spread of keys, such as the table that ``rows`` was
     derived from. It stands in for ``rows`` in finding sizes and hot keys, and never affects the result.
@@ -78,15 +84,14 @@ def salted_join(
         # Without the hint, adaptive execution may turn this into a shuffle that has no salt.
         lookup = F.broadcast(lookup)
     elif not spark_broadcasts_rows and (size := estimated_bytes(like)) > min(limit, _MAX_UNSALTED_BYTES):
-        lookup_slices = _slices_per_key(lookup, on) if many_to_many else "1"
-        if lookup_slices != "1":
-            lookup, rows = _sliced_and_copied(lookup, rows, lookup_slices, "_lookup_slice")
+        if many_to_many and (hot := _hot_keys(lookup, on)) is not None:
+            lookup, rows = _sliced_and_copied(lookup, rows, on, hot, "_lookup_slice")
             helpers.append("_lookup_slice")
         # This slice is part of the join key even if no key is hot. Both sides then have a shuffle of
         # their own, without which adaptive execution cannot split any skew that is left.
-        rows, lookup = _sliced_and_copied(rows, lookup, _slices_per_key(like, on), "_slice")
+        rows, lookup = _sliced_and_copied(rows, lookup, on, _hot_keys(like, on), "_slice")
         helpers.append("_slice")
-        if lookup_size <= min(size, _MAX_HASHED_BYTES_PER_TASK * _shuffle_partitions(rows)):
+        if lookup_size <= min(size, _MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(rows)):
             lookup = lookup.hint("shuffle_hash")
     if not null_safe:
         return rows.join(lookup, [*on, *helpers], how).drop(*helpers)
@@ -95,36 +100,37 @@ def salted_join(
     return rows.join(lookup, ["_key", *helpers], how).drop("_key", *helpers)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _sliced_and_copied(
+    sliced: DataFrame, copied: DataFrame, on: Sequence[str], hot: DataFrame | None, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``name``: one of its key's slices to each ``sliced`` row, and all of them to ``copied``."""
+    if hot is None:
+        return sliced.withColumn(name, F.pmod(F.hash(*on), 1)), copied.withColumn(name, F.explode(F.lit([0])))
 
+    def with_slice(side: DataFrame, value: Column) -> DataFrame:
+        sized = side.join(F.broadcast(hot), F.xxhash64(*on) == F.col("_hot_key"), "left")
+        return sized.withColumn(name, value).drop(*hot.columns)
 
-def _sliced_and_copied(sliced: DataFrame, copied: DataFrame, slices: str, name: str) -> tuple[DataFrame, DataFrame]:
-    # Unlike a random number, this salt is the same when a lost task is run again; unlike a hash of the
-    # row, it tells wholly equal rows apart. An id, where there is one, makes the slices finer.
-    salt = "hash(spark_partition_id(), id)" if "id" in sliced.columns else "spark_partition_id()"
-    return (
-        sliced.selectExpr("*", f"pmod({salt}, {slices}) AS {name}"),
-        copied.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS {name}"),
-    )
-
-
-def _slices_per_key(rows: DataFrame, on: Sequence[str]) -> str:
-    """SQL for the number of slices of a row's key. Several joins like one DataFrame look only once."""
-    key, known = f"xxhash64({', '.join(on)})", _known_slices.setdefault(rows, {})
-    if key not in known:
-        partitions = _shuffle_partitions(rows)
-        slices = {
-            f"{value}L": math.ceil(min(count / HOT_KEY_ROWS, partitions) * _SLICES_PER_PARTITION)
-            for value, count in _hot_keys(rows.selectExpr(*on), key).items()
-        }
-        listed = ", ".join(f"{value}, {count}" for value, count in slices.items())
-        known[key] = f"if({key} IN ({', '.join(slices)}), map({listed})[{key}], 1)" if slices else "1"
-    return known[key]
-
-
-def _hot_keys(rows: DataFrame, key: str) -> dict[int, float]:
-    """The hottest values of ``key`` with their estimated numbers of rows, hottest first."""
-    share = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / HOT_KEY_ROWS)
-    counts = rows.sample(share, seed=0).groupBy(F.expr(key)).agg(F.expr(f"count(*) / {share}D AS n_rows"))
-    return dict(counts.where(f"n_rows > {HOT_KEY_ROWS}").orderBy(F.desc("n_rows")).take(_MAX_SALTED_KEYS))
+    # Later filters can pass a hash of the id on their way to the scan. Only the partition tells wholly
+    # equal rows apart; unlike a random number, it is the same when a lost task is run again.
+    salt = F.hash("id") if "id" in sliced.columns else F.spark_partition_id()
+    slices = F.coalesce("_n_slices", F.lit(1))
+    return with_slice(sliced, F.pmod(salt, slices)), with_slice(copied, F.explode(F.sequence(F.lit(0), slices - 1)))
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The hashes of the hot keys with their numbers of slices. Several joins like one DataFrame look only once.
+
+    Of n slices in all, at most n keys can outweigh an average one. The n hottest keys therefore include
+    every key that is worth cutting, which bounds the result by the number of partitions.
+    """
+    known = _known_hot_keys.setdefault(rows, {})
+    if tuple(on) not in known:
+        all_slices = shuffle_partitions(rows) * _SLICES_PER_PARTITION
+        share = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / HOT_KEY_ROWS)
+        sampled = rows.select(*on).sample(share, seed=0)
+        counts = sampled.groupBy(F.xxhash64(*on)).agg(F.expr(f"count(*) / {share}D AS n_rows"))
+        hottest = counts.where(f"n_rows > {HOT_KEY_ROWS}").orderBy(F.desc("n_rows")).take(all_slices)
+        slices = [(key, min(math.ceil(n / HOT_KEY_ROWS * _SLICES_PER_PARTITION), all_slices)) for key, n in hottest]
+        known[tuple(on)] = small_frame(rows.sparkSession, slices, "_hot_key bigint, _n_slices int") if slices else None
+    return known[tuple(on)]

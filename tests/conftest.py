@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from labelmill.operators import partitioning
+from labelmill.operators import components, partitioning
 from labelmill.session import SHARED_FOLDER_SETTING, build_session
 from labelmill.sources.stores import Folder
 from tests.helpers import settings, write_tables
@@ -72,6 +72,7 @@ def output(spark, tmp_path) -> Folder:
 def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: no broadcasts, no coalescing, and hot keys salted."""
     monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(components, "LINKS_PER_MERGE", 80)
     no_shortcuts = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

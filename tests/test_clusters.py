@@ -2,7 +2,8 @@
 
 import random
 
-from labelmill.operators.clusters import cluster_spellings, connected_components
+from labelmill.operators.clusters import cluster_spellings
+from labelmill.operators.components import connected_components
 from labelmill.queries import names
 from labelmill.session import small_frame
 from tests import brute_force

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from labelmill.operators import statistics
+from labelmill.operators import partitioning, statistics
 from labelmill.operators.features import contiguous_folds
+from labelmill.operators.grouping import flag_likely_members, with_group_totals
 from labelmill.operators.partitioning import salted_join
 from labelmill.operators.relational import number_rows
-from labelmill.session import checkpoint, small_frame
+from labelmill.session import checkpoint, scratch_table, small_frame
 from tests.helpers import assert_same_rows, rows_of, settings
 
 
@@ -16,7 +17,7 @@ from tests.helpers import assert_same_rows, rows_of, settings
 def skewed(spark):
     """A third of the rows are wholly equal, and a sixth have no key."""
     key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 6 = 1 THEN NULL ELSE string(id % 500) END AS key"
-    return spark.range(0, 3000, 1, 24).selectExpr("if(id % 3 = 0, 0, id) AS id", key)
+    return spark.range(0, 3000, 1, 24).selectExpr("if(id % 3 = 0, 0, id) AS n", key)
 
 
 @pytest.fixture
@@ -43,10 +44,39 @@ def test_a_hot_key_on_either_side_is_shared_between_tasks(skewed, per_key, as_if
     assert len(shares) >= 6 and max(shares) < sum(shares) / 3
 
 
+def test_filters_pass_a_salted_join_and_reach_the_scan(spark, per_key, as_if_large):
+    rows = scratch_table(spark.range(3000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id)) AS key"), "rows")
+    joined = salted_join(rows, per_key, ["key"], "left").where("id < 100")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "_n_slices" in plan and "LessThan(id,100)" in plan
+
+
+def test_thousands_of_hot_keys_are_all_salted(spark, as_if_large):
+    rows = spark.range(1500 * 30).selectExpr("id % 1500 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        assert partitioning._hot_keys(rows, ["key"]).count() == 1500
+
+
+def test_group_totals_equal_a_window_but_share_a_hot_group_between_tasks(spark, as_if_large):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id % 500) AS key")
+    totalled = checkpoint(with_group_totals(rows, ["key"], "id", last=(F.max, "id"), size=(F.sum, F.lit(1))))
+    over = "OVER (PARTITION BY key)"
+    assert_same_rows(totalled, rows.selectExpr("id", "key", f"max(id) {over} AS last", f"count(*) {over} AS size"))
+    assert totalled.select("key", F.spark_partition_id()).where("key = -1").distinct().count() > 3
+
+
+@pytest.mark.parametrize("address_bits", [0, 20])
+def test_a_sieve_flags_every_member_however_full_it_is(spark, address_bits):
+    flagged = flag_likely_members(spark.range(5000), spark.range(0, 5000, 10), ["id"], "likely", address_bits)
+    found = {row.id for row in flagged.where("likely").collect()}
+    assert flagged.count() == 5000 and found >= set(range(0, 5000, 10))
+    assert len(found) > 4000 if address_bits == 0 else len(found) < 505
+
+
 def test_a_small_side_stays_broadcast_when_adaptive_execution_plans_again(spark, skewed):
-    lookup = skewed.groupBy("key").agg(F.max("id").alias("last"))
+    lookup = skewed.groupBy("key").agg(F.max("n").alias("last"))
     with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}):
-        counted = salted_join(skewed.union(skewed), lookup, ["key"]).groupBy("key").agg(F.count_distinct("id"))
+        counted = salted_join(skewed.union(skewed), lookup, ["key"]).groupBy("key").agg(F.count_distinct("n"))
         counted.collect()
     final_plan = counted._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert "BroadcastHashJoin" in final_plan and "SortMergeJoin" not in final_plan
