@@ -2,15 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from labelmill.functions.filenames import HOCR_FOLDER, IMAGE_FOLDER, file_name
-from labelmill.session import small_frame
+from labelmill.session import scratch_table, small_frame
+from labelmill.sources.filesystem import FileSystem, TaskFolder
 
+_LISTING = pa.schema({"name": pa.string(), "modified": pa.timestamp("us", "UTC"), "length": pa.int64()})
+_NAMES_PER_BATCH = 10_000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``name``, ``modified`` and ``length`` of every file directly in ``folder``, as it is now.
+
+    A task does the listing, because Spark's own leaves out empty files and names that start with ``_`` or ``.``.
+    """
+    store = FileSystem(spark, folder)
+    if not store.exists(folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    uri = store.uri(folder)
+
+    def list_batches(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ({"name": f.base_name, "modified": f.mtime, "length": f.size} for f in TaskFolder(uri).files())
+        while some := list(islice(rows, _NAMES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _LISTING)
+
+    return scratch_table(spark.range(1, numPartitions=1).mapInArrow(list_batches, from_arrow_schema(_LISTING)), "files")
+
+
 def read_hocr_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file with the columns of ``hocr_files``. Bytes that are not UTF-8 become U+FFFD."""
     return _as_hocr_files(_read_files(spark, folder))

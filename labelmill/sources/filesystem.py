@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import shutil
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from typing import BinaryIO
 from urllib.parse import unquote
 
@@ -14,9 +16,18 @@ from pyspark.sql import SparkSession
 
 from labelmill.session import small_frame
 
+# Files and folders carry this prefix until they are complete. Spark and other Parquet readers ignore it.
+UNFINISHED = "_writing-"
+
 _COPY_BUFFER_BYTES = 8 << 20
 
 
+def unfinished_beside(path: str) -> str:
+    """A new name under which to write what will be renamed to ``path``."""
+    parent, slash, _ = path.rpartition("/")
+    return f"{parent}{slash}{UNFINISHED}{uuid.uuid4().hex}"
+
+
 class FileSystem:
     """Lists and renames paths on the store that holds ``root``, with Spark's own connectors and credentials."""
 
@@ -50,6 +61,18 @@ class FileSystem:
         if not renamed or self.exists(nested):
             raise FileExistsError(f"{target} is already taken")
 
+    def read_note(self, path: str) -> str:
+        """The text of a small file."""
+        with closing(self._store.open(self._path(path))) as file:
+            return file.readAllBytes().decode()
+
+    def write_note(self, path: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        unfinished = unfinished_beside(path)
+        with closing(self._store.create(self._path(unfinished))) as file:
+            file.write(bytearray(text.encode()))
+        self.rename(unfinished, path)
+
 
 class TaskFolder:
     """A folder as Python code within a task reaches it. A file written here appears whole or not at all."""
@@ -61,10 +84,16 @@ class TaskFolder:
         return self._store.get_file_info(f"{self._root}/{name}").is_file
 
     def open(self, name: str) -> BinaryIO:
-        return self._store.open_input_file(f"{self._root}/{name}")
+        return io.BufferedReader(self._store.open_input_file(f"{self._root}/{name}"))
+
+    def files(self) -> Iterator[fs.FileInfo]:
+        """Every finished file directly in the folder, whatever its name or size."""
+        entries = self._store.get_file_info(fs.FileSelector(self._root))
+        return (entry for entry in entries if entry.is_file and not entry.base_name.startswith(UNFINISHED))
 
     def write(self, name: str, content: BinaryIO) -> None:
-        path, unfinished = f"{self._root}/{name}", f"{self._root}/_writing-{uuid.uuid4().hex}"
+        path = f"{self._root}/{name}"
+        unfinished = unfinished_beside(path)
         self._store.create_dir(path.rpartition("/")[0])
         with self._store.open_output_stream(unfinished) as file:
             shutil.copyfileobj(content, file, _COPY_BUFFER_BYTES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 
@@ -105,6 +106,15 @@ class Folder(Store):
     def create(self, name: str, rows: DataFrame) -> DataFrame:
         return self.table(name).create(rows)
 
+    def pin_parameters(self, job: str, **parameters: object) -> None:
+        """Note what a job's results here depend on, and refuse to go on from results that others gave."""
+        files, path = FileSystem(self.spark, self.root), f"{self.root}/_{job}.parameters.json"
+        wanted = json.dumps(parameters, sort_keys=True)
+        if not files.exists(path):
+            files.write_note(path, wanted)
+        elif (earlier := files.read_note(path)) != wanted:
+            raise ValueError(f"{self.root} holds results for {earlier}; use another folder for {wanted}")
+
     def copy_from(self, source: Store, name: str) -> Table:
         """This folder's copy of a table in ``source``, which is made now unless it is already there."""
         table = self.table(name)
