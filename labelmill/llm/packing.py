@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from labelmill.llm.batches import Batches, map_batches, offsets_of
 from labelmill.operators.partitioning import shuffle_partitions
 
-# A task packs about this many pieces at a time. Each such pool leaves around half a sequence unused.
+# A task takes on this many pieces at a time, and leaves about half a sequence unused in all.
 PIECES_PER_POOL = 8192
 
 _PLACEMENT = ("sequence_id", "offset")
@@ -35,22 +36,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, expected_pieces: int | None =
     pieces = pieces.drop(*_PLACEMENT)
     expected = pieces.count() if expected_pieces is None else expected_pieces
     tasks = min(expected // PIECES_PER_POOL + 1, shuffle_partitions(pieces))
-
-    def place_batches(batches: Batches) -> Batches:
-        first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS_PER_TASK
-        for pool in _pools(batches):
-            lengths = pool["length"].to_numpy().astype(np.int64)
-            sequence, offset = np.empty((2, len(lengths)), np.int64)
-            bins = pack(lengths, capacity)
-            for number, members in enumerate(bins, start=first_id):
-                sequence[members], offset[members] = number, offsets_of(lengths[members])[:-1]
-            first_id += len(bins)
-            yield from pool.append_column("sequence_id", [sequence]).append_column("offset", [offset]).to_batches()
-
     # Mixed from a fixed order, so that copies scatter over the pools, yet a task that is run again packs alike.
     dealt = pieces.repartition(tasks).sortWithinPartitions("doc_id", "piece", "length").sortWithinPartitions(F.rand(0))
     placed = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
-    return map_batches(dealt, place_batches, placed)
+    return map_batches(dealt, partial(_place, capacity=capacity), placed)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -148,13 +137,33 @@ def _offers(own: np.ndarray, lengths: np.ndarray) -> dict[int, list[int]]:
     return offers
 
 
-def _pools(batches: Batches) -> Iterator[pa.Table]:
-    """Tables of ``PIECES_PER_POOL`` rows. A short rest joins the last of them, as it would pack badly alone."""
+def _place(batches: Batches, capacity: int) -> Batches:
+    """Pack a task's pieces pool by pool. Those in the emptiest bins of one pool try again in the next."""
+    first_id, trying_again = TaskContext.get().partitionId() << _SEQUENCE_BITS_PER_TASK, []
+    for arrived, is_last in _pools(batches):
+        pool = pa.concat_tables([*trying_again, arrived])
+        lengths = pool["length"].to_numpy().astype(np.int64)
+        sequence, offset = np.full((2, len(pool)), -1)
+        may_wait = 0 if is_last else PIECES_PER_POOL // 2
+        for members in sorted(pack(lengths, capacity), key=lambda members: lengths[members].sum()):
+            bounds = offsets_of(lengths[members])
+            if bounds[-1] < capacity and len(members) <= may_wait:
+                may_wait -= len(members)
+            else:
+                sequence[members], offset[members] = first_id, bounds[:-1]
+                first_id += 1
+        trying_again = [pool.filter(sequence < 0)]
+        placed = pool.append_column("sequence_id", [sequence]).append_column("offset", [offset])
+        yield from (batch.filter(batch["sequence_id"].to_numpy() >= 0) for batch in placed.to_batches())
+
+
+def _pools(batches: Batches) -> Iterator[tuple[pa.Table, bool]]:
+    """Tables of at most ``PIECES_PER_POOL`` rows, and whether each is the last."""
     held = None
     for batch in batches:
         held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
-        while len(held) >= PIECES_PER_POOL * 3 // 2:
-            yield held[:PIECES_PER_POOL]
+        while len(held) > PIECES_PER_POOL:
+            yield held[:PIECES_PER_POOL], False
             held = held[PIECES_PER_POOL:]
     if held:
-        yield held
+        yield held, True
