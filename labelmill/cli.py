@@ -5,9 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from labelmill.functions.similarity import SCORERS
 from labelmill.learning.evaluation import counts_by_label
@@ -27,8 +29,8 @@ from labelmill.queries import catalogue, features, labels, models, names, scans,
 from labelmill.schemas import FIELD_VERSIONS, LABEL_FIELDS, SchemaError
 from labelmill.session import build_session
 from labelmill.sources.files import watch_hocr_folder
-from labelmill.sources.stores import Folder, open_store
-from labelmill.streaming.jobs import classify_files
+from labelmill.sources.stores import Folder, ParameterError, open_store
+from labelmill.streaming.jobs import classify_files, store_words
 
 _FIELDS = {"typed": LABEL_FIELDS, "versions": FIELD_VERSIONS}
 _GRIDS = {"full": FULL_GRID, "quick": QUICK_GRID}
@@ -84,7 +86,7 @@ def _digitise(spark: SparkSession, source: str, output: str, until: str, fields:
 
 
 def _refresh(spark: SparkSession, source: str, output: str, run: str, fields: str) -> None:
-    """Bring the output of digitise up to date, recomputing only the records that new scans touch."""
+    """Bring the output of digitise up to date, recomputing only the records that new scans or corrections touch."""
     inputs = read_catalogue(open_store(spark, source), "hocr_files", "image_files")
     refresh_features(Folder(spark, output), *inputs, run, _FIELDS[fields]).groupBy("reason").count().show()
 
@@ -111,11 +113,36 @@ def _collectors(spark: SparkSession, source: str, output: str, cutoff: int, save
     find_collectors(open_store(spark, source), Folder(spark, output), cutoff, model, _FIELDS[fields])
 
 
-def _watch(spark: SparkSession, files: str, model: str, output: str, every: str | None) -> None:
+def _keep_up(catch_up: Callable[[], StreamingQuery], every: float | None) -> None:
+    catch_up().awaitTermination()
+    while every is not None:
+        time.sleep(every)
+        catch_up().awaitTermination()
+
+
+def _watch(spark: SparkSession, files: str, model: str, output: str, every: float | None) -> None:
     """Classify the words of hOCR files as they arrive, and append them to word_predictions."""
-    classifier, predictions = load_results(Folder(spark, model)).model, Folder(spark, output).table("word_predictions")
-    arriving = watch_hocr_folder(spark, files)
-    classify_files(arriving, classifier, predictions, f"{output}/progress", every).awaitTermination()
+    classifier, tables = load_results(Folder(spark, model)).model, Folder(spark, output)
+
+    def catch_up() -> StreamingQuery:
+        arriving = watch_hocr_folder(files, tables.table("arrivals"))
+        return classify_files(arriving, classifier, tables.table("word_predictions"), f"{output}/progress")
+
+    _keep_up(catch_up, every)
+
+
+def _watch_ingest(spark: SparkSession, files: str, folder: str, run: str, every: float | None) -> None:
+    """Store the words of a catalogue folder's pending scans in place, as their hOCR files arrive."""
+    tables = Folder(spark, folder)
+    held, words = read_catalogue(tables, "ocr_words")
+    own = tables.subfolder(f"watch-{run}")
+    queue = own.create_once("queue", lambda: pending_queue(held.scan_choices(), words))
+
+    def catch_up() -> StreamingQuery:
+        arriving = watch_hocr_folder(files, own.table("arrivals"))
+        return store_words(arriving, queue, tables.table("ocr_words"), f"{own.root}/progress")
+
+    _keep_up(catch_up, every)
 
 
 def _copy(spark: SparkSession, source: str, target: str) -> None:
@@ -133,7 +160,7 @@ def _query(spark: SparkSession, query: str, folder: str, into: str | None) -> No
 
 
 _JOBS = (
-    *(_set_up, _deliver, _fetch, _ingest, _retry, _digitise, _refresh),
+    *(_set_up, _deliver, _fetch, _ingest, _watch_ingest, _retry, _digitise, _refresh),
     *(_train, _match, _collectors, _watch, _copy, _query),
 )
 
@@ -152,7 +179,7 @@ _ARGUMENTS = {
     "query": {"choices": sorted(ready_made_queries()), "metavar": "query", "help": "one of %(choices)s"},
     "into": {"default": None, "help": f"where to store the result: {_STORE}"},
     "saved_model": {"default": None, "help": "the output folder of train; without it a model is trained"},
-    "every": {"default": None, "help": "go on at this interval, such as '1 minute', instead of ending"},
+    "every": {"default": None, "type": float, "help": "look for new files after so many seconds, instead of ending"},
     "until": {"default": STAGES[-1], "choices": STAGES, "help": "the last stage to run"},
     "fields": {"default": "typed", "choices": _FIELDS, "help": "label by the 15 label fields or by all versions"},
     "batches": {"default": 3, "type": int, "help": "how many batches to cut the queue into"},
@@ -184,5 +211,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("labelmill").setLevel(logging.INFO)
     try:
         parsed.pop("job")(SparkSession.getActiveSession() or build_session(), **parsed)
-    except (FileNotFoundError, FileExistsError, SchemaError) as error:
+    except (FileNotFoundError, FileExistsError, ParameterError, SchemaError) as error:
         raise SystemExit(f"labelmill: {error}") from error

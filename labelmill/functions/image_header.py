@@ -6,9 +6,9 @@ import struct
 
 # The PNG signature, followed by the length and the name of the header chunk that must come first.
 _PNG_START = b"\x89PNG\r\n\x1a\n\x00\x00\x00\rIHDR"
-_PNG_HEADER_BYTES = 33
+PNG_HEADER_BYTES = 33
 
-_JPEG_START = b"\xff\xd8"
+JPEG_START = b"\xff\xd8"
 _JPEG_FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 _JPEG_MARKERS_WITHOUT_LENGTH = frozenset({0x01, *range(0xD0, 0xD9)})
 _JPEG_END_MARKER = 0xD9
@@ -18,16 +18,16 @@ _JPEG_SCAN_MARKER = 0xDA
 def image_size(content: bytes | memoryview) -> tuple[int, int] | None:
     """Width and height in pixels, or None for other content and for a header that is cut off."""
     size = None
-    if content[: len(_PNG_START)] == _PNG_START and len(content) >= _PNG_HEADER_BYTES:
+    if content[: len(_PNG_START)] == _PNG_START and len(content) >= PNG_HEADER_BYTES:
         size = struct.unpack_from(">ii", content, len(_PNG_START))
-    elif content[: len(_JPEG_START)] == _JPEG_START:
+    elif content[: len(JPEG_START)] == JPEG_START:
         size = _jpeg_size(content)
     return size if size and min(size) > 0 else None
 
 
 def _jpeg_size(content: bytes | memoryview) -> tuple[int, int] | None:
     """Step from segment to segment up to the pixels; a thumbnail is skipped with its segment."""
-    size, place = None, len(_JPEG_START)
+    size, place = None, len(JPEG_START)
     while place + 1 < len(content) and content[place] == 0xFF:
         marker = content[place + 1]
         if marker == _JPEG_SCAN_MARKER:

@@ -40,6 +40,10 @@ def _saves(folder: Folder) -> list[str]:
     return [name for name in folder.names() if re.fullmatch(r"save-\d{6}", name)]
 
 
+def _newest_complete(folder: Folder) -> Folder | None:
+    return next((save for save in map(folder.subfolder, reversed(_saves(folder))) if save.exists("model")), None)
+
+
 def save_results(folder: Folder, model: KernelClassifier, split: DataFrame, **reports: DataFrame) -> None:
     """Save the model, its settings and test accuracy, the split with its predictions, and any reports."""
     number = max((int(name.removeprefix("save-")) for name in _saves(folder)), default=0) + 1
@@ -54,10 +58,13 @@ def save_results(folder: Folder, model: KernelClassifier, split: DataFrame, **re
     save.create("model", small_frame(folder.spark, [row], _MODEL_SCHEMA))
 
 
+def has_results(folder: Folder) -> bool:
+    return _newest_complete(folder) is not None
+
+
 def load_results(folder: Folder) -> SavedResults:
     """Load the newest complete save in ``folder``; nothing outside it is needed."""
-    saves = map(folder.subfolder, reversed(_saves(folder)))
-    save = next((save for save in saves if save.exists("model")), None)
+    save = _newest_complete(folder)
     if save is None:
         raise FileNotFoundError(f"{folder.root} holds no saved classifier")
     row = save.read("model").first()

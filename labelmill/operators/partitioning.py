@@ -41,10 +41,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, key: Column | str) -> DataFrame:
-    """Give every core a share of an input that is too small for Spark to split. Others pass unshuffled."""
+def spread(rows: DataFrame, key: Column | str, like: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of an input that is too small for Spark to split. Others pass unshuffled.
+
+    After a join Spark cannot tell the size, so it is taken from ``like``, the input that ``rows`` come from.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _MIN_BYTES_PER_CORE:
+    if rows.isStreaming or estimated_bytes(rows if like is None else like) >= cores * _MIN_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, key)
 

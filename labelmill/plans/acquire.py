@@ -7,9 +7,9 @@ whole or not at all, and one that is already there is kept, so tasks and runs ca
 from __future__ import annotations
 
 import subprocess
+import uuid
 from collections.abc import Callable, Iterator
 from http.client import HTTPException
-from io import BytesIO
 from urllib.parse import urlsplit
 from urllib.request import urlopen
 
@@ -25,6 +25,8 @@ from labelmill.sources.filesystem import FileSystem, TaskFolder
 
 _DOWNLOAD_SECONDS = 120
 _RECOGNITION_SECONDS = 600
+# A stored file that is no image, such as an error page, is kept here once the real image has been fetched.
+_NOT_IMAGES = "not_images"
 
 # What a single address or scan can cause. Anything else, such as a full disk, fails the task.
 _SCAN_ERRORS = (OSError, ValueError, HTTPException, subprocess.SubprocessError)
@@ -54,21 +56,24 @@ def _acquire(
     """Bring one scan as far as it goes; return its outcome and, for a failure, the error."""
     if folder.has(scan["hocr_path"]) and folder.has(scan["image_path"]):
         return "already_there", None
-    if folder.has(scan["image_path"]):
-        with folder.open(scan["image_path"]) as file:
-            image = file.read()
-    else:
+    stored = folder.has(scan["image_path"])
+    image = folder.read(scan["image_path"]) if stored else b""
+    if not image_size(image):
         try:
             image = scan["content"] if image_size(scan["content"] or b"") else fetch(scan["url"])
         except _SCAN_ERRORS as error:
             return "download_failed", str(error)
-        folder.write(scan["image_path"], BytesIO(image))
+        if not image_size(image):
+            return "download_failed", "the response is not an image"
+        if stored:
+            folder.set_aside(scan["image_path"], f"{_NOT_IMAGES}/{uuid.uuid4().hex}")
+        folder.write(scan["image_path"], image)
     if not folder.has(scan["hocr_path"]):
         try:
             document = recognise(image)
         except _SCAN_ERRORS as error:
             return "recognition_failed", str(error)
-        folder.write(scan["hocr_path"], BytesIO(document))
+        folder.write(scan["hocr_path"], document)
     return "read", None
 
 

@@ -41,7 +41,7 @@ def register_records(source_records: DataFrame, records: Table, delivery: str) -
     """Append a delivery's records and return them. A delivery of the same name is not added twice."""
     if not records.has(delivery):
         records.append(catalogue.delivered_records(source_records), delivery)
-    return records.written_by(delivery)
+    return records.appended_by(delivery)
 
 
 def register_scans(source_images: DataFrame, images: Table, raw_labels: Table, delivery: str) -> DataFrame:
@@ -52,11 +52,11 @@ def register_scans(source_images: DataFrame, images: Table, raw_labels: Table, d
     if not images.has(delivery):
         last_id = largest("imgid", images.read(), raw_labels.read()) or 0
         images.append(catalogue.delivered_images(source_images, last_id + 1), delivery)
-    new_images = images.written_by(delivery)
+    new_images = images.appended_by(delivery)
     if not raw_labels.has(delivery):
         raw_labels.append(catalogue.blank_raw_labels(new_images), delivery)
     side_by_side(images.spark, lambda: _require_unique_ids(images), lambda: _require_unique_ids(raw_labels))
-    released = new_images.join(raw_labels.written_by(delivery), "imgid")
+    released = new_images.join(raw_labels.appended_by(delivery), "imgid")
     return released.select("imgid", "occid", "originalurl", "url", "rawstr")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def fill_in_collectors(
 ) -> DataFrame:
     """Write matched names into records without one; return all records, with the score behind each new name."""
     matches = NameMatcher(name_catalogue, cutoff=cutoff).match(strings)
-    return records.rewrite(fill_collectors(records.read(), matches), "collectors")
+    return records.rewrite(fill_collectors(records.read(), matches))
 
 
 def find_collectors(
@@ -47,8 +49,10 @@ def find_collectors(
     """Digitise the pending scans, and name a collector for each from the positions of its words alone.
 
     Without a ``model``, one is trained on the words that the catalogue labels. Like the main job, this
-    one can be started again after a stop.
+    one can be started again after a stop, but only with the same parameters.
     """
+    weights = None if model is None else hashlib.sha256(model.weights.astype(float).tobytes()).hexdigest()
+    output.pin_parameters("collectors", cutoff=cutoff, model=weights)
     names = source.read("name_catalogue")
     digitised, matcher = side_by_side(
         source.spark, Digitisation(source, output, fields).run, lambda: NameMatcher(names, cutoff=cutoff)

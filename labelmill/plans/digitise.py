@@ -6,11 +6,14 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from labelmill.operators.catalogue import choose_scans
 from labelmill.operators.extent import text_extents
 from labelmill.operators.features import features_from_labels
 from labelmill.operators.labels import Fields, field_matches, labels_from_matches
+from labelmill.operators.partitioning import spread
+from labelmill.operators.relational import update_from
 from labelmill.plans.catalogue import read_catalogue
 from labelmill.plans.ingest import store_pending_scans
 from labelmill.plans.inspect_files import measure_scans
@@ -20,14 +23,15 @@ from labelmill.sources.stores import Folder, Store
 
 log = logging.getLogger(__name__)
 
-STAGES = ("candidates", "words", "page_sizes", "matches", "labels", "features")
+STAGES = ("candidates", "page_sizes", "words", "matches", "labels", "features")
 
 
 class Digitisation:
     """Reads the pending scans of ``source`` into a copy of its word table, and labels and scales all words.
 
     Every stage stores its result in ``output`` in one step and skips what it finds there, so a run that
-    was stopped anywhere can simply be started again. ``source`` is never changed.
+    was stopped anywhere can simply be started again, with the same ``fields``. ``source`` is never changed.
+    Later scans and corrected records are taken in by ``refresh_features``.
 
     Words are compared with ``fields``. For a catalogue that holds only what deliveries carry, and so has
     nothing in the usual label fields, pass ``FIELD_VERSIONS``.
@@ -36,18 +40,18 @@ class Digitisation:
     def __init__(self, source: Store, output: Folder, fields: Fields = LABEL_FIELDS):
         self.output, self.fields = output, fields
         self.words = output.table("ocr_words")
-        self._source = source
         # Opening the inputs checks their schemas, before anything is written.
-        self._catalogue, self._hocr_files, self._image_files, _ = read_catalogue(
+        self._catalogue, self._hocr_files, self._image_files, self._stored_words = read_catalogue(
             source, "hocr_files", "image_files", "ocr_words"
         )
+        output.pin_parameters("labelling", fields=fields)
 
     def run(self, until: str = STAGES[-1]) -> Digitisation:
         """Run the stages in order, up to and including ``until``."""
         steps = {
             "candidates": self._store_candidates,
-            "words": self._store_words,
             "page_sizes": self._store_page_sizes,
+            "words": self._store_words,
             "matches": self._store_matches,
             "labels": self._store_labels,
             "features": self._store_features,
@@ -59,7 +63,7 @@ class Digitisation:
 
     def flagged_words(self, *columns: str) -> DataFrame:
         """Columns of the word table, ``id`` among them, and ``is_new`` for whether this job added the row."""
-        first_new_id = self.words.written_by("ingest").selectExpr("min(id)").first()[0]
+        first_new_id = self.words.appended_by("ingest").selectExpr("min(id)").first()[0]
         is_new = "false" if first_new_id is None else f"id >= {first_new_id}"
         return self.words.read(*columns).selectExpr("*", f"{is_new} AS is_new")
 
@@ -70,22 +74,31 @@ class Digitisation:
         return traced.selectExpr("occid", "filename", "word_id", "text", "is_new", "label", *SCALED_COLUMNS)
 
     def _store_candidates(self) -> None:
-        """Also copies the word table and measures the images, which need nothing but the inputs."""
+        """Also measures the images, which need nothing but the inputs."""
         side_by_side(
             self.output.spark,
             lambda: self.output.create_once("candidate_records", self._catalogue.candidates),
-            lambda: self.output.copy_from(self._source, "ocr_words"),
-            lambda: measure_scans(self._image_files, self.output),
+            self._page_sizes,
         )
 
+    def _page_sizes(self) -> DataFrame:
+        return measure_scans(self._image_files, self.output)
+
+    def _store_page_sizes(self) -> None:
+        """Sizes are merged into the stored words as those are copied, so no word is written twice."""
+
+        def resized() -> DataFrame:
+            # Spreading by runs of ids keeps the words of a scan together, where they compress well.
+            stored = spread(self._stored_words, F.expr("id DIV 1024"))
+            return update_from(stored, self._page_sizes(), "filename").drop("matched", "changed")
+
+        self.output.create_once("ocr_words", resized)
+
     def _store_words(self) -> None:
         if not self.words.has("ingest"):
             candidates = self.output.read("candidate_records")
-            store_pending_scans(self.words, choose_scans(candidates, candidates), self._hocr_files, "ingest")
-
-    def _store_page_sizes(self) -> None:
-        if not self.words.has("page-sizes"):
-            self.words.update("filename", measure_scans(self._image_files, self.output), "page-sizes")
+            choices = choose_scans(candidates, candidates)
+            store_pending_scans(self.words, choices, self._hocr_files, "ingest", self._page_sizes())
 
     def _store_matches(self) -> None:
         """Also stores the extents, which need nothing but the words."""

@@ -1,24 +1,31 @@
-"""Keeps extents and classifier input up to date by recomputing only the records that new data touches."""
+"""Keeps the main job's tables up to date by recomputing only the records that new data touches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.operators import images
 from labelmill.operators.catalogue import Catalogue
 from labelmill.operators.extent import text_extents
 from labelmill.operators.features import word_features
-from labelmill.operators.labels import Fields
+from labelmill.operators.grouping import flag_likely_members
+from labelmill.operators.labels import Fields, field_matches, weak_labels
 from labelmill.operators.partitioning import salted_join
 from labelmill.operators.relational import update_from
 from labelmill.plans.ingest import store_pending_scans
-from labelmill.plans.inspect_files import measure_scans
-from labelmill.schemas import CORNER_COLUMNS, LABEL_FIELDS, WORD
+from labelmill.schemas import LABEL_FIELDS, WORD
 from labelmill.session import side_by_side
 from labelmill.sources.stores import Folder
 
+_FILE_VERSION = ["path", "modified"]
+# Where several apply to a record, the first is reported.
+_REASONS = ("new_words", "page_size", "record_changed")
+
 
 def refresh_features(
     tables: Folder,
@@ -28,47 +35,87 @@ def refresh_features(
     run: str,
     fields: Fields = LABEL_FIELDS,
 ) -> DataFrame:
-    """Take in new scans and page sizes, and redo the touched records in the folder's derived tables.
+    """Take in new scans, page sizes and corrected records, and redo the touched records in the derived tables.
 
-    ``tables`` holds ``ocr_words``, ``text_extent`` and ``word_features``, as the main job leaves them.
-    A call with the same ``run`` name finishes a stopped refresh and otherwise changes nothing. Returns
-    each touched record with its ``reason`` and its numbers of feature rows before and after.
+    ``tables`` holds ``ocr_words``, ``text_extent`` and ``word_features``. The main job's other tables are kept up
+    to date if they are there, and corrections are found by comparison with its ``candidate_records``. Only
+    new or modified images are measured. A call with the same ``run`` name finishes a stopped refresh and
+    otherwise changes nothing. Returns each touched record with its ``reason``, its numbers of feature rows
+    before and after, and whether it has an extent.
     """
-    words, extents, features = map(tables.table, ("ocr_words", "text_extent", "word_features"))
-    progress, ingest_tag = tables.subfolder(f"refresh-{run}"), f"{run}-ingest"
+    tables.pin_parameters("labelling", fields=fields)
+    progress, words = tables.subfolder(f"refresh-{run}"), tables.table("ocr_words")
 
-    def add_scans() -> DataFrame:
-        if not words.has(ingest_tag):
-            store_pending_scans(words, catalogue.scan_choices(), hocr_files, ingest_tag)
-        return words.written_by(ingest_tag)
+    measured = progress.create_once("measured_images", lambda: images.measure_images(_unmeasured(image_files, tables)))
+    for name, rows in (("measured_images", measured), ("unreadable_images", images.unreadable_paths(measured))):
+        if not tables.table(name).has(run):
+            tables.table(name).replace("path", rows, deleting=measured, tag=run)
+    if not words.has(ingest_tag := f"{run}-ingest"):
+        known_sizes = images.readable_sizes(tables.read("measured_images"))
+        store_pending_scans(words, catalogue.scan_choices(), hocr_files, ingest_tag, known_sizes)
 
-    added, sizes = side_by_side(tables.spark, add_scans, lambda: measure_scans(image_files, progress))
-    # Once the sizes are merged nothing tells which of them were new, so this list is stored first.
-    touched = progress.create_once("touched", lambda: _touched_records(words.read(), added, sizes, features.read()))
+    # Once the tables are merged nothing tells what was new, so this list is stored first.
+    sizes, added = images.readable_sizes(measured), words.appended_by(ingest_tag)
+    touched = progress.create_once("touched", lambda: _touched_records(tables, catalogue, added, sizes))
     if not words.has(run):
         words.update("filename", sizes, run)
-    corners = words.read("id", "occid", "text", *CORNER_COLUMNS)
-    if not extents.has(run):
-        fresh = salted_join(words.read(), touched, ["occid"], "left_semi", like=corners, null_safe=True)
-        extents.replace("occid", text_extents(fresh), deleting=touched, tag=run)
-    if not features.has(run):
-        records = salted_join(catalogue.records, touched, ["occid"], "left_semi")
-        redone = word_features(corners, replace(catalogue, records=records), fields, extents.written_by(run))
-        features.replace("occid", redone, deleting=touched, tag=run)
+
+    own_words = progress.create_once("words", lambda: _of_records(words.read(), touched))
+    own_records = replace(catalogue, records=_of_records(catalogue.records, touched))
+    extents = progress.create_once("text_extent", lambda: text_extents(own_words))
+    features = progress.create_once("word_features", lambda: word_features(own_words, own_records, fields, extents))
+    redone = {
+        "text_extent": lambda: extents,
+        "word_features": lambda: features,
+        "candidate_records": own_records.candidates,
+        "word_field_matches": lambda: field_matches(own_words, own_records.candidates(), fields),
+        "word_labels": lambda: weak_labels(own_words, own_records.candidates(), fields),
+    }
+
+    def merge(name: str, compute: Callable[[], DataFrame]) -> None:
+        if tables.exists(name) and not tables.table(name).has(run):
+            tables.table(name).replace("occid", compute(), deleting=touched, tag=run)
+
+    if not touched.isEmpty():
+        side_by_side(tables.spark, *(partial(merge, *item) for item in redone.items()))
     return (
         touched.where("occid IS NOT NULL")
-        .join(_rows_per_record(features.written_by(run), "n_after"), "occid", "left")
-        .join(extents.written_by(run).selectExpr("occid", "true AS has_extent"), "occid", "left")
+        .join(_rows_per_record(features, "n_after"), "occid", "left")
+        .join(extents.selectExpr("occid", "true AS has_extent"), "occid", "left")
         .fillna({"n_before": 0, "n_after": 0, "has_extent": False})
     )
 
 
-def _touched_records(words: DataFrame, added: DataFrame, sizes: DataFrame, features: DataFrame) -> DataFrame:
+def _unmeasured(image_files: DataFrame, tables: Folder) -> DataFrame:
+    """The files that are new or modified, picked without shuffling their pixels, and by chance a few more."""
+    if not tables.exists("measured_images"):
+        return image_files
+    new = image_files.select(_FILE_VERSION).subtract(tables.read("measured_images").select(_FILE_VERSION))
+    return flag_likely_members(image_files, new, _FILE_VERSION, "is_new").where("is_new")
+
+
+def _touched_records(tables: Folder, catalogue: Catalogue, added: DataFrame, sizes: DataFrame) -> DataFrame:
     """Includes the null key: its words have no features, but they do have page sizes and an extent."""
-    causes = added.where(f"processed = {WORD}").selectExpr("occid", "true AS is_new")
-    causes = causes.union(update_from(words, sizes, "filename").where("changed").selectExpr("occid", "false"))
-    reasons = causes.groupBy("occid").agg(F.expr("if(any(is_new), 'new_words', 'page_size') AS reason"))
-    return reasons.join(_rows_per_record(features, "n_before"), "occid", "left")
+    resized = update_from(tables.read("ocr_words").select("occid", "filename", "x", "y").distinct(), sizes, "filename")
+    causes = added.where(f"processed = {WORD}").selectExpr("occid", "0 AS cause")
+    causes = causes.union(resized.where("changed").selectExpr("occid", "1"))
+    if tables.exists("candidate_records"):
+        stored = tables.read("candidate_records")
+        corrected = _differing_keys(stored, catalogue.candidates().select(stored.columns))
+        causes = causes.union(corrected.selectExpr("occid", "2"))
+    reasons = causes.groupBy("occid").agg(F.get(F.lit(list(_REASONS)), F.min("cause")).alias("reason"))
+    return reasons.join(_rows_per_record(tables.read("word_features"), "n_before"), "occid", "left")
+
+
+def _differing_keys(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The keys of rows that are not equally often in both tables. Only digests of the rows are shuffled."""
+    digest = "unhex(md5(to_json(struct(*)))) AS digest"
+    signed = old.selectExpr("occid", digest, "-1 AS sign").union(new.selectExpr("occid", digest, "1"))
+    return signed.groupBy("occid", "digest").agg(F.sum("sign").alias("surplus")).where("surplus <> 0")
+
+
+def _of_records(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    return salted_join(rows, touched.select("occid"), ["occid"], "left_semi", null_safe=True)
 
 
 def _rows_per_record(rows: DataFrame, name: str) -> DataFrame:

@@ -40,7 +40,7 @@ def refresh_image_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Update the addresses of stored images from the delivery, and flag what matched and what changed."""
     source = Folder(spark, folder)
     images = working_copy(source, "images")
-    return images.rewrite(refresh_addresses(images.read(), source.read("source_images")), "addresses")
+    return images.rewrite(refresh_addresses(images.read(), source.read("source_images")))
 
 
 def candidate_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,7 +78,7 @@ def fill_raw_labels(spark: SparkSession, folder: str) -> DataFrame:
     source = Folder(spark, folder)
     raw_labels = working_copy(source, "rawlabels")
     filled = lines.fill_label_texts(raw_labels.read(), *source.read_all("images", "ocr_words"))
-    return raw_labels.rewrite(filled, "label-texts")
+    return raw_labels.rewrite(filled)
 
 
 def collector_lines(spark: SparkSession, folder: str) -> DataFrame:

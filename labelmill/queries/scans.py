@@ -94,7 +94,7 @@ def update_page_sizes(spark: SparkSession, folder: str) -> DataFrame:
         lambda: output.copy_from(source, "ocr_words"),
         lambda: measure_scans(source.read("image_files"), output),
     )
-    return ingest.merge_page_sizes(words, sizes).select("id", "occid", "filename", "x", "y", "changed")
+    return ingest.merge_page_sizes(words, sizes)
 
 
 def remove_double_reads(spark: SparkSession, folder: str) -> DataFrame:

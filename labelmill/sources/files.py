@@ -1,29 +1,35 @@
-"""Folders of hOCR files and of scans, read as tables with one row per file."""
+"""Folders of hOCR files and of scans, read as tables or streams with one row per file.
+
+Spark's own file sources leave out empty files and names that start with ``_`` or ``.``, which cameras do
+give. So tasks list and read these folders themselves, through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from labelmill.functions.filenames import HOCR_FOLDER, IMAGE_FOLDER, file_name
-from labelmill.session import scratch_table, small_frame
+from labelmill.functions.filenames import HOCR_FOLDER, IMAGE_FOLDER
+from labelmill.operators.partitioning import shuffle_partitions
+from labelmill.session import scratch_table
 from labelmill.sources.filesystem import FileSystem, TaskFolder
+from labelmill.sources.table import Table
+
+FILES_PER_BATCH = 100_000
 
 _LISTING = pa.schema({"name": pa.string(), "modified": pa.timestamp("us", "UTC"), "length": pa.int64()})
 _NAMES_PER_BATCH = 10_000
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_BATCH = 16 << 20
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``name``, ``modified`` and ``length`` of every file directly in ``folder``, as it is now.
-
-    A task does the listing, because Spark's own leaves out empty files and names that start with ``_`` or ``.``.
-    """
+    """``name``, ``modified`` and ``length`` of every file directly in ``folder``, as it is now."""
     store = FileSystem(spark, folder)
     if not store.exists(folder):
         raise FileNotFoundError(f"there is no folder {folder}")
@@ -39,42 +45,54 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_hocr_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file with the columns of ``hocr_files``. Bytes that are not UTF-8 become U+FFFD."""
-    return _as_hocr_files(_read_files(spark, folder))
+    return _as_hocr_files(list_files(spark, folder), folder)
 
 
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file with the columns of ``image_files``."""
-    return _as_table(_read_files(spark, folder), IMAGE_FOLDER)
+    return _with_content(list_files(spark, folder), folder, IMAGE_FOLDER)
+
+
+def watch_hocr_folder(folder: str, arrivals: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The files in ``folder`` as a stream of ``hocr_files`` rows. Later ones join it through ``note_arrivals``."""
+    return _as_hocr_files(_arrival_stream(folder, arrivals, files_per_batch), folder)
 
 
-def watch_hocr_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files arriving in ``folder`` as a stream of ``hocr_files`` rows; Spark skips empty files."""
-    return _as_hocr_files(_watch_files(spark, folder, files_per_batch))
+def watch_image_folder(folder: str, arrivals: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The files in ``folder`` as a stream of ``image_files`` rows. Later ones join it through ``note_arrivals``."""
+    return _with_content(_arrival_stream(folder, arrivals, files_per_batch), folder, IMAGE_FOLDER)
 
 
-def watch_image_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files arriving in ``folder`` as a stream of ``image_files`` rows; Spark skips empty files."""
-    return _as_table(_watch_files(spark, folder, files_per_batch), IMAGE_FOLDER)
+def note_arrivals(folder: str, arrivals: Table, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Append the files that are new in ``folder`` to ``arrivals``, in one Parquet file per batch of the stream."""
+    new = list_files(arrivals.spark, folder)
+    if known := arrivals.exists():
+        new = new.join(arrivals.read("name"), "name", "left_anti")
+    if (count := new.count()) or not known:
+        arrivals.append(new.repartition(max(1, -(-count // files_per_batch))))
 
 
-def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark lists empty files but gives no row for them. They are failures worth reporting, so add them."""
-    files = spark.read.format("binaryFile").load(folder)
-    listed = small_frame(spark, ((uri,) for uri in files.inputFiles()), "uri string")
-    names = listed.select(F.url_decode(F.replace(file_name("uri"), F.lit("+"), F.lit("%2B"))).alias("path"))
-    empty = names.join(files.select(file_name("path").alias("path")), "path", "left_anti")
-    return files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+def _arrival_stream(folder: str, arrivals: Table, files_per_batch: int) -> DataFrame:
+    note_arrivals(folder, arrivals, files_per_batch)
+    return arrivals.spark.readStream.load(arrivals.path, "parquet", arrivals.schema, maxFilesPerTrigger=1)
 
 
-def _watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, maxFilesPerTrigger=files_per_batch)
+def _with_content(listed: DataFrame, folder: str, prefix: str) -> DataFrame:
+    uri = FileSystem(listed.sparkSession, folder).uri(folder)
 
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = TaskFolder(uri)
+        for batch in batches:
+            loads = np.cumsum(batch["length"].to_numpy()) // _BYTES_PER_BATCH
+            for start, end in pairwise([0, *(np.flatnonzero(np.diff(loads)) + 1), len(batch)]):
+                contents = map(files.read, batch["name"][start:end].to_pylist())
+                yield batch[start:end].append_column("content", pa.array(contents, pa.binary()))
 
-def _as_table(files: DataFrame, prefix: str) -> DataFrame:
-    path = F.concat(F.lit(prefix), file_name("path"))
-    return files.select(path.alias("path"), F.col("modificationTime").alias("modified"), "content")
+    dealt = listed.repartition(shuffle_partitions(listed), "name")
+    read = dealt.mapInArrow(read_batches, from_arrow_schema(_LISTING).add("content", "binary"))
+    return read.select(F.concat(F.lit(prefix), "name").alias("path"), "modified", "content")
 
 
-def _as_hocr_files(files: DataFrame) -> DataFrame:
+def _as_hocr_files(listed: DataFrame, folder: str) -> DataFrame:
     document = F.make_valid_utf8(F.col("content").cast("string"))
-    return _as_table(files, HOCR_FOLDER).select("path", "modified", document.alias("hocr"))
+    return _with_content(listed, folder, HOCR_FOLDER).select("path", "modified", document.alias("hocr"))

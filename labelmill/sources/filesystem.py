@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 import io
-import shutil
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import BinaryIO
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from labelmill.session import small_frame
-
 # Files and folders carry this prefix until they are complete. Spark and other Parquet readers ignore it.
 UNFINISHED = "_writing-"
 
-_COPY_BUFFER_BYTES = 8 << 20
+_HIDDEN = ("_", ".")
 
 
 def unfinished_beside(path: str) -> str:
@@ -53,8 +48,20 @@ class FileSystem:
         listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(entry.rpartition("/")[2] for entry in listed.split("\0") if entry)
 
+    def data_names(self, folder: str) -> list[str]:
+        """Those of ``names_in`` that a Parquet reader would look at."""
+        return [name for name in self.names_in(folder) if not name.startswith(_HIDDEN)]
+
+    def holds_data(self, path: str) -> bool:
+        return self._first_data_name(path) is not None
+
+    def is_flat_folder(self, path: str) -> bool:
+        """Whether data files can be added to ``path``: it is neither a file itself nor split into partitions."""
+        return not self._store.isFile(self._path(path)) and "=" not in (self._first_data_name(path) or "")
+
     def rename(self, source: str, target: str) -> None:
-        """Rename a folder to a name that is still free."""
+        """Rename a file or folder to a name that is still free."""
+        self._store.mkdirs(self._store.makeQualified(self._path(target)).getParent())
         # Renaming onto a folder that has just appeared would move the source into it.
         nested = f"{target}/{source.rpartition('/')[2]}"
         renamed = not self.exists(target) and self._store.rename(self._path(source), self._path(target))
@@ -73,6 +80,13 @@ class FileSystem:
             file.write(bytearray(text.encode()))
         self.rename(unfinished, path)
 
+    def _first_data_name(self, path: str) -> str | None:
+        entries = self._store.listStatusIterator(self._path(path)) if self.exists(path) else None
+        while entries is not None and entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(_HIDDEN):
+                return name
+        return None
+
 
 class TaskFolder:
     """A folder as Python code within a task reaches it. A file written here appears whole or not at all."""
@@ -86,48 +100,32 @@ class TaskFolder:
     def open(self, name: str) -> BinaryIO:
         return io.BufferedReader(self._store.open_input_file(f"{self._root}/{name}"))
 
-    def files(self) -> Iterator[fs.FileInfo]:
-        """Every finished file directly in the folder, whatever its name or size."""
-        entries = self._store.get_file_info(fs.FileSelector(self._root))
-        return (entry for entry in entries if entry.is_file and not entry.base_name.startswith(UNFINISHED))
+    def read(self, name: str) -> bytes:
+        with self._store.open_input_file(f"{self._root}/{name}") as file:
+            return file.read()
 
-    def write(self, name: str, content: BinaryIO) -> None:
+    def files(self) -> Iterator[fs.FileInfo]:
+        """Every finished file directly in the folder, whatever its name or size, but for Hadoop's checksums."""
+        for entry in self._store.get_file_info(fs.FileSelector(self._root)):
+            is_checksum = entry.base_name.startswith(".") and entry.base_name.endswith(".crc")
+            if entry.is_file and not is_checksum and not entry.base_name.startswith(UNFINISHED):
+                yield entry
+
+    @contextmanager
+    def writing(self, name: str) -> Iterator[BinaryIO]:
+        """A new file, which gets its name only if the block ends without an error."""
         path = f"{self._root}/{name}"
         unfinished = unfinished_beside(path)
         self._store.create_dir(path.rpartition("/")[0])
         with self._store.open_output_stream(unfinished) as file:
-            shutil.copyfileobj(content, file, _COPY_BUFFER_BYTES)
+            yield file
         self._store.move(unfinished, path)
 
+    def write(self, name: str, content: bytes) -> None:
+        with self.writing(name) as file:
+            file.write(content)
 
-def file_copier(spark: SparkSession, files: list[str], near: str) -> Callable[[str], None] | None:
-    """A function that has tasks copy Parquet ``files``, given as URIs, to a folder on the store of ``near``.
-
-    None unless the files lie in one folder that is not a partition, and Python can reach both stores.
-    """
-    folders = {file.rpartition("/")[0] for file in files}
-    names = [unquote(file.rpartition("/")[2]) for file in sorted(files)]
-    store = FileSystem(spark, near)
-    if len(folders) != 1 or "=" in (source := folders.pop()):
-        return None
-    try:
-        TaskFolder(source).open(names[0]).close()
-        TaskFolder(store.uri(near)).has(names[0])
-    except (OSError, ValueError):
-        return None
-
-    def copy_into(folder: str) -> None:
-        target = store.uri(folder)
-
-        def copy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            origin, destination = TaskFolder(source), TaskFolder(target)
-            for batch in batches:
-                for file in batch.to_pylist():
-                    with origin.open(file["name"]) as content:
-                        destination.write(f"part-{file['number']:06d}.parquet", content)
-                yield batch
-
-        listed = small_frame(spark, enumerate(names), "number int, name string")
-        listed.mapInArrow(copy_batches, listed.schema).write.format("noop").mode("append").save()
-
-    return copy_into
+    def set_aside(self, name: str, subfolder: str) -> None:
+        """Free a file's name by moving it, unchanged, into ``subfolder``."""
+        self._store.create_dir(f"{self._root}/{subfolder}")
+        self._store.move(f"{self._root}/{name}", f"{self._root}/{subfolder}/{name.rpartition('/')[2]}")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelmill.operators.relational import conform
 from labelmill.schemas import TABLES, check_schema
 from labelmill.session import scratch_path, side_by_side
 from labelmill.sources.files import read_hocr_folder, read_image_folder
@@ -27,6 +28,10 @@ RANGE_COLUMNS = {
 }
 
 
+class ParameterError(ValueError):
+    """A job was asked to go on from results that it made with other parameters."""
+
+
 class Store(ABC):
     """Named tables in one place. A table with a declared schema is checked against it when read."""
 
@@ -45,6 +50,10 @@ class Store(ABC):
     def create(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a new table, failing if it exists, and return its rows as stored."""
 
+    @abstractmethod
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to an existing table, matching columns by name."""
+
     def read_all(self, *names: str) -> list[DataFrame]:
         """Open and check several tables at once."""
         return side_by_side(self.spark, *(lambda name=name: self.read(name) for name in names))
@@ -62,6 +71,9 @@ class Store(ABC):
         if taken := [name for name in names if self.exists(name)]:
             raise FileExistsError(f"the target already holds {', '.join(taken)}")
 
+    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
+        return conform(self._checked(name, rows), self.read(name).schema)
+
     @staticmethod
     def _checked(name: str, rows: DataFrame) -> DataFrame:
         if name in TABLES:
@@ -106,6 +118,9 @@ class Folder(Store):
     def create(self, name: str, rows: DataFrame) -> DataFrame:
         return self.table(name).create(rows)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        self.table(name).append(self._fitted(name, rows))
+
     def pin_parameters(self, job: str, **parameters: object) -> None:
         """Note what a job's results here depend on, and refuse to go on from results that others gave."""
         files, path = FileSystem(self.spark, self.root), f"{self.root}/_{job}.parameters.json"
@@ -113,18 +128,12 @@ class Folder(Store):
         if not files.exists(path):
             files.write_note(path, wanted)
         elif (earlier := files.read_note(path)) != wanted:
-            raise ValueError(f"{self.root} holds results for {earlier}; use another folder for {wanted}")
+            raise ParameterError(f"{self.root} holds results for {earlier}; use another folder for {wanted}")
 
     def copy_from(self, source: Store, name: str) -> Table:
         """This folder's copy of a table in ``source``, which is made now unless it is already there."""
-        table = self.table(name)
-        if table.exists():
-            return table
-        if isinstance(source, Folder):
-            table.create_as_copy_of(source.table(name))
-        else:
-            table.create(source.read(name))
-        return table
+        self.create_once(name, lambda: source.read(name))
+        return self.table(name)
 
 
 class Warehouse(Store):
@@ -145,6 +154,9 @@ class Warehouse(Store):
         rows.write.saveAsTable(f"{self.database}.{name}", format="parquet")
         return self.read(name)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        self._fitted(name, rows).write.insertInto(f"{self.database}.{name}")
+
 
 class Database(Store):
     """Tables in a relational database such as PostgreSQL or MySQL, reached over JDBC.
@@ -188,6 +200,11 @@ class Database(Store):
         rows.write.save(format="jdbc", dbtable=f"{self.schema}.{name}", **self.options)
         return self.read(name)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Each partition is a transaction of its own, so a failed call may have added some of the rows."""
+        writer = self._fitted(name, rows).write.mode("append")
+        writer.save(format="jdbc", dbtable=f"{self.schema}.{name}", **self.options)
+
     def _load(self, **options) -> DataFrame:
         return self.spark.read.load(format="jdbc", **self.options, **options)
 

@@ -1,44 +1,31 @@
-"""Parquet tables that a job can create, append to and merge into without risking half a write.
+"""Folders of plain Parquet files that a job can create, append to and merge into without risking half a write.
 
-A new table is a plain Parquet folder. Each later change is one more Parquet folder under its
-``_changes``, written under a hidden name and renamed when complete. A stopped job therefore
-leaves a change whole or not at all, and files that were once written are never touched again.
-A table expects one writer at a time, and a file system that renames folders in one step.
+An append adds files, and a merge writes anew just the files that hold its keys, so any Parquet reader
+sees the current rows. The files of a change are staged under a hidden name, and count as written once that
+is renamed to ``_pending/<tag>``. They are then moved in, and the files they replace are kept in ``_replaced``.
+If a job stops during those moves, the next use of the table completes them. A table expects one writer at
+a time, and a file system that renames in one step.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from labelmill.operators.partitioning import salted_join
-from labelmill.operators.relational import conform
+from labelmill.operators.relational import conform, update_from
 from labelmill.schemas import check_schema
-from labelmill.sources.filesystem import FileSystem, file_copier
+from labelmill.session import scratch_table
+from labelmill.sources.filesystem import FileSystem, unfinished_beside
 
-_DELETED = StructField("_deleted", BooleanType())
-_CHANGE = StructField("_change", StringType())
-_IS_LIVE = "_deleted IS NOT TRUE"
-
-
-class _Change(NamedTuple):
-    """One folder of rows, named ``_change=<number>.<kind>.<columns>.<tag>``.
-
-    Only merges have ``columns``: their key, followed by any columns that they update.
-    """
-
-    number: str
-    kind: str
-    columns: str
-    tag: str
-    path: str
+_PENDING, _DONE, _REPLACED, _REPLACES = "_pending", "_done", "_replaced", "_replaces.json"
+# Spark reports file names as they appear in a URI, where a plus sign stands for itself.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS _file"
 
 
 class Table:
@@ -58,100 +45,80 @@ class Table:
 
     @property
     def schema(self) -> StructType:
-        if self._schema is None:
-            self._open_oldest(self._changes())
-        return self._schema
+        return self._schema or self.read().schema
 
     def exists(self) -> bool:
-        return bool(self._changes())
-
-    def was_changed(self) -> bool:
-        """Whether the table is more than the plain Parquet files at its path."""
-        return any(change.path != self.path for change in self._changes())
+        self._finish_pending()
+        return self._files.holds_data(self.path)
 
     def has(self, tag: str) -> bool:
-        return any(change.tag == tag for change in self._changes())
+        self._finish_pending()
+        return self._files.exists(f"{self.path}/{_DONE}/{tag}")
 
     def read(self, *columns: str) -> DataFrame:
-        """The rows as they are now; later changes do not affect the returned DataFrame.
-
-        Naming the ``columns`` that are needed saves applying updates to the others.
-        """
-        changes = self._changes()
-        rewrites = [place for place, change in enumerate(changes) if change.kind == "rewrite"]
-        in_force = changes[max(rewrites, default=0) :]
-        if any(change.columns for change in in_force):
-            return self._merged(in_force, columns or self.schema.names)
-        if self._schema is None and len(changes) == 1:
-            rows = self._open_oldest(changes)
-        else:
-            rows = self._scan([change.path for change in in_force], self.schema)
+        """The rows as they are now. The returned DataFrame can be used until the next merge."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        rows = self._scan(self.path) if self._schema else self.spark.read.parquet(self.path)
+        self._schema = self._schema or self._checked(rows.schema)
         return rows.selectExpr(*columns) if columns else rows
 
-    def written_by(self, tag: str) -> DataFrame:
-        """The rows that were written under ``tag``, whatever has become of them since."""
-        paths = [change.path for change in self._changes() if change.tag == tag]
-        return self._scan(paths, StructType([*self.schema, _DELETED])).where(_IS_LIVE).drop(_DELETED.name)
+    def appended_by(self, tag: str) -> DataFrame:
+        """The rows that were appended under ``tag``, whatever has become of them since."""
+        replaced = f"{self.path}/{_REPLACED}/files"
+        folders = [self.path, replaced] if self._files.exists(replaced) else [self.path]
+        return self._scan(*folders, pathGlobFilter=f"{tag}.part-*")
 
-    def create(self, rows: DataFrame) -> DataFrame:
-        """Write a new table and return its stored rows. An existing table is never overwritten."""
-        return self._create(rows.schema, rows.write.parquet)
-
-    def create_as_copy_of(self, source: Table) -> DataFrame:
-        """``create`` from another table. Where that is plain Parquet, tasks copy its files undecoded."""
-        rows = source.read()
-        copy_files = None if source.was_changed() else file_copier(self.spark, rows.inputFiles(), self.path)
-        return self._create(rows.schema, copy_files or rows.write.parquet)
+    def create(self, rows: DataFrame, **options: object) -> DataFrame:
+        """Write a new table, with any Parquet ``options``, and return its stored rows. None is ever overwritten."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} already exists")
+        schema, staged = self._checked(rows.schema), unfinished_beside(self.path)
+        rows.write.options(**options).parquet(staged)
+        self._files.rename(staged, self.path)
+        self._schema = schema
+        return self._scan(self.path)
 
-    def append(self, rows: DataFrame, tag: str = "untagged") -> DataFrame:
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
-        return self._scan([self._add_change(self._fitted(rows), "append", tag)], self.schema)
+        return self.appended_by(self._change(self._fitted(rows), tag))
 
-    def rewrite(self, rows: DataFrame, tag: str = "untagged") -> DataFrame:
-        """Make ``rows`` the whole content, and return them as stored.
+    def rewrite(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, and return a stored copy of them.
 
-        Further columns, such as flags saying what an update did, are stored and returned here as
-        an audit trail, but do not become columns of the table.
+        Further columns, such as flags saying what an update did, are in that copy but not in the table.
         """
         check_schema(self.path, rows.schema, self.schema)
-        return self._scan([self._add_change(rows, "rewrite", tag)], rows.schema)
+        flagged = scratch_table(rows, "rewrite")
+        self._change(self._fitted(flagged), tag, self._files.data_names(self.path))
+        return flagged
 
-    def replace(self, key: str, rows: DataFrame, deleting: DataFrame | None = None, tag: str = "untagged") -> None:
+    def replace(self, key: str, rows: DataFrame, deleting: DataFrame | None = None, tag: str | None = None) -> None:
         """In one step, delete every row whose ``key`` occurs in ``rows`` or ``deleting``, and add ``rows``.
 
-        Null counts as a key. Only the new rows and the deleted keys are written; until the next
-        ``compact``, reading pays for that with a join.
+        Null counts as a key.
         """
-        change = self._fitted(rows).selectExpr("*", "false AS _deleted")
-        if deleting is not None:
-            change = change.unionByName(deleting.selectExpr(key, "true AS _deleted"), allowMissingColumns=True)
-        self._add_change(change, "replace", tag, [key])
+        rows, files = self._fitted(rows), []
+        if self.exists():
+            rows = scratch_table(rows, "merge")
+            keys = (rows.select(key) if deleting is None else rows.select(key).union(deleting.select(key))).distinct()
+            if files := self._files_of(salted_join(self._located(key).distinct(), keys, [key], "semi", null_safe=True)):
+                rows = rows.unionByName(salted_join(self._scan_files(files), keys, [key], "anti", null_safe=True))
+        self._change(rows, tag, files)
 
-    def update(self, key: str, values: DataFrame, tag: str = "untagged") -> None:
-        """Set the other columns of ``values``, which has one row per ``key``, on all stored rows with that key.
+    def update(self, key: str, values: DataFrame, tag: str | None = None) -> None:
+        """Set the other columns of ``values`` on all rows with the same ``key``; if they hold already, write nothing.
 
-        Only ``values`` is written, so the cost does not depend on the size of the table; until the next
-        ``compact``, reading those columns pays with a join. An updated column must never serve as a key.
+        ``values`` has one row per key. It is read twice, so it should be stored.
         """
         check_schema(self.path, self.schema, values.schema)
-        self._add_change(values, "update", tag, [key, *(name for name in values.columns if name != key)])
-
-    def compact(self) -> None:
-        """Write the current rows out whole, so that reading them is a plain scan again."""
-        self.rewrite(self.read(), "compaction")
-
-    def _open_oldest(self, changes: list[_Change]) -> DataFrame:
-        """The rows that the table began with, from which it learns its schema."""
-        if not changes:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        rows = self.spark.read.parquet(changes[0].path)
-        self._schema = self._checked(rows.schema)
-        return rows
+        files = self._files_of(update_from(self._located(*values.columns).distinct(), values, key).where("changed"))
+        self._change(self._fitted(update_from(self._scan_files(files), values, key)) if files else None, tag, files)
 
     def _checked(self, schema: StructType) -> StructType:
         if self.declared is not None:
             check_schema(self.path, schema, self.declared)
-        return StructType([field for field in schema if field.name != _DELETED.name])
+        return schema
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns. Those beyond the declared ones are null where not given."""
@@ -160,67 +127,45 @@ class Table:
         check_schema(self.path, rows.schema, self.declared or self.schema)
         return conform(rows, self.schema)
 
-    def _scan(self, paths: list[str], schema: StructType, **options: str) -> DataFrame:
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
-
-    def _create(self, schema: StructType, write: Callable[[str], None]) -> DataFrame:
-        if self.exists():
-            raise FileExistsError(f"{self.path} already exists")
-        schema = self._checked(schema)
-        self._publish(write, self.path)
-        self._schema = schema
-        return self._scan([self.path], schema)
-
-    def _add_change(self, rows: DataFrame, kind: str, tag: str, columns: Sequence[str] = ()) -> str:
-        if not re.fullmatch(r"[\w.-]+", tag):
-            raise ValueError(f"a tag consists of letters, digits, dots and dashes, unlike {tag!r}")
-        number = max((int(change.number) for change in self._changes()), default=0) + 1
-        path = f"{self.path}/_changes/_change={number:08d}.{kind}.{'-'.join(columns)}.{tag}"
-        self._publish(rows.write.parquet, path)
-        return path
-
-    def _publish(self, write: Callable[[str], None], path: str) -> None:
-        parent, slash, _ = path.rpartition("/")
-        unfinished = f"{parent}{slash}_writing-{uuid.uuid4().hex}"
-        write(unfinished)
-        self._files.rename(unfinished, path)
-
-    def _changes(self) -> list[_Change]:
-        """All changes in order; the files that the table was created with count as the first."""
-        names, changes = self._files.names_in(self.path), []
-        if any(not name.startswith(("_", ".")) for name in names):
-            changes.append(_Change("0", "rewrite", "", "created", self.path))
-        for name in self._files.names_in(f"{self.path}/_changes") if "_changes" in names else ():
-            if name.startswith("_change="):
-                changes.append(_Change(*name.partition("=")[2].split(".", 3), f"{self.path}/_changes/{name}"))
-        return changes
-
-    def _numbered(self, changes: list[_Change]) -> DataFrame:
-        """The rows of some changes, each with the ``_number`` of its change."""
-        schema = StructType([*self.schema, _DELETED, _CHANGE])
-        later = [change.path for change in changes if change.path != self.path]
-        scans = [self._scan(later, schema, basePath=f"{self.path}/_changes")] if later else []
-        if len(later) < len(changes):
-            scans.append(self._scan([self.path], schema))
-        number = "coalesce(int(left(_change, 8)), 0) AS _number"
-        return reduce(DataFrame.union, scans).selectExpr("* EXCEPT (_change)", number)
-
-    def _merged(self, changes: list[_Change], columns: Sequence[str]) -> DataFrame:
-        """Apply to each row the last later merge that names its key. Merges of one sort share one join."""
-        stored = self._numbered([change for change in changes if change.kind != "update"])
-        rows = stored.where(_IS_LIVE)
-        for sort in sorted({change.columns for change in changes if change.columns}):
-            key, *updated = sort.split("-")
-            wanted = [name for name in updated if name in columns]
-            if updated and not wanted:
-                continue
-            latest = ("max(_number) AS _last", *(f"max_by({name}, _number) AS _new_{name}" for name in wanted))
-            merges = self._numbered([change for change in changes if change.columns == sort])
-            last = merges.groupBy(key).agg(*map(F.expr, latest))
-            rows = salted_join(rows, last, [key], "left", like=stored, null_safe=not updated)
-            if updated:
-                rows = rows.withColumns({name: F.expr(f"if(_last > _number, _new_{name}, {name})") for name in wanted})
-            else:
-                rows = rows.where("_last IS NULL OR _last <= _number")
-            rows = rows.drop(*last.columns[1:])
-        return rows.selectExpr(*(f"`{name}`" for name in columns))
+    def _scan(self, *paths: str, **options: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).options(**options).parquet(*paths)
+
+    def _scan_files(self, names: Sequence[str]) -> DataFrame:
+        return self._scan(*(f"{self.path}/{name}" for name in names))
+
+    def _located(self, *columns: str) -> DataFrame:
+        self._require_flat()
+        return self.read(*columns, _FILE_NAME)
+
+    @staticmethod
+    def _files_of(located: DataFrame) -> list[str]:
+        return [name for (name,) in located.select("_file").distinct().collect()]
+
+    def _require_flat(self) -> None:
+        if not self._files.exists(f"{self.path}/{_DONE}") and not self._files.is_flat_folder(self.path):
+            raise ValueError(f"{self.path} is a single file or is partitioned; change a copy of it instead")
+
+    def _change(self, rows: DataFrame | None, tag: str | None, replacing: Sequence[str] = ()) -> str:
+        tag = tag or uuid.uuid4().hex
+        if not re.fullmatch(r"[^\W_][\w.-]*", tag):
+            raise ValueError(f"a tag consists of letters and digits, with dots and dashes within, unlike {tag!r}")
+        if self.has(tag):
+            raise FileExistsError(f"{self.path} already holds {tag}")
+        self._require_flat()
+        staged = unfinished_beside(pending := f"{self.path}/{_PENDING}/{tag}")
+        if rows is not None:
+            rows.write.parquet(staged)
+        self._files.write_note(f"{staged}/{_REPLACES}", json.dumps(list(replacing)))
+        self._files.rename(staged, pending)
+        self._finish_pending()
+        return tag
+
+    def _finish_pending(self) -> None:
+        for tag in self._files.data_names(f"{self.path}/{_PENDING}"):
+            pending = f"{self.path}/{_PENDING}/{tag}"
+            for name in self._files.data_names(pending):
+                self._files.rename(f"{pending}/{name}", f"{self.path}/{tag}.{name}")
+            for name in json.loads(self._files.read_note(f"{pending}/{_REPLACES}")):
+                if self._files.exists(f"{self.path}/{name}"):
+                    self._files.rename(f"{self.path}/{name}", f"{self.path}/{_REPLACED}/files/{name}")
+            self._files.rename(pending, f"{self.path}/{_DONE}/{tag}")

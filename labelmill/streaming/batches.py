@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from labelmill.session import scratch_path
+from labelmill.operators.partitioning import estimated_bytes
+from labelmill.schemas import TABLES
+from labelmill.sources.stores import Folder, Store
 from labelmill.sources.table import Table
 
-_MIN_FILES_PER_BATCH = 3
+MAX_BYTES_PER_BATCH = 16 << 30
+
+# A table is replayed from at least this many files, so that even a small one arrives in three batches.
+_MIN_FILES = 9
+_MAX_SHARE_PER_BATCH = 0.4
 
 
 def write_batches(
@@ -34,7 +40,7 @@ def write_batches(
     stream_id: Future[str] = Future()
 
     def write_once(batch: DataFrame, number: int) -> None:
-        tag = f"{stream_id.result()}-{number}"
+        tag = f"batch-{number}-{stream_id.result()}"
         if not target.has(tag):
             write(batch, tag)
         elif mode != "append":
@@ -48,19 +54,22 @@ def write_batches(
     return query
 
 
-def replay(table: Table, columns: Sequence[str] | None = None, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of about so many batches, to backfill a streaming job.
+def replay(
+    source: Store,
+    name: str,
+    output: Folder,
+    columns: Sequence[str] | None = None,
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
+) -> DataFrame:
+    """All rows of a declared table as a stream of several batches, to backfill a streaming job.
 
-    A table with enough files is streamed where it lies. Any other is first written out in parts, with
-    just the ``columns`` that the job needs.
+    The first call stages the ``columns`` that the job needs in ``output``, and every later one streams the
+    same files again. Saved progress therefore stays valid, whatever becomes of the source meanwhile.
     """
-    declared = table.declared or table.schema
-    schema = StructType([declared[name] for name in columns or declared.names])
-    rows, path = table.read().selectExpr(*schema.names), table.path
-    if len(rows.inputFiles()) < batches or table.was_changed():
-        path = scratch_path(table.spark, "replay")
-        parts = batches * max(rows.rdd.getNumPartitions(), _MIN_FILES_PER_BATCH)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(path)
-        rows = table.spark.read.schema(schema).parquet(path)
-    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
-    return table.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    schema = StructType([TABLES[name][column] for column in columns or TABLES[name].names])
+    staged = output.table(f"replayed_{name}")
+    if not staged.exists():
+        rows = source.read(name).select(schema.names)
+        staged.create(rows, maxRecordsPerFile=math.ceil(rows.count() / _MIN_FILES))
+    batch_bytes = min(math.ceil(estimated_bytes(staged.read()) * _MAX_SHARE_PER_BATCH), max_bytes_per_batch)
+    return output.spark.readStream.load(staged.path, "parquet", schema, maxBytesPerTrigger=batch_bytes)

@@ -13,7 +13,7 @@ from tests.helpers import settings, write_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--thorough", action="store_true", help="repeat the query tests on ordinary and on empty tables")
+    parser.addoption("--thorough", action="store_true", help="repeat the query tests on ordinary tables")
 
 
 def pytest_generate_tests(metafunc):
@@ -57,9 +57,7 @@ def clean_tables() -> str:
 
 
 @pytest.fixture
-def empty_tables(request, tmp_path) -> str:
-    if not request.config.getoption("--thorough"):
-        pytest.skip("runs with --thorough")
+def empty_tables(tmp_path) -> str:
     return write_tables(tmp_path)
 
 

@@ -134,8 +134,9 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | I
 
 
 def assert_new_ids(rows: list[dict], folder: str) -> None:
-    ids = {row["id"] for row in rows}
-    assert len(ids) == len(rows) and min(ids) > max(row["id"] for row in stored_rows(folder, "ocr_words"))
+    """New ids follow the stored ones without gaps."""
+    first = max(row["id"] for row in stored_rows(folder, "ocr_words")) + 1
+    assert sorted(row["id"] for row in rows) == list(range(first, first + len(rows)))
 
 
 def word(row_id: int, text: str | None, boxes: Sequence[float] = (20, 20, 500, 400) * 3, **others) -> dict:

@@ -85,8 +85,10 @@ def test_which_records_and_addresses_become_candidates(spark, use_web_copy, urls
 def test_scans_are_fetched_and_read_once(spark, tmp_path):
     """The addresses, the web server and the OCR program are all made up for this test."""
     addresses = {"new": "h/a.png", "same stem": "h/a.jpg", "mirrored": "h/b.png", "gone": "h/c.png"}
-    addresses |= {"junk": "h/d.png", "escaping": "h/..", "no address": None}
-    served = {"h/a.png": png(3, 2), "h/d.png": b"junk"}
+    addresses |= {"junk": "h/d.png", "blurred": "h/e.png", "escaping": "h/..", "no address": None}
+    served = {"h/a.png": png(3, 2), "h/d.png": b"junk", "h/e.png": png(1, 1)}
+    (tmp_path / "images").mkdir()
+    (tmp_path / "images/a.png").write_bytes(b"an error page from an earlier run")
 
     def fetch(url: str) -> bytes:
         if url not in served:
@@ -94,8 +96,8 @@ def test_scans_are_fetched_and_read_once(spark, tmp_path):
         return served[url]
 
     def recognise(image: bytes) -> bytes:
-        if image == b"junk":
-            raise ValueError("not an image")
+        if image == served["h/e.png"]:
+            raise ValueError("nothing legible")
         return b"<html></html>"
 
     choices = catalogue_of(spark, [{"occid": key} for key in addresses], addresses).scan_choices()
@@ -105,12 +107,13 @@ def test_scans_are_fetched_and_read_once(spark, tmp_path):
         lookup(acquire.fetch_and_read(queue, str(tmp_path), mirror, fetch, recognise), "occid", "outcome")
         for _ in range(2)
     )
-    outcomes = ["read", "name_taken", "read", "download_failed", "recognition_failed", "unusable_name", "no_url"]
+    outcomes = ["read", "name_taken", "read", *["download_failed"] * 2, "recognition_failed", "unusable_name", "no_url"]
     assert first == dict(zip(addresses, outcomes))
     assert second == first | {"new": "already_there", "mirrored": "already_there"}
-    written = {str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*") if path.is_file()}
-    assert written == {"images/a.png", "images/b.png", "images/d.png", "hocr/a.hocr", "hocr/b.hocr"}
-    assert (tmp_path / "images/b.png").read_bytes() == png(5, 4)
+    written = {str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*") if path.is_file()}
+    assert written == {"images/a.png", "images/b.png", "images/e.png", "hocr/a.hocr", "hocr/b.hocr"}
+    assert [(tmp_path / f"images/{name}.png").read_bytes() for name in "ab"] == [png(3, 2), png(5, 4)]
+    assert [path.read_bytes() for path in tmp_path.glob("not_images/*/*")] == [b"an error page from an earlier run"]
 
 
 def test_only_web_addresses_are_downloaded():

@@ -18,6 +18,8 @@ def test_from_scans_to_a_model_that_classifies_arriving_files(spark, tiny_tables
     assert "recordedby" in printed and "family" not in printed
 
     main(["collectors", tiny_tables, digitised, "--saved-model", model])
+    with pytest.raises(SystemExit, match="another folder"):
+        main(["collectors", tiny_tables, digitised, "--saved-model", model, "--cutoff", "90"])
     main(["match", digitised, tiny_tables, digitised, "--scorer", "edit"])
     strings, matches = Folder(spark, digitised).read_all("name_queries", "collector_matches")
     assert_same_rows(matches.select(*strings.columns), strings)
@@ -34,6 +36,14 @@ def test_a_catalogue_folder_is_maintained_in_place(spark, tiny_tables, tmp_path)
         (tmp_path / f"{name}.parquet").mkdir()
         shutil.copy(f"{tiny_tables}/{name}.parquet", tmp_path / f"{name}.parquet")
     folder = str(tmp_path)
+    first = pending_records(spark, folder).where("filename <> '' AND NOT name_taken").first()
+    (tmp_path / "hocr").mkdir()
+    (tmp_path / first.hocr_path).write_text(hocr_document("Watched"))
+    for _ in range(2):
+        main(["watch-ingest", f"{folder}/hocr", folder, "sunday"])
+    watched = Folder(spark, folder).read("ocr_words").where("text = 'Watched'")
+    assert [row.occid for row in watched.collect()] == [first.occid]
+
     main(["deliver", tiny_tables, folder, "spring"])
     main(["ingest", folder, "monday", "--batches", "2"])
     delivered = len(stored_rows(tiny_tables, "source_records")) + len(stored_rows(tiny_tables, "occurrences"))

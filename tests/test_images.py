@@ -3,6 +3,7 @@
 import pytest
 
 from labelmill.functions.image_header import image_size
+from labelmill.operators.images import measure_images
 from labelmill.plans.ingest import merge_page_sizes
 from labelmill.plans.inspect_files import measure_scans
 from labelmill.queries import scans
@@ -43,6 +44,13 @@ def test_sizes_of_all_files(spark, tables):
     assert_same_rows(scans.unreadable_images(spark, tables), only(unreadable, "path"))
 
 
+def test_a_jpeg_is_measured_however_long_its_header_is(spark):
+    notes = (b"\xff\xfe\xff\xff" + bytes(0xFFFD)) * 5
+    long_header = jpeg(640, 480).replace(b"\xff\xd8", b"\xff\xd8" + notes, 1)
+    files = [{"path": "whole", "content": long_header}, {"path": "cut", "content": long_header[:300_000]}]
+    assert lookup(measure_images(frame(spark, "image_files", files)), "path", "x") == {"whole": 640, "cut": None}
+
+
 def test_all_words_get_the_size_of_their_scan(spark, tables):
     before = stored_rows(tables, "ocr_words")
     after = [new | {"changed": new != old} for old, new in zip(before, brute_force.with_page_sizes(before, tables))]

@@ -1,6 +1,7 @@
 """Filling the word table, and the jobs that build on it."""
 
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import pytest
 from pyspark import TaskContext
@@ -15,8 +16,8 @@ from labelmill.plans.refresh import refresh_features
 from labelmill.queries import features, scans
 from labelmill.queries.catalogue_sql import PENDING_RECORDS
 from labelmill.queries.features_sql import SCALED_FEATURES, TEXT_EXTENTS
-from labelmill.schemas import SCALED_COLUMNS, WORD_COLUMN_WIDTHS
-from labelmill.sources.stores import Folder
+from labelmill.schemas import FIELD_VERSIONS, SCALED_COLUMNS, TABLES, WORD_COLUMN_WIDTHS
+from labelmill.sources.stores import Folder, ParameterError
 from tests import brute_force
 from tests.helpers import (
     Crash,
@@ -34,6 +35,7 @@ from tests.helpers import (
     stored_rows,
     without,
     word,
+    write_tables,
 )
 
 
@@ -99,7 +101,7 @@ def test_a_batch_that_dies_while_writing_is_redone_and_finished_ones_are_not(spa
         reopened = Folder(spark, output.root)
         return ingest.store_in_batches(reopened.table("ocr_words"), catalogue.scan_choices(), files, reopened)
 
-    with crash_before_publishing("00000002"), pytest.raises(Crash):
+    with crash_before_publishing("batch-1-"), pytest.raises(Crash):
         start()
     assert (start(), start()) == ([1, 2], [])
     expected = without(stored_rows(tiny_tables, "ocr_words"), "id") + brute_force.ingested_rows(tiny_tables)
@@ -193,7 +195,7 @@ def test_a_refresh_equals_a_rebuild_even_if_stopped_or_repeated(spark, tiny_tabl
         text_extent=features.text_extent(spark, tiny_tables),
         word_features=features.scaled_word_features(spark, tiny_tables),
     )
-    with crash_before_publishing("word_features"), pytest.raises(Crash):
+    with crash_before_publishing("word_features.parquet/_pending"), pytest.raises(Crash):
         refresh_features(output, catalogue, *files, run="monday")
     assert refresh_features(output, catalogue, *files, run="monday").count() > 0
     assert refresh_features(output, catalogue, *files, run="tuesday").count() == 0
@@ -205,6 +207,33 @@ def test_a_refresh_equals_a_rebuild_even_if_stopped_or_repeated(spark, tiny_tabl
     assert_same_rows(output.read("word_features").drop("id"), without(scaled, "id"))
 
 
+def test_a_refresh_takes_in_late_scans_new_images_and_corrections_and_nothing_twice(spark, tiny_tables, tmp_path):
+    earlier = {name: stored_rows(tiny_tables, name) for name in TABLES}
+    late = {row["occid"] for row in run_sql(tiny_tables, PENDING_RECORDS)}
+    earlier["images"] = [row for row in earlier["images"] if row["occid"] not in late]
+    earlier["occurrences"] = [row | ({} if n % 3 else {"family": None}) for n, row in enumerate(earlier["occurrences"])]
+    outdated = {"content": png(200, 200), "modified": datetime(2001, 1, 1, tzinfo=UTC)}
+    earlier["image_files"] = [row | ({} if n % 4 else outdated) for n, row in enumerate(earlier["image_files"])]
+    kept, rebuilt = Folder(spark, f"{tmp_path}/kept"), Folder(spark, f"{tmp_path}/rebuilt")
+    Digitisation(Folder(spark, write_tables(tmp_path / "earlier", **earlier)), kept).run()
+    Digitisation(Folder(spark, tiny_tables), rebuilt).run()
+
+    inputs = read_catalogue(Folder(spark, tiny_tables), "hocr_files", "image_files")
+    reasons = {row.reason for row in refresh_features(kept, *inputs, run="monday").collect()}
+    assert reasons == {"new_words", "page_size", "record_changed"}
+    for name in (name.removesuffix(".parquet") for name in rebuilt.names() if name.endswith(".parquet")):
+        assert_same_rows(spark.read.parquet(kept.table(name).path).drop("id"), rebuilt.read(name).drop("id"))
+
+    word_files = set(kept.read("ocr_words").inputFiles())
+    assert refresh_features(kept, *inputs, run="tuesday").isEmpty()
+    assert kept.subfolder("refresh-tuesday").read("measured_images").isEmpty()
+    assert word_files <= set(kept.read("ocr_words").inputFiles())
+    with pytest.raises(ParameterError):
+        refresh_features(kept, *inputs, run="wednesday", fields=FIELD_VERSIONS)
+    with pytest.raises(ParameterError):
+        Digitisation(Folder(spark, tiny_tables), kept, FIELD_VERSIONS)
+
+
 def test_a_refresh_removes_rows_that_no_longer_qualify(spark, output):
     catalogue = catalogue_of(spark, [{"occid": "d1", "family": "Rosaceae"}])
     stored = [word(1, "Flora"), word(2, "Rosaceae", (90, 90, 400, 300) * 3), word(3, "Flora", occid=None)]

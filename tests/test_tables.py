@@ -9,7 +9,7 @@ import pytest
 from labelmill.schemas import SchemaError
 from labelmill.session import SHARED_FOLDER_SETTING, shared_folder, small_frame
 from labelmill.sources.stores import Database, Folder, Warehouse, open_store
-from tests.helpers import Crash, assert_same_rows, crash_before_publishing, frame, lookup
+from tests.helpers import Crash, assert_same_rows, crash_after_publishing, crash_before_publishing, frame, lookup
 
 
 @pytest.fixture
@@ -18,7 +18,11 @@ def rows(spark):
 
 
 def content(table) -> list[tuple]:
-    return sorted(map(tuple, table.read().collect()), key=lambda row: row[1])
+    """The rows of a table, which any Parquet reader must see too."""
+    current = table.read()
+    assert_same_rows(table.spark.read.parquet(table.path), current)
+    assert "Join" not in current._jdf.queryExecution().toString()
+    return sorted(map(tuple, current.collect()), key=lambda row: row[1])
 
 
 def files_in(folder: Folder) -> dict[Path, bytes]:
@@ -33,22 +37,22 @@ def test_a_new_table_is_plain_parquet_and_is_never_overwritten(spark, output, ro
     assert_same_rows(spark.read.parquet(f"{output.root}/t.parquet"), rows(("a", 1)))
 
 
-def test_changes_apply_in_order_and_leave_earlier_files_alone(spark, output, rows):
+def test_changes_apply_in_order_and_lose_no_earlier_file(spark, output, rows):
     table = output.table("t")
-    created = table.create(rows(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))
+    table.create(rows(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))
     before = files_in(output)
     table.append(rows(("a", 6)).select("number", "name"), "first")
     table.replace("name", rows(("a", 7), (None, 8)), deleting=rows(("b", 0)), tag="second")
     table.append(rows(("a", 9), ("b", 10)))
     table.replace("number", rows(("z", 9)))
-    expected = [("c", 5), ("a", 7), (None, 8), ("z", 9), ("b", 10)]
-    assert content(Folder(spark, output.root).table("t")) == expected
+    assert content(Folder(spark, output.root).table("t")) == [("c", 5), ("a", 7), (None, 8), ("z", 9), ("b", 10)]
 
-    table.compact()
-    assert content(table) == expected and created.count() == 5
+    assert table.rewrite(rows(("y", 0)).selectExpr("*", "true AS flag")).first().flag and content(table) == [("y", 0)]
     assert table.has("first") and not table.has("third")
-    assert lookup(table.written_by("second"), "number", "name") == {7: "a", 8: None}
-    assert before.items() <= files_in(output).items()
+    assert lookup(table.appended_by("first"), "number", "name") == {6: "a"}
+    assert set(before.values()) <= set(files_in(output).values())
+    with pytest.raises(FileExistsError):
+        table.append(rows(), "first")
 
 
 def test_an_update_sets_the_latest_values_on_the_rows_stored_before_it(output, rows):
@@ -58,18 +62,44 @@ def test_an_update_sets_the_latest_values_on_the_rows_stored_before_it(output, r
     table.update("name", rows(("a", 7)))
     table.append(rows(("a", 8)))
     assert content(table) == [(None, 4), ("b", 6), ("a", 7), ("a", 7), ("a", 8)]
-    assert not any(".update." in file for file in table.read("name").inputFiles())
 
     table.replace("name", rows(("b", 9)))
     assert content(table) == [(None, 4), ("a", 7), ("a", 7), ("a", 8), ("b", 9)]
 
 
-def test_a_change_that_dies_is_not_seen(output, rows):
-    table = output.table("t")
-    table.append(rows(("a", 1)))
-    with crash_before_publishing("lost"), pytest.raises(Crash):
-        table.replace("name", rows(("a", 2)), tag="lost")
-    assert content(table) == [("a", 1)] and not table.has("lost")
+def test_a_merge_writes_only_the_files_that_it_changes(spark, tmp_path, rows):
+    table = Folder(spark, f"{tmp_path}/año 1").table("t")
+    for number, name in enumerate("abc"):
+        table.append(rows((name, number)), f"ñ{name}")
+    first = set(table.read().inputFiles())
+    table.update("name", rows(("a", 0), ("unknown", 5)))
+    assert set(table.read().inputFiles()) == first
+    table.update("name", rows(("a", 0), ("b", 7)))
+    assert len(first - set(table.read().inputFiles())) == 1 and content(table) == [("a", 0), ("c", 2), ("b", 7)]
+
+
+@pytest.mark.parametrize(
+    ("crash", "survives"),
+    [
+        (crash_before_publishing("_pending/merge"), False),
+        (crash_after_publishing("_pending/merge"), True),
+        (crash_after_publishing("/merge.part-"), True),
+        (crash_after_publishing("_replaced/"), True),
+    ],
+)
+def test_a_change_that_dies_is_seen_whole_or_not_at_all(spark, output, rows, crash, survives):
+    output.table("t").append(rows(("a", 1), ("a", 2), ("b", 3)).repartition(3))
+    with crash, pytest.raises(Crash):
+        output.table("t").replace("name", rows(("a", 4), ("a", 5)), tag="merge")
+    table = Folder(spark, output.root).table("t")
+    assert table.has("merge") == survives
+    assert [number for _, number in content(table)] == ([3, 4, 5] if survives else [1, 2, 3])
+
+
+def test_a_partitioned_table_is_not_changed_in_place(output, rows):
+    rows(("a", 1)).write.parquet(f"{output.root}/t.parquet", partitionBy="name")
+    with pytest.raises(ValueError, match="partitioned"):
+        output.append("t", rows(("b", 2)))
 
 
 def test_merging_a_hot_key(output, rows, as_if_large):
@@ -109,6 +139,8 @@ def test_tables_in_the_catalog(spark, rows):
     assert_same_rows(store.create("copied", rows(("a", 1))), rows(("a", 1)))
     with pytest.raises(FileExistsError):
         store.create("copied", rows())
+    store.append("copied", rows(("b", 2)).select("number", "name"))
+    assert_same_rows(store.read("copied"), rows(("a", 1), ("b", 2)))
 
 
 def test_a_database_table_is_read_in_ranges_and_with_declared_types(spark, monkeypatch):
