@@ -14,6 +14,10 @@ from bisect import insort
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 SCORERS = ("ratio", "subsequence", "edit")
 
@@ -39,12 +43,17 @@ def common_block_characters(text: str, name: str) -> int:
     return total
 
 
-def edit_distance(text: str, name: str) -> int:
-    """Levenshtein distance, a whole column of the usual table at a time (Myers 1999)."""
+def _places(name: str) -> dict[str, int]:
+    """For each character of ``name``, an integer with a bit set wherever it stands."""
     places: dict[str, int] = {}
     for place, character in enumerate(name):
         places[character] = places.get(character, 0) | 1 << place
-    column = (1 << len(name)) - 1
+    return places
+
+
+def edit_distance(text: str, name: str) -> int:
+    """Levenshtein distance, a whole column of the usual table at a time (Myers 1999)."""
+    places, column = _places(name), (1 << len(name)) - 1
     rises, falls = column, 0
     for character in text:
         equal = places.get(character, 0)
@@ -63,6 +72,25 @@ def edit_score(text: str, name: str) -> int:
     return round(100 * (longer - edit_distance(text, name)) / max(longer, 1))
 
 
+def subsequence_score(text: str, name: str) -> int:
+    places, everywhere = _places(name), (1 << len(name)) - 1
+    unmatched = everywhere
+    for character in text:
+        hits = unmatched & places.get(character, 0)
+        unmatched = ((unmatched + hits) | (unmatched ^ hits)) & everywhere
+    return round(200 * (len(name) - unmatched.bit_count()) / max(len(text) + len(name), 1))
+
+
+def similarity(text: Column | str, name: Column | str, scorer: str) -> Column:
+    """The score of two columns that hold no nulls."""
+    score = {"ratio": ratio_score, "subsequence": subsequence_score, "edit": edit_score}[scorer]
+
+    def score_pairs(texts: pa.Array, names: pa.Array) -> pa.Array:
+        return pa.array(map(score, texts.to_pylist(), names.to_pylist()), pa.int32())
+
+    return F.arrow_udf(score_pairs, IntegerType())(text, name)
+
+
 class NameBlock:
     """Names laid side by side as the bits of one long integer, a bit for each character."""
 

@@ -6,30 +6,27 @@ many rows hold it, and the answer is joined back to those rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from labelmill.functions.similarity import SCORERS, NameBlock
 from labelmill.functions.text import normalise_name, spelling, strip_noise
+from labelmill.operators.name_blocks import BlockedNames
 from labelmill.operators.partitioning import busy_partitions, salted_join
 from labelmill.operators.relational import drop_repeated
-from labelmill.session import checkpoint
+from labelmill.session import checkpoint, scratch_table
 
 CUTOFF = 40
 MATCH_COLUMNS = ("collector_id", "recordedby", "score")
 
-# The most names and spellings that one task holds. A catalogue within the limit is broadcast.
-NAMES_PER_BLOCK = 20_000
+# A catalogue within this limit is broadcast, and a larger one is cut into blocks.
+MAX_BROADCAST_NAMES = 20_000
+# About the most spellings that meet a block in one task.
 SPELLINGS_PER_BLOCK = 20_000
 
-# Names whose lengths differ by less than this factor fall in the same or in neighbouring bands.
-_BAND_FACTOR = 1.25
-_BAND = f"int(floor(log({_BAND_FACTOR}D, char_length({{}})))) AS band"
-
 _SCORED = "spelling string, collector_id bigint, recordedby string, score int, rank int"
 
 
@@ -97,10 +94,10 @@ class NameMatcher:
             raise ValueError(f"the cutoff lies between 1 and 100, not {cutoff}")
         self.scorer, self.cutoff = scorer, cutoff
         choices = match_choices(name_catalogue)
-        first_block = choices.limit(NAMES_PER_BLOCK + 1).toArrow()
-        self._in_one_block = len(first_block) <= NAMES_PER_BLOCK
+        first_block = choices.limit(MAX_BROADCAST_NAMES + 1).toArrow()
+        self._in_one_block = len(first_block) <= MAX_BROADCAST_NAMES
         context = name_catalogue.sparkSession.sparkContext
-        self._choices = context.broadcast(first_block) if self._in_one_block else checkpoint(choices)
+        self._choices = context.broadcast(first_block) if self._in_one_block else BlockedNames(choices)
 
     def match(self, strings: DataFrame) -> DataFrame:
         """Every row of ``strings`` with ``clean_text`` and the best match for its ``array_to_string``."""
@@ -129,33 +126,19 @@ class NameMatcher:
         return spellings.mapInArrow(score_batches, _SCORED)
 
     def _scored_by_block(self, spellings: DataFrame, top: int) -> DataFrame:
-        """For a large catalogue: cut both sides into blocks of similar length, and pair those in reach.
-
-        Under every scorer, lengths that differ by more than a factor set by the cutoff cannot match.
-        """
-        lowest = self.cutoff - 0.5
-        reach = math.ceil(math.log((200 - lowest) / lowest, _BAND_FACTOR))
-        choices, name_blocks = _in_blocks(self._choices, "name", NAMES_PER_BLOCK)
-        spellings, spelling_blocks = _in_blocks(spellings, "spelling", SPELLINGS_PER_BLOCK)
-
-        def meeting(rows: DataFrame, other_blocks: str) -> DataFrame:
-            bands = rows.selectExpr("*", f"explode(sequence(band - {reach}, band + {reach})) AS other_band")
-            return bands.selectExpr("*", f"explode(sequence(0, {other_blocks}[other_band] - 1)) AS other_block")
+        """Score the spellings within the blocks they must visit. A much visited block is copied to several tasks."""
+        scorer, cutoff, tasks = self.scorer, self.cutoff, busy_partitions(spellings)
+        visits = scratch_table(self._choices.visits(spellings, scorer, cutoff, top), "visits")
+        # One row per block, and the number of those is bounded.
+        copies = F.broadcast(visits.groupBy("block").agg(F.ceil(F.count("*") / SPELLINGS_PER_BLOCK).alias("copies")))
 
-        own, other, tasks = ("band", "block"), ("other_band", "other_block"), busy_partitions(spellings)
-        left = meeting(spellings, name_blocks).repartition(tasks, *own, *other).groupBy(*own, *other)
-        right = meeting(choices, spelling_blocks).repartition(tasks, *other, *own).groupBy(*other, *own)
-        scorer, cutoff = self.scorer, self.cutoff
+        def grouped(rows: DataFrame, copy: str) -> GroupedData:
+            dealt = rows.join(copies, "block").withColumn("copy", F.expr(copy)).drop("copies")
+            return dealt.repartition(tasks, "block", "copy").groupBy("block", "copy")
 
         def score_block(texts: pa.Table, names: pa.Table) -> pa.Table:
             return _block_scorer(names, scorer, cutoff, top)(texts["spelling"])
 
+        left = grouped(visits, "pmod(xxhash64(spelling), copies)")
+        right = grouped(self._choices.rows, "explode(sequence(0L, copies - 1))")
         return left.cogroup(right).applyInArrow(score_block, _SCORED)
-
-
-def _in_blocks(rows: DataFrame, text: str, size: int) -> tuple[DataFrame, str]:
-    """Add ``band`` and ``block`` within it; also return an SQL map from each band to its number of blocks."""
-    banded = rows.selectExpr("*", _BAND.format(text))
-    counts = banded.groupBy("band").count().collect() or [(0, 1)]
-    blocks = f"map({', '.join(f'{band}, {math.ceil(count / size)}' for band, count in counts)})"
-    return banded.selectExpr("*", f"int(pmod(xxhash64({text}), {blocks}[band])) AS block"), blocks

@@ -5,82 +5,48 @@ The work follows the number of similar pairs instead of the size of the catalogu
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from labelmill.functions.similarity import ratio_score
+from labelmill.functions.signatures import signatures
+from labelmill.functions.similarity import similarity
 from labelmill.operators import matching
-from labelmill.operators.partitioning import busy_partitions, salted_join
+from labelmill.operators.partitioning import busy_partitions, salted_join, spread
 from labelmill.session import scratch_table
 
-# A signature shared by more than this many names, and by more than this share of the catalogue, forms no
-# pairs. The strings that have it are matched exactly instead, which costs less than so many pairs would.
-CROWDED_NAMES = 100
-CROWDED_SHARE = 0.001
-
-_PAIRS_PER_SIGNATURE = 3
+SIGNATURES = 80
+SIGNATURE_SIZE = 4
 
 
 def approximate_matches(
-    strings: DataFrame, name_catalogue: DataFrame, cutoff: int = matching.CUTOFF, signatures: int = 32
+    strings: DataFrame,
+    name_catalogue: DataFrame,
+    cutoff: int = matching.CUTOFF,
+    n_signatures: int = SIGNATURES,
+    signature_size: int = SIGNATURE_SIZE,
 ) -> DataFrame:
     """Each distinct string with its number of rows and, if one is found, a match with its true ``ratio`` score.
 
-    A few good matches are missed; more ``signatures`` miss fewer.
+    Every pair that shares a signature is scored. A few good matches share none: more signatures miss
+    fewer, and larger ones bring fewer unrelated names together.
     """
     counted = matching.counted_strings(strings)
-    sign = F.arrow_udf(lambda texts: _signatures(texts, signatures), ArrayType(LongType()))
-    choices = scratch_table(matching.match_choices(name_catalogue).withColumn("signature", sign("name")), "names")
-    names = choices.withColumn("signature", F.explode("signature"))
-    texts = matching.distinct_spellings(counted).withColumn("signature", F.explode(sign("spelling")))
-    limit = max(CROWDED_NAMES, CROWDED_SHARE * choices.count())
-    crowded = names.groupBy("signature").count().where(f"count > {limit}").select("signature")
-    if crowded.isEmpty():
-        scored = _scored_pairs(texts, names, cutoff)
-    else:
-        common = matching.distinct_spellings(salted_join(texts, crowded, ["signature"], "left_semi"))
-        exact = matching.NameMatcher(name_catalogue, cutoff=cutoff).score(common, top=1).drop("rank")
-        rare_names = salted_join(names, crowded, ["signature"], "left_anti")
-        scored = _scored_pairs(texts, rare_names, cutoff).unionByName(exact)
-    matched = salted_join(counted, matching.best_per("spelling", scored), ["spelling"], "left")
+    sides = matching.distinct_spellings(counted), matching.match_choices(name_catalogue)
+    pairs = candidate_pairs(*sides, n_signatures, signature_size)
+    best = matching.best_per("spelling", pairs.withColumn("score", similarity("spelling", "name", "ratio")))
+    matched = salted_join(counted, best.where(f"score >= {cutoff}"), ["spelling"], "left")
     return matched.select("array_to_string", "n_rows", *matching.MATCH_COLUMNS)
 
 
-def _signatures(texts: pa.Array, count: int) -> pa.Array:
-    """Per text, ``count`` signatures, each made of the letter pairs that come first in three random orders.
-
-    Two texts share a signature with about the third power of their share of common letter pairs.
-    """
-    padded = [f" {text}" for text in texts.to_pylist()]
-    letters = np.frombuffer("".join([*padded, " "]).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    pairs, starts = _mixed(letters[:-1] << 32 | letters[1:]), np.cumsum([0, *map(len, padded)])[:-1]
-    signatures = np.zeros((len(padded), count), np.uint64)
-    for order, seed in enumerate(_mixed(np.arange(1, count * _PAIRS_PER_SIGNATURE + 1, dtype=np.uint64))):
-        first_pair = np.minimum.reduceat(_mixed(pairs ^ seed), starts)
-        signatures[:, order // _PAIRS_PER_SIGNATURE] += _mixed(first_pair)
-    return pa.array(list(signatures.view(np.int64)), pa.list_(pa.int64()))
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """A multiplicative hash of 64-bit integers; the factor is 2**64 over the golden ratio."""
-    values = (values ^ values >> 31) * np.uint64(0x9E3779B97F4A7C15)
-    return values ^ values >> 29
-
-
-def _ratio_scores(texts: pa.Array, names: pa.Array) -> pa.Array:
-    return pa.array(map(ratio_score, texts.to_pylist(), names.to_pylist()), pa.int32())
+def candidate_pairs(
+    spellings: DataFrame, choices: DataFrame, n_signatures: int = SIGNATURES, signature_size: int = SIGNATURE_SIZE
+) -> DataFrame:
+    """Each ``spelling`` once with each choice that shares a signature. Crowded signatures are salted, not dropped."""
 
+    def signed(rows: DataFrame, text: str) -> DataFrame:
+        each = F.explode(signatures(text, [signature_size] * n_signatures))
+        # Stored, since Spark's estimate of a size overlooks that every row has become many.
+        return scratch_table(spread(rows, text).withColumn("signature", each), "signatures")
 
-def _scored_pairs(texts: DataFrame, names: DataFrame, cutoff: int) -> DataFrame:
-    """Score each text against the names that share at least a third as many signatures as its closest does."""
-    # Spark's estimate of the texts overlooks their many signatures, so it must not broadcast them.
-    meetings = salted_join(texts.hint("merge"), names, ["signature"]).repartition(busy_partitions(texts), "spelling")
-    shared = meetings.groupBy("spelling", "collector_id", "recordedby", "name").count()
-    ranked = shared.selectExpr("*", "max(count) OVER (PARTITION BY spelling) AS most")
-    # Marked as non-deterministic only so that the filter does not make Spark score each pair twice.
-    score = F.arrow_udf(_ratio_scores, IntegerType()).asNondeterministic()
-    scored = ranked.where("3 * count >= most").withColumn("score", score("spelling", "name"))
-    return scored.where(f"score >= {cutoff}").select("spelling", *matching.MATCH_COLUMNS)
+    meetings = salted_join(signed(spellings, "spelling"), signed(choices, "name"), ["signature"], many_to_many=True)
+    return meetings.drop("signature").distinct().repartition(busy_partitions(meetings), "spelling", "name")

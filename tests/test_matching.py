@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from labelmill.functions import similarity
 from labelmill.functions.text import strip_noise
-from labelmill.operators import matching, minhash
+from labelmill.operators import matching, minhash, name_blocks
 from labelmill.operators.matching import NameMatcher
 from labelmill.plans.collectors import fill_in_collectors
 from labelmill.queries import names, streams
@@ -82,7 +82,8 @@ def test_misread_names_find_their_collector(spark, scorer, scores):
 
 @pytest.mark.parametrize("names_per_block", [100, 1])
 def test_ties_go_to_the_smallest_id_and_then_the_name(spark, monkeypatch, names_per_block):
-    monkeypatch.setattr(matching, "NAMES_PER_BLOCK", names_per_block)
+    monkeypatch.setattr(matching, "MAX_BROADCAST_NAMES", names_per_block)
+    monkeypatch.setattr(name_blocks, "NAMES_PER_BLOCK", names_per_block)
     tied = [(None, "ANA SOTO"), (7, "ana soto"), (7, "Ana Soto"), (8, "Ana-Soto"), (1, None), (2, "")]
     matcher = NameMatcher(frame(spark, "name_catalogue", [{"id": n, "recordedby": name} for n, name in tied]))
     shortlist = matcher.shortlist(strings(spark, "Ana Soto"), top=5)
@@ -91,15 +92,24 @@ def test_ties_go_to_the_smallest_id_and_then_the_name(spark, monkeypatch, names_
 
 @pytest.mark.parametrize("scorer", similarity.SCORERS)
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_matches(spark, monkeypatch, as_if_large, scorer):
-    monkeypatch.setattr(matching, "NAMES_PER_BLOCK", 10)
+    monkeypatch.setattr(matching, "MAX_BROADCAST_NAMES", 10)
+    monkeypatch.setattr(name_blocks, "NAMES_PER_BLOCK", 3)
     monkeypatch.setattr(matching, "SPELLINGS_PER_BLOCK", 10)
     draw = random.Random(1)
     catalogue, texts = (["".join(draw.choices("abcdeñ ", k=draw.randint(1, 30))) for _ in range(80)] for _ in range(2))
     texts += [texts[0]] * 50 + [None] * 30
-    matches = NameMatcher(frame(spark, "name_catalogue", entries(catalogue)), scorer, 50).match(strings(spark, *texts))
+    # Each of these lies exactly between two names, which fall into different blocks.
+    texts += [f"{name}x" for name in catalogue[:20]]
+    catalogue += [f"{name}{last}" for name in catalogue[:20] for last in ("xa", "xb")]
+    del catalogue[:20]
+    matcher = NameMatcher(frame(spark, "name_catalogue", entries(catalogue)), scorer, 50)
     known = brute_force.choices_in(entries(catalogue))
     expected = [{"array_to_string": text} | brute_force.best_match(text, known, scorer, 50) for text in texts]
-    assert_same_rows(matches.drop("occid", "clean_text"), expected)
+    assert_same_rows(matcher.match(strings(spark, *texts)).drop("occid", "clean_text"), expected)
+    shortlisted = rows_of(matcher.shortlist(strings(spark, *texts)))
+    monkeypatch.undo()
+    in_one_block = NameMatcher(frame(spark, "name_catalogue", entries(catalogue)), scorer, 50)
+    assert_same_rows(shortlisted, in_one_block.shortlist(strings(spark, *texts)))
 
 
 def test_all_strings_against_the_whole_catalogue(spark, tables):
@@ -144,15 +154,46 @@ def test_approximate_matches_are_true_scores_and_miss_few_good_ones(spark, table
     assert good > 100 and missed <= math.ceil(0.05 * good)
 
 
-def test_strings_in_a_crowded_bucket_are_matched_exactly_instead_of_pairwise(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "CROWDED_NAMES", 2)
-    family = entries(f"{initial}. Hernández Rodríguez" for initial in "ABCDEFGH")
+def test_crowded_signatures_are_salted_and_lose_no_candidate(spark, as_if_large):
+    family = entries(f"{initial}. Hernández Rodríguez" for initial in "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
     texts = ["Hernández Rodríguez", "F. Hernandez Rodríguez", "zzzz"]
     found = minhash.approximate_matches(strings(spark, *texts), frame(spark, "name_catalogue", family))
     known = brute_force.choices_in(family)
     assert_same_rows(found, [{"array_to_string": t, "n_rows": 1} | brute_force.best_match(t, known) for t in texts])
 
 
+@pytest.fixture(scope="module")
+def large_catalogue(spark, tiny_tables):
+    """30,000 names recombined from the words of the known ones, 300 misreadings of them, and their best scores."""
+    draw = random.Random(2)
+    known = [brute_force.normalised(row["recordedby"]) for row in stored_rows(tiny_tables, "name_catalogue")]
+    parts = [part for name in known if name for part in name.split() if part.isalpha()]
+    collectors = sorted({" ".join(draw.choices(parts, k=draw.randint(2, 5))) for _ in range(32_000)})[-30_000:]
+    texts = {"".join(c if draw.random() > 0.06 else draw.choice("aeilnr") for c in name) for name in collectors[::100]}
+    everything = similarity.NameBlock(collectors)
+    best = {text: everything.best(text, "ratio", 1, 1)[0] for text in texts}
+    return frame(spark, "name_catalogue", entries(collectors)), strings(spark, *texts), best
+
+
+def test_a_large_catalogue_is_matched_approximately_from_few_pairs(large_catalogue):
+    catalogue, texts, best = large_catalogue
+    found = lookup(minhash.approximate_matches(texts, catalogue), "array_to_string", "score")
+    missed = [found[text] != score for text, (_, score) in best.items() if score >= 80]
+    assert len(missed) > 250 and sum(missed) <= 0.05 * len(missed)
+    pairs = minhash.candidate_pairs(texts.selectExpr("array_to_string AS spelling"), matching.match_choices(catalogue))
+    assert pairs.count() < 0.025 * len(best) * catalogue.count()
+
+
+def test_well_matched_spellings_visit_few_blocks_of_a_large_catalogue(large_catalogue, monkeypatch):
+    monkeypatch.setattr(name_blocks, "NAMES_PER_BLOCK", 100)
+    catalogue, texts, best = large_catalogue
+    matcher = NameMatcher(catalogue)
+    assert {row.array_to_string: (row.collector_id, row.score) for row in matcher.match(texts).collect()} == best
+    good = texts.where(texts.array_to_string.isin([text for text, (_, score) in best.items() if score >= 90]))
+    visits = matcher._choices.visits(good.selectExpr("array_to_string AS spelling"), "ratio", matching.CUTOFF, 1)
+    assert visits.count() < 0.15 * good.count() * matcher._choices.n_blocks
+
+
 def test_precision_and_recall_at_each_cutoff(spark, tables):
     known = defaultdict(set)
     for record in stored_rows(tables, "occurrences"):
