@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.learning.neighbours import nearest_neighbour_prediction
+from labelmill.learning.neighbours import MAX_TRAINING_ROWS, nearest_neighbour_prediction
 from labelmill.learning.training import label_counts
 from labelmill.schemas import SCALED_COLUMNS
 from labelmill.session import side_by_side
@@ -18,13 +18,17 @@ PREDICTION_COLUMNS = ("prediction_rf", "prediction_nn", "prediction_knn", "predi
 
 # Every step of an iterative fit is a Spark job, and below this a task costs more than its rows do.
 _ROWS_PER_TASK = 5_000
+_NEIGHBOURS = 5
 
 
-def predict_with_alternatives(split: DataFrame, iterations: int = 40, seed: int = 0) -> DataFrame:
+def predict_with_alternatives(
+    split: DataFrame, iterations: int = 40, seed: int = 0, max_neighbour_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Fit a random forest, a neural network, nearest neighbours and a logistic regression, side by side.
 
     ``split`` should be checkpointed; it is returned with each model's answer on its test rows. The network
-    makes about ``iterations`` passes over the training rows, and the regression half as many.
+    makes about ``iterations`` passes over the training rows, and the regression half as many. Neighbours
+    are searched exactly, among at most ``max_neighbour_rows`` training rows.
     """
     training = split.where("is_train")
     counts = label_counts(training)
@@ -50,7 +54,7 @@ def predict_with_alternatives(split: DataFrame, iterations: int = 40, seed: int
     *models, nearest = side_by_side(
         split.sparkSession,
         *(lambda each=each: each.fit(examples) for each in estimators.values()),
-        lambda: nearest_neighbour_prediction(training, SCALED_COLUMNS, list(counts)),
+        lambda: nearest_neighbour_prediction(training, SCALED_COLUMNS, list(counts), _NEIGHBOURS, max_neighbour_rows),
     )
 
     answered, answers = split.withColumn("features", centred), {"prediction_knn": nearest}

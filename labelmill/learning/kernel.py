@@ -109,3 +109,10 @@ def vote(features: np.ndarray, weights: np.ndarray, labels: int) -> np.ndarray:
     # With the label in the low byte, a plain maximum finds the winner far faster than argmax does.
     standings = (votes.astype(np.uint16) << 8) | ~np.arange(labels, dtype=np.uint8)[:, None]
     return (~standings.max(axis=0).astype(np.uint8)).reshape(costs, len(features))
+
+
+def margins(features: np.ndarray, weights: np.ndarray, labels: int) -> np.ndarray:
+    """Per row, the smallest of the decisions in favour of the label that wins the vote, for the first cost."""
+    first, second = np.triu_indices(labels, 1)
+    decisions, winner = features @ weights[:, 0].T, vote(features, weights, labels)[0][:, None]
+    return np.where(first == winner, decisions, np.where(second == winner, -decisions, np.inf)).min(axis=1)

@@ -1,9 +1,4 @@
-"""A nearest-neighbour classifier whose size does not grow with the training set.
-
-Training rows that share a cell of a grid are merged into one prototype: their centre, with all their
-votes. The grid is the finest that leaves few enough prototypes. Every row votes, a small training
-set is used just as it is, and predicting needs no join.
-"""
+"""An exact nearest-neighbour classifier over a bounded number of training rows."""
 
 from __future__ import annotations
 
@@ -11,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -18,47 +14,43 @@ from pyspark.sql.types import StringType
 from labelmill.learning.kernel import in_steps
 from labelmill.learning.training import as_points
 
-MAX_PROTOTYPES = 4_096
-
-# Cells per axis of the unit range. Even with six features, the coarsest grid stays within the limit.
-_RESOLUTIONS = (1 << 30, 256, 64, 32, 24, 16, 12, 8, 6, 4)
-
-_ROWS_PER_SEARCH = 64
+MAX_TRAINING_ROWS = 20_000
 
-
-def _cell(columns: Sequence[str], resolution: int) -> str:
-    steps = (f"least(greatest(floor({column} * {resolution}), 0), {resolution - 1})" for column in columns)
-    return f"xxhash64({', '.join(steps)})"
+_ROWS_PER_SEARCH = 16
 
 
 def nearest_neighbour_prediction(
-    training: DataFrame, columns: Sequence[str], labels: Sequence[str], neighbours: int = 5
+    training: DataFrame,
+    columns: Sequence[str],
+    labels: Sequence[str],
+    neighbours: int = 5,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> Column:
-    """Learn from ``training``; return a column with the commonest label among a row's nearest neighbours."""
-    estimates = (f"hll_sketch_estimate(hll_sketch_agg({_cell(columns, each)}))" for each in _RESOLUTIONS)
-    occupied = dict(zip(_RESOLUTIONS, training.selectExpr(*estimates).first()))
-    resolution = next((each for each in _RESOLUTIONS if occupied[each] <= MAX_PROTOTYPES), _RESOLUTIONS[-1])
-    centre = (F.avg(column) for column in columns)
-    ballots = (F.count_if(F.col("label") == label) for label in labels)
-    cells = training.groupBy(F.expr(f"{_cell(columns, resolution)} AS cell")).agg(*centre, *ballots)
-    prototypes = cells.toArrow().sort_by("cell").columns[1:]
-    centres, votes = as_points(prototypes[: len(columns)]), as_points(prototypes[len(columns) :])
+    """A column with the commonest label among a row's nearest neighbours in ``training``.
+
+    The model is the training rows themselves, and is broadcast. ``max_training_rows`` bounds it: those rows
+    are kept that come first by a hash of their ``id``.
+    """
+    kept = training.orderBy(F.xxhash64("id"), "label").limit(max_training_rows).select("label", *columns).toArrow()
+    targets = pc.index_in(kept["label"], pa.array(labels)).to_numpy()
+    model = training.sparkSession.sparkContext.broadcast((as_points(kept.columns[1:]), targets))
 
     def predict(*features: pa.Array) -> pa.Array:
-        steps = in_steps(as_points(features), _ROWS_PER_SEARCH)
-        return pa.array(labels).take(np.hstack([_poll(step, centres, votes, neighbours) for step in steps]))
+        known, known_targets = model.value
+        # Nearness is then a single product: the larger it is, the smaller the squared distance.
+        lifted = np.vstack([known.T, -(known**2).sum(axis=1) / 2])
+        steps = in_steps(np.pad(as_points(features), [(0, 0), (0, 1)], constant_values=1), _ROWS_PER_SEARCH)
+        answers = [_poll(step @ lifted, known_targets, len(labels), neighbours) for step in steps]
+        return pa.array(labels).take(np.hstack(answers))
 
     return F.arrow_udf(predict, StringType())(*columns)
 
 
-def _poll(points: np.ndarray, centres: np.ndarray, votes: np.ndarray, neighbours: int) -> np.ndarray:
-    """Ask the nearest prototypes in turn until enough rows have voted; nearer ones break ties."""
-    closeness = points @ centres.T
-    closeness -= (centres**2).sum(axis=1) / 2
-    tally, voters = np.zeros((len(points), votes.shape[1])), np.zeros((len(points), 1))
-    for turn in range(min(neighbours, len(centres))):
-        nearest = closeness.argmax(axis=1)
-        closeness[np.arange(len(points)), nearest] = -np.inf
-        tally += (voters < neighbours) * votes[nearest] * (1 - turn * 1e-6)
-        voters += votes[nearest].sum(axis=1, keepdims=True)
+def _poll(nearness: np.ndarray, targets: np.ndarray, labels: int, neighbours: int) -> np.ndarray:
+    """Ask the nearest rows in turn; nearer ones break ties."""
+    rows, tally = np.arange(len(nearness)), np.zeros((len(nearness), labels))
+    for turn in range(min(neighbours, len(targets))):
+        nearest = nearness.argmax(axis=1)
+        nearness[rows, nearest] = -np.inf
+        tally[rows, targets[nearest]] += 1 - turn * 1e-6
     return tally.argmax(axis=1)

@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType
 
-from labelmill.learning.kernel import LANDMARKS, KernelMap, in_steps, vote
-from labelmill.learning.training import TrainingSet, as_points
+from labelmill.learning.kernel import LANDMARKS, KernelMap, in_steps, margins, vote
+from labelmill.learning.training import LANDMARK_POOL, TrainingSet, as_points
 from labelmill.operators.features import FEATURE_SETS
 
 
@@ -61,6 +61,18 @@ class KernelClassifier:
 
         return F.arrow_udf(predict, StringType())(*self.settings.columns)
 
+    def margin(self) -> Column:
+        """How clearly the predicted label wins its closest pair: about 1 for a typical word, and 0 at a border."""
+        labels, kernel, weights = self.labels, self.kernel, self.weights
+        if len(labels) < 2:
+            return F.lit(1.0)
+
+        def measure(*columns: pa.Array) -> pa.Array:
+            steps = in_steps(as_points(columns))
+            return pa.array(np.hstack([margins(kernel.features(step), weights, len(labels)) for step in steps]))
+
+        return F.arrow_udf(measure, DoubleType())(*self.settings.columns)
+
     def classify(self, rows: DataFrame) -> DataFrame:
         """``rows``, a table or a stream, with ``prediction``."""
         return rows.withColumn("prediction", self.prediction())
@@ -82,6 +94,11 @@ def train_classifiers(
     ]
 
 
-def train_classifier(split: DataFrame, settings: Settings = Settings()) -> KernelClassifier:
-    """Fit one classifier on the training side of a checkpointed split; the test side is never seen."""
-    return train_classifiers(TrainingSet(split.where("is_train")), [settings])[0]
+def train_classifier(
+    split: DataFrame, settings: Settings = Settings(), landmarks: int = LANDMARKS, landmark_pool: int = LANDMARK_POOL
+) -> KernelClassifier:
+    """Fit one classifier on all training rows of a checkpointed split; the test side is never seen.
+
+    The kernel is approximated at up to ``landmarks`` points, chosen among ``landmark_pool`` training rows.
+    """
+    return train_classifiers(TrainingSet(split.where("is_train"), landmark_pool), [settings], landmarks)[0]

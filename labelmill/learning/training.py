@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from labelmill.learning.kernel import LANDMARKS, KernelMap, in_steps, label_moments, solve_pairs, vote
 from labelmill.operators.features import FEATURE_SETS
+from labelmill.operators.labels import MAX_FIELDS
 from labelmill.session import side_by_side
 
 # Every feature set is a prefix of these columns.
 ALL_FEATURES = max(FEATURE_SETS.values(), key=len)
 
-# These two limits bound everything that is collected or broadcast here.
-MAX_LABELS = 32
-_LANDMARK_CANDIDATES = 1_024
+# This and the number of fields, which is also the most labels, bound all that is collected or broadcast here.
+LANDMARK_POOL = 1_024
 
 # A task's partial sums are equally large however few rows it has, so small partitions are merged.
 _MIN_ROWS_PER_TASK = 1_000
@@ -40,9 +40,9 @@ def as_points(columns: Sequence[pa.Array]) -> np.ndarray:
 
 def label_counts(rows: DataFrame) -> dict[str, int]:
     """The labels of ``rows`` in order, each with its number of rows."""
-    counts = rows.groupBy("label").count().orderBy("label").take(MAX_LABELS + 1)
-    if len(counts) > MAX_LABELS or any(label is None for label, _ in counts):
-        raise ValueError(f"training needs a label on every row, and at most {MAX_LABELS} different ones")
+    counts = rows.groupBy("label").count().orderBy("label").take(MAX_FIELDS + 1)
+    if len(counts) > MAX_FIELDS or any(label is None for label, _ in counts):
+        raise ValueError(f"training needs a label on every row, and at most {MAX_FIELDS} different ones")
     return dict(counts)
 
 
@@ -77,12 +77,13 @@ def _add_partial_sums(partials: pa.Table) -> pa.Table:
 class TrainingSet:
     """Labelled rows with ``id`` and the scaled columns, and for cross-validation a ``fold``.
 
-    The rows are read several times, so they should come from a checkpoint or a table.
+    The rows are read several times, so they should come from a checkpoint or a table. All of them enter
+    every fit. The kernel's landmarks are chosen among ``landmark_pool`` rows, the first by a hash of their id.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, landmark_pool: int = LANDMARK_POOL):
         self.spark = rows.sparkSession
-        drawn = rows.orderBy(F.xxhash64("id")).limit(_LANDMARK_CANDIDATES).selectExpr(*ALL_FEATURES)
+        drawn = rows.orderBy(F.xxhash64("id")).limit(landmark_pool).selectExpr(*ALL_FEATURES)
         counts, candidates = side_by_side(self.spark, lambda: label_counts(rows), drawn.collect)
         self.labels, self.size = list(counts), sum(counts.values())
         self._candidates = np.array(candidates).reshape(-1, len(ALL_FEATURES))

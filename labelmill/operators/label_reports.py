@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.operators.extent import ABOVE_ORIGIN, IN_UNIT_RANGE, with_scaled_corners
+from labelmill.operators.grouping import with_group_totals
 from labelmill.operators.labels import as_bits, label_words
 from labelmill.operators.partitioning import salted_join
 from labelmill.schemas import CORNER_COLUMNS, LABEL_FIELDS
+from labelmill.session import scratch_table
 
 _FUNNEL_STAGES = ("compared", "matched", "labelled", "scaled", "usable")
 
@@ -82,21 +84,46 @@ def unlabelled_tokens(words: DataFrame, records: DataFrame, top: int = 100) -> D
     return ranked.selectExpr("leader.token", "place + 1 AS rank", "leader.n_records", "leader.n_words")
 
 
-def scan_agreement(words: DataFrame, records: DataFrame, min_words: int = 10, min_fields: int = 3) -> DataFrame:
-    """Per scan, how many of its record's filled fields its words occur in.
+def scan_agreement(
+    words: DataFrame,
+    records: DataFrame,
+    min_words: int = 10,
+    min_fields: int = 3,
+    min_word_length: int = 4,
+    min_agreement: float = 0.25,
+) -> DataFrame:
+    """Per scan, how many of its record's filled fields its words occur in, and their share as ``agreement``.
 
-    A scan with enough words that finds none of enough fields ``is_suspect``. Short words such as ``de`` or
-    ``12`` occur anywhere by chance, so only those of four characters or more count.
+    In that share a field counts the less, the more records have the same value, since any scan may name
+    the usual country. Short words such as ``de`` or ``12`` occur anywhere by chance, so only those of
+    ``min_word_length`` characters count. A scan with enough words and fields but too little agreement ``is_suspect``.
     """
-    telling = words.select("id", "occid", "filename", "text").where("char_length(trim(text)) >= 4")
+    telling = words.select("id", "occid", "filename", "text").where(F.char_length(F.trim("text")) >= min_word_length)
     compared = label_words(telling, _with_filled(records, LABEL_FIELDS), carried=["filled"])
     per_scan = compared.groupBy("occid", "filename").agg(
         F.expr("count(DISTINCT id) AS n_words"),
         F.expr("bit_count(bit_or(filled)) AS n_fields_filled"),
-        F.expr("bit_count(bit_or(matches)) AS n_fields_found"),
+        F.expr("bit_or(matches) AS found"),
     )
-    suspect = f"n_fields_found = 0 AND n_words >= {min_words} AND n_fields_filled >= {min_fields}"
-    return per_scan.selectExpr("*", f"{suspect} AS is_suspect")
+    total = "aggregate(rarities, 0D, (total, field) -> total + field.rarity * {})"
+    weighed = salted_join(per_scan, _rarities(records, LABEL_FIELDS), ["occid"], "left", like=telling).selectExpr(
+        *per_scan.columns[:-1],
+        "bit_count(found) AS n_fields_found",
+        f"try_divide({total.format('getbit(found, field.place)')}, {total.format(1)}) AS agreement",
+    )
+    enough = f"n_words >= {min_words} AND n_fields_filled >= {max(min_fields, 1)}"
+    return weighed.selectExpr("*", f"{enough} AND round(agreement, 9) < {min_agreement} AS is_suspect")
+
+
+def _rarities(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per key, each filled field's ``place`` and ``rarity``: 1 less the share of other records with its value."""
+    folded = ", ".join(f"lower(trim({field}))" for field in fields)
+    values = records.selectExpr("occid", f"posexplode(array({folded})) AS (place, value)").where("value <> ''")
+    values = scratch_table(values.distinct(), "values")
+    counted = with_group_totals(values, ["place", "value"], "occid", n_alike=(F.sum, F.lit(1)))
+    sized = counted.join(F.broadcast(values.groupBy("place").count()), "place")
+    rarest = sized.groupBy("occid", "place").agg(F.expr("max(1 - (n_alike - 1) / count) AS rarity"))
+    return rarest.groupBy("occid").agg(F.expr("sort_array(collect_list(struct(place, rarity))) AS rarities"))
 
 
 def funnel(words: DataFrame, records: DataFrame, extents: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from labelmill.schemas import LABEL_FIELDS
 # Either record columns, each a field of its own, or fields with the columns that hold their versions.
 Fields = Sequence[str] | Mapping[str, Sequence[str]]
 
-_MAX_FIELDS = 63
+# The fields that match a word are kept as the bits of one long integer.
+MAX_FIELDS = 63
 
 # Compared words are lower-cased, so none can match across two versions joined by a capital letter.
 _VERSION_SEPARATOR = "X"
@@ -37,8 +38,8 @@ def field_columns(fields: Fields) -> list[str]:
 def as_bits(conditions: Iterable[str]) -> str:
     """SQL for an integer whose n-th bit says whether the n-th condition is true."""
     bits = [f"if({condition}, {1 << place}L, 0L)" for place, condition in enumerate(conditions)]
-    if not 0 < len(bits) <= _MAX_FIELDS:
-        raise ValueError(f"between 1 and {_MAX_FIELDS} fields are needed, not {len(bits)}")
+    if not 0 < len(bits) <= MAX_FIELDS:
+        raise ValueError(f"between 1 and {MAX_FIELDS} fields are needed, not {len(bits)}")
     return " | ".join(bits)
 
 

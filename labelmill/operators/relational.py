@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,10 +53,23 @@ def number_rows(
     frozen = checkpoint(rows.selectExpr("*", "monotonically_increasing_id() AS _slot"))
     partition = f"int(shiftright(_slot, {_PLACE_BITS}))"
     sizes = dict(frozen.groupBy(F.expr(partition)).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first = f"CAST(split('{','.join(map(str, firsts))}', ',') AS array<bigint>)[{partition}]"
-    number = f"{first} + (_slot & {(1 << _PLACE_BITS) - 1})"
-    return frozen.withColumn(name, F.expr(number)).drop("_slot"), sum(sizes.values())
+    number = _total_before(partition, sizes) + start + F.expr(f"_slot & {(1 << _PLACE_BITS) - 1}")
+    return frozen.withColumn(name, number).drop("_slot"), sum(sizes.values())
+
+
+def with_running_total(rows: DataFrame, name: str, amount: str, order_by: Sequence[str]) -> DataFrame:
+    """Add the sum of the integer ``amount`` up to each row. Each range of rows adds up its own and is then shifted."""
+    ranged = rows.repartitionByRange(busy_partitions(rows), *order_by)
+    frozen = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    totals = dict(frozen.groupBy("_range").agg(F.sum(amount)).collect())
+    so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return frozen.withColumn(name, _total_before("_range", totals) + F.sum(amount).over(so_far)).drop("_range")
+
+
+def _total_before(partition: str, totals: Mapping[int, int]) -> Column:
+    """The sum of ``totals`` over all partitions before a row's own."""
+    sums = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    return F.expr(f"CAST(split('{','.join(map(str, sums))}', ',') AS array<bigint>)[{partition}]")
 
 
 def update_from(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.operators.partitioning import salted_join
+from labelmill.operators.relational import with_running_total
 from labelmill.session import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -48,7 +49,7 @@ def describe(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Per non-null group and column: ``n``, mean, sample deviation, range and exact, interpolated quartiles.
 
     ``rows`` is read twice. The first pass brackets each quartile with a sketch. The second only counts
-    the values between the brackets and orders those within them, less than 0.3% of a large group.
+    the values between the brackets, and ranks those within them, under 0.3% of a large group, in ranges.
     """
     edges = [share + side for share in QUARTILES.values() for side in (-_BRACKET, _BRACKET)]
     moments = "count({0}) AS n, avg({0}) AS mean, stddev_samp({0}) AS std, min({0}) AS min, max({0}) AS max"
@@ -58,20 +59,18 @@ def describe(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     key = [group, "feature"]
     stacked = ", ".join(f"'{name}', double({name})" for name in columns)
     values = rows.selectExpr(group, f"stack({len(columns)}, {stacked}) AS (feature, value)").dropna()
-    if summary.count() <= _MAX_BROADCAST_SUMMARIES:
-        summary = F.broadcast(summary)
-        bracketed = values.join(summary, key)
-    else:
-        bracketed = salted_join(values, summary, key)
+    few_groups = summary.count() <= _MAX_BROADCAST_SUMMARIES
+
+    def beside(many: DataFrame, one_per_group: DataFrame) -> DataFrame:
+        return many.join(F.broadcast(one_per_group), key) if few_groups else salted_join(many, one_per_group, key)
 
     # A value between two brackets moves onto the next bracket's edge, which keeps every rank within them.
     within = " ".join(f"WHEN value <= edges[{n + 1}] THEN greatest(value, edges[{n}])" for n in (0, 2, 4))
     moved = F.expr(f"CASE WHEN n < {_MIN_ROWS_FOR_BRACKETS} THEN value {within} ELSE max END AS value")
-    ranked = (
-        bracketed.groupBy(*key, "n", moved)
-        .count()
-        .selectExpr("*", f"sum(count) OVER (PARTITION BY {group}, feature ORDER BY value) AS rows_so_far")
-    )
+    counted = beside(values, summary).groupBy(*key, "n", moved).count()
+    totalled = with_running_total(counted, "total", "count", [*key, "value"])
+    starts = totalled.groupBy(*key).agg(F.expr("min(total - count) AS start"))
+    ranked = beside(totalled, starts).selectExpr("*", "total - start AS rows_so_far")
     quartiles = ranked.groupBy(*key).agg(*(F.expr(_quantile(p)).alias(name) for name, p in QUARTILES.items()))
     return quartiles.join(summary, key).selectExpr(*key, "n", "mean", "std", "min", *QUARTILES, "max")
 

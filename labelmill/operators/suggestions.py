@@ -12,24 +12,41 @@ from labelmill.operators.lines import assemble_lines
 from labelmill.operators.partitioning import salted_join
 from labelmill.schemas import TYPED_FIELDS
 
-# A token's trust is the share of its occurrences that the catalogue labels, starting from about that of
-# all words. It falls below the limit once the token has been seen four times and never labelled.
-_INITIAL_TRUST = 0.2
-_MIN_TRUST = 0.05
+# A token is taken for form text if it goes unlabelled at least this often where the field is typed in.
+MAX_FORM_SHARE = 0.5
 
+# A token that is sixteen times as common as another needs half its margin to be trusted as much.
+_RECURRENCE_POWER = 0.25
 
-def suggest_values(predicted: DataFrame, records: DataFrame, fields: Sequence[str] = TYPED_FIELDS) -> DataFrame:
+
+def suggest_values(
+    predicted: DataFrame,
+    records: DataFrame,
+    fields: Sequence[str] = TYPED_FIELDS,
+    max_form_share: float = MAX_FORM_SHARE,
+) -> DataFrame:
     """For each field that is blank in all rows of a record, the words predicted as that field in one line.
 
-    ``predicted`` holds words with their line, ``has_label`` and ``prediction``. Position alone cannot tell
-    values from printed form text, so tokens that recur without ever getting a label are left out, and
-    the line with the most trusted token is chosen.
+    ``predicted`` holds words with their line, ``has_label``, ``prediction`` and its ``margin``. Position alone
+    cannot tell values from printed form text. But a value lacks a label only where its field is blank,
+    while form text lacks one on all scans alike; its *form share* is then 1. A token's ``trust`` is its margin,
+    discounted by that share and raised if it recurs in the field, as misreadings do not. The line with the
+    most trusted token is chosen.
     """
-    tokens = predicted.withColumn("token", token("text"))
-    trust = F.expr(f"(count_if(has_label) + {_INITIAL_TRUST}D) / (count(*) + 1) AS trust")
-    trusted = tokens.groupBy("token", "prediction").agg(trust).where(f"trust >= {_MIN_TRUST}")
-    wanted = salted_join(tokens.where("NOT has_label"), _gaps(records, fields), ["occid", "prediction"], "left_semi")
-    credible = salted_join(wanted, trusted, ["token", "prediction"], like=tokens)
+    tokens = predicted.where(F.col("prediction").isin(list(fields))).withColumn("token", token("text"))
+    marked = salted_join(tokens, _gaps(records, fields), ["occid", "prediction"], "left").fillna(False, "is_blank")
+    per_field = marked.groupBy("prediction").agg(
+        F.expr("avg(int(NOT is_blank)) AS typed_in"), F.expr("count(*) AS n_all")
+    )
+    per_token = marked.groupBy("token", "prediction").agg(
+        F.expr("avg(int(NOT (is_blank OR has_label))) AS unexplained"), F.expr("count(*) AS n")
+    )
+    shares = per_token.join(F.broadcast(per_field), "prediction").selectExpr(
+        "token", "prediction", "nvl(try_divide(unexplained, typed_in), 0) AS form_share", "n / n_all AS field_share"
+    )
+    values = shares.where(F.col("form_share") < max_form_share)
+    wanted = salted_join(marked.where("is_blank AND NOT has_label"), values, ["token", "prediction"], like=tokens)
+    credible = wanted.selectExpr("*", f"margin * (1 - form_share) * pow(field_share, {_RECURRENCE_POWER}) AS trust")
     lines = assemble_lines(credible, apart_by=["prediction"], highest=["trust"])
     place = "row_number() OVER (PARTITION BY occid, prediction ORDER BY trust DESC, n_words DESC, first_id)"
     best = lines.selectExpr("*", f"{place} AS place").where("place = 1")

@@ -22,11 +22,13 @@ def classify_words(
     output: Store,
     model: KernelClassifier | None = None,
     columns: Sequence[str] = ("id", "occid", "text"),
+    margins: bool = False,
 ) -> DataFrame:
     """Write and return ``word_predictions``: every word that lies within its record's extent.
 
     A row has the word's ``columns``, its scaled corners, ``has_label`` for whether it has a weak label,
-    and its ``prediction``. Without a ``model``, one is trained on those weak labels.
+    its ``prediction`` and, with ``margins``, that prediction's ``margin``. Without a ``model``, one is trained on
+    those weak labels.
     """
     corners = words.selectExpr("id", "occid", "text", *CORNER_COLUMNS)
     compared = label_words(corners, catalogue.candidate_values(LABEL_FIELDS))
@@ -37,4 +39,5 @@ def classify_words(
         model = train_classifier(checkpoint(split_rows(usable_rows(scaled_features(labelled, extents)))))
     flags = labelled.select("id").distinct().selectExpr("id", "true AS has_label")
     placed = placeable_words(words, extents).join(flags, "id", "left").fillna(False, "has_label")
-    return output.create("word_predictions", model.classify(placed.selectExpr(*columns, *SCALED_COLUMNS, "has_label")))
+    predicted = model.classify(placed.selectExpr(*columns, *SCALED_COLUMNS, "has_label"))
+    return output.create("word_predictions", predicted.withColumn("margin", model.margin()) if margins else predicted)

@@ -86,11 +86,22 @@ WHERE field_a < field_b GROUP BY ALL
 """
 
 SCAN_AGREEMENT = f"""
-SELECT occid, filename, count(DISTINCT id) AS n_words,
-       len(list_distinct(flatten(list({_FILLED}))))::int AS n_fields_filled,
-       len(list_distinct(flatten(list({_MATCHING}))))::int AS n_fields_found,
-       n_fields_found = 0 AND n_words >= 10 AND n_fields_filled >= 3 AS is_suspect
-FROM {_PAIRS} WHERE length(trim(text, ' ')) >= 4 GROUP BY occid, filename
+WITH scans AS (
+    SELECT occid, filename, count(DISTINCT id) AS n_words,
+           len(list_distinct(flatten(list({_FILLED}))))::int AS n_fields_filled,
+           list_distinct(flatten(list({_MATCHING}))) AS found
+    FROM {_PAIRS} WHERE length(trim(text, ' ')) >= 4 GROUP BY occid, filename
+), typed AS (
+    SELECT DISTINCT occid, field, lower(trim(typed, ' ')) AS folded
+    FROM (UNPIVOT ({CANDIDATE_RECORDS}) ON {", ".join(LABEL_FIELDS)} INTO NAME field VALUE typed) WHERE folded <> ''
+), rated AS (
+    SELECT *, 1 - (count(*) OVER (PARTITION BY field, folded) - 1) / count(*) OVER (PARTITION BY field) AS rarity
+    FROM typed
+), rarities AS (SELECT occid, field, max(rarity) AS rarity FROM rated GROUP BY ALL)
+SELECT occid, filename, n_words, n_fields_filled, len(found)::int AS n_fields_found,
+       sum(rarity * list_contains(found, field)::int) / sum(rarity) AS agreement,
+       n_words >= 10 AND n_fields_filled >= 3 AND round(agreement, 9) < 0.25 AS is_suspect
+FROM scans LEFT JOIN rarities USING (occid) GROUP BY occid, filename, n_words, n_fields_filled, found
 """
 
 FREQUENT_UNLABELLED_TOKENS = f"""

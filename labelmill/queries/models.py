@@ -87,7 +87,8 @@ def classify_all_words(spark: SparkSession, folder: str) -> DataFrame:
 def suggest_field_values(spark: SparkSession, folder: str) -> DataFrame:
     """A value read from the scan for each blank field of a record, for a person to accept or correct."""
     catalogue, words = catalogue_and_words(spark, folder)
-    predicted = classify_words(words, catalogue, Folder.scratch(spark, "classify"), columns=LINE_WORD_COLUMNS)
+    output = Folder.scratch(spark, "classify")
+    predicted = classify_words(words, catalogue, output, columns=LINE_WORD_COLUMNS, margins=True)
     return suggest_values(predicted, catalogue.records)
 
 

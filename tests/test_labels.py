@@ -1,6 +1,7 @@
 """The rules of labelling, extents and lines, on a hand-made label."""
 
 import math
+import random
 import unicodedata
 from collections import defaultdict
 
@@ -9,10 +10,11 @@ import pytest
 from labelmill.operators import extent, features, label_reports, labels, lines
 from labelmill.queries.features import approx_feature_quartiles
 from labelmill.queries.features_sql import CLASSIFIER_ROWS
+from labelmill.queries.inputs import catalogue_and_words
 from labelmill.queries.labels import approx_label_vocabulary
 from labelmill.queries.labels_sql import WORD_LABELS
-from labelmill.schemas import FIELD_VERSIONS, SCALED_COLUMNS
-from tests.helpers import assert_same_rows, catalogue_of, frame, lookup, rows_of, run_sql, word
+from labelmill.schemas import FIELD_VERSIONS, LABEL_FIELDS, SCALED_COLUMNS
+from tests.helpers import assert_same_rows, catalogue_of, frame, lookup, rows_of, run_sql, stored_rows, word
 
 RECORD = {
     "occid": "d1",
@@ -88,7 +90,21 @@ def test_versions_of_a_field_are_one_match_and_never_run_together(spark):
 def test_a_scan_that_shares_nothing_with_its_record_is_suspect(spark, records):
     strange = [word(100 + n, text, filename="other.jpg") for n, text in enumerate(["Asteraceae", "Guatemala", "12"])]
     report = label_reports.scan_agreement(frame(spark, "ocr_words", WORDS + strange), records, min_words=2)
-    assert sorted(row[1:] for row in report.collect()) == [("d1.jpg", 2, 4, 3, False), ("other.jpg", 2, 4, 0, True)]
+    found = sorted(row[1:] for row in report.collect())
+    assert found == [("d1.jpg", 2, 4, 3, 0.75, False), ("other.jpg", 2, 4, 0, 0.0, True)]
+
+
+def test_scans_moved_to_other_records_are_suspect_and_sound_ones_are_not(spark, clean_tables):
+    catalogue, words = catalogue_and_words(spark, clean_tables)
+    records = catalogue.candidate_values(LABEL_FIELDS)
+    sound = label_reports.scan_agreement(words, records).collect()
+    keys = sorted({row.occid for row in sound})
+    random.Random(1).shuffle(keys)
+    wrong_key = dict(zip(keys, keys[1:] + keys[:1]))
+    moved = [row | {"occid": wrong_key.get(row["occid"])} for row in stored_rows(clean_tables, "ocr_words")]
+    shuffled = label_reports.scan_agreement(frame(spark, "ocr_words", moved), records).collect()
+    assert sum(row.is_suspect for row in sound) < 0.03 * len(sound)
+    assert sum(row.is_suspect for row in shuffled) > 0.9 * len(shuffled)
 
 
 def test_extent_and_scaled_corners(spark, words):

@@ -1,7 +1,10 @@
 """The classifiers on made-up points: three rings, which no straight line can separate."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from labelmill.learning import neighbours, training, tuning
 from labelmill.learning.evaluation import accuracy
@@ -10,6 +13,7 @@ from labelmill.learning.saved import load_results, save_results
 from labelmill.learning.svm import Settings, train_classifier
 from labelmill.learning.training import ALL_FEATURES
 from labelmill.operators.features import split_rows
+from labelmill.operators.labels import MAX_FIELDS
 from labelmill.session import checkpoint, small_frame
 from tests.helpers import Crash, assert_same_rows, crash_before_publishing, lookup, rows_of
 
@@ -139,7 +143,19 @@ def test_few_rows_give_exact_nearest_neighbours(rings):
     assert [row[1] for row in sorted(rings.select("id", column).collect())] == list(targets[nearest])
 
 
-def test_many_rows_are_merged_into_prototypes_that_still_tell_the_rings(rings, monkeypatch):
-    monkeypatch.setattr(neighbours, "MAX_PROTOTYPES", 300)
-    column = neighbours.nearest_neighbour_prediction(rings.where("is_train"), ALL_FEATURES[:2], RINGS)
-    assert accuracy(rings.withColumn("prediction", column)) > 0.9
+@pytest.mark.parametrize("max_training_rows", [20_000, 300])
+def test_neighbours_are_exact_among_the_rows_within_the_bound(spark, rings, max_training_rows):
+    draw = np.random.default_rng(3)
+    many = small_frame(spark, [(n, draw.choice(RINGS), *draw.random(6)) for n in range(6000)], SCHEMA)
+    column = neighbours.nearest_neighbour_prediction(many, ALL_FEATURES, RINGS, 5, max_training_rows)
+    points, targets = as_arrays(many.orderBy(F.xxhash64("id")).limit(max_training_rows), 6)
+    for other, (_, answer) in zip(as_arrays(rings, 6)[0], sorted(rings.select("id", column).collect()), strict=True):
+        votes = Counter(targets[np.argsort(((points - other) ** 2).sum(axis=1))[:5]])
+        assert votes[answer] == max(votes.values())
+
+
+def test_training_takes_as_many_labels_as_there_can_be_fields(spark):
+    centres = np.random.default_rng(4).random((MAX_FIELDS, 6))
+    rows = small_frame(spark, [(n, f"field {n % MAX_FIELDS}", *centres[n % MAX_FIELDS]) for n in range(3000)], SCHEMA)
+    split = checkpoint(split_rows(rows))
+    assert accuracy(train_classifier(split).classify(split)) == 1
