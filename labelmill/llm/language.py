@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.llm.batches import limit_batch_size
@@ -18,6 +18,8 @@ from labelmill.session import small_frame
 UNDETERMINED = "und"
 
 _VERDICT = "lang_pred string, score double, rejected boolean"
+_SAVED_MODEL = """languages array<string>, dimensions int, embeddings binary, softmax binary,
+                  temperature double, min_score double"""
 _LONGEST_SUBWORD = 4
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 # A long text is embedded in stretches of this many characters.
@@ -75,6 +77,19 @@ class LanguageModel:
         best = chances.argmax()
         return self.languages[best], float(chances[best]), bool(chances[best] < self.min_score)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table of one row."""
+        weights = (matrix.astype("<f4").tobytes() for matrix in (self.embeddings, self.softmax))
+        row = (self.languages, len(self.softmax), *weights, self.temperature, self.min_score)
+        small_frame(spark, [row], _SAVED_MODEL).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        saved = spark.read.parquet(path).first()
+        embeddings = np.frombuffer(saved.embeddings, "<f4").reshape(-1, saved.dimensions)
+        softmax = np.frombuffer(saved.softmax, "<f4").reshape(saved.dimensions, len(saved.languages))
+        return cls(tuple(saved.languages), embeddings, softmax, saved.temperature, saved.min_score)
+
 
 DEFAULT_TRAINING = TrainingSettings()
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import gzip
 import re
-import tempfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -38,15 +38,12 @@ def write_warc_files(records: DataFrame, folder: str) -> int:
     uri = store.uri(folder)
 
     def write_batches(batches: Batches) -> Batches:
-        written = 0
-        with tempfile.TemporaryFile() as members:
-            for batch in batches:
-                members.writelines(gzip.compress(record, 6, mtime=0) for record in batch["record"].to_pylist())
-                written += len(batch)
-            if written:
-                members.seek(0)
-                TaskFolder(uri).write(f"part-{TaskContext.get().partitionId():05d}.warc.gz", members)
-        yield pa.record_batch({"written": [written]})
+        if (first := next(batches, None)) is None:
+            return
+        with TaskFolder(uri).writing(f"part-{TaskContext.get().partitionId():05d}.warc.gz") as file:
+            for batch in chain([first], batches):
+                file.write(b"".join(gzip.compress(record, 6, mtime=0) for record in batch["record"].to_pylist()))
+                yield pa.record_batch({"written": [len(batch)]})
 
     counts = map_batches(records.select("record").dropna(), write_batches, "written bigint")
     return counts.agg(F.sum("written")).first()[0] or 0

@@ -72,6 +72,12 @@ def test_training_is_bounded_and_independent_of_partitions(labelled, model):
     assert np.array_equal(train_language_model(labelled.repartition(3), SMALL).embeddings, model.embeddings)
 
 
+def test_a_saved_model_judges_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = language.LanguageModel.load(spark, str(tmp_path / "model"))
+    assert all(loaded.judge(prose(n, 3)) == model.judge(prose(n, 3)) for n in range(50))
+
+
 def test_odd_rows_and_clashing_columns_without_any_label(spark):
     docs = odd_documents(spark)
     clueless = train_language_model(docs)
