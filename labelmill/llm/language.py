@@ -31,6 +31,7 @@ _CALIBRATING_ONE_IN = 5
 # A subword has only a small share in an average, so its embedding needs far larger steps than the softmax.
 _EMBEDDING_RATE, _SOFTMAX_RATE = 4.0, 0.02
 _TEMPERATURES = np.geomspace(0.25, 8, 41)
+_EVEN_ODDS = 0.5
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class TrainingSettings:
     """``max_passages`` bounds the sample that is learned from, which the languages share equally.
 
     ``false_rejections`` is the share of rightly identified passages that the model may reject. Whole
-    documents are longer and clearer than passages, so far fewer of them are.
+    documents in one language are clearer than passages, so far fewer of them are. Beyond that, the model
+    rejects an answer that is more likely wrong than right. With too few passages to tell, it rejects none.
     """
 
     max_passages: int = 20_000
@@ -224,7 +226,8 @@ def _calibrated(model: LanguageModel, examples: Sequence[tuple[str, int]], false
     right = np.sort(chances_of_truth(temperature)[logits.argmax(axis=1) == truth])
     # A new passage scores below the k-th lowest of n others with a chance of k / (n + 1) at most.
     rank = int(false_rejections * (len(right) + 1))
-    return replace(model, temperature=float(temperature), min_score=float(right[rank - 1]) if rank else 0.0)
+    min_score = max(float(right[rank - 1]), _EVEN_ODDS) if rank else 0.0
+    return replace(model, temperature=float(temperature), min_score=min_score)
 
 
 def _probabilities(logits: np.ndarray) -> np.ndarray:
