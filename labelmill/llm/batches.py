@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Work on a batch of text takes many times its size, so Spark's usual 64 MB is too much for small executors.
-MAX_BATCH_BYTES = 8 << 20
+MAX_BATCH_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
