@@ -3,30 +3,27 @@
 from __future__ import annotations
 
 import re
-import struct
-from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from labelmill.llm.batches import Batches, map_batches
+from labelmill.llm.batches import Batches, map_batches, offsets_of
 from labelmill.llm.documents import or_empty
+from labelmill.llm.word_cache import WordCache
 from labelmill.operators.partitioning import spread
 
-_PIECES = pa.schema(
-    {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary()}
-)
-_ID_BYTES = 4
-# A worker remembers the first words it meets, which takes about 100 MB; common words come early.
-_REMEMBERED_WORDS = 650_000
-_LONGEST_REMEMBERED = 32
+TOKEN_TYPE = np.dtype("<u4")
+
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 _LATIN_BLOCKS = range(0x250)
+_CLOSING_MARKS = ".,;:!?"
 # Words are tokenised apart only if that gives this text the ids which it has as a whole.
-_PROBE = " It's  New York,\tin 20 26!\r\n\n( ok )\v- \f'd McÉlan?! STRAßE... a; b: " + "long" * 40
+_PROBE = " It's  New York,\tin 20 26!\r\n\n( ok )\v- \f'd McÉlan?! STRAßE... a; b: c. d! e? " + "long" * 40
 _USUAL_BYTES_PER_TOKEN = 4
 
 
@@ -46,15 +43,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
         # A worker keeps its copy of a broadcast value between tasks, and with it the words it has learned.
         own = shared.value
         if "tokenizer" not in own:
-            own["tokenizer"] = _RememberingTokenizer(own["definition"])
-        tokenizer, end = own["tokenizer"], end_id.to_bytes(_ID_BYTES, "little")
+            own["tokenizer"] = _WordwiseTokenizer(own["definition"])
         for batch in batches:
-            rows = zip(batch["doc_id"].to_pylist(), batch["utf8"].to_pylist(), strict=True)
-            cut = (_cut(doc_id, tokenizer.encode(text) + end, max_tokens) for doc_id, text in rows)
-            yield pa.RecordBatch.from_pylist([piece for pieces in cut for piece in pieces], _PIECES)
+            ids, offsets = own["tokenizer"].encode(batch["text"].cast(pa.string()))
+            yield _cut(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
 
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("utf8"))
-    return map_batches(spread(texts, "doc_id"), cut_batches, from_arrow_schema(_PIECES))
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    return map_batches(spread(texts, "doc_id"), cut_batches, _PIECES)
 
 
 def estimate_pieces(docs: DataFrame, max_tokens: int) -> int:
@@ -63,44 +58,44 @@ def estimate_pieces(docs: DataFrame, max_tokens: int) -> int:
     return rows + (size or 0) // (_USUAL_BYTES_PER_TOKEN * max_tokens)
 
 
-class _RememberingTokenizer(dict):
-    """Gives a tokenizer's own ids several times faster, as a map from words to their packed ids.
+class _WordwiseTokenizer:
+    """Gives a tokenizer's own ids several times faster, by remembering those of the words it has met.
 
-    A word is tokenised once, while there is room to remember it. If it is made of Latin letters, it goes
-    straight to the tokenizer's model, in the form that the earlier steps give each of those letters. A
-    tokenizer whose ids would change by this, such as one that encodes whitespace, is handed whole texts.
+    A new word of Latin letters goes straight to the tokenizer's model, in the form that the earlier steps
+    give each of its letters. A tokenizer whose ids would change by all this, such as one that encodes
+    whitespace, is handed whole texts.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._forms = self._tokenizer.model, _letter_forms(self._tokenizer)
-        self._by_word = False
+        self._marks = {mark: self._text_ids(mark) for mark in ("", *_CLOSING_MARKS)}
+        self._cache = None
         if self._forms:
-            self._plain_word = re.compile(f"([{''.join(map(chr, self._forms))}]+)([.,;:!?]*)")
+            self._plain_word = re.compile(f"([{''.join(map(chr, self._forms))}]+)([{_CLOSING_MARKS}]?)")
             added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-            probe = " ".join([_PROBE, *added, *map(chr, self._forms)]).encode()
-            self._by_word = b"".join(map(self.__getitem__, probe.split())) == self._tokenise(probe.decode())
+            probe = " ".join([_PROBE, *added, *map(chr, self._forms)])
+            if [each for word in probe.split() for each in self._word_ids(word)] == self._text_ids(probe):
+                self._cache = WordCache()
 
-    def __missing__(self, word: bytes) -> bytes:
-        if plain := self._plain_word.fullmatch(text := word.decode()):
-            letters, marks = plain.groups()
-            ids = _packed([token.id for token in self._model.tokenize(letters.translate(self._forms))])
-            ids += self[marks.encode()] if marks else b""
-        else:
-            ids = self._tokenise(text)
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and the offsets of each text's own."""
+        if self._cache is None:
+            ids = pa.array(map(self._text_ids, texts.to_pylist()), pa.large_list(pa.uint32()))
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
+        words = pc.ascii_split_whitespace(texts)
+        ids, offsets = self._cache.encode(words.values, self._word_ids)
+        return ids, offsets[words.offsets.to_numpy()]
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text in UTF-8."""
-        return b"".join(map(self.__getitem__, text.split())) if self._by_word else self._tokenise(text.decode())
+    def _word_ids(self, word: str) -> list[int]:
+        if plain := self._plain_word.fullmatch(word):
+            return [token.id for token in self._model.tokenize(plain[1].translate(self._forms))] + self._marks[plain[2]]
+        return self._text_ids(word)
 
-    def _tokenise(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _letter_forms(tokenizer: Tokenizer) -> dict[int, str]:
@@ -114,13 +109,13 @@ def _letter_forms(tokenizer: Tokenizer) -> dict[int, str]:
     return forms
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _cut(doc_id: int | None, ids: bytes, max_tokens: int) -> Iterator[dict]:
-    n_tokens = len(ids) // _ID_BYTES
-    for piece, start in enumerate(range(0, n_tokens, max_tokens)):
-        length = min(n_tokens - start, max_tokens)
-        own = ids[start * _ID_BYTES : (start + length) * _ID_BYTES]
-        yield {"doc_id": doc_id, "piece": piece, "start": start, "length": length, "token_ids": own}
+def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_lengths: np.ndarray, max_tokens: int) -> pa.RecordBatch:
+    n_pieces = -(-doc_lengths // max_tokens)
+    doc = np.repeat(np.arange(len(doc_ids)), n_pieces)
+    piece = np.arange(len(doc)) - offsets_of(n_pieces)[doc]
+    start = piece * max_tokens
+    length = np.minimum(doc_lengths[doc] - start, max_tokens)
+    buffers = [offsets_of(length) * TOKEN_TYPE.itemsize, ids.astype(TOKEN_TYPE, copy=False)]
+    token_ids = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, *map(pa.py_buffer, buffers)])
+    columns = [doc_ids.take(doc), piece.astype(np.int32), start, length, token_ids.cast(pa.binary())]
+    return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])

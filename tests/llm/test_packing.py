@@ -7,12 +7,13 @@ import zlib
 from itertools import combinations, groupby, permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from labelmill.llm import packing, queries, tokens
+from labelmill.llm import packing, queries, tokens, word_cache
 from tests.helpers import assert_same_rows, only, rows_of, settings, stored_rows
 from tests.llm.helpers import ODD_ROWS, documents, odd_documents, prose
 
@@ -46,17 +47,20 @@ def test_the_query_packs_the_tokenizers_own_ids_into_the_fewest_sequences(spark,
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembered_words_give_the_ids_of_whole_texts(tokenizer_file, monkeypatch, name):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+def test_remembered_words_give_the_ids_of_whole_texts_even_in_a_tiny_cache(tokenizer_file, monkeypatch, name):
+    monkeypatch.setattr(word_cache, "SLOT_BITS", 6)
+    monkeypatch.setattr(word_cache, "MAX_IDS", 300)
     tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(tokenizer_file), name))
-    remembering, draw = tokens._RememberingTokenizer(tokenizer.to_str()), random.Random(4)
-    bits = [*" \t\n\r\v\f\x1c\x85 ́'sΣİe1.漢🌵\0", "  ", "<|endoftext|>", "word", "'ll"]
+    wordwise, draw = tokens._WordwiseTokenizer(tokenizer.to_str()), random.Random(4)
+    bits = [*" \t\n\r\v\f\x1c\x85\xa0\u0301'sΣİe1.漢🌵\0", "  ", "<|endoftext|>", "'ll", " fourteenletter"]
     latin = [*map(chr, range(0x250)), *" .,!" * 30]
-    assert remembering._by_word == name.startswith("word")
-    for _ in range(4000):
-        text = "".join(draw.choices(draw.choice([bits, latin]), k=draw.randint(0, 12)))
-        ids = np.frombuffer(remembering.encode(text.encode()), "<u4")
-        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert (wordwise._cache is None) == name.startswith("byte")
+    for _ in range(400):
+        alphabet = draw.choice([bits, latin])
+        texts = ["".join(draw.choices(alphabet, k=draw.randint(0, 12))) for _ in range(draw.choice([1, 5, 50]))]
+        ids, offsets = wordwise.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
 @given(st.lists(st.integers(1, 20), min_size=1, max_size=25))
