@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from labelmill.llm.batches import Batches, group_starts, map_batches, offsets_of, whole_groups
 from labelmill.llm.documents import or_empty
+from labelmill.operators.grouping import flag_likely_members
 
 TURNS_PER_PART = 256
 
@@ -94,7 +95,7 @@ def format_chats(
     """
     placed = turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long"),
-        F.expr(f"coalesce(turn DIV {turns_per_part}, {_LAST_STRETCH})").alias("stretch"),
+        _stretch(turns_per_part).alias("stretch"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
@@ -123,15 +124,22 @@ def chat_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE
     ``turns_sha256`` covers role, newline, text, newline of every parsed turn; ``loss_chars`` and ``loss_sha256``
     cover the unescaped text under the mask. A digest cannot be split, so parts stream through it one by one.
     """
+    return _digests(formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part"), template)
 
-    def digest_batches(batches: Batches) -> Batches:
-        parts = (part for batch in batches for part in batch.to_pylist())
-        digests = (_digest(conv_id, own, template) for conv_id, own in groupby(parts, itemgetter("conv_id")))
-        while some := list(islice(digests, _DIGESTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(in_order.select("conv_id", "text", "loss_spans"), digest_batches, _DIGESTS)
+def round_trip_digests(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """``chat_digests`` of ``format_chats``, where only conversations of several parts are shuffled a second time."""
+    turns = turns.select("conv_id", "turn", "role", "text")
+    stretch = _stretch(TURNS_PER_PART)
+    has_parts = (F.min(stretch) < F.max(stretch)) | (F.count("*") > TURNS_PER_PART)
+    long = turns.groupBy("conv_id").agg(has_parts.alias("has_parts")).where("has_parts")
+    flagged = flag_likely_members(turns, long, ["conv_id"], "has_parts")
+    whole = _digests(format_chats(flagged.where("NOT has_parts"), template), template)
+    return whole.union(chat_digests(format_chats(flagged.where("has_parts"), template), template))
+
+
+def _stretch(turns_per_part: int) -> Column:
+    return F.expr(f"coalesce(turn DIV {turns_per_part}, {_LAST_STRETCH})")
 
 
 def _assemble(turns: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
@@ -173,6 +181,16 @@ def _scatter(strings: pa.Array, destinations: np.ndarray, target: np.ndarray) ->
         target[indices] = np.frombuffer(byte_buffer, np.uint8, high - low, low)
 
 
+def _digests(in_order: DataFrame, template: ChatTemplate) -> DataFrame:
+    def digest_batches(batches: Batches) -> Batches:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        digests = (_digest(conv_id, own, template) for conv_id, own in groupby(parts, itemgetter("conv_id")))
+        while some := list(islice(digests, _DIGESTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    return map_batches(in_order.select("conv_id", "text", "loss_spans"), digest_batches, _DIGESTS)
+
+
 def _digest(conv_id: int, parts: Iterable[dict], template: ChatTemplate) -> dict:
     all_turns, under_mask = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0

@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from labelmill.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, chat_digests, format_chats
+from labelmill.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, chat_digests, format_chats, round_trip_digests
 from labelmill.llm.queries import read_table
 from labelmill.session import small_frame
 from tests.helpers import assert_same_rows, settings, stored_rows, without
@@ -35,7 +35,7 @@ def expected_digests(rows) -> list[dict]:
 
 
 def test_all_conversations_survive_the_round_trip(spark, tables):
-    found = chat_digests(format_chats(read_table(spark, tables, "conversations")))
+    found = round_trip_digests(read_table(spark, tables, "conversations"))
     stored = [tuple(row.values()) for row in stored_rows(tables, "conversations")]
     assert_same_rows(without(found, "formatted_chars"), expected_digests(stored))
 
@@ -70,15 +70,16 @@ def test_an_endless_conversation_is_formatted_in_bounded_parts(spark, as_if_larg
     assert_same_rows(without(chat_digests(parts), "formatted_chars"), expected_digests(rows))
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_odd_rows_and_clashing_columns(spark, as_if_large):
     rows = [(None, 0, "user", "lost"), (1, None, None, None), (1, 0, "assistant", ""), (2, 0, "assistant", LONG_TEXT)]
     rows += [(3, 0, "user", "b"), (3, 0, "user", "a"), (3, 0, "user", "a"), (3, 0, "assistant", None)]
-    found = chat_digests(format_chats(with_clashing_columns(small_frame(spark, rows, TURNS))))
+    rows += [(4, 100 * n, "user", str(n)) for n in range(20)] + [(5, 0, "user", str(n)) for n in range(600)]
+    found = round_trip_digests(with_clashing_columns(small_frame(spark, rows, TURNS)))
     assert_same_rows(without(found, "formatted_chars"), expected_digests(rows))
 
 
 def test_no_turns(spark):
-    assert chat_digests(format_chats(small_frame(spark, [], TURNS))).isEmpty()
+    assert round_trip_digests(small_frame(spark, [], TURNS)).isEmpty()
 
 
 @pytest.mark.parametrize("end_turn", ["\n", "\n\n", "<\\>"])
