@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelmill.llm.batches import Batches, group_starts, map_batches, offsets_of, whole_groups
-from labelmill.llm.documents import or_empty
+from labelmill.llm.documents import decodable
 from labelmill.operators.grouping import flag_likely_members
 
 TURNS_PER_PART = 256
@@ -97,8 +97,8 @@ def format_chats(
         F.col("conv_id").cast("long"),
         _stretch(turns_per_part).alias("stretch"),
         "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
+        decodable("role").alias("role"),
+        decodable("text").alias("text"),
     )
     order = (F.asc_nulls_last("turn"), "role", "text")
     place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy(*order)) - 1

@@ -16,6 +16,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """``or_empty`` for a text that Python must decode. Spark tolerates bytes that are not UTF-8; they become U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z only, which no locale or version of Unicode can change."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

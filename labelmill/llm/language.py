@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.llm.batches import limit_batch_size
-from labelmill.llm.documents import or_empty, wrapped
+from labelmill.llm.documents import decodable, wrapped
 from labelmill.operators.partitioning import spread
 from labelmill.session import small_frame
 
@@ -158,7 +158,7 @@ def _with_verdicts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             yield pa.array([own.judge(text) for text in texts.to_pylist()], verdict)
 
-    return wrapped(spread(docs, "doc_id")).withColumn("verdict", judge(or_empty("doc.text")))
+    return wrapped(spread(docs, "doc_id")).withColumn("verdict", judge(decodable("doc.text")))
 
 
 def _sample_passages(labelled: DataFrame, settings: TrainingSettings) -> list[tuple[str, str, bool]]:
@@ -181,7 +181,7 @@ def _sample_passages(labelled: DataFrame, settings: TrainingSettings) -> list[tu
         .withColumn("starts", F.greatest(F.char_length("text") - F.col("size") + 1, F.lit(1)))
     )
     passages = drawn.select(
-        F.substring("text", draw("start", "starts", "number") + 1, F.col("size")).alias("passage"),
+        decodable(F.substring("text", draw("start", "starts", "number") + 1, F.col("size"))).alias("passage"),
         "lang",
         (draw("use", _CALIBRATING_ONE_IN) == 0).alias("held_back"),
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from labelmill.llm.batches import limit_batch_size
-from labelmill.llm.documents import or_empty
+from labelmill.llm.documents import decodable
 
 _PARAGRAPH = re.compile(r"[^\n]*\n+|.+", re.DOTALL)
 _SENTENCE = re.compile(r"[^.!?。]*[.!?。]+\s*|.+", re.DOTALL)
@@ -56,7 +56,7 @@ def merkle_tree(text: Column | str) -> Column:
     def build_trees(texts: pa.Array) -> pa.Array:
         return pa.array([_build(text) for text in texts.to_pylist()], _TREE)
 
-    return build_trees(or_empty(text))
+    return build_trees(decodable(text))
 
 
 def compare_trees(old: Column | str, new: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from labelmill.llm.batches import Batches, map_batches, offsets_of
-from labelmill.llm.documents import or_empty
+from labelmill.llm.documents import decodable
 from labelmill.llm.word_cache import WordCache
 from labelmill.operators.partitioning import spread
 
@@ -48,13 +48,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
             ids, offsets = own["tokenizer"].encode(batch["text"].cast(pa.string()))
             yield _cut(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
 
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), decodable("text").alias("text"))
     return map_batches(spread(texts, "doc_id"), cut_batches, _PIECES)
 
 
 def estimate_pieces(docs: DataFrame, max_tokens: int) -> int:
     """Roughly how many rows ``token_pieces`` will give, without tokenising."""
-    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length(or_empty("text")))).first()
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     return rows + (size or 0) // (_USUAL_BYTES_PER_TOKEN * max_tokens)
 
 

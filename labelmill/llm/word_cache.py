@@ -16,6 +16,7 @@ MAX_IDS = 12_000_000
 
 # A word of fewer bytes is its own key, with its length in the last byte. Longer words are rare, and not kept.
 _KEY_BYTES = 16
+_WORDS_PER_STEP = 1 << 16
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -29,6 +30,11 @@ class WordCache:
 
     def encode(self, words: pa.StringArray, tokenise: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` in a row, and the offsets of each word's own. Only new ones go to ``tokenise``."""
+        steps = range(0, len(words) or 1, _WORDS_PER_STEP)
+        ids, counts = zip(*(self._look_up(words[first : first + _WORDS_PER_STEP], tokenise) for first in steps))
+        return np.concatenate(ids), offsets_of(np.concatenate(counts))
+
+    def _look_up(self, words: pa.StringArray, tokenise: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
         keys, too_long = _keys(words)
         slots = (keys.view(np.uint64) @ _MIXERS >> (64 - SLOT_BITS)).astype(np.intp)
         found = self._slots.take(slots, axis=0)
@@ -39,15 +45,16 @@ class WordCache:
         if self._used + len(learned.values) > len(self._ids):
             if self._used:
                 self._slots[:], self._used = 0, 0
-                return self.encode(words, tokenise)
+                return self._look_up(words, tokenise)
             self._ids = np.empty(len(learned.values), np.uint32)
         bounds, number = self._used + learned.offsets.to_numpy(), new.indices.to_numpy()
         self._ids[bounds[0] : bounds[-1]], self._used = learned.values, int(bounds[-1])
         found[missing] = np.column_stack([keys[missing], bounds[number], np.diff(bounds)[number]])
         self._slots[slots[missing]] = found[missing]
 
-        offsets = offsets_of(found[:, 3])
-        return self._ids.take(np.repeat(found[:, 2] - offsets[:-1], found[:, 3]) + np.arange(offsets[-1])), offsets
+        counts = found[:, 3].astype(np.int32)
+        offsets = offsets_of(counts)
+        return self._ids.take(np.repeat(found[:, 2] - offsets[:-1], counts) + np.arange(offsets[-1])), counts
 
 
 def _keys(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,9 +62,9 @@ def _keys(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     _, offset_buffer, byte_buffer = words.buffers()
     offsets = np.frombuffer(offset_buffer, np.int32, len(words) + 1, words.offset * 4)
     lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
-    text = byte_buffer.to_pybytes() + bytes(_KEY_BYTES)
-    from_every_byte = np.ndarray(len(byte_buffer) + 1, f"V{_KEY_BYTES}", text, strides=1)
-    keys = from_every_byte[offsets[:-1]].view(np.uint8).reshape(-1, _KEY_BYTES)
+    text = byte_buffer[offsets[0] : offsets[-1]].to_pybytes()
+    from_every_byte = np.ndarray(len(text) + 1, f"V{_KEY_BYTES}", text + bytes(_KEY_BYTES), strides=1)
+    keys = from_every_byte[offsets[:-1] - offsets[0]].view(np.uint8).reshape(-1, _KEY_BYTES)
     keys *= np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8).take(lengths, axis=0)
     keys[:, -1] = lengths
     return keys.view(np.int64), lengths == _KEY_BYTES

@@ -40,6 +40,13 @@ def test_each_stage_acts_on_what_the_one_before_kept_also_after_a_stop(spark, ti
     assert test_packing.count_valid_sequences(packed)
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    corrupted = "concat(string(id), ' made up, corrupted for this test: ', string(X'FFC328')) AS text"
+    docs = spark.range(3).selectExpr("id AS doc_id", corrupted, "'en' AS lang", "'web' AS source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() >= 3
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=lambda stage: stage.__name__)
 def test_every_stage_takes_odd_rows_and_no_rows(spark, tiny_tables, output, stage):
     docs = odd_documents(spark)
