@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
@@ -21,10 +23,10 @@ WORD_FIELDS = (*ELEMENT_IDS, "text", *BOX_COLUMNS)
 VERDICT_COLUMNS = ("path", "status", "n_words", "n_bad", "n_skipped")
 
 _PAGE = StructType([StructField("page_id", StringType()), *(StructField(e, DoubleType()) for e in EDGES)])
-_OUTLINE_COLUMNS = (
-    StructField("words", ArrayType(StructType([WORDS[name] for name in WORD_FIELDS]))),
+_WORDS = StructField("words", ArrayType(StructType([WORDS[name] for name in WORD_FIELDS])))
+_SUMMARY = (
     StructField("pages", ArrayType(_PAGE)),
-    StructField("n_skipped", LongType()),
+    *(StructField(name, LongType()) for name in ("n_skipped", "n_words", "n_bad")),
 )
 
 # A box is null in all four edges or in none, so its first edge speaks for it.
@@ -33,40 +35,41 @@ _REQUIRED_FIELDS = (*ELEMENT_IDS, *(f"{level}_x0" for level in LEVELS))
 _DOCUMENTS_PER_OUTLINE = 256
 
 
-def _outline_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _DOCUMENTS_PER_OUTLINE):
-            documents, outline = batch.slice(start, _DOCUMENTS_PER_OUTLINE), Outline()
-            for document in documents["hocr"]:
-                outline.add(document.as_py() or "")
-            kept = {name: documents[name] for name in documents.schema.names if name != "hocr"}
-            yield pa.RecordBatch.from_pydict(kept | outline.columns())
+def _outline(documents: pa.Array) -> dict[str, pa.Array | np.ndarray]:
+    outline = Outline()
+    for document in documents:
+        outline.add(document.as_py() or "")
+    columns = outline.columns()
+    words, owners = columns["words"].flatten(), pc.list_parent_indices(columns["words"]).to_numpy()
+    bad = np.logical_or.reduce([words.field(name).is_null().to_numpy(False) for name in _REQUIRED_FIELDS])
+    n_words, n_bad = (np.bincount(own, minlength=len(documents)) for own in (owners, owners[bad]))
+    return columns | {"n_words": n_words, "n_bad": n_bad}
 
 
-def _is_incomplete(prefix: str = "") -> str:
-    return " OR ".join(f"{prefix}{name} IS NULL" for name in _REQUIRED_FIELDS)
-
-
-def parse_documents(rows: DataFrame) -> DataFrame:
+def parse_documents(rows: DataFrame, with_words: bool = True) -> DataFrame:
     """Replace the column ``hocr`` by what the document holds. All other columns pass through.
 
-    ``words`` lists every word within a line within an area, in document order, and ``pages`` every
-    page. ``n_bad`` counts the words that lack an id or a box, ``n_skipped`` those outside such a
-    line. ``status`` is ``no_words``, ``malformed`` if any word is bad, or else ``ok``.
+    ``words`` lists every word within a line within an area, in document order; ask for it only if the counts
+    will not do. ``pages`` lists every page. ``n_bad`` counts the words that lack an id or a box, ``n_skipped``
+    those outside such a line. ``status`` is ``no_words``, ``malformed`` if any word is bad, or else ``ok``.
     """
     kept = [field for field in rows.schema if field.name != "hocr"]
-    counted = rows.mapInArrow(_outline_batches, StructType([*kept, *_OUTLINE_COLUMNS])).selectExpr(
-        "*",
-        "bigint(size(words)) AS n_words",
-        f"bigint(size(filter(words, word -> {_is_incomplete('word.')}))) AS n_bad",
-    )
+    schema = StructType([*kept, *([_WORDS] if with_words else []), *_SUMMARY])
+
+    def outline_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _DOCUMENTS_PER_OUTLINE):
+                some = batch.slice(start, _DOCUMENTS_PER_OUTLINE)
+                columns = {field.name: some[field.name] for field in kept} | _outline(some["hocr"])
+                yield pa.RecordBatch.from_pydict({name: columns[name] for name in schema.names})
+
     status = "CASE WHEN n_words = 0 THEN 'no_words' WHEN n_bad > 0 THEN 'malformed' ELSE 'ok' END"
-    return counted.withColumn("status", F.expr(status))
+    return rows.mapInArrow(outline_batches, schema).withColumn("status", F.expr(status))
 
 
-def parse_files(hocr_files: DataFrame, *kept: str) -> DataFrame:
+def parse_files(hocr_files: DataFrame, *kept: str, with_words: bool = True) -> DataFrame:
     """``parse_documents`` over a whole table of files, keeping ``path`` and the named columns."""
-    return parse_documents(spread(hocr_files, "path").selectExpr("path", *kept, "hocr"))
+    return parse_documents(spread(hocr_files, "path").selectExpr("path", *kept, "hocr"), with_words)
 
 
 def word_rows(documents: DataFrame, *kept: str) -> DataFrame:
@@ -77,7 +80,7 @@ def word_rows(documents: DataFrame, *kept: str) -> DataFrame:
 
 def incomplete_words(words: DataFrame) -> DataFrame:
     """The word rows that lack one of their three ids or boxes."""
-    return words.where(_is_incomplete())
+    return words.where(" OR ".join(f"{name} IS NULL" for name in _REQUIRED_FIELDS))
 
 
 def page_sizes(documents: DataFrame) -> DataFrame:

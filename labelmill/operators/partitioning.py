@@ -52,6 +52,11 @@ def spread(rows: DataFrame, key: Column | str, like: DataFrame | None = None) ->
     return rows.repartition(cores, key)
 
 
+def spread_in_runs(rows: DataFrame) -> DataFrame:
+    """``spread`` for writing: rows with neighbouring ids stay together, where they compress well."""
+    return spread(rows, F.expr("id DIV 1024")) if dict(rows.dtypes).get("id") == "bigint" else rows
+
+
 def busy_partitions(rows: DataFrame) -> int:
     """How many partitions to ask for where rows are small but costly: at least one per core, never coalesced."""
     by_size = min(estimated_bytes(rows) // _COSTLY_BYTES_PER_PARTITION, shuffle_partitions(rows))

@@ -6,13 +6,12 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from labelmill.operators.catalogue import choose_scans
 from labelmill.operators.extent import text_extents
 from labelmill.operators.features import features_from_labels
 from labelmill.operators.labels import Fields, field_matches, labels_from_matches
-from labelmill.operators.partitioning import spread
+from labelmill.operators.partitioning import spread_in_runs
 from labelmill.operators.relational import update_from
 from labelmill.plans.catalogue import read_catalogue
 from labelmill.plans.ingest import store_pending_scans
@@ -88,8 +87,7 @@ class Digitisation:
         """Sizes are merged into the stored words as those are copied, so no word is written twice."""
 
         def resized() -> DataFrame:
-            # Spreading by runs of ids keeps the words of a scan together, where they compress well.
-            stored = spread(self._stored_words, F.expr("id DIV 1024"))
+            stored = spread_in_runs(self._stored_words)
             return update_from(stored, self._page_sizes(), "filename").drop("matched", "changed")
 
         self.output.create_once("ocr_words", resized)

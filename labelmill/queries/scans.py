@@ -37,7 +37,7 @@ def hocr_file_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def hocr_page_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The width and height of every page, as the hOCR files themselves state them."""
-    return hocr.page_sizes(hocr.parse_files(Folder(spark, folder).read("hocr_files")))
+    return hocr.page_sizes(hocr.parse_files(Folder(spark, folder).read("hocr_files"), with_words=False))
 
 
 def ingest_pending_scans(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,14 @@ give. So tasks list and read these folders themselves, through Arrow's file syst
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from labelmill.functions.filenames import HOCR_FOLDER, IMAGE_FOLDER
 from labelmill.operators.partitioning import shuffle_partitions
@@ -78,19 +79,20 @@ def _arrival_stream(folder: str, arrivals: Table, files_per_batch: int) -> DataF
 
 
 def _with_content(listed: DataFrame, folder: str, prefix: str) -> DataFrame:
+    """A file is opened only if its ``content`` is used, and after any filter on ``path`` or ``modified``."""
     uri = FileSystem(listed.sparkSession, folder).uri(folder)
 
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(BinaryType())
+    def read_files(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         files = TaskFolder(uri)
-        for batch in batches:
-            loads = np.cumsum(batch["length"].to_numpy()) // _BYTES_PER_BATCH
-            for start, end in pairwise([0, *(np.flatnonzero(np.diff(loads)) + 1), len(batch)]):
-                contents = map(files.read, batch["name"][start:end].to_pylist())
-                yield batch[start:end].append_column("content", pa.array(contents, pa.binary()))
-
-    dealt = listed.repartition(shuffle_partitions(listed), "name")
-    read = dealt.mapInArrow(read_batches, from_arrow_schema(_LISTING).add("content", "binary"))
-    return read.select(F.concat(F.lit(prefix), "name").alias("path"), "modified", "content")
+        for names, lengths in batches:
+            loads = np.cumsum(lengths.to_numpy()) // _BYTES_PER_BATCH
+            for some in np.split(names.to_numpy(False), np.flatnonzero(np.diff(loads)) + 1):
+                yield pa.array(map(files.read, some), pa.binary())
+
+    return listed.repartition(shuffle_partitions(listed), "name").select(
+        F.concat(F.lit(prefix), "name").alias("path"), "modified", read_files("name", "length").alias("content")
+    )
 
 
 def _as_hocr_files(listed: DataFrame, folder: str) -> DataFrame:

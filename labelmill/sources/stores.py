@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelmill.operators.partitioning import spread_in_runs
 from labelmill.operators.relational import conform
 from labelmill.schemas import TABLES, check_schema
 from labelmill.session import scratch_path, side_by_side
@@ -132,7 +133,7 @@ class Folder(Store):
 
     def copy_from(self, source: Store, name: str) -> Table:
         """This folder's copy of a table in ``source``, which is made now unless it is already there."""
-        self.create_once(name, lambda: source.read(name))
+        self.create_once(name, lambda: spread_in_runs(source.read(name)))
         return self.table(name)
 
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +30,15 @@ _PENDING, _DONE, _REPLACED, _REPLACES = "_pending", "_done", "_replaced", "_repl
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS _file"
 
 
+@dataclass
+class _Change:
+    """The ``folder`` in which a change stages its files, and the names of those that it ``replaces``."""
+
+    tag: str
+    folder: str
+    replaces: Sequence[str] = ()
+
+
 class Table:
     """The table at ``path``. If a schema is declared, stored and written rows are checked against it.
 
@@ -81,7 +92,9 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
-        return self.appended_by(self._change(self._fitted(rows), tag))
+        with self._changing(tag) as change:
+            self._fitted(rows).write.parquet(change.folder)
+        return self.appended_by(change.tag)
 
     def rewrite(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return a stored copy of them.
@@ -89,8 +102,10 @@ class Table:
         Further columns, such as flags saying what an update did, are in that copy but not in the table.
         """
         check_schema(self.path, rows.schema, self.schema)
-        flagged = scratch_table(rows, "rewrite")
-        self._change(self._fitted(flagged), tag, self._files.data_names(self.path))
+        with self._changing(tag) as change:
+            flagged = scratch_table(rows, "rewrite")
+            self._fitted(flagged).write.parquet(change.folder)
+            change.replaces = self._files.data_names(self.path)
         return flagged
 
     def replace(self, key: str, rows: DataFrame, deleting: DataFrame | None = None, tag: str | None = None) -> None:
@@ -98,13 +113,16 @@ class Table:
 
         Null counts as a key.
         """
-        rows, files = self._fitted(rows), []
-        if self.exists():
-            rows = scratch_table(rows, "merge")
-            keys = (rows.select(key) if deleting is None else rows.select(key).union(deleting.select(key))).distinct()
-            if files := self._files_of(salted_join(self._located(key).distinct(), keys, [key], "semi", null_safe=True)):
-                rows = rows.unionByName(salted_join(self._scan_files(files), keys, [key], "anti", null_safe=True))
-        self._change(rows, tag, files)
+        with self._changing(tag) as change:
+            self._fitted(rows).write.parquet(change.folder)
+            keys = self._scan(change.folder).select(key)
+            keys = (keys if deleting is None else keys.union(deleting.select(key))).distinct()
+            if self.exists():
+                held = salted_join(self._located(key), keys, [key], "left_semi", null_safe=True)
+                change.replaces = self._files_of(held)
+            if change.replaces:
+                others = salted_join(self._scan_files(change.replaces), keys, [key], "left_anti", null_safe=True)
+                self._fitted(others).write.parquet(change.folder, "append")
 
     def update(self, key: str, values: DataFrame, tag: str | None = None) -> None:
         """Set the other columns of ``values`` on all rows with the same ``key``; if they hold already, write nothing.
@@ -112,8 +130,10 @@ class Table:
         ``values`` has one row per key. It is read twice, so it should be stored.
         """
         check_schema(self.path, self.schema, values.schema)
-        files = self._files_of(update_from(self._located(*values.columns).distinct(), values, key).where("changed"))
-        self._change(self._fitted(update_from(self._scan_files(files), values, key)) if files else None, tag, files)
+        with self._changing(tag) as change:
+            change.replaces = self._files_of(update_from(self._located(*values.columns), values, key).where("changed"))
+            if change.replaces:
+                self._fitted(update_from(self._scan_files(change.replaces), values, key)).write.parquet(change.folder)
 
     def _checked(self, schema: StructType) -> StructType:
         if self.declared is not None:
@@ -134,31 +154,28 @@ class Table:
         return self._scan(*(f"{self.path}/{name}" for name in names))
 
     def _located(self, *columns: str) -> DataFrame:
-        self._require_flat()
-        return self.read(*columns, _FILE_NAME)
+        """The distinct values of ``columns`` in each ``_file``."""
+        return self.read(*columns, _FILE_NAME).distinct()
 
     @staticmethod
     def _files_of(located: DataFrame) -> list[str]:
         return [name for (name,) in located.select("_file").distinct().collect()]
 
-    def _require_flat(self) -> None:
-        if not self._files.exists(f"{self.path}/{_DONE}") and not self._files.is_flat_folder(self.path):
-            raise ValueError(f"{self.path} is a single file or is partitioned; change a copy of it instead")
-
-    def _change(self, rows: DataFrame | None, tag: str | None, replacing: Sequence[str] = ()) -> str:
+    @contextmanager
+    def _changing(self, tag: str | None) -> Iterator[_Change]:
+        """A change for the block to fill, which takes effect if the block ends without an error."""
         tag = tag or uuid.uuid4().hex
         if not re.fullmatch(r"[^\W_][\w.-]*", tag):
             raise ValueError(f"a tag consists of letters and digits, with dots and dashes within, unlike {tag!r}")
         if self.has(tag):
             raise FileExistsError(f"{self.path} already holds {tag}")
-        self._require_flat()
-        staged = unfinished_beside(pending := f"{self.path}/{_PENDING}/{tag}")
-        if rows is not None:
-            rows.write.parquet(staged)
-        self._files.write_note(f"{staged}/{_REPLACES}", json.dumps(list(replacing)))
-        self._files.rename(staged, pending)
+        if not self._files.is_flat_folder(self.path):
+            raise ValueError(f"{self.path} is a single file or is partitioned; change a copy of it instead")
+        pending = f"{self.path}/{_PENDING}/{tag}"
+        yield (change := _Change(tag, unfinished_beside(pending)))
+        self._files.write_note(f"{change.folder}/{_REPLACES}", json.dumps(change.replaces))
+        self._files.rename(change.folder, pending)
         self._finish_pending()
-        return tag
 
     def _finish_pending(self) -> None:
         for tag in self._files.data_names(f"{self.path}/{_PENDING}"):

@@ -86,7 +86,7 @@ def apply_page_sizes(
 ) -> StreamingQuery:
     """Set the page size on the words of each arriving image, and list the files that are unreadable.
 
-    A batch writes only its sizes to the word table, so it never reads or rewrites any words.
+    A batch writes anew only those files of the word table in which a size changes.
     """
 
     def write(files: DataFrame, tag: str) -> None:
@@ -100,4 +100,5 @@ def apply_page_sizes(
 
 def track_intake(hocr_files: DataFrame, days: Table, progress: str, every: str | None = None) -> StreamingQuery:
     """Keep the counts of files and words per day. The state is one row per day, so it needs no watermark."""
-    return _upsert_each(hocr.daily_intake(hocr.parse_files(hocr_files, "modified")), "day", days, progress, every)
+    counted = hocr.parse_files(hocr_files, "modified", with_words=False)
+    return _upsert_each(hocr.daily_intake(counted), "day", days, progress, every)
