@@ -80,9 +80,9 @@ def split_records(records: DataFrame) -> DataFrame:
 def describe_captures(records: DataFrame) -> DataFrame:
     """What the responses and revisits among ``records`` hold, judged by their bytes alone.
 
-    Returns ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-1 in hex), ``record_type``, ``refers_to`` and ``url``.
-    A revisit is described by the payload of the response that it refers to, whose page is ``refers_to``; if
-    that response is not among the records, these are null.
+    Returns ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-1 in hex), ``record_type``, ``refers_to`` and
+    ``url``. A revisit is described by the payload of the response that it refers to, whose page is ``refers_to``;
+    if that response is not among the records, these are null.
     """
     head = F.substring_index(F.col("header").cast("string"), _HEAD_END, 1)
     fields = split_records(records.select("record")).select(
