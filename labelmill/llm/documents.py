@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.session import scratch_table
+
 WHITESPACE = " \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -45,6 +47,13 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return named.groupBy(key).agg(F.max_by(row, F.struct(content, F.to_json(row))).alias("row")).select("row.*")
 
 
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``."""
+    # Stored, so that Spark knows their size and leaves the texts unshuffled when they are few.
+    ids = scratch_table(unwanted.select("doc_id"), "unwanted")
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def wrapped(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the whole row as the struct ``doc``, so that no joined column can clash with its own."""
     return docs.select("doc_id", F.struct("*").alias("doc"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.llm.documents import ascii_lower, one_row_per_id, or_empty
+from labelmill.llm.documents import ascii_lower, one_row_per_id, or_empty, without_documents
 from labelmill.operators.grouping import flag_likely_members, with_group_totals
 from labelmill.session import scratch_table
 
@@ -47,6 +47,12 @@ def exact_duplicate_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) ->
     )
 
 
+def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """The documents that ``exact_duplicate_groups`` keeps, with all their columns."""
+    docs = one_row_per_id(docs)
+    return without_documents(docs, exact_duplicate_groups(docs, prefix_chars).where("NOT kept"))
+
+
 def _survivors(rows: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys several ``candidates`` share, and a few more that the next step leaves alone."""
     shared = candidates.groupBy(*keys).count().where("count > 1")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from labelmill.llm.batches import Batches, map_batches
 from labelmill.llm.byte_index import near_links
-from labelmill.llm.documents import one_row_per_id, or_empty
+from labelmill.llm.documents import one_row_per_id, or_empty, without_documents
 from labelmill.operators.components import connected_components
 from labelmill.operators.partitioning import salted_join, spread
 from labelmill.session import scratch_table
@@ -51,10 +51,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id in each group of ``near_duplicate_groups``, with all its columns."""
     docs = one_row_per_id(docs)
-    copies = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id <> component_id")
-    # Stored, so that Spark knows their size and leaves the texts unshuffled when they are few.
-    copy_ids = scratch_table(copies.select("doc_id"), "copies")
-    return docs.join(copy_ids, docs["doc_id"] == copy_ids["doc_id"], "left_anti")
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    return without_documents(docs, groups.where("doc_id <> component_id"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

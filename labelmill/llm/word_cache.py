@@ -14,7 +14,7 @@ from labelmill.llm.batches import offsets_of
 SLOT_BITS = 21
 MAX_IDS = 12_000_000
 
-# A word of fewer bytes is its own key, with its length in the last byte. Longer words are rare, and not kept.
+# A word of fewer bytes is its own key, with its length in the last byte. Longer ones are rare, and always new.
 _KEY_BYTES = 16
 _WORDS_PER_STEP = 1 << 16
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)

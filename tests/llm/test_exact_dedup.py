@@ -3,8 +3,8 @@
 import pytest
 
 from labelmill.llm import exact_dedup, queries, queries_sql
-from labelmill.llm.exact_dedup import exact_duplicate_groups
-from tests.helpers import assert_same_rows
+from labelmill.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
+from tests.helpers import assert_same_rows, lookup
 from tests.llm.helpers import LONG_TEXT, ODD_TEXTS, corpus_sql, documents, odd_documents
 
 
@@ -38,7 +38,11 @@ def test_only_texts_that_share_length_and_opening_are_hashed_in_full(spark, monk
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    assert_same_rows(exact_duplicate_groups(odd_documents(spark)), brute_force(ODD_TEXTS))
+    docs, expected = odd_documents(spark), brute_force(ODD_TEXTS)
+    assert_same_rows(exact_duplicate_groups(docs), expected)
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert lookup(kept, "doc_id", "text") == {row["keep_id"]: ODD_TEXTS[row["keep_id"]] for row in expected}
 
 
 def test_no_documents(spark):
