@@ -49,7 +49,8 @@ def spread(rows: DataFrame, key: Column | str, like: DataFrame | None = None) ->
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows if like is None else like) >= cores * _MIN_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, key)
+    dealt_already = "RepartitionByExpression" in rows._jdf.queryExecution().analyzed().toString()
+    return rows if dealt_already else rows.repartition(cores, key)
 
 
 def spread_in_runs(rows: DataFrame) -> DataFrame:
