@@ -42,10 +42,22 @@ def scaled_features(labelled: DataFrame, extents: DataFrame, like: DataFrame | N
 def word_features(
     words: DataFrame, catalogue: Catalogue, fields: Fields = LABEL_FIELDS, extents: DataFrame | None = None
 ) -> DataFrame:
-    """``scaled_features`` straight from stored words. Corners ride along, which saves a join by id."""
+    """``scaled_features`` straight from stored words and the catalogue."""
+    values = catalogue.candidate_values(field_columns(fields))
+    return _features_by_values(words, values, text_extents(words) if extents is None else extents, fields)
+
+
+def candidate_features(
+    words: DataFrame, candidates: DataFrame, extents: DataFrame, fields: Fields = LABEL_FIELDS
+) -> DataFrame:
+    """``scaled_features`` straight from stored words and a table of candidates."""
+    return _features_by_values(words, candidates.select("occid", *field_columns(fields)).distinct(), extents, fields)
+
+
+def _features_by_values(words: DataFrame, values: DataFrame, extents: DataFrame, fields: Fields) -> DataFrame:
+    """Corners ride along through labelling, which saves a join by id."""
     corners = words.selectExpr("id", "occid", "text", *CORNER_COLUMNS)
-    labelled = label_words(corners, catalogue.candidate_values(field_columns(fields)), fields)
-    return scaled_features(labelled, text_extents(words) if extents is None else extents, like=corners)
+    return scaled_features(label_words(corners, values, fields), extents, like=corners)
 
 
 def features_from_labels(labels: DataFrame, words: DataFrame, extents: DataFrame) -> DataFrame:

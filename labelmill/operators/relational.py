@@ -91,6 +91,14 @@ def update_from(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     )
 
 
+def differing_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of rows that are not equally often in both tables. Only digests of the rows are shuffled."""
+    digest = "unhex(md5(to_json(struct(*)))) AS digest"
+    signed = old.selectExpr(key, digest, "-1 AS sign").union(new.selectExpr(key, digest, "1"))
+    uneven = signed.groupBy(key, "digest").agg(F.sum("sign").alias("surplus")).where("surplus <> 0")
+    return uneven.select(key).distinct()
+
+
 def drop_repeated(rows: DataFrame, key: str) -> DataFrame:
     """Keep only rows whose key occurs once: of a repeated key no copy stays, and null equals null."""
     others = [F.any_value(name).alias(name) for name in rows.columns if name != key]

@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.operators import images
 from labelmill.operators.catalogue import Catalogue
-from labelmill.operators.extent import text_extents
-from labelmill.operators.features import word_features
 from labelmill.operators.grouping import flag_likely_members
-from labelmill.operators.labels import Fields, field_matches, weak_labels
-from labelmill.operators.partitioning import salted_join
-from labelmill.operators.relational import update_from
+from labelmill.operators.labels import Fields
+from labelmill.operators.relational import differing_keys
+from labelmill.plans.derived import merge_staged, of_records, redo_records, resized_records
 from labelmill.plans.ingest import store_pending_scans
+from labelmill.plans.inspect_files import note_measured
 from labelmill.schemas import LABEL_FIELDS, WORD
-from labelmill.session import side_by_side
-from labelmill.sources.stores import Folder
+from labelmill.sources.stores import Folder, ParameterError
 
 _FILE_VERSION = ["path", "modified"]
 # Where several apply to a record, the first is reported.
 _REASONS = ("new_words", "page_size", "record_changed")
+_PROGRESS_PREFIX = "refresh-"
 
 
 def refresh_features(
@@ -38,20 +35,20 @@ def refresh_features(
     """Take in new scans, page sizes and corrected records, and redo the touched records in the derived tables.
 
     ``tables`` holds ``ocr_words``, ``text_extent`` and ``word_features``. The main job's other tables are kept up
-    to date if they are there, and corrections are found by comparison with its ``candidate_records``. Only
-    new or modified images are measured. A call with the same ``run`` name finishes a stopped refresh and
-    otherwise changes nothing. Returns each touched record with its ``reason``, its numbers of feature rows
-    before and after, and whether it has an extent.
+    to date if they are there. Records that were corrected, added, removed or put on hold are found by comparison
+    with its ``candidate_records``. Only new or modified images are measured.
+
+    A call with the same ``run`` name finishes a stopped refresh and otherwise changes nothing; until then, other
+    names are refused. Returns each touched record with its ``reason``, its numbers of feature rows before and
+    after, and whether it has an extent.
     """
     tables.pin_parameters("labelling", fields=fields)
-    progress, words = tables.subfolder(f"refresh-{run}"), tables.table("ocr_words")
+    _require_others_finished(tables, run)
+    progress, words = tables.subfolder(_PROGRESS_PREFIX + run), tables.table("ocr_words")
 
     measured = progress.create_once("measured_images", lambda: images.measure_images(_unmeasured(image_files, tables)))
-    for name, rows in (("measured_images", measured), ("unreadable_images", images.unreadable_paths(measured))):
-        if not tables.table(name).has(run):
-            tables.table(name).replace("path", rows, deleting=measured, tag=run)
+    known_sizes = note_measured(measured, tables, run)
     if not words.has(ingest_tag := f"{run}-ingest"):
-        known_sizes = images.readable_sizes(tables.read("measured_images"))
         store_pending_scans(words, catalogue.scan_choices(), hocr_files, ingest_tag, known_sizes)
 
     # Once the tables are merged nothing tells what was new, so this list is stored first.
@@ -60,30 +57,21 @@ def refresh_features(
     if not words.has(run):
         words.update("filename", sizes, run)
 
-    own_words = progress.create_once("words", lambda: _of_records(words.read(), touched))
-    own_records = replace(catalogue, records=_of_records(catalogue.records, touched))
-    extents = progress.create_once("text_extent", lambda: text_extents(own_words))
-    features = progress.create_once("word_features", lambda: word_features(own_words, own_records, fields, extents))
-    redone = {
-        "text_extent": lambda: extents,
-        "word_features": lambda: features,
-        "candidate_records": own_records.candidates,
-        "word_field_matches": lambda: field_matches(own_words, own_records.candidates(), fields),
-        "word_labels": lambda: weak_labels(own_words, own_records.candidates(), fields),
-    }
-
-    def merge(name: str, compute: Callable[[], DataFrame]) -> None:
-        if tables.exists(name) and not tables.table(name).has(run):
-            tables.table(name).replace("occid", compute(), deleting=touched, tag=run)
-
-    if not touched.isEmpty():
-        side_by_side(tables.spark, *(partial(merge, *item) for item in redone.items()))
-    return (
-        touched.where("occid IS NOT NULL")
-        .join(_rows_per_record(features, "n_after"), "occid", "left")
-        .join(extents.selectExpr("occid", "true AS has_extent"), "occid", "left")
-        .fillna({"n_before": 0, "n_after": 0, "has_extent": False})
-    )
+    own_records = replace(catalogue, records=of_records(catalogue.records, touched))
+    candidates = progress.create_once("candidate_records", own_records.candidates)
+    redo_records(tables, progress, touched, candidates, fields, run)
+    if tables.exists("candidate_records"):
+        merge_staged(tables, progress, touched, run, "candidate_records")
+    return progress.create_once("report", lambda: _report(touched, *progress.read_all("word_features", "text_extent")))
+
+
+def _require_others_finished(tables: Folder, run: str) -> None:
+    """What a stopped refresh has taken in looks old to any other, which would leave those records outdated."""
+    begun = {name.removeprefix(_PROGRESS_PREFIX) for name in tables.names() if name.startswith(_PROGRESS_PREFIX)}
+    for other in sorted(begun - {run}):
+        is_finished = tables.subfolder(_PROGRESS_PREFIX + other).exists("report")
+        if not is_finished and tables.table("measured_images").has(other):
+            raise ParameterError(f"the refresh {other} of {tables.root} was stopped; finish it before starting {run}")
 
 
 def _unmeasured(image_files: DataFrame, tables: Folder) -> DataFrame:
@@ -96,26 +84,23 @@ def _unmeasured(image_files: DataFrame, tables: Folder) -> DataFrame:
 
 def _touched_records(tables: Folder, catalogue: Catalogue, added: DataFrame, sizes: DataFrame) -> DataFrame:
     """Includes the null key: its words have no features, but they do have page sizes and an extent."""
-    resized = update_from(tables.read("ocr_words").select("occid", "filename", "x", "y").distinct(), sizes, "filename")
     causes = added.where(f"processed = {WORD}").selectExpr("occid", "0 AS cause")
-    causes = causes.union(resized.where("changed").selectExpr("occid", "1"))
+    causes = causes.union(resized_records(tables.read("ocr_words"), sizes).selectExpr("occid", "1"))
     if tables.exists("candidate_records"):
         stored = tables.read("candidate_records")
-        corrected = _differing_keys(stored, catalogue.candidates().select(stored.columns))
+        corrected = differing_keys(stored, catalogue.candidates().select(stored.columns), "occid")
         causes = causes.union(corrected.selectExpr("occid", "2"))
     reasons = causes.groupBy("occid").agg(F.get(F.lit(list(_REASONS)), F.min("cause")).alias("reason"))
     return reasons.join(_rows_per_record(tables.read("word_features"), "n_before"), "occid", "left")
 
 
-def _differing_keys(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The keys of rows that are not equally often in both tables. Only digests of the rows are shuffled."""
-    digest = "unhex(md5(to_json(struct(*)))) AS digest"
-    signed = old.selectExpr("occid", digest, "-1 AS sign").union(new.selectExpr("occid", digest, "1"))
-    return signed.groupBy("occid", "digest").agg(F.sum("sign").alias("surplus")).where("surplus <> 0")
-
-
-def _of_records(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    return salted_join(rows, touched.select("occid"), ["occid"], "left_semi", null_safe=True)
+def _report(touched: DataFrame, features: DataFrame, extents: DataFrame) -> DataFrame:
+    return (
+        touched.where("occid IS NOT NULL")
+        .join(_rows_per_record(features, "n_after"), "occid", "left")
+        .join(extents.selectExpr("occid", "true AS has_extent"), "occid", "left")
+        .fillna({"n_before": 0, "n_after": 0, "has_extent": False})
+    )
 
 
 def _rows_per_record(rows: DataFrame, name: str) -> DataFrame:
