@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 
@@ -14,7 +15,7 @@ from labelmill.schemas import TABLES, check_schema
 from labelmill.session import scratch_path, side_by_side
 from labelmill.sources.files import read_hocr_folder, read_image_folder
 from labelmill.sources.filesystem import FileSystem
-from labelmill.sources.table import Table
+from labelmill.sources.table import LayoutError, NamedTable, Table
 
 # Tables that a folder may hold as plain files instead: the subfolder, and how it is read.
 _FILE_FOLDERS = {"hocr_files": ("hocr", read_hocr_folder), "image_files": ("images", read_image_folder)}
@@ -55,6 +56,18 @@ class Store(ABC):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an existing table, matching columns by name."""
 
+    def table(self, name: str) -> Table:
+        """A table as one that jobs can append to and merge into, each change completely or not at all."""
+        raise LayoutError(f"{name} can only be changed in place in a folder or in Spark's catalog")
+
+    def changeable(self, *names: str) -> list[Table]:
+        """Several tables, all checked to exist, to fit their schemas and to allow changes."""
+        tables = [self.table(name) for name in names]
+        for table in tables:
+            table.require_changeable()
+        self.read_all(*names)
+        return tables
+
     def read_all(self, *names: str) -> list[DataFrame]:
         """Open and check several tables at once."""
         return side_by_side(self.spark, *(lambda name=name: self.read(name) for name in names))
@@ -138,25 +151,42 @@ class Folder(Store):
 
 
 class Warehouse(Store):
-    """Tables in one database of the session's catalog."""
+    """Tables in one database of the session's catalog. ``names`` gives the names of those called otherwise there."""
 
-    def __init__(self, spark: SparkSession, database: str):
+    def __init__(self, spark: SparkSession, database: str, names: Mapping[str, str] | None = None):
         super().__init__(spark)
         self.database = database
+        self._names = dict(names or {})
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
+        """A new, empty database whose tables lie within the session's shared folder."""
+        place = {"name": f"labelmill_{purpose}_{uuid.uuid4().hex}", "folder": scratch_path(spark, purpose)}
+        spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :folder", place)
+        return cls(spark, place["name"])
+
+    def full_name(self, name: str) -> str:
+        """The name by which SQL reads a table."""
+        return f"{self.database}.{self._names.get(name, name)}"
+
+    def table(self, name: str) -> Table:
+        if not self.exists(name):
+            raise FileNotFoundError(f"there is no table {self.full_name(name)}")
+        return NamedTable(self.spark, self.full_name(name), TABLES.get(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        return self.spark.catalog.tableExists(self.full_name(name))
 
     def read(self, name: str) -> DataFrame:
-        return self._checked(name, self.spark.table(f"{self.database}.{name}"))
+        return self._checked(name, self.spark.table(self.full_name(name)))
 
     def create(self, name: str, rows: DataFrame) -> DataFrame:
         self.require_absent(name)
-        rows.write.saveAsTable(f"{self.database}.{name}", format="parquet")
+        rows.write.saveAsTable(self.full_name(name), format="parquet")
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._fitted(name, rows).write.insertInto(f"{self.database}.{name}")
+        self._fitted(name, rows).write.insertInto(self.full_name(name))
 
 
 class Database(Store):

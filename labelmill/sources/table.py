@@ -30,6 +30,10 @@ _PENDING, _DONE, _REPLACED, _REPLACES = "_pending", "_done", "_replaced", "_repl
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS _file"
 
 
+class LayoutError(ValueError):
+    """A table is stored in a way that allows no change in place."""
+
+
 @dataclass
 class _Change:
     """The ``folder`` in which a change stages its files, and the names of those that it ``replaces``."""
@@ -66,6 +70,10 @@ class Table:
         self._finish_pending()
         return self._files.exists(f"{self.path}/{_DONE}/{tag}")
 
+    def require_changeable(self) -> None:
+        if not self._files.is_flat_folder(self.path):
+            raise LayoutError(f"{self.path} is a single file or is partitioned; change a copy of it instead")
+
     def read(self, *columns: str) -> DataFrame:
         """The rows as they are now. The returned DataFrame can be used until the next merge."""
         if not self.exists():
@@ -169,8 +177,7 @@ class Table:
             raise ValueError(f"a tag consists of letters and digits, with dots and dashes within, unlike {tag!r}")
         if self.has(tag):
             raise FileExistsError(f"{self.path} already holds {tag}")
-        if not self._files.is_flat_folder(self.path):
-            raise ValueError(f"{self.path} is a single file or is partitioned; change a copy of it instead")
+        self.require_changeable()
         pending = f"{self.path}/{_PENDING}/{tag}"
         yield (change := _Change(tag, unfinished_beside(pending)))
         self._files.write_note(f"{change.folder}/{_REPLACES}", json.dumps(change.replaces))
@@ -186,3 +193,29 @@ class Table:
                 if self._files.exists(f"{self.path}/{name}"):
                     self._files.rename(f"{self.path}/{name}", f"{self.path}/{_REPLACED}/files/{name}")
             self._files.rename(pending, f"{self.path}/{_DONE}/{tag}")
+
+
+class NamedTable(Table):
+    """A Parquet table of the session's catalog, changed in its own folder so that it keeps its name and schema.
+
+    The session sees each change at once. As after any write from outside, another session that has read the
+    table before needs a ``REFRESH TABLE``.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, declared: StructType | None = None):
+        details = json.loads(spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+        if details.get("provider", "").lower() != "parquet" or {"partition_columns", "num_buckets"} & details.keys():
+            raise LayoutError(f"{name} is no Parquet table, or has partitions or buckets; change a copy of it instead")
+        super().__init__(spark, details["location"], declared)
+        self.name = name
+        self._schema = self._checked(spark.table(name).schema)
+
+    def exists(self) -> bool:
+        """Always, since the catalog knows the table even while it has no file."""
+        self._finish_pending()
+        return True
+
+    def _finish_pending(self) -> None:
+        if self._files.holds_data(f"{self.path}/{_PENDING}"):
+            super()._finish_pending()
+            self.spark.catalog.refreshTable(self.name)
