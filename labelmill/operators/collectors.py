@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelmill.functions.text import is_blank, normalise_name
-from labelmill.operators.matching import MATCH_COLUMNS, best_per
+from labelmill.operators.matching import MATCH_COLUMNS, best_per, match_choices
 from labelmill.operators.partitioning import salted_join
 from labelmill.operators.relational import with_totals
 from labelmill.schemas import GUESS_FIELDS
@@ -53,6 +53,30 @@ def fill_collectors(records: DataFrame, matches: DataFrame) -> DataFrame:
     return filled.selectExpr("* EXCEPT (proposal)", "proposal.collector_id", "proposal.score")
 
 
+def catalogue_gaps(records: DataFrame, name_catalogue: DataFrame) -> DataFrame:
+    """The typed collectors that matching can never return, by normalised ``name``.
+
+    The ``reason`` is ``absent`` if the catalogue has no entry of that name, and ``repeated`` if all its ``n_entries``
+    were left out for not being unique. ``n_records`` counts the distinct keys with the name, and
+    ``usual_spelling`` is how most of them have it typed; of equally usual spellings, the smallest.
+    """
+    name = normalise_name("recordedby").alias("name")
+    typed = records.select("occid", "recordedby", name).where("name <> ''")
+    # Counting comes before the joins, so a collector of very many records is one row in them.
+    n_records = F.count_distinct("occid").alias("n_records")
+    spellings = typed.groupBy("name", "recordedby").agg(n_records)
+    usual = spellings.groupBy("name").agg(F.expr("min(struct(-n_records, recordedby)).recordedby AS usual_spelling"))
+    gaps = typed.groupBy("name").agg(n_records).join(match_choices(name_catalogue), "name", "left_anti")
+    entries = name_catalogue.groupBy(name).agg(F.count("*").alias("n_entries"))
+    return gaps.join(usual, "name").join(entries, "name", "left").selectExpr(
+        "name",
+        "if(n_entries IS NULL, 'absent', 'repeated') AS reason",
+        "coalesce(n_entries, 0) AS n_entries",
+        "n_records",
+        "usual_spelling",
+    )
+
+
 def best_strings(matches: DataFrame) -> DataFrame:
     """Per record, its best-scoring string as ``collector_text`` with that string's match, if any."""
     order = Window.partitionBy("occid").orderBy(F.desc_nulls_last("score"), "array_to_string")

@@ -34,6 +34,9 @@ CATALOGUE_FIELDS = (
     "individualcount",
 )
 
+# The versions by the ending of their columns, in the order of ``FIELD_VERSIONS``.
+VERSIONS = ("wk", "wk_o", "bkp", "pda")
+
 # Fields whose fourth version is not named <field>_pda.
 _IRREGULAR_VERSIONS = {
     "recordedby": "recorded_by_pda",
