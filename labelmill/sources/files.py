@@ -56,25 +56,31 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_hocr_folder(folder: str, arrivals: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files in ``folder`` as a stream of ``hocr_files`` rows. Later ones join it through ``note_arrivals``."""
-    return _as_hocr_files(_arrival_stream(folder, arrivals, files_per_batch), folder)
+    note_arrivals(folder, arrivals, files_per_batch)
+    return _as_hocr_files(_arrival_stream(arrivals), folder)
 
 
 def watch_image_folder(folder: str, arrivals: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The files in ``folder`` as a stream of ``image_files`` rows. Later ones join it through ``note_arrivals``."""
-    return _with_content(_arrival_stream(folder, arrivals, files_per_batch), folder, IMAGE_FOLDER)
+    """Like ``watch_hocr_folder`` for ``image_files`` rows, but an image that has been replaced arrives again."""
+    note_arrivals(folder, arrivals, files_per_batch, with_modified=True)
+    return _with_content(_arrival_stream(arrivals), folder, IMAGE_FOLDER)
+
 
+def note_arrivals(
+    folder: str, arrivals: Table, files_per_batch: int = FILES_PER_BATCH, with_modified: bool = False
+) -> None:
+    """Append the files that are new in ``folder`` to ``arrivals``, in one Parquet file per batch of the stream.
 
-def note_arrivals(folder: str, arrivals: Table, files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Append the files that are new in ``folder`` to ``arrivals``, in one Parquet file per batch of the stream."""
+    ``with_modified`` takes a known name for new again if the file's time or length has changed.
+    """
     new = list_files(arrivals.spark, folder)
     if known := arrivals.exists():
-        new = new.join(arrivals.read("name"), "name", "left_anti")
+        new = new.join(arrivals.read(), _LISTING.names if with_modified else "name", "left_anti")
     if (count := new.count()) or not known:
         arrivals.append(new.repartition(max(1, -(-count // files_per_batch))))
 
 
-def _arrival_stream(folder: str, arrivals: Table, files_per_batch: int) -> DataFrame:
-    note_arrivals(folder, arrivals, files_per_batch)
+def _arrival_stream(arrivals: Table) -> DataFrame:
     return arrivals.spark.readStream.load(arrivals.path, "parquet", arrivals.schema, maxFilesPerTrigger=1)
 
 

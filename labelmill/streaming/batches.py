@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 
@@ -10,8 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from labelmill.operators.partitioning import estimated_bytes
+from labelmill.operators.grouping import flag_likely_members
+from labelmill.operators.partitioning import estimated_bytes, salted_join
 from labelmill.schemas import TABLES
+from labelmill.session import scratch_table
+from labelmill.sources.files import watch_hocr_folder, watch_image_folder
 from labelmill.sources.stores import Folder, Store
 from labelmill.sources.table import Table
 
@@ -21,6 +25,13 @@ MAX_BYTES_PER_BATCH = 16 << 30
 _MIN_FILES = 9
 _MAX_SHARE_PER_BATCH = 0.4
 
+# Per table of files: the subfolder that can stand in for it, how that is watched, and what makes a row new.
+# A record's words are stored once, whereas its image may be downloaded again.
+_ARRIVING_FILES = {
+    "hocr_files": ("hocr", watch_hocr_folder, ["path"]),
+    "image_files": ("images", watch_image_folder, ["path", "modified"]),
+}
+
 
 def write_batches(
     stream: DataFrame,
@@ -73,3 +84,31 @@ def replay(
         staged.create(rows, maxRecordsPerFile=math.ceil(rows.count() / _MIN_FILES))
     batch_bytes = min(math.ceil(estimated_bytes(staged.read()) * _MAX_SHARE_PER_BATCH), max_bytes_per_batch)
     return output.spark.readStream.load(staged.path, "parquet", schema, maxBytesPerTrigger=batch_bytes)
+
+
+def follow_files(source: Folder, name: str, output: Folder) -> DataFrame:
+    """``hocr_files`` or ``image_files`` as a stream, from the table in ``source`` or else from its subfolder.
+
+    Unlike with ``replay``, each call adds to the stream the files that have come since the call before.
+    """
+    subfolder, watch, identity = _ARRIVING_FILES[name]
+    is_table = source.exists(name)
+    output.pin_parameters(name, source="table" if is_table else "folder")
+    if not is_table:
+        return watch(f"{source.root}/{subfolder}", output.table(f"arrived_{name}"))
+    if (staged := output.table(f"replayed_{name}")).exists():
+        files = source.read(name)
+        new = scratch_table(files.select(identity).subtract(staged.read(*identity)), "arrivals")
+        if not new.isEmpty():
+            # The sieve keeps the content of nearly all known files out of the join.
+            likely = flag_likely_members(files, new, identity, "is_new").where("is_new")
+            staged.append(salted_join(likely, new, identity, "left_semi", like=files, null_safe=True))
+    return replay(source, name, output)
+
+
+def keep_up(catch_up: Callable[[], StreamingQuery], every: float | None = None) -> None:
+    """Run a stream until nothing is left and, if ``every`` is given, again and again after so many seconds."""
+    catch_up().awaitTermination()
+    while every is not None:
+        time.sleep(every)
+        catch_up().awaitTermination()
