@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +17,23 @@ from labelmill.learning.tuning import FULL_GRID, QUICK_GRID
 from labelmill.operators.features import FOLDS, TRAIN_SHARE, usable_rows
 from labelmill.operators.ingest import pending_queue
 from labelmill.operators.matching import CUTOFF
+from labelmill.operators.versions import fill_from_versions
 from labelmill.plans.acquire import fetch_and_read
 from labelmill.plans.catalogue import hand_over, read_catalogue, register_records, register_scans, set_up
+from labelmill.plans.collection import COLLECTION_TABLES, CollectionUpdate
 from labelmill.plans.collectors import find_collectors, match_names
 from labelmill.plans.digitise import STAGES, Digitisation
 from labelmill.plans.ingest import retry_failed, store_in_batches
 from labelmill.plans.refresh import refresh_features
 from labelmill.plans.train import train_and_save
 from labelmill.queries import catalogue, features, labels, models, names, scans, streams
-from labelmill.schemas import FIELD_VERSIONS, LABEL_FIELDS, SchemaError
+from labelmill.schemas import FIELD_VERSIONS, LABEL_FIELDS, VERSIONS, SchemaError
 from labelmill.session import build_session
 from labelmill.sources.files import watch_hocr_folder
-from labelmill.sources.stores import Folder, ParameterError, open_store
+from labelmill.sources.stores import Folder, ParameterError, Warehouse, open_store
+from labelmill.sources.table import LayoutError
+from labelmill.streaming.batches import keep_up
+from labelmill.streaming.digitise import ScanWatch
 from labelmill.streaming.jobs import classify_files, store_words
 
 _FIELDS = {"typed": LABEL_FIELDS, "versions": FIELD_VERSIONS}
@@ -59,6 +63,21 @@ def _deliver(spark: SparkSession, source: str, folder: str, run: str) -> None:
     register_scans(images, tables.table("images"), tables.table("rawlabels"), run)
 
 
+def _fill_fields(spark: SparkSession, tables: str, order: list[str]) -> None:
+    """Fill the blank typed fields of all records in place, from their stored versions."""
+    (records,) = open_store(spark, tables).changeable("occurrences")
+    filled = records.rewrite(fill_from_versions(records.read(), order))
+    filled.selectExpr("count(*) AS n_rows", "sum(n_filled) AS n_filled", "sum(n_disputed) AS n_disputed").show()
+
+
+def _update_warehouse(
+    spark: SparkSession, source: str, scans: str, database: str, run: str, table_names: list[str]
+) -> None:
+    """Take a delivery, the words of new scans and page sizes into named tables of Spark's catalog."""
+    warehouse = Warehouse(spark, database, dict(zip(COLLECTION_TABLES, table_names)))
+    CollectionUpdate(open_store(spark, source), Folder(spark, scans), warehouse, run).run()
+
+
 def _fetch(spark: SparkSession, folder: str) -> None:
     """Download the pending scans of a catalogue folder into it, and run text recognition on them."""
     held, words = read_catalogue(Folder(spark, folder), "ocr_words")
@@ -113,13 +132,6 @@ def _collectors(spark: SparkSession, source: str, output: str, cutoff: int, save
     find_collectors(open_store(spark, source), Folder(spark, output), cutoff, model, _FIELDS[fields])
 
 
-def _keep_up(catch_up: Callable[[], StreamingQuery], every: float | None) -> None:
-    catch_up().awaitTermination()
-    while every is not None:
-        time.sleep(every)
-        catch_up().awaitTermination()
-
-
 def _watch(spark: SparkSession, files: str, model: str, output: str, every: float | None) -> None:
     """Classify the words of hOCR files as they arrive, and append them to word_predictions."""
     classifier, tables = load_results(Folder(spark, model)).model, Folder(spark, output)
@@ -128,7 +140,7 @@ def _watch(spark: SparkSession, files: str, model: str, output: str, every: floa
         arriving = watch_hocr_folder(files, tables.table("arrivals"))
         return classify_files(arriving, classifier, tables.table("word_predictions"), f"{output}/progress")
 
-    _keep_up(catch_up, every)
+    keep_up(catch_up, every)
 
 
 def _watch_ingest(spark: SparkSession, files: str, folder: str, run: str, every: float | None) -> None:
@@ -142,7 +154,13 @@ def _watch_ingest(spark: SparkSession, files: str, folder: str, run: str, every:
         arriving = watch_hocr_folder(files, own.table("arrivals"))
         return store_words(arriving, queue, tables.table("ocr_words"), f"{own.root}/progress")
 
-    _keep_up(catch_up, every)
+    keep_up(catch_up, every)
+
+
+def _watch_scans(spark: SparkSession, source: str, scans: str, output: str, every: float | None, fields: str) -> None:
+    """Keep words, labels and the classifier's input current, as hOCR files and images arrive in either order."""
+    watch = ScanWatch(open_store(spark, source), Folder(spark, scans), Folder(spark, output), _FIELDS[fields])
+    keep_up(watch.catch_up, every)
 
 
 def _copy(spark: SparkSession, source: str, target: str) -> None:
@@ -160,8 +178,8 @@ def _query(spark: SparkSession, query: str, folder: str, into: str | None) -> No
 
 
 _JOBS = (
-    *(_set_up, _deliver, _fetch, _ingest, _watch_ingest, _retry, _digitise, _refresh),
-    *(_train, _match, _collectors, _watch, _copy, _query),
+    *(_set_up, _deliver, _fill_fields, _update_warehouse, _fetch, _ingest, _watch_ingest, _retry),
+    *(_digitise, _refresh, _watch_scans, _train, _match, _collectors, _watch, _copy, _query),
 )
 
 _STORE = "a folder, catalog:<database> or jdbc:<url>[#<schema>]"
@@ -171,7 +189,10 @@ _ARGUMENTS = {
     "source": {"help": f"where the input tables are: {_STORE}"},
     "names": {"help": f"where name_catalogue is: {_STORE}"},
     "target": {"help": f"where to create the tables: {_STORE}"},
+    "tables": {"help": "where the tables to change are: a folder or catalog:<database>"},
+    "database": {"help": "a database in Spark's catalog"},
     "folder": {"help": "a folder of tables"},
+    "scans": {"help": "the folder that holds hocr/ and images/, or the tables hocr_files and image_files"},
     "output": {"help": "the folder for the job's tables and progress"},
     "files": {"help": "the folder in which hOCR files arrive"},
     "model": {"help": "the output folder of train"},
@@ -182,6 +203,8 @@ _ARGUMENTS = {
     "every": {"default": None, "type": float, "help": "look for new files after so many seconds, instead of ending"},
     "until": {"default": STAGES[-1], "choices": STAGES, "help": "the last stage to run"},
     "fields": {"default": "typed", "choices": _FIELDS, "help": "label by the 15 label fields or by all versions"},
+    "order": {"default": VERSIONS, "nargs": "+", "choices": VERSIONS, "help": "the versions, most trusted first"},
+    "table_names": {"default": (), "nargs": 4, "metavar": COLLECTION_TABLES, "help": "other names of the tables"},
     "batches": {"default": 3, "type": int, "help": "how many batches to cut the queue into"},
     "share": {"default": TRAIN_SHARE, "type": float, "help": "the share of rows to train on"},
     "folds": {"default": FOLDS, "type": int, "help": "the number of cross-validation folds"},
@@ -211,5 +234,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("labelmill").setLevel(logging.INFO)
     try:
         parsed.pop("job")(SparkSession.getActiveSession() or build_session(), **parsed)
-    except (FileNotFoundError, FileExistsError, ParameterError, SchemaError) as error:
+    except (FileNotFoundError, FileExistsError, LayoutError, ParameterError, SchemaError) as error:
         raise SystemExit(f"labelmill: {error}") from error

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.operators import audits
 from labelmill.operators.catalogue import refresh_addresses
 from labelmill.operators.ingest import pending_queue
+from labelmill.operators.partitioning import spread_in_runs
+from labelmill.operators.versions import fill_from_versions
 from labelmill.plans.catalogue import hand_over, read_catalogue, register_records, register_scans, set_up
+from labelmill.plans.collection import COLLECTION_TABLES, CollectionUpdate
 from labelmill.queries.inputs import catalogue_and_words, stored, working_copy
+from labelmill.schemas import TYPED_FIELDS, VERSIONS
 from labelmill.session import side_by_side
-from labelmill.sources.stores import Folder
+from labelmill.sources.stores import Folder, Warehouse
 
 
 def set_up_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +49,23 @@ def refresh_image_urls(spark: SparkSession, folder: str) -> DataFrame:
     return images.rewrite(refresh_addresses(images.read(), source.read("source_images")))
 
 
+def fill_label_fields(spark: SparkSession, folder: str, order: Sequence[str] = VERSIONS) -> DataFrame:
+    """Append the delivery, fill all blank typed fields from their versions, and count the versions that disagree."""
+    source = Folder(spark, folder)
+    records = working_copy(source, "occurrences")
+    register_records(source.read("source_records"), records, "delivery")
+    filled = records.rewrite(fill_from_versions(records.read(), order))
+    return filled.select("occid", "catalognumber", *TYPED_FIELDS, "n_filled", "n_disputed")
+
+
+def update_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the collection into named tables, take the delivery and new scans in there, and count what they hold."""
+    source, warehouse = Folder(spark, folder), Warehouse.scratch(spark, "collection")
+    warehouse.create_all(**dict(zip(COLLECTION_TABLES, map(spread_in_runs, source.read_all(*COLLECTION_TABLES)))))
+    CollectionUpdate(source, source, warehouse, "delivery").run()
+    return audits.holdings(*read_catalogue(warehouse, "ocr_words"))
+
+
 def candidate_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records worth reading: one row per record that is not held back and released scan of it."""
     (catalogue,) = read_catalogue(Folder(spark, folder))

@@ -1,6 +1,6 @@
 """The catalogue queries restated in DuckDB's SQL, over views named after the tables."""
 
-from labelmill.schemas import RECORDS, SOURCE_RECORDS
+from labelmill.schemas import FIELD_VERSIONS, RECORDS, SOURCE_RECORDS, TYPED_FIELDS
 
 _DELIVERED_ADDRESSES = """
 SELECT CAST(id_biodiversity_work AS varchar) AS occid, count(*) AS n_images,
@@ -29,6 +29,17 @@ SELECT CAST(id_biodiversity_work AS varchar) AS occid, CAST(NULL AS varchar) AS
 FROM source_records
 """
 
+_GIVEN = {f: f"list_filter([{', '.join(FIELD_VERSIONS[f])}], lambda v: trim(v, ' ') <> '')" for f in TYPED_FIELDS}
+_TAKES = {field: f"coalesce(trim({field}, ' '), '') = '' AND len({given}) > 0" for field, given in _GIVEN.items()}
+_DISPUTES = [f"list_unique(list_transform({given}, lambda v: lower(trim(v, ' ')))) > 1" for given in _GIVEN.values()]
+
+FILLED_LABEL_FIELDS = f"""
+SELECT occid, catalognumber, {", ".join(f"if({_TAKES[f]}, {_GIVEN[f]}[1], {f}) AS {f}" for f in TYPED_FIELDS)},
+       {" + ".join(f"({takes})::int" for takes in _TAKES.values())} AS n_filled,
+       {" + ".join(f"({dispute})::int" for dispute in _DISPUTES)} AS n_disputed
+FROM (SELECT * FROM occurrences UNION ALL BY NAME {DELIVERED_RECORDS})
+"""
+
 REFRESHED_ADDRESSES = f"""
 SELECT i.imgid, CASE WHEN d.occid IS NULL THEN i.originalurl ELSE d.originalurl END AS originalurl,
        i.url, i.occid, d.occid IS NOT NULL AS matched,

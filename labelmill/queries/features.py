@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelmill.operators import extent, features, label_reports, statistics
+from labelmill.operators import audits, extent, features, label_reports, statistics
+from labelmill.operators.collectors import fill_collectors
+from labelmill.operators.matching import NameMatcher
+from labelmill.operators.relational import differing_keys
 from labelmill.plans.catalogue import read_catalogue
+from labelmill.plans.derived import build_derived
 from labelmill.plans.digitise import Digitisation
 from labelmill.plans.refresh import refresh_features
 from labelmill.queries.inputs import catalogue_and_words, stored
@@ -52,6 +57,41 @@ def refresh_changed_features(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_features(output, catalogue, *files, run="refresh")
 
 
+def relabel_changed_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store all derived tables, take in matched collectors, new scans and page sizes, and redo what they touch.
+
+    Returns the label rows before and after per record and label, and whether the record was corrected or gained
+    words. Started again with the same ``output``, the query goes on where it was stopped.
+    """
+    source, tables = Folder(spark, folder), Folder(spark, output) if output else Folder.scratch(spark, "relabel")
+    catalogue, words, strings, names, *files = read_catalogue(
+        source, "ocr_words", "name_queries", "name_catalogue", "hocr_files", "image_files"
+    )
+    tables.pin_parameters("relabel", source=source.root)
+
+    def store_derived_tables() -> DataFrame:
+        build_derived(tables, words, tables.create_once("candidate_records", catalogue.candidates))
+        return tables.create_once("earlier_label_counts", lambda: audits.label_counts(tables.read("word_labels")))
+
+    def with_collectors() -> DataFrame:
+        return fill_collectors(catalogue.records, NameMatcher(names).match(strings)).select(catalogue.records.columns)
+
+    before, corrected, _ = side_by_side(
+        spark,
+        store_derived_tables,
+        lambda: tables.create_once("occurrences", with_collectors),
+        lambda: tables.copy_from(source, "ocr_words"),
+    )
+    touched = refresh_features(tables, replace(catalogue, records=corrected), *files, run="corrections")
+    collectors = (records.select("occid", "recordedby") for records in (catalogue.records, corrected))
+    return audits.label_changes(
+        before,
+        *tables.read_all("word_labels", "word_features"),
+        is_corrected=differing_keys(*collectors, "occid"),
+        has_new_words=touched.where("reason = 'new_words'"),
+    )
+
+
 def classifier_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled words fit for training and testing: those whose scaled corners lie in the unit range."""
     catalogue, words = catalogue_and_words(spark, folder)

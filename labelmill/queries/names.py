@@ -59,6 +59,11 @@ def fill_missing_collectors(spark: SparkSession, folder: str, cutoff: int = matc
     return filled.select("occid", "catalognumber", "recordedby", "collector_id", "score")
 
 
+def collector_catalogue_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed collectors that matching can never return, since the catalogue lacks them or only repeats them."""
+    return collectors.catalogue_gaps(*Folder(spark, folder).read_all("occurrences", "name_catalogue"))
+
+
 def spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """OCR spellings grouped by chains of single misreadings, so that each collector is looked at once."""
     return cluster_spellings(Folder(spark, folder).read("name_queries"))

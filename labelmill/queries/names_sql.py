@@ -6,6 +6,24 @@ UNIQUE_COLLECTORS = """
 SELECT id, recordedby FROM name_catalogue QUALIFY count(*) OVER (PARTITION BY recordedby) = 1
 """
 
+_NAME = r"trim(lower(regexp_replace(recordedby, '[^\p{L}\p{N}_]', ' ', 'g')), ' ')"
+
+CATALOGUE_GAPS = f"""
+WITH typed AS (SELECT occid, recordedby, {_NAME} AS name FROM occurrences),
+entries AS (SELECT {_NAME} AS name, count(*) OVER (PARTITION BY recordedby) = 1 AS is_choice FROM name_catalogue),
+usual AS (
+    SELECT name, recordedby AS usual_spelling FROM typed GROUP BY name, recordedby
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY count(DISTINCT occid) DESC, recordedby) = 1
+),
+gaps AS (
+    SELECT name, (SELECT count(*) FROM entries e WHERE e.name = t.name) AS n_entries, count(DISTINCT occid) AS n_records
+    FROM typed t WHERE name <> '' AND NOT EXISTS (SELECT 1 FROM entries e WHERE e.name = t.name AND is_choice)
+    GROUP BY name
+)
+SELECT name, if(n_entries = 0, 'absent', 'repeated') AS reason, n_entries, n_records, usual_spelling
+FROM gaps JOIN usual USING (name)
+"""
+
 _COMPARISONS = " UNION ALL ".join(
     f"""SELECT {place} AS place, '{method}' AS method, count(*) AS n_compared,
                count(*) FILTER (lower(trim({method}, ' ')) = lower(trim(recordedby, ' '))) AS n_correct

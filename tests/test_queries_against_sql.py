@@ -21,6 +21,7 @@ QUERIES_WITH_SQL = {
     catalogue.set_up_catalogue: catalogue_sql.DELIVERY_INVENTORY,
     catalogue.append_occurrences: catalogue_sql.DELIVERED_RECORDS,
     catalogue.refresh_image_urls: catalogue_sql.REFRESHED_ADDRESSES,
+    catalogue.fill_label_fields: catalogue_sql.FILLED_LABEL_FIELDS,
     catalogue.candidate_records: catalogue_sql.CANDIDATE_RECORDS,
     catalogue.pending_records: catalogue_sql.PENDING_RECORDS,
     catalogue.copy_word_table: catalogue_sql.ALL_WORDS,
@@ -49,6 +50,7 @@ QUERIES_WITH_SQL = {
     features.feature_summary: features_sql.FEATURE_SUMMARY,
     features.label_position_grid: features_sql.LABEL_POSITION_GRID,
     names.unique_collectors: names_sql.UNIQUE_COLLECTORS,
+    names.collector_catalogue_gaps: names_sql.CATALOGUE_GAPS,
     names.collector_guess_accuracy: names_sql.GUESS_ACCURACY,
     streams.stream_text_extent: features_sql.TEXT_EXTENTS,
     streams.stream_word_labels: labels_sql.WORD_LABELS,
