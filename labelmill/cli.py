@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from labelmill.commands import job_parser, run_job
 from labelmill.functions.similarity import SCORERS
 from labelmill.learning.evaluation import counts_by_label
 from labelmill.learning.saved import load_results
@@ -27,11 +26,9 @@ from labelmill.plans.ingest import retry_failed, store_in_batches
 from labelmill.plans.refresh import refresh_features
 from labelmill.plans.train import train_and_save
 from labelmill.queries import catalogue, features, labels, models, names, scans, streams
-from labelmill.schemas import FIELD_VERSIONS, LABEL_FIELDS, VERSIONS, SchemaError
-from labelmill.session import build_session
+from labelmill.schemas import FIELD_VERSIONS, LABEL_FIELDS, VERSIONS
 from labelmill.sources.files import watch_hocr_folder
-from labelmill.sources.stores import Folder, ParameterError, Warehouse, open_store
-from labelmill.sources.table import LayoutError
+from labelmill.sources.stores import Folder, Warehouse, open_store
 from labelmill.streaming.batches import keep_up
 from labelmill.streaming.digitise import ScanWatch
 from labelmill.streaming.jobs import classify_files, store_words
@@ -216,23 +213,5 @@ _ARGUMENTS = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("labelmill", description="Spark jobs for the labels of scanned specimens.")
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for job in _JOBS:
-        command = commands.add_parser(job.__name__[1:].replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for name in list(inspect.signature(job).parameters)[1:]:
-            is_option = "default" in _ARGUMENTS[name]
-            command.add_argument(f"--{name.replace('_', '-')}" if is_option else name, **_ARGUMENTS[name])
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
-    parsed = vars(_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("labelmill").setLevel(logging.INFO)
-    try:
-        parsed.pop("job")(SparkSession.getActiveSession() or build_session(), **parsed)
-    except (FileNotFoundError, FileExistsError, LayoutError, ParameterError, SchemaError) as error:
-        raise SystemExit(f"labelmill: {error}") from error
+    run_job(job_parser("labelmill", "Spark jobs for the labels of scanned specimens.", _JOBS, _ARGUMENTS), arguments)

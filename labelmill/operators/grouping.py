@@ -40,6 +40,12 @@ def flag_likely_members(
     hashed = F.xxhash64(*keys)
     word = F.shiftright(hashed, 6).bitwiseAND((1 << address_bits) - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    sieve = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    sifted = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
-    return sifted.withColumn(flag, F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0).drop("_word", "_bits")
+    address, bits = unused_name(rows, "_word"), unused_name(rows, "_bits")
+    sieve = members.groupBy(word.alias(address)).agg(F.bit_or(bit).alias(bits))
+    sifted = rows.join(F.broadcast(sieve), word == F.col(address), "left")
+    return sifted.withColumn(flag, F.coalesce(bits, F.lit(0)).bitwiseAND(bit) != 0).drop(address, bits)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``rows`` has."""
+    return unused_name(rows, f"{name}_") if name.lower() in map(str.lower, rows.columns) else name

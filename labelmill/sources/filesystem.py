@@ -68,6 +68,16 @@ class FileSystem:
         if not renamed or self.exists(nested):
             raise FileExistsError(f"{target} is already taken")
 
+    @contextmanager
+    def new_folder(self, path: str) -> Iterator[str]:
+        """An empty folder to fill, which becomes ``path`` only if the block ends without an error."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} is already taken")
+        unfinished = unfinished_beside(path.rstrip("/"))
+        self._store.mkdirs(self._path(unfinished))
+        yield unfinished
+        self.rename(unfinished, path)
+
     def read_note(self, path: str) -> str:
         """The text of a small file."""
         with closing(self._store.open(self._path(path))) as file:
