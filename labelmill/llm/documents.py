@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.operators.grouping import flag_likely_members, unused_name
 from labelmill.session import scratch_table
 
 WHITESPACE = " \t\n\v\f\r"
@@ -37,14 +38,20 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     """The rows that a decision by id can refer to.
 
     Rows without an id are left out. Of rows that share one, whether repeated or conflicting, the one with
-    the greatest ``content`` counts, and the other columns break ties. Finding that there are none reads
-    only the ids, and the rows are then not shuffled.
+    the greatest ``content`` counts, and the other columns break ties. Finding such rows reads only the ids,
+    and hardly any others are shuffled.
     """
     named = rows.where(F.col(key).isNotNull())
-    if named.select(key).groupBy(key).count().where("count > 1").isEmpty():
+    repeated = named.select(key).groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
         return named
-    row = F.struct("*")
-    return named.groupBy(key).agg(F.max_by(row, F.struct(content, F.to_json(row))).alias("row")).select("row.*")
+    may_repeat, group, row = unused_name(rows, "may_repeat"), unused_name(rows, "group"), F.struct("*")
+    flagged = flag_likely_members(named, scratch_table(repeated, "ids"), [key], may_repeat)
+    single, shared = (flagged.where(F.col(may_repeat) == value).drop(may_repeat) for value in (False, True))
+    greatest = F.max_by(row, F.struct(content, F.to_json(row))).alias("row")
+    settled = shared.groupBy(F.col(key).alias(group)).agg(greatest)
+    # The id is taken from the group, so that a step which needs only ids reads no texts.
+    return single.union(settled.select(group, "row.*").withColumn(key, F.col(group)).drop(group))
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

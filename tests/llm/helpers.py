@@ -16,6 +16,7 @@ CLASHING_NAMES = (
     "doc", "row", "count", "hash", "position", "keep", "n_dropped", "digest", "n_bytes", "keep_id", "fingerprint",
     "component_id", "id", "size", "taken", "copies", "col", "verdict", "score", "piece", "length", "sequence_id",
     "offset", "host", "path", "rule", "payload", "address", "part", "stretch", "tree", "_slice", "odd.name",
+    "may_repeat", "group", "_word", "_BITS", "page",
 )
 
 
