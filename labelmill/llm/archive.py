@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from labelmill.operators.grouping import flag_likely_members
 from labelmill.operators.partitioning import salted_join
+from labelmill.sources.filesystem import FileSystem
 
 RECORD_END = b"\r\n\r\n"
 
@@ -30,13 +31,18 @@ class Archive:
     path: str
 
     @classmethod
-    def create(cls, headers: DataFrame, payloads: DataFrame, path: str) -> Archive:
-        """Write a new archive; ``path`` must not hold one. ``payloads`` has the ``payload`` of every header row."""
-        archive = cls(headers.sparkSession, path)
-        headers.write.parquet(f"{path}/headers.parquet", compression="zstd")
-        repeated = archive.headers().groupBy("address").count().where("count > 1")
-        _each_once(payloads, repeated).write.parquet(f"{path}/payloads.parquet", compression="zstd")
-        return archive
+    def create(cls, headers: DataFrame, payloads: DataFrame, path: str, **reports: DataFrame) -> Archive:
+        """Write an archive at the new ``path``, where it appears whole or not at all.
+
+        ``payloads`` has the ``payload`` of every header row. ``reports`` become further tables, under their names.
+        """
+        spark = headers.sparkSession
+        with FileSystem(spark, path).new_folder(path) as staged:
+            for name, rows in {"headers": headers, **reports}.items():
+                rows.write.parquet(f"{staged}/{name}.parquet", compression="zstd")
+            repeated = cls(spark, staged).headers().groupBy("address").count().where("count > 1")
+            _each_once(payloads, repeated).write.parquet(f"{staged}/payloads.parquet", compression="zstd")
+        return cls(spark, path)
 
     def headers(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/headers.parquet")

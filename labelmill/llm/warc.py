@@ -51,18 +51,17 @@ def archive_pages(
 def archive_records(records: DataFrame, path: str) -> Archive:
     """Write a new archive at ``path`` from whole records of any type, as ``warc_files.read_warc_files`` gives them.
 
-    ``file`` and ``position`` are kept beside each header. Rows without a ``record`` are left out.
+    ``file`` and ``position`` are kept beside each header. Rows without a ``record`` are listed, with their
+    ``error``, in a third table of the archive named ``damage``.
     """
-    parts = split_records(records.select("file", "position", "record").where("record IS NOT NULL"))
-    headers = parts.select(
-        F.xxhash64("file", "position").alias("id"),
-        "file",
-        "position",
-        "header",
-        payload_address("payload").alias("address"),
-        F.lit(True).alias("has_payload"),
+    parts = split_records(records.select("file", "position", "error", "record"))
+    outlines = scratch_table(parts.withColumn("address", payload_address("payload")).drop("payload"), "records")
+    headers = outlines.where("header IS NOT NULL").selectExpr(
+        "xxhash64(file, position) AS id", "file", "position", "header", "address", "true AS has_payload"
     )
-    return Archive.create(headers, parts.select("payload"), path)
+    payloads = split_records(records.select("record").dropna()).select("payload")
+    damage = outlines.where("header IS NULL").select("file", "position", "error")
+    return Archive.create(headers, payloads, path, damage=damage)
 
 
 def split_records(records: DataFrame) -> DataFrame:

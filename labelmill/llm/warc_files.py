@@ -6,6 +6,7 @@ import gzip
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from typing import BinaryIO
 
@@ -29,24 +30,14 @@ _MAX_HEAD_BYTES = 1 << 20
 def write_warc_files(records: DataFrame, folder: str) -> int:
     """Write every ``record`` into the new ``folder``, and return their number. Null records are left out.
 
-    Each partition that has records becomes one ``.warc.gz`` file, with a gzip member per record. A file
-    appears whole or not at all, and a task that is run again replaces only its own.
+    Each partition that has records becomes one ``.warc.gz`` file, with a gzip member per record. The folder
+    appears whole or not at all, and a task that is run again replaces only its own file.
     """
     store = FileSystem(records.sparkSession, folder)
-    if store.exists(folder):
-        raise FileExistsError(f"{folder} is already taken")
-    uri = store.uri(folder)
-
-    def write_batches(batches: Batches) -> Batches:
-        if (first := next(batches, None)) is None:
-            return
-        with TaskFolder(uri).writing(f"part-{TaskContext.get().partitionId():05d}.warc.gz") as file:
-            for batch in chain([first], batches):
-                file.write(b"".join(gzip.compress(record, 6, mtime=0) for record in batch["record"].to_pylist()))
-                yield pa.record_batch({"written": [len(batch)]})
-
-    counts = map_batches(records.select("record").dropna(), write_batches, "written bigint")
-    return counts.agg(F.sum("written")).first()[0] or 0
+    with store.new_folder(folder) as staged:
+        write = partial(_write_file, folder_uri=store.uri(staged))
+        counts = map_batches(records.select("record").dropna(), write, "written bigint")
+        return counts.agg(F.sum("written")).first()[0] or 0
 
 
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +65,15 @@ def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(names.repartition(shuffle_partitions(names)), read_batches, from_arrow_schema(_RECORDS))
 
 
+def _write_file(batches: Batches, folder_uri: str) -> Batches:
+    if (first := next(batches, None)) is None:
+        return
+    with TaskFolder(folder_uri).writing(f"part-{TaskContext.get().partitionId():05d}.warc.gz") as file:
+        for batch in chain([first], batches):
+            file.write(b"".join(gzip.compress(record, 6, mtime=0) for record in batch["record"].to_pylist()))
+            yield pa.record_batch({"written": [len(batch)]})
+
+
 def _records_in(content: BinaryIO) -> Iterator[tuple[bytes | None, str | None]]:
     try:
         while record := _next_record(content):

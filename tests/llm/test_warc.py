@@ -12,6 +12,7 @@ from labelmill.llm import queries, queries_sql
 from labelmill.llm.warc import archive_pages, archive_records, describe_captures
 from labelmill.llm.warc_files import read_warc_files, write_warc_files
 from labelmill.session import small_frame
+from labelmill.sources.stores import Folder
 from tests.helpers import assert_same_rows, lookup, rows_of, without
 from tests.llm.helpers import LONG_TEXT, corpus_sql, with_clashing_columns
 
@@ -91,6 +92,21 @@ def test_damaged_files_are_read_as_far_as_they_go(spark, tmp_path):
     outcomes = sorted((row.position, row.record, row.error is None) for row in found)
     assert outcomes == [(0, whole, True)] * 3 + [(1, None, False)] * 3
 
+    archive = archive_records(read_warc_files(spark, str(tmp_path)), str(tmp_path / "archive"))
+    assert [row.record for row in archive.records().collect()] == [whole] * 3
+    damage = Folder(spark, archive.path).read("damage")
+    assert lookup(damage, "file", "position") == {"cut.warc": 1, "cut.warc.gz": 1, "noise.warc": 1}
+
+
+def test_a_failed_export_leaves_no_folder_and_can_be_run_again(spark, tmp_path):
+    records, folder = spark.range(0, 4, 1, 4).selectExpr("id", "binary(string(id)) AS record"), tmp_path / "out"
+    with pytest.raises(Exception, match="stopped"):
+        write_warc_files(records.selectExpr("if(id < 3, record, raise_error('stopped')) AS record"), str(folder))
+    assert not folder.exists()
+    assert write_warc_files(records, f"{folder}/") == len(list(folder.iterdir())) == 4
+    with pytest.raises(FileExistsError):
+        write_warc_files(records, str(folder))
+
 
 def test_a_damaged_payload_fails_the_job(spark, tmp_path):
     sound = archive_pages(small_frame(spark, [(1, "u", "sound")], PAGES), str(tmp_path / "sound"))
@@ -105,6 +121,7 @@ def test_different_payloads_are_never_merged_under_one_address(spark, tmp_path,
     payloads = small_frame(spark, [(b"one",), (b"other",)], "payload binary")
     with pytest.raises(Exception, match="share an address"):
         archives.Archive.create(payloads.select(F.lit(b"o").alias("address")), payloads, str(tmp_path / "archive"))
+    assert not (tmp_path / "archive").exists()
 
 
 def test_odd_rows_and_clashing_columns(spark, tmp_path):
