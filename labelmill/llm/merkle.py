@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from labelmill.llm.batches import limit_batch_size
-from labelmill.llm.documents import decodable
+from labelmill.llm.documents import decodable, one_row_per_id
+from labelmill.operators.grouping import flag_likely_members
+from labelmill.operators.relational import differing_keys
+from labelmill.session import scratch_table
 
 _PARAGRAPH = re.compile(r"[^\n]*\n+|.+", re.DOTALL)
 _SENTENCE = re.compile(r"[^.!?。]*[.!?。]+\s*|.+", re.DOTALL)
@@ -48,6 +51,28 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 
 
+def changed_documents(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The documents that differ between two stored results of ``fingerprint_documents``; no text is needed.
+
+    Returns ``doc_id``, ``change`` (``new``, ``gone`` or ``edited``) and the fields of ``compare_trees``, which are null
+    unless the document was edited. Roots are compared first, so hardly any trees of unchanged documents are shuffled.
+
+    Rows without an id are left out, and of those that share one, the greatest fingerprint counts. Against an
+    empty table, every document is new or gone.
+    """
+    columns = F.col("doc_id").cast("long"), "fingerprint", "tree"
+    old, new = (one_row_per_id(side.select(*columns), content="fingerprint") for side in (old, new))
+    changed = scratch_table(differing_keys(old.drop("tree"), new.drop("tree"), "doc_id"), "changed")
+
+    def trees(side: DataFrame, name: str) -> DataFrame:
+        flagged = flag_likely_members(side, changed, ["doc_id"], "may_differ")
+        return flagged.where("may_differ").select("doc_id", F.col("tree").alias(name))
+
+    paired = trees(old, "old").join(trees(new, "new"), "doc_id", "full").where("NOT old.root <=> new.root")
+    change = F.expr("CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'gone' ELSE 'edited' END AS change")
+    return paired.withColumn("edit", compare_trees("old", "new")).select("doc_id", change, "edit.*")
+
+
 def merkle_tree(text: Column | str) -> Column:
     """The tree of a text: its ``root`` (SHA-256 in hex), ``n_chars``, and its ``levels`` packed from the top down."""
     limit_batch_size(SparkSession.active())

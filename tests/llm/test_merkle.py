@@ -6,9 +6,9 @@ from collections import Counter
 import pytest
 
 from labelmill.llm import merkle
-from labelmill.llm.merkle import compare_trees, fingerprint_documents, merkle_tree
+from labelmill.llm.merkle import changed_documents, compare_trees, fingerprint_documents, merkle_tree
 from labelmill.llm.queries import read_table
-from labelmill.session import small_frame
+from labelmill.session import scratch_table, small_frame
 from tests.helpers import lookup, stored_rows
 from tests.llm.helpers import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
 
@@ -58,6 +58,19 @@ def test_likeness_is_the_share_of_text_in_common_sentences(spark):
         assert row.likeness == pytest.approx(2 * len(shared) / len("".join(old + new)))
 
 
+def test_two_versions_of_a_corpus_are_compared_by_their_fingerprints_alone(spark):
+    before = [*ODD_ROWS, (10, "Stays. Goes."), (11, "Withdrawn."), (12, None), (13, None)]
+    after = [*ODD_ROWS, (10, "Stays. Comes!"), (12, ""), (13, "Filled."), (14, "Fresh."), (None, "No id.")]
+    old, new = (scratch_table(fingerprint_documents(documents(spark, rows)), "trees") for rows in (before, after))
+    assert sorted(changed_documents(old, new.selectExpr("*", "0 AS change", "0 AS old")).collect()) == [
+        (10, "edited", pytest.approx(14 / 25), [(7, 12)], [(7, 13)]),
+        (11, "gone", None, None, None),
+        (13, "edited", 0, [], [(0, 7)]),
+        (14, "new", None, None, None),
+    ]
+    assert [row.change for row in changed_documents(old, new.limit(0)).collect()] == ["gone"] * 11
+
+
 def test_null_counts_as_empty(spark):
     assert [row.likeness for row in compared(spark, [(None, ""), (None, "text"), ("text", "text")])] == [1, 0, 1]
 
