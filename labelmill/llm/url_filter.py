@@ -16,6 +16,7 @@ from labelmill.llm.documents import ascii_lower, evaluated_once, or_empty
 ALLOW, BLOCK = "allow", "block"
 NGRAM_SIZES = (3, 4, 5)
 FEATURE_BUCKETS = 1 << 16
+BLOCK_THRESHOLD = 0.5
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # The log-odds of a model that has seen only one verdict.
@@ -34,6 +35,12 @@ class UrlRule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}, not {self.verdict!r}")
 
+    @classmethod
+    def named(cls, verdict: str, name: str) -> UrlRule:
+        """The rule for a name such as ``example.com/en/``, or ``example.com`` for all its paths."""
+        host, _, path = name.partition("/")
+        return cls(verdict, host.encode().lower().decode(), f"/{path}")
+
     @property
     def name(self) -> str:
         return self.host + self.path
@@ -96,7 +103,9 @@ def train_url_model(labelled: DataFrame, buckets: int = FEATURE_BUCKETS, l2_pena
     return UrlModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = BLOCK_THRESHOLD
+) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` of every row (``page_id``, ``url``).
 
     The fitting rule with the longest name decides, and at equal length one that blocks. Without any,
@@ -105,6 +114,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
     A null URL, or one without ``://``, has an empty host and path and is left to the model. URLs of any length
     count whole. Each row is judged on its own, also if it is repeated or has no id. No pages give no rows.
     """
+    return _judged(pages, F.col("page_id"), rules, model, threshold).withColumnRenamed("page", "page_id")
+
+
+def drop_blocked(
+    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = BLOCK_THRESHOLD
+) -> DataFrame:
+    """The rows that ``judge_urls`` allows, unchanged."""
+    return _judged(pages, F.struct("*"), rules, model, threshold).where(F.col("verdict") == ALLOW).select("page.*")
+
+
+def _judged(pages: DataFrame, page: Column, rules: Sequence[UrlRule], model: UrlModel, threshold: float) -> DataFrame:
+    """The verdict on every row, behind what ``page`` keeps of it."""
     found_host, found_path = host_and_path("url")
     host, path = F.col("host"), F.col("path")
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
@@ -112,10 +133,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
         *(F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict])) for rule in ranked),
         F.lit(None).cast("array<string>"),
     )
-    parsed = pages.select("page_id", found_host.alias("host"), found_path.alias("path"))
+    parsed = pages.select(page.alias("page"), found_host.alias("host"), found_path.alias("path"))
     scored = parsed.withColumns({"fitting": fitting, "block_score": model.block_score(host, path)})
     name, verdict = F.col("fitting")[0], F.col("fitting")[1]
     by_model = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     return scored.select(
-        "page_id", "host", "path", name.alias("rule"), F.coalesce(verdict, by_model).alias("verdict"), "block_score"
+        "page", "host", "path", name.alias("rule"), F.coalesce(verdict, by_model).alias("verdict"), "block_score"
     )

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from labelmill.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls, train_url_model
+from labelmill.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, drop_blocked, judge_urls, train_url_model
 from labelmill.session import small_frame
 from tests.helpers import lookup
 from tests.llm.helpers import plan_of, with_clashing_columns
@@ -73,5 +73,12 @@ def test_odd_rows_and_clashing_columns(spark):
     ]
 
 
+def test_only_blocked_pages_are_dropped(spark):
+    rows = [(None, "http://a.com/"), (1, "http://a.com/en/1"), (2, None), (3, "http://b.com/x"), (3, "http://b.com/x")]
+    pages = with_clashing_columns(small_frame(spark, rows, PAGES))
+    kept = drop_blocked(pages, [UrlRule.named(ALLOW, "com"), UrlRule.named(BLOCK, "A.com/en/")], BLOCKS_EVERYTHING)
+    assert kept.columns == pages.columns and [row.page_id for row in kept.collect()] == [None, 3, 3]
+
+
 def test_no_pages(spark):
     assert judge_urls(small_frame(spark, [], PAGES), RULES, BLOCKS_EVERYTHING).isEmpty()
