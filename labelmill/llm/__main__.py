@@ -1,39 +1,6 @@
-"""Runs one ready-made corpus query: ``python -m labelmill.llm QUERY TABLES OUTPUT``."""
-
-from __future__ import annotations
-
-import argparse
-from collections.abc import Sequence
-
-from pyspark.sql import SparkSession
-
-from labelmill.llm import queries
-from labelmill.session import build_session
-from labelmill.sources.stores import open_store
-
-_QUERIES = (
-    queries.exact_duplicates,
-    queries.near_duplicates,
-    queries.repeated_lines,
-    queries.document_languages,
-    queries.source_mix,
-    queries.packed_sequences,
-    queries.archived_pages,
-)
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser("python -m labelmill.llm", description="Spark jobs for training corpora.")
-    commands = parser.add_subparsers(required=True, metavar="query")
-    for query in _QUERIES:
-        command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
-        command.set_defaults(query=query)
-        command.add_argument("tables", help="a folder that holds documents.parquet or pages.parquet")
-        command.add_argument("output", help="where to create the result: a folder or catalog:<database>")
-    parsed = parser.parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session("labelmill-corpus")
-    open_store(spark, parsed.output).create(parsed.query.__name__, parsed.query(spark, parsed.tables))
+"""Runs a corpus job: ``python -m labelmill.llm <job> ...``."""
 
+from labelmill.llm.cli import main
 
 if __name__ == "__main__":
     main()

@@ -1,11 +1,94 @@
-"""Running a corpus query from the command line."""
+"""Running corpus jobs from the command line. Texts, chat turns and addresses are made up for the tests."""
+
+import gzip
+
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
 
 from labelmill.llm import queries_sql
-from labelmill.llm.__main__ import main
-from tests.helpers import assert_same_rows
-from tests.llm.helpers import corpus_sql
+from labelmill.llm.cli import main
+from labelmill.llm.tokens import TOKEN_TYPE
+from labelmill.llm.warc import describe_captures
+from labelmill.llm.warc_files import read_warc_files
+from labelmill.session import small_frame
+from labelmill.sources.stores import Folder
+from tests.helpers import assert_same_rows, lookup, without
+from tests.llm.helpers import corpus_sql, documents, prose
+
+
+def run(job: str, source: Folder, *arguments: str) -> Folder:
+    """Run a job on a folder, and return the new folder that it wrote."""
+    target = source.subfolder(job)
+    main([job, source.root, target.root, *arguments])
+    return target
 
 
 def test_a_result_is_stored_under_the_name_of_its_query(spark, tiny_tables, output):
-    main(["exact_duplicates", tiny_tables, output.root])
+    main(["query", "exact_duplicates", tiny_tables, output.root])
     assert_same_rows(output.read("exact_duplicates"), corpus_sql(tiny_tables, queries_sql.EQUAL_TEXT_GROUPS))
+
+
+def test_chained_jobs_lead_from_documents_to_sequences(spark, output, tokenizer_file):
+    one, two, other = (prose(seed, 60).replace("\n", " ") for seed in range(3))
+    texts = [f"{one}\nA SHARED FOOTER", f"{one}\na shared footer", f"{two}\na shared footer", two.replace(" ", "  ")]
+    rows = [(doc_id, text, "aa", "books") for doc_id, text in enumerate(texts)] + [(4, other, "aa", "spam")]
+    output.create("documents", documents(spark, rows))
+
+    cleaned = run("drop-near-copies", run("drop-repeated-lines", run("drop-copies", output)))
+    assert lookup(cleaned.read("documents"), "doc_id", "text") == {1: texts[1], 2: two, 4: other}
+    mixed = run("mix", cleaned, "books=1", "--budget", "2")
+    (sequence,) = run("pack", mixed, tokenizer_file, "7").read("sequences").collect()
+    encoded = Tokenizer.from_file(tokenizer_file).encode_batch([texts[1], two], add_special_tokens=False)
+    expected = [token for doc_id in sequence.doc_ids for token in [*encoded[doc_id - 1].ids, 7]]
+    assert sorted(sequence.doc_ids) == [1, 1, 2, 2]
+    assert np.frombuffer(sequence.token_ids, TOKEN_TYPE).tolist() == expected
+    with pytest.raises(SystemExit, match="already holds documents"):
+        run("drop-copies", output)
+
+
+def test_a_saved_language_identifier_filters_other_documents(spark, output):
+    labelled, model = output.subfolder("labelled"), f"{output.root}/model"
+    rows = [(n, prose(n, 40, letters), letters) for n in range(100) for letters in ("abcdef", "uvwxyz")]
+    labelled.create("documents", documents(spark, rows))
+    main(["learn-languages", labelled.root, model, "--max-passages", "3000"])
+    output.create("documents", documents(spark, enumerate([prose(900, 40, "uvwxyz"), prose(901, 40, "αβγ"), "42"])))
+    assert [row.doc_id for row in run("keep-languages", output, model).read("documents").collect()] == [0]
+
+
+def test_chats_are_masked_for_the_named_roles(spark, output):
+    turns = [(1, 0, "user", "Hello"), (1, 1, "bot", "Good day")]
+    output.create("conversations", small_frame(spark, turns, "conv_id long, turn long, role string, text string"))
+    (formatted,) = run("format-chats", output, "--roles", "bot").read("chats").collect()
+    assert [formatted.text[start:end] for start, end in formatted.loss_spans] == ["Good day"]
+
+
+def test_changes_are_found_between_stored_fingerprints(spark, output):
+    versions = []
+    for name, texts in {"old": ["Same.", "Before."], "new": ["Same.", "After.", "More."]}.items():
+        output.subfolder(name).create("documents", documents(spark, enumerate(texts)))
+        versions.append(run("fingerprint", output.subfolder(name)).root)
+    main(["find-changes", *versions, output.root])
+    assert lookup(output.read("changes"), "doc_id", "change") == {1: "edited", 2: "new"}
+
+
+def test_pages_are_filtered_by_rules_and_labels(spark, output):
+    urls = ["http://casino.example/", "http://casino.example/help/", "http://museum.example/", "http://museum.test/"]
+    output.create("pages", small_frame(spark, enumerate(urls), "page_id long, url string"))
+    labelled = [(urls[0], True), (urls[2], False)]
+    output.create("labelled_urls", small_frame(spark, labelled, "url string, blocked boolean"))
+    kept = run("filter-urls", output, "--allow", "casino.example/help/", "--block", "test").read("pages")
+    assert sorted(row.page_id for row in kept.collect()) == [1, 2]
+
+
+def test_pages_travel_through_warc_files_and_a_second_archive_unchanged(spark, tiny_tables, tmp_path):
+    main(["archive-pages", tiny_tables, f"{tmp_path}/first"])
+    main(["export-warc", f"{tmp_path}/first", f"{tmp_path}/sent"])
+    main(["import-warc", f"{tmp_path}/sent", f"{tmp_path}/second"])
+    main(["export-warc", f"{tmp_path}/second", f"{tmp_path}/returned"])
+    sent, returned = (
+        [gzip.decompress(file.read_bytes()) for file in (tmp_path / name).iterdir()] for name in ("sent", "returned")
+    )
+    assert all(content in b"".join(returned) for content in sent)
+    captures = describe_captures(read_warc_files(spark, f"{tmp_path}/returned"))
+    assert_same_rows(without(captures, "url"), corpus_sql(tiny_tables, queries_sql.PAGE_CAPTURES))
