@@ -73,6 +73,12 @@ def test_a_sieve_flags_every_member_however_full_it_is(spark, address_bits):
     assert len(found) > 4000 if address_bits == 0 else len(found) < 505
 
 
+def test_a_sieve_leaves_columns_alone_that_are_named_like_its_own(spark):
+    rows = spark.range(2).selectExpr("id", "'a' AS _word", "'b' AS _word_", "'c' AS _BITS")
+    flagged = flag_likely_members(rows, spark.range(1), ["id"], "likely")
+    assert sorted(flagged.collect()) == [(0, "a", "b", "c", True), (1, "a", "b", "c", False)]
+
+
 def test_a_small_side_stays_broadcast_when_adaptive_execution_plans_again(spark, skewed):
     lookup = skewed.groupBy("key").agg(F.max("n").alias("last"))
     with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}):
