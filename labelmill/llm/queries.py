@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.llm import exact_dedup, language, line_dedup, mixing, packing, simhash, tokens, warc
+from labelmill.llm.collocations import mine_collocations
+from labelmill.llm.decontamination import BenchmarkIndex, find_leaks
 from labelmill.llm.documents import one_row_per_id, or_empty
 from labelmill.operators.partitioning import spread
 from labelmill.session import scratch_path
@@ -66,6 +68,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many of its words lie in passages of the benchmark, and a digest of the leaked items."""
+    leaks = find_leaks(read_table(spark, folder, "documents"), BenchmarkIndex(read_table(spark, folder, "benchmark")))
+    items = "bigint(size(item_ids)) AS n_items", "sha2(array_join(item_ids, ','), 256) AS items_sha256"
+    return leaks.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """For every language, the 2,000 phrases of two or three words that hold together best."""
+    return mine_collocations(read_table(spark, folder, "documents"))
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, keep_ids: bool = True) -> DataFrame:
     """Tokenise and pack ``docs`` into sequences of ``SEQUENCE_TOKENS``; one row per piece, with ``ids_crc32``.
 
