@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,29 +19,36 @@ from labelmill.session import small_frame
 UNDETERMINED = "und"
 
 _VERDICT = "lang_pred string, score double, rejected boolean"
-_SAVED_MODEL = """languages array<string>, dimensions int, embeddings binary, softmax binary,
-                  temperature double, min_score double"""
+_SAVED_MODEL = """languages array<string>, dimensions int, embeddings binary, softmax binary, seen binary,
+                  temperature double, min_score double, min_familiarity double"""
 _LONGEST_SUBWORD = 4
 _HASH_FACTOR = np.uint32(0x9E3779B1)
-# A long text is embedded in stretches of this many characters.
-_STRETCH_CHARS = 1 << 16
+# Which subwords were seen in training is kept for this many more bits of their hashes than buckets have.
+_FINER_BITS = 5
+# A long text is read in stretches of about this size, each ending where a word does.
+_STRETCH = re.compile(r".{1,65536}[A-Za-z\x80-\U0010FFFF]*", re.DOTALL)
+_SUBWORDS_PER_STEP = 1 << 18
 # Training passages have these lengths. The short ones teach the model, and its calibration, the hard cases.
 _PASSAGE_CHARS = (12, 24, 48, 96, 192)
-_MAX_PASSAGES_PER_DOCUMENT = 16
+# Runs without a letter that could fill the shortest passage are taken out before passages are drawn.
+_LETTERLESS_RUN = r"\P{L}{8,}+"
 _CALIBRATING_ONE_IN = 5
 # A subword has only a small share in an average, so its embedding needs far larger steps than the softmax.
 _EMBEDDING_RATE, _SOFTMAX_RATE = 4.0, 0.02
 _TEMPERATURES = np.geomspace(0.25, 8, 41)
 _EVEN_ODDS = 0.5
+# Single letters are a quarter of a text's subwords, so below this share even its letters are largely unknown.
+_UNKNOWN_SCRIPT = 0.125
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """``max_passages`` bounds the sample that is learned from, which the languages share equally.
 
-    ``false_rejections`` is the share of rightly identified passages that the model may reject. Whole
-    documents in one language are clearer than passages, so far fewer of them are. Beyond that, the model
-    rejects an answer that is more likely wrong than right. With too few passages to tell, it rejects none.
+    ``false_rejections`` is the share of rightly identified passages that calibration lets the model reject: half for a
+    low score, and half for a low *familiarity*, the share of their subwords seen in training. Whole documents in one
+    language are clearer than passages, so far fewer of them are rejected. However few the passages or languages, the
+    model also rejects a score below 0.5 and a familiarity below 0.125.
     """
 
     max_passages: int = 20_000
@@ -58,16 +66,22 @@ class LanguageModel:
     languages: tuple[str, ...]
     embeddings: np.ndarray
     softmax: np.ndarray
+    seen: np.ndarray
     temperature: float = 1.0
-    min_score: float = 0.0
-
-    def logits(self, text: str) -> np.ndarray:
-        total, count = np.zeros(self.embeddings.shape[1]), 0
-        for start in range(0, len(text), _STRETCH_CHARS):
-            buckets = subword_buckets(text[start : start + _STRETCH_CHARS], len(self.embeddings))
-            total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
-            count += len(buckets)
-        return total / max(count, 1) @ self.softmax
+    min_score: float = _EVEN_ODDS
+    min_familiarity: float = _UNKNOWN_SCRIPT
+
+    def weigh(self, text: str) -> tuple[np.ndarray, float]:
+        """The logits of the languages, and the familiarity of the text."""
+        total, n_seen, count = np.zeros(self.embeddings.shape[1]), 0, 0
+        for stretch in _STRETCH.finditer(text):
+            finer = subword_buckets(stretch[0], len(self.embeddings) << _FINER_BITS)
+            for start in range(0, len(finer), _SUBWORDS_PER_STEP):
+                buckets, bits = _buckets_and_bits(finer[start : start + _SUBWORDS_PER_STEP])
+                total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
+                n_seen += np.count_nonzero(self.seen.take(buckets) & bits)
+            count += len(finer)
+        return total / max(count, 1) @ self.softmax, n_seen / max(count, 1)
 
     def judge(self, text: str) -> tuple[str, float, bool]:
         """The likeliest language, its calibrated probability, and whether the text is rejected."""
@@ -75,14 +89,17 @@ class LanguageModel:
             return UNDETERMINED, 0.0, True
         if not self.languages:
             return UNDETERMINED, 0.0, False
-        chances = _probabilities(self.logits(text) / self.temperature)
+        logits, familiarity = self.weigh(text)
+        chances = _probabilities(logits / self.temperature)
         best = chances.argmax()
-        return self.languages[best], float(chances[best]), bool(chances[best] < self.min_score)
+        is_rejected = chances[best] < self.min_score or familiarity < self.min_familiarity
+        return self.languages[best], float(chances[best]), bool(is_rejected)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new Parquet table of one row."""
-        weights = (matrix.astype("<f4").tobytes() for matrix in (self.embeddings, self.softmax))
-        row = (self.languages, len(self.softmax), *weights, self.temperature, self.min_score)
+        arrays = self.embeddings.astype("<f4"), self.softmax.astype("<f4"), self.seen.astype("<u4")
+        limits = self.temperature, self.min_score, self.min_familiarity
+        row = (self.languages, len(self.softmax), *(array.tobytes() for array in arrays), *limits)
         small_frame(spark, [row], _SAVED_MODEL).write.parquet(path)
 
     @classmethod
@@ -90,7 +107,8 @@ class LanguageModel:
         saved = spark.read.parquet(path).first()
         embeddings = np.frombuffer(saved.embeddings, "<f4").reshape(-1, saved.dimensions)
         softmax = np.frombuffer(saved.softmax, "<f4").reshape(saved.dimensions, len(saved.languages))
-        return cls(tuple(saved.languages), embeddings, softmax, saved.temperature, saved.min_score)
+        limits = saved.temperature, saved.min_score, saved.min_familiarity
+        return cls(tuple(saved.languages), embeddings, softmax, np.frombuffer(saved.seen, "<u4"), *limits)
 
 
 DEFAULT_TRAINING = TrainingSettings()
@@ -100,8 +118,9 @@ def train_language_model(labelled: DataFrame, settings: TrainingSettings = DEFAU
     """Fit a model to a bounded sample of passages, drawn from anywhere in ``labelled`` (``text``, ``lang``).
 
     Passages of four texts in five train it by stochastic gradient descent. The others set the temperature
-    that makes scores match accuracy, and the score below which a text is rejected. Rows with a null or without
-    a letter teach nothing, and copies of a text count once. With no usable row, the model knows no language.
+    that makes scores match accuracy, and the limits below which a text is rejected. Rows with a null or without
+    a letter teach nothing, and copies of a text count once. Every language of the other rows is learned, up to
+    ``max_passages`` languages; with no such row, the model knows none. Other columns are ignored.
     """
     sample = _sample_passages(labelled, settings)
     languages = tuple(sorted({lang for _, lang, _ in sample}))
@@ -116,12 +135,13 @@ def train_language_model(labelled: DataFrame, settings: TrainingSettings = DEFAU
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``rejected`` of every row (``doc_id``, ``text``), from its text alone.
 
-    A text is rejected if its score is below the model's calibrated minimum, as happens to unknown scripts
-    and even mixtures; ``lang_pred`` still names the likeliest language. Nothing is shuffled.
+    A text is rejected if its score is below the model's calibrated minimum, as with even mixtures, or its familiarity
+    is, as with languages that were never learned. ``lang_pred`` still names the likeliest one. Nothing is shuffled.
 
     A null text, or one without a letter, is ``und`` with score 0, and rejected. A model that knows no language
     calls all others ``und`` too, but has no grounds to reject them. Texts of any length count whole, and ties
-    go to the first language by name. Each row counts on its own, also if it is repeated or has no id.
+    go to the first language by name. Each row counts on its own, also if it is repeated or has no id. Other columns
+    are ignored, whatever their names. No documents give no rows.
     """
     return _with_verdicts(docs.select("doc_id", "text"), model).select("doc_id", "verdict.*")
 
@@ -161,46 +181,62 @@ def _with_verdicts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return wrapped(spread(docs, "doc_id")).withColumn("verdict", judge(decodable("doc.text")))
 
 
+def _buckets_and_bits(finer_buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each subword, and its bit within that bucket's word of ``seen``."""
+    return (finer_buckets >> _FINER_BITS).astype(np.intp), np.uint32(1) << (finer_buckets & (1 << _FINER_BITS) - 1)
+
+
 def _sample_passages(labelled: DataFrame, settings: TrainingSettings) -> list[tuple[str, str, bool]]:
-    """At most ``max_passages`` of (passage, language, held back). Every choice is a hash of the text."""
-    known = labelled.select("text", F.col("lang").cast("string")).where("lang IS NOT NULL")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(settings.max_passages)
-    per_text = [(lang, min(settings.max_passages / len(counts) / n, _MAX_PASSAGES_PER_DOCUMENT)) for lang, n in counts]
-    rates = small_frame(labelled.sparkSession, per_text, "lang string, rate double")
+    """At most ``max_passages`` of (passage, language, held back). Every choice is a hash of the text.
+
+    Each language has an *anchor*, its text with the lowest hash, whose first passage is always among them.
+    """
+    known = labelled.select("text", F.col("lang").cast("string")).dropna().where(F.col("text").rlike(r"\p{L}"))
+    hashed = known.withColumn("text_hash", F.xxhash64(F.lit(settings.seed), "text"))
+    counted = hashed.groupBy("lang").agg(F.count("*").alias("n"), F.min("text_hash"))
+    counts = counted.orderBy(F.desc("n"), "lang").take(settings.max_passages)
+    per_text = [(lang, settings.max_passages / len(counts) / n, anchor) for lang, n, anchor in counts]
+    rates = small_frame(labelled.sparkSession, per_text, "lang string, rate double, anchor bigint")
 
     def draw(purpose: str, choices: int | str, *more: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(purpose), "text_hash", *more), choices).cast("int")
 
-    hashed = known.dropna().withColumn("text_hash", F.xxhash64(F.lit(settings.seed), "text"))
-    n_passages = F.floor(F.col("rate") + F.pmod(F.xxhash64("text_hash"), 1 << 52) / (1 << 52))
+    is_anchor = F.col("text_hash") == F.col("anchor")
+    by_chance = F.floor(F.col("rate") + F.pmod(F.xxhash64("text_hash"), 1 << 52) / (1 << 52))
+    n_passages = F.greatest(by_chance, is_anchor.cast("long"))
     drawn = (
         hashed.join(F.broadcast(rates), "lang")
         .where(n_passages > 0)
+        .withColumn("text", F.regexp_replace(decodable("text"), _LETTERLESS_RUN, " "))
+        .withColumn("n_chars", F.char_length("text"))
         .withColumn("number", F.explode(F.sequence(F.lit(1), n_passages)))
         .withColumn("size", F.get(F.lit(list(_PASSAGE_CHARS)), draw("size", len(_PASSAGE_CHARS), "number")))
-        .withColumn("starts", F.greatest(F.char_length("text") - F.col("size") + 1, F.lit(1)))
+        .withColumn("starts", F.greatest(F.col("n_chars") - F.col("size") + 1, F.lit(1)))
     )
-    passages = drawn.select(
-        decodable(F.substring("text", draw("start", "starts", "number") + 1, F.col("size"))).alias("passage"),
+    columns = (
+        F.substring("text", draw("start", "starts", "number") + 1, F.col("size")).alias("passage"),
         "lang",
         (draw("use", _CALIBRATING_ONE_IN) == 0).alias("held_back"),
     )
-    usable = passages.distinct().where(F.col("passage").rlike(r"\p{L}"))
-    sample = usable.orderBy(F.xxhash64(*usable.columns)).limit(settings.max_passages).toArrow()
-    return list(zip(*sample.to_pydict().values(), strict=True))
+    passages = drawn.groupBy(*columns).agg(F.max(is_anchor & (F.col("number") == 1)).alias("is_certain"))
+    in_order = passages.orderBy(F.desc("is_certain"), F.xxhash64("passage", "lang", "held_back"))
+    sample = in_order.limit(settings.max_passages).drop("is_certain").toArrow()
+    return sorted(zip(*sample.to_pydict().values(), strict=True))
 
 
 def _descend(
     examples: Sequence[tuple[str, int]], n_languages: int, settings: TrainingSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Embeddings and softmax weights. Embeddings start at zero, so subwords never seen speak for no language."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Embeddings, softmax weights and ``seen``. Embeddings start at zero, so unseen subwords speak for no language."""
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32)
     softmax = random.standard_normal((settings.dimensions, n_languages), np.float32)
-    features = []
+    features, seen = [], np.zeros(len(embeddings), np.uint32)
     for passage, language in examples:
-        buckets, counts = np.unique(subword_buckets(passage, len(embeddings)), return_counts=True)
-        features.append((buckets.astype(np.intp), (counts / counts.sum()).astype(np.float32), language))
+        all_buckets, bits = _buckets_and_bits(subword_buckets(passage, len(embeddings) << _FINER_BITS))
+        np.bitwise_or.at(seen, all_buckets, bits)
+        buckets, counts = np.unique(all_buckets, return_counts=True)
+        features.append((buckets, (counts / counts.sum()).astype(np.float32), language))
 
     order = np.concatenate([random.permutation(len(features)) for _ in range(settings.epochs)])
     for example, pace in zip(order.tolist(), np.linspace(1, 0, len(order), endpoint=False).tolist(), strict=True):
@@ -211,23 +247,31 @@ def _descend(
         error[language] -= 1
         embeddings[buckets] = rows - shares[:, None] * (softmax @ error * (pace * _EMBEDDING_RATE))
         softmax -= average[:, None] * (error * (pace * _SOFTMAX_RATE))
-    return embeddings, softmax
+    return embeddings, softmax, seen
 
 
 def _calibrated(model: LanguageModel, examples: Sequence[tuple[str, int]], false_rejections: float) -> LanguageModel:
-    """Choose the temperature under which the held-back passages are likeliest, then the minimum score."""
-    logits = np.stack([model.logits(passage) for passage, _ in examples])
+    """Choose the temperature under which the held-back passages are likeliest, then the limits of rejection."""
+    logits, familiarities = map(np.array, zip(*(model.weigh(passage) for passage, _ in examples), strict=True))
     truth = np.array([language for _, language in examples])
 
     def chances_of_truth(temperature: float) -> np.ndarray:
         return _probabilities(logits / temperature)[np.arange(len(truth)), truth]
 
     temperature = max(_TEMPERATURES, key=lambda tried: np.log(chances_of_truth(tried) + 1e-12).sum())
-    right = np.sort(chances_of_truth(temperature)[logits.argmax(axis=1) == truth])
-    # A new passage scores below the k-th lowest of n others with a chance of k / (n + 1) at most.
-    rank = int(false_rejections * (len(right) + 1))
-    min_score = max(float(right[rank - 1]), _EVEN_ODDS) if rank else 0.0
-    return replace(model, temperature=float(temperature), min_score=min_score)
+    is_right = logits.argmax(axis=1) == truth
+
+    def lowest_usual(values: np.ndarray) -> float:
+        """A new passage falls below the k-th lowest of n others with a chance of k / (n + 1), and never below 0."""
+        ranked = np.append(0, np.sort(values[is_right]))
+        return float(np.interp(false_rejections / 2 * len(ranked), np.arange(len(ranked)), ranked))
+
+    return replace(
+        model,
+        temperature=float(temperature),
+        min_score=max(lowest_usual(chances_of_truth(temperature)), model.min_score),
+        min_familiarity=max(lowest_usual(familiarities), model.min_familiarity),
+    )
 
 
 def _probabilities(logits: np.ndarray) -> np.ndarray:

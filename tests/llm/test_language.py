@@ -1,5 +1,6 @@
 """Language identification. The small languages and their texts are made up for the tests."""
 
+import re
 import zlib
 
 import numpy as np
@@ -91,3 +92,45 @@ def test_texts_without_letters_and_no_documents(spark, model):
     found = identify_languages(documents(spark, enumerate([None, "", "12 ½ Ⅷ ²!", "漢"])), model)
     assert [row.lang_pred == "und" for row in sorted(found.collect())] == [True, True, True, False]
     assert identify_languages(documents(spark, []), train_language_model(documents(spark, []))).isEmpty()
+
+
+def test_verdicts_equal_a_plain_average_over_the_subwords_of_every_word(spark, model):
+    def bucket(subword: str) -> int:
+        value = (ord(subword[0]) + 1) * 0x9E3779B1 % 2**32
+        for letter in subword[1:]:
+            value = ((value ^ value >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+        return value >> 14
+
+    def verdict(text: str) -> tuple:
+        words = [f"\0{word}\0" for word in re.findall(r"[a-z\x80-\U0010FFFF]+", text.lower())]
+        grams = [word[n : n + size] for word in words for size in range(1, 5) for n in range(len(word) - size + 1)]
+        average = model.embeddings[[bucket(gram) for gram in grams if gram != "\0"]].mean(axis=0, dtype=float)
+        powers = np.exp(average @ model.softmax / model.temperature)
+        return model.languages[powers.argmax()], pytest.approx(powers.max() / powers.sum(), abs=1e-4)
+
+    texts = [prose(n, 1 + n % 5, "efghij").title() for n in range(40)] + [prose(7, 13_000, "efghij")]
+    found = sorted(identify_languages(documents(spark, enumerate(texts)), model).collect())
+    assert [(row.lang_pred, row.score) for row in found] == list(map(verdict, texts))
+
+
+@pytest.mark.parametrize("n_documents", [20, 2000])
+@pytest.mark.parametrize("n_languages", [1, 4])
+def test_unknown_scripts_are_rejected_however_little_was_learned(spark, n_documents, n_languages):
+    alphabets = [*ALPHABETS.values(), "opqrstuvwxyz"][:n_languages]
+    rows = [(n, prose(n, 40, alphabets[n % n_languages]), f"l{n % n_languages}") for n in range(n_documents)]
+    learned = train_language_model(documents(spark, rows), TrainingSettings(max_passages=2000))
+    assert all(learned.judge(prose(1, 100, script))[2] for script in ("абвгдежзиклм", "αβγδεζηθικλμ"))
+    assert not any(learned.judge(prose(-1, 100, letters))[2] for letters in alphabets)
+
+
+def test_a_model_of_one_language_rejects_others_in_the_same_script(spark, clean_tables):
+    learned = train_language_model(queries.read_table(spark, clean_tables, "documents").where("lang = 'en'"))
+    stored = [row for row in stored_rows(clean_tables, "documents") if row["n_chars"] > 300]
+    rejected = [[learned.judge(row["text"])[2] for row in stored if (row["lang"] == "en") == own] for own in (True, False)]
+    assert np.mean(rejected[0]) < 0.02 and np.mean(rejected[1]) > 0.9
+
+
+def test_a_language_is_learned_from_a_few_letters_among_many_digits(spark):
+    rows = [(n, "1234567890 " * 3000 + "two words", "en") for n in range(8)]
+    rows += [(n, str(n), "fr") for n in range(3000)] + [(0, "0" * 500 + "é", "fr")] + [(0, "Kopie", "de")] * 3000
+    assert train_language_model(documents(spark, rows), TrainingSettings(max_passages=30)).languages == ("de", "en", "fr")
