@@ -19,18 +19,19 @@ from labelmill.llm.batches import Batches, group_starts, map_batches, offsets_of
 from labelmill.llm.documents import decodable
 from labelmill.operators.grouping import flag_likely_members
 
-TURNS_PER_PART = 256
+# Digests are taken from parts of this many turns, so that no task holds a whole endless conversation.
+TURNS_PER_DIGESTED_PART = 256
 
-_PART_KEY = ("conv_id", "stretch", "overflow")
+_PART_KEY = ("conv_id", "part")
 _FORMATTED = (
-    "conv_id bigint, stretch bigint, overflow bigint, n_turns bigint, text string,"
-    " loss_spans array<struct<start: bigint, end: bigint>>"
+    "conv_id bigint, part bigint, n_turns bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
 )
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
     " formatted_chars bigint"
 )
-_LAST_STRETCH = 2**63 - 1
+# To find their positions, the turns of a conversation are sorted in stretches of this many turn numbers.
+_STRETCH = f"coalesce(turn DIV 256, {2**63 - 1})"
 # Scatter indices take eight times the room of the bytes they move, so they are made for this many at a time.
 _SCATTER_BYTES = 1 << 20
 _DIGESTS_PER_BATCH = 4096
@@ -81,30 +82,30 @@ def format_chats(
     turns: DataFrame,
     template: ChatTemplate = DEFAULT_TEMPLATE,
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = TURNS_PER_PART,
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``, the half-open ranges of code points
-    that hold the texts of ``trained_roles``. A conversation has a row for every ``turns_per_part`` turn
-    numbers, so an endless one is shared between tasks; its texts in the order of ``part`` make the whole.
+    that hold the texts of ``trained_roles``. Each conversation is one row, its part 0, whatever its turns are numbered.
+    Only with ``turns_per_part`` is it cut behind every so many turns, which shares an endless one between tasks;
+    its texts in the order of ``part`` then make the whole.
 
     A null role or text is empty, and texts of any length stay whole. Turns without a number come last,
     equal numbers are ordered by role and text, and a repeated row is a repeated turn. Rows without a
-    ``conv_id`` are left out. No turns give no rows.
+    ``conv_id`` are left out. Other columns are ignored, whatever their names. No turns give no rows.
     """
-    placed = turns.where("conv_id IS NOT NULL").select(
-        F.col("conv_id").cast("long"),
-        _stretch(turns_per_part).alias("stretch"),
-        "turn",
-        decodable("role").alias("role"),
-        decodable("text").alias("text"),
+    if turns_per_part is not None and turns_per_part < 1:
+        raise ValueError(f"a part needs at least one turn, not {turns_per_part}")
+    said = turns.where("conv_id IS NOT NULL").select(
+        F.col("conv_id").cast("long"), "turn", decodable("role").alias("role"), decodable("text").alias("text")
     )
     order = (F.asc_nulls_last("turn"), "role", "text")
-    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy(*order)) - 1
-    # Only repeated turn numbers can make a stretch overflow into further parts.
-    parted = placed.withColumn("overflow", F.floor(place / turns_per_part))
-    escaped = parted.sortWithinPartitions("conv_id", "stretch", *order).select(
+    if turns_per_part is None:
+        parted = said.withColumn("part", F.lit(0).cast("long"))
+    else:
+        parted = _with_positions(said, order).withColumn("part", F.expr(f"position DIV {turns_per_part}"))
+    escaped = parted.repartition(*_PART_KEY).sortWithinPartitions(*_PART_KEY, *order).select(
         *_PART_KEY,
         template.escape("role").alias("role"),
         template.escape("text").alias("text"),
@@ -114,8 +115,7 @@ def format_chats(
     def assemble_batches(batches: Batches) -> Batches:
         return (_assemble(batch, template) for batch in whole_groups(batches, _PART_KEY))
 
-    parts = map_batches(escaped, assemble_batches, _FORMATTED)
-    return parts.select("conv_id", F.struct("stretch", "overflow").alias("part"), "n_turns", "text", "loss_spans")
+    return map_batches(escaped, assemble_batches, _FORMATTED)
 
 
 def chat_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
@@ -128,18 +128,22 @@ def chat_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE
 
 
 def round_trip_digests(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """``chat_digests`` of ``format_chats``, where only conversations of several parts are shuffled a second time."""
+    """``chat_digests`` of ``format_chats``. Only very long conversations are cut into parts and shuffled again."""
     turns = turns.select("conv_id", "turn", "role", "text")
-    stretch = _stretch(TURNS_PER_PART)
-    has_parts = (F.min(stretch) < F.max(stretch)) | (F.count("*") > TURNS_PER_PART)
-    long = turns.groupBy("conv_id").agg(has_parts.alias("has_parts")).where("has_parts")
-    flagged = flag_likely_members(turns, long, ["conv_id"], "has_parts")
-    whole = _digests(format_chats(flagged.where("NOT has_parts"), template), template)
-    return whole.union(chat_digests(format_chats(flagged.where("has_parts"), template), template))
-
-
-def _stretch(turns_per_part: int) -> Column:
-    return F.expr(f"coalesce(turn DIV {turns_per_part}, {_LAST_STRETCH})")
+    long = turns.groupBy("conv_id").count().where(F.col("count") > TURNS_PER_DIGESTED_PART)
+    flagged = flag_likely_members(turns, long, ["conv_id"], "is_long")
+    whole = _digests(format_chats(flagged.where("NOT is_long"), template), template)
+    in_parts = format_chats(flagged.where("is_long"), template, turns_per_part=TURNS_PER_DIGESTED_PART)
+    return whole.union(chat_digests(in_parts, template))
+
+
+def _with_positions(turns: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add each turn's ``position`` from 0: its place in its stretch, behind all turns of the earlier stretches."""
+    stretched, key = turns.withColumn("stretch", F.expr(_STRETCH)), ["conv_id", "stretch"]
+    earlier = F.sum("count").over(Window.partitionBy("conv_id").orderBy("stretch")) - F.col("count")
+    offsets = stretched.groupBy(key).count().select(*key, earlier.alias("earlier"))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order)) - 1
+    return stretched.join(offsets, key).withColumn("position", F.col("earlier") + place)
 
 
 def _assemble(turns: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:

@@ -86,3 +86,12 @@ def test_no_turns(spark):
 def test_markers_that_escaping_cannot_protect_are_refused(end_turn):
     with pytest.raises(ValueError):
         ChatTemplate(end_turn=end_turn)
+
+
+def test_a_conversation_is_one_row_and_is_cut_only_on_request_and_by_position(spark):
+    numbers = {1: (255, 256), 2: (1000, 2000), 3: range(0, 70_000, 100)}
+    turns = small_frame(spark, [(c, n, "user", str(n)) for c, own in numbers.items() for n in own], TURNS)
+    whole, parts = sorted(format_chats(turns).collect()), sorted(format_chats(turns, turns_per_part=300).collect())
+    assert [row[:3] for row in whole] == [(1, 0, 2), (2, 0, 2), (3, 0, 700)]
+    assert [row[:3] for row in parts] == [(1, 0, 2), (2, 0, 2), (3, 0, 300), (3, 1, 300), (3, 2, 100)]
+    assert "".join(row.text for row in parts[2:]) == whole[2].text
