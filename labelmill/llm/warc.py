@@ -32,7 +32,7 @@ def archive_pages(
 
     A null html is an empty payload, and payloads of any size are kept whole. A null or empty URL becomes
     ``UNKNOWN_URL``, and whitespace in one is percent-encoded. Missing and repeated ids are settled by
-    ``one_row_per_id``. No pages give an empty archive.
+    ``one_row_per_id``. No pages give an empty archive. Other columns are ignored, whatever their names.
     """
     known = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html").select(
         F.col("page_id").cast("long").alias("id"),

@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 import gzip
-import re
-import zlib
-from collections.abc import Iterator
 from functools import partial
 from itertools import chain
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,14 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from labelmill.llm.batches import MAX_BATCH_BYTES, Batches, map_batches
+from labelmill.llm.warc_records import Damage, records_in
 from labelmill.operators.partitioning import shuffle_partitions
 from labelmill.sources.files import list_files
 from labelmill.sources.filesystem import FileSystem, TaskFolder
 
 _RECORDS = pa.schema({"file": pa.string(), "position": pa.int64(), "record": pa.binary(), "error": pa.string()})
-_CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d{1,9})[ \t]*\r\n", re.IGNORECASE)
-_BLANK_LINE = b"\r\n\r\n"
-_MAX_HEAD_BYTES = 1 << 20
 
 
 def write_warc_files(records: DataFrame, folder: str) -> int:
@@ -43,22 +37,22 @@ def write_warc_files(records: DataFrame, folder: str) -> int:
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file``, ``position`` (from 0) and the exact bytes of every ``record`` in the ``.warc`` and ``.warc.gz`` files.
 
-    Files are streamed, so only single records have to fit in memory. Where a file is damaged or cut off,
-    its last row has an ``error`` instead of a record.
+    Files are streamed, so only single records have to fit in memory, whatever their size. A stretch that is damaged
+    or cut off becomes one row with an ``error`` instead of a record, and reading goes on at the next sound record
+    or gzip member. Blank lines between records are passed over.
     """
     uri = FileSystem(spark, folder).uri(folder)
 
     def read_batches(batches: Batches) -> Batches:
         files, rows, held_bytes = TaskFolder(uri), [], 0
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
-            with files.open(name) as stored:
-                content = gzip.GzipFile(fileobj=stored) if name.endswith(".gz") else stored
-                for position, (record, error) in enumerate(_records_in(content)):
-                    rows.append({"file": name, "position": position, "record": record, "error": error})
-                    held_bytes += len(record or error)
-                    if held_bytes >= MAX_BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                        rows, held_bytes = [], 0
+            for position, found in enumerate(records_in(partial(files.open, name), name.endswith(".gz"))):
+                record, error = (None, found.reason) if isinstance(found, Damage) else (found, None)
+                rows.append({"file": name, "position": position, "record": record, "error": error})
+                held_bytes += len(record or error)
+                if held_bytes >= MAX_BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                    rows, held_bytes = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
     names = list_files(spark, folder).select("name").where(F.col("name").rlike(r"\.warc(\.gz)?$"))
@@ -72,28 +66,3 @@ def _write_file(batches: Batches, folder_uri: str) -> Batches:
         for batch in chain([first], batches):
             file.write(b"".join(gzip.compress(record, 6, mtime=0) for record in batch["record"].to_pylist()))
             yield pa.record_batch({"written": [len(batch)]})
-
-
-def _records_in(content: BinaryIO) -> Iterator[tuple[bytes | None, str | None]]:
-    try:
-        while record := _next_record(content):
-            yield record, None
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-        yield None, str(damage)
-
-
-def _next_record(content: BinaryIO) -> bytes:
-    """Empty at the end of the file."""
-    head = b""
-    while not head.endswith(_BLANK_LINE) and (line := content.readline(_MAX_HEAD_BYTES - len(head))):
-        head += line
-    if not head:
-        return head
-    length = _CONTENT_LENGTH.search(head)
-    if not (head.startswith(b"WARC/") and head.endswith(_BLANK_LINE) and length):
-        raise ValueError("no complete WARC header where a record should start")
-    expected = int(length[1]) + len(_BLANK_LINE)
-    rest = content.read(expected)
-    if len(rest) < expected or not rest.endswith(_BLANK_LINE):
-        raise ValueError("a record does not end where its length says")
-    return head + rest

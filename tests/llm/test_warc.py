@@ -2,13 +2,14 @@
 
 import gzip
 import hashlib
+import io
 from email.parser import BytesHeaderParser
 
 import pytest
 from pyspark.sql import functions as F
 
 from labelmill.llm import archive as archives
-from labelmill.llm import queries, queries_sql
+from labelmill.llm import queries, queries_sql, warc_records
 from labelmill.llm.warc import archive_pages, archive_records, describe_captures
 from labelmill.llm.warc_files import read_warc_files, write_warc_files
 from labelmill.session import small_frame
@@ -98,6 +99,31 @@ def test_damaged_files_are_read_as_far_as_they_go(spark, tmp_path):
     assert lookup(damage, "file", "position") == {"cut.warc": 1, "cut.warc.gz": 1, "noise.warc": 1}
 
 
+@pytest.mark.parametrize("chunk_bytes", [5, 1 << 14])
+@pytest.mark.parametrize("is_gzip", [False, True])
+def test_every_good_record_around_an_odd_stretch_is_read(monkeypatch, is_gzip, chunk_bytes):
+    monkeypatch.setattr(warc_records, "_CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(warc_records, "TRUSTED_RECORD_BYTES", 200)
+    good = [record(b"WARC-Type: resource", b"content %d" % number * number) for number in range(30)]
+
+    def stored(content: bytes) -> bytes:
+        return gzip.compress(content) if is_gzip else content
+
+    def between_good_records(odd: bytes) -> list:
+        content = b"".join([*map(stored, good[:2]), odd, *map(stored, good[2:])])
+        found = list(warc_records.records_in(lambda: io.BytesIO(content), is_gzip))
+        assert found[:2] + found[-28:] == good
+        return [each if isinstance(each, bytes) else "damage" for each in found[2:-28]]
+
+    padded = b"WARC/1.0\r\nContent-Length: 0000000000002\r\n\r\nok\r\n\r\n"
+    wordy = record(b"Note: " + b"x" * 100 * chunk_bytes, b"content")
+    assert between_good_records(stored(padded) + stored(b"\r\n") + stored(wordy)) == [padded, wordy]
+    too_long, too_short = (padded.replace(b"0000000000002", length) for length in (b"9" * 15, b"1"))
+    for broken in (too_long, too_short, b"WARC/1.0\r\nWARC-Type: cut off\r\n", b"noise" * 9):
+        assert between_good_records(stored(broken)) == ["damage"]
+    assert between_good_records(stored(good[9])[:-30]) == ["damage"]
+
+
 def test_a_failed_export_leaves_no_folder_and_can_be_run_again(spark, tmp_path):
     records, folder = spark.range(0, 4, 1, 4).selectExpr("id", "binary(string(id)) AS record"), tmp_path / "out"
     with pytest.raises(Exception, match="stopped"):
