@@ -3,6 +3,7 @@
 The root covers sections, and a section covers paragraphs. A paragraph is a line with the line breaks behind
 it, and is hashed from its sentences, so that an edit can be found within a long one. A section ends at a
 blank line, or behind a paragraph whose hash says so, so an inserted paragraph disturbs no other section.
+Likewise, a very long sentence is cut behind words whose hash says so, so text without punctuation has small leaves too.
 """
 
 from __future__ import annotations
@@ -10,16 +11,18 @@ from __future__ import annotations
 import hashlib
 import re
 import struct
+import zlib
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, pairwise, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructType
 
-from labelmill.llm.batches import limit_batch_size
+from labelmill.llm.batches import Batches, limit_batch_size, map_batches
 from labelmill.llm.documents import decodable, one_row_per_id
 from labelmill.operators.grouping import flag_likely_members
 from labelmill.operators.relational import differing_keys
@@ -28,6 +31,9 @@ from labelmill.session import scratch_table
 _PARAGRAPH = re.compile(r"[^\n]*\n+|.+", re.DOTALL)
 _SENTENCE = re.compile(r"[^.!?。]*[.!?。]+\s*|.+", re.DOTALL)
 _PARAGRAPHS_PER_SECTION = 8
+_LONGEST_LEAF, _WORDS_PER_CLAUSE = 256, 8
+# A word with the space behind it, or a short piece of a text that has no spaces.
+_WORD = re.compile(r"\S{1,24}\s*|\s+")
 # Leaves and inner nodes are hashed behind different marks, so that no text can pose as a branch.
 _LEAF, _BRANCH = b"\0", b"\1"
 
@@ -39,13 +45,17 @@ _Node = tuple[bytes, int, int]
 _TREE = pa.struct({"root": pa.string(), "n_chars": pa.int64(), "levels": pa.list_(pa.binary())})
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _COMPARISON = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
+_ALONG_RUNS = pa.schema(
+    dict.fromkeys(("fingerprint", "edited_fingerprint"), pa.string())
+    | dict.fromkeys(("near_edited", "near_next"), pa.float64())
+)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``fingerprint`` (the root) and ``tree`` of every row (``doc_id``, ``text``). Nothing is shuffled.
 
     A null text counts as empty, and texts of any length count whole. Each row counts on its own, also if it
-    is repeated or has no id. No documents give no rows.
+    is repeated or has no id. Other columns are ignored, whatever their names. No documents give no rows.
     """
     trees = docs.select("doc_id", merkle_tree("text").alias("tree"))
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
@@ -73,6 +83,35 @@ def changed_documents(old: DataFrame, new: DataFrame) -> DataFrame:
     return paired.withColumn("edit", compare_trees("old", "new")).select("doc_id", change, "edit.*")
 
 
+def compare_along_runs(runs: DataFrame) -> DataFrame:
+    """How like each document is to an edited version of it, and, as a yardstick for that, to the next document.
+
+    ``runs`` are ``neighbours.descending_runs``, still in their order, with the further text ``edited``. Both texts give
+    way to ``fingerprint``, ``edited_fingerprint`` and two likenesses as in ``compare_trees``, ``near_edited`` and
+    ``near_next``. Each tree is built once. A null version counts as empty; other columns pass through, unless they
+    have one of those four names.
+    """
+    kept = [field for field in runs.schema if field.name not in ("text", "edited", *_ALONG_RUNS.names)]
+
+    def compare_batches(batches: Batches) -> Batches:
+        last, last_tree = [], []
+        for batch in batches:
+            rows = pa.concat_batches([*last, batch])
+            trees = [*last_tree, *map(_tree, batch["text"].to_pylist())]
+            edited = (_tree(text or "") for text in rows["edited"].to_pylist())
+            found = [
+                (own["root"], version["root"], _compare(own, version)[0], _compare(own, following)[0])
+                for (own, following), version in zip(pairwise(trees), edited)
+            ]
+            passed = rows.select([field.name for field in kept])[:-1]
+            measures = pa.array(found, pa.struct(_ALONG_RUNS)).flatten()
+            compared = pa.record_batch([*passed.columns, *measures], [*passed.schema.names, *_ALONG_RUNS.names])
+            yield compared.filter(compared["doc_id"].is_valid())
+            last, last_tree = [rows[-1:]], trees[-1:]
+
+    return map_batches(runs, compare_batches, StructType([*kept, *from_arrow_schema(_ALONG_RUNS)]))
+
+
 def merkle_tree(text: Column | str) -> Column:
     """The tree of a text: its ``root`` (SHA-256 in hex), ``n_chars``, and its ``levels`` packed from the top down."""
     limit_batch_size(SparkSession.active())
@@ -100,9 +139,29 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
     return compare(old, new)
 
 
+def _tree(text: str) -> dict:
+    return dict(zip(_TREE.names, _build(text), strict=True))
+
+
+def _leaves(paragraph: str) -> list[str]:
+    sentences = _SENTENCE.findall(paragraph)
+    if max(map(len, sentences)) <= _LONGEST_LEAF:
+        return sentences
+    return [leaf for whole in sentences for leaf in (_clauses(whole) if len(whole) > _LONGEST_LEAF else [whole])]
+
+
+def _clauses(sentence: str) -> Iterator[str]:
+    start = end = 0
+    for word in _WORD.findall(sentence):
+        end += len(word)
+        if zlib.crc32(word.encode()) % _WORDS_PER_CLAUSE == 0 or end - start > _LONGEST_LEAF or end == len(sentence):
+            yield sentence[start:end]
+            start = end
+
+
 def _build(text: str) -> tuple[str, int, list[bytes]]:
     paragraphs = _PARAGRAPH.findall(text)
-    by_paragraph = [_SENTENCE.findall(paragraph) for paragraph in paragraphs]
+    by_paragraph = [_leaves(paragraph) for paragraph in paragraphs]
     sentences = [sentence for own in by_paragraph for sentence in own]
 
     char_bounds = [0, *accumulate(map(len, sentences))]

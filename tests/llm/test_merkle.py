@@ -1,16 +1,20 @@
 """Merkle fingerprints of documents. The texts and their edits are made up for the tests."""
 
+import hashlib
 import random
+import re
+import zlib
 from collections import Counter
 
 import pytest
 
 from labelmill.llm import merkle
-from labelmill.llm.merkle import changed_documents, compare_trees, fingerprint_documents, merkle_tree
+from labelmill.llm.merkle import changed_documents, compare_along_runs, compare_trees, fingerprint_documents, merkle_tree
+from labelmill.llm.neighbours import descending_runs
 from labelmill.llm.queries import read_table
 from labelmill.session import scratch_table, small_frame
-from tests.helpers import lookup, stored_rows
-from tests.llm.helpers import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
+from tests.helpers import lookup, settings, stored_rows
+from tests.llm.helpers import LONG_TEXT, ODD_ROWS, ODD_TEXTS, documents, largest_share, odd_documents, prose
 
 
 def compared(spark, pairs) -> list:
@@ -83,3 +87,59 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_no_documents(spark):
     assert fingerprint_documents(documents(spark, [])).isEmpty()
+
+
+def plain_root(text: str) -> str:
+    def cut(items, ends) -> list[list]:
+        runs = [[]]
+        for item in items:
+            runs[-1].append(item)
+            runs += [[]] * ends(runs[-1])
+        return [run for run in runs if run]
+
+    def branch(children) -> bytes:
+        return hashlib.sha256(b"\1" + b"".join(children)).digest()
+
+    def ends_clause(words: list[str]) -> bool:
+        return zlib.crc32(words[-1].encode()) % 8 == 0 or len("".join(words)) > 256
+
+    def of_paragraph(paragraph: str) -> bytes:
+        leaves = []
+        for sentence in re.findall(r"(?s)[^.!?。]*[.!?。]+\s*|.+", paragraph):
+            clauses = cut(re.findall(r"\S{1,24}\s*|\s+", sentence), ends_clause)
+            leaves += map("".join, clauses) if len(sentence) > 256 else [sentence]
+        return branch(hashlib.sha256(b"\0" + leaf.encode()).digest() for leaf in leaves)
+
+    paragraphs = [(own, of_paragraph(own)) for own in re.split(r"(?<=\n)(?=[^\n])", text) if own]
+    sections = cut(paragraphs, lambda run: run[-1][0].endswith("\n\n") or run[-1][1][-1] % 8 == 0)
+    return branch(branch(digest for _, digest in section) for section in sections).hex()
+
+
+def test_roots_equal_those_of_a_plainly_built_tree(spark, tiny_tables):
+    found = fingerprint_documents(read_table(spark, tiny_tables, "documents")).drop("tree")
+    expected = {row["doc_id"]: plain_root(row["text"]) for row in stored_rows(tiny_tables, "documents")}
+    assert lookup(found, "doc_id", "fingerprint") == expected
+
+
+def test_edits_are_located_in_texts_without_punctuation_or_spaces(spark):
+    bare = re.sub(r"[.,]\s", " ", prose(5, 600))
+    texts = [bare, "spam " * 600, bare.replace(" ", "")]
+    pairs = [(text, text[: len(text) * 2 // 3] + "x" * (len(text) // 3)) for text in texts] + [(bare, f"new {bare}")]
+    likenesses = [row.likeness for row in compared(spark, pairs)]
+    assert all(0.55 < likeness <= 2 / 3 + 0.001 for likeness in likenesses[:3]) and likenesses[3] > 0.9
+
+
+def test_documents_with_sparse_ids_meet_their_successors_in_even_runs(spark, as_if_large):
+    texts = {n**7 - 5000: f"{prose(n // 3, 20)}. Own part {n}." for n in range(300)}
+    runs = descending_runs(documents(spark, texts.items()))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = sorted(compare_along_runs(runs.selectExpr("*", "next_text AS edited")).collect())
+    in_order = list(texts.values())
+    pairs = list(zip(in_order, in_order[-1:] + in_order[:-1]))
+    assert [row.next_text for row in found] == [following for _, following in pairs] and largest_share(runs) < 0.25
+    assert [(row.near_edited, row.near_next) for row in found] == [(row.likeness,) * 2 for row in compared(spark, pairs)]
+
+
+def test_odd_rows_along_runs(spark):
+    found = compare_along_runs(descending_runs(odd_documents(spark)).selectExpr("doc_id", "text", "string(NULL) AS edited"))
+    assert lookup(found, "doc_id", "fingerprint") == {n: plain_root(text or "") for n, text in ODD_TEXTS.items()}
