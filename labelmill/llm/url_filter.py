@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.llm.documents import ascii_lower, evaluated_once, or_empty
+from labelmill.operators.partitioning import salted_join
+from labelmill.session import scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 NGRAM_SIZES = (3, 4, 5)
@@ -49,6 +51,10 @@ class UrlRule:
         return F.concat(F.lit("."), host).endswith(f".{self.host}") & path.startswith(self.path)
 
 
+# A few rules, which become expressions, or a table of any size with ``rule`` (as for ``UrlRule.named``) and ``verdict``.
+Rules = Sequence[UrlRule] | DataFrame
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Logistic regression on hashed character n-grams; its size is fixed by the number of buckets."""
@@ -103,40 +109,74 @@ def train_url_model(labelled: DataFrame, buckets: int = FEATURE_BUCKETS, l2_pena
     return UrlModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
-def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = BLOCK_THRESHOLD
-) -> DataFrame:
+def accuracy_on_unseen_hosts(labelled: DataFrame, folds: int = 4, threshold: float = BLOCK_THRESHOLD) -> float | None:
+    """The share of ``labelled`` URLs judged right by a model that saw no URL of their host; None without any URL."""
+    fold = F.pmod(F.xxhash64(host_and_path("url")[0]), folds).alias("fold")
+    examples = scratch_table(labelled.select("url", "blocked", fold).dropna().distinct(), "urls")
+    n_right = 0
+    for held_out in range(folds):
+        model = train_url_model(examples.where(F.col("fold") != held_out))
+        is_right = (model.block_score(*host_and_path("url")) > threshold) == F.col("blocked")
+        n_right += examples.where((F.col("fold") == held_out) & is_right).count()
+    return n_right / total if (total := examples.count()) else None
+
+
+def judge_urls(pages: DataFrame, rules: Rules, model: UrlModel, threshold: float = BLOCK_THRESHOLD) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` of every row (``page_id``, ``url``).
 
-    The fitting rule with the longest name decides, and at equal length one that blocks. Without any,
-    ``rule`` is null and the URL is blocked if its score exceeds ``threshold``. Nothing is shuffled.
+    The fitting rule with the longest name decides, and at equal length one that blocks. Without any, ``rule`` is null
+    and the URL is blocked if its score exceeds ``threshold``. A list of rules needs no shuffle. A table of them is
+    joined on the endings of each host; its rows without a name or a valid verdict are ignored.
 
     A null URL, or one without ``://``, has an empty host and path and is left to the model. URLs of any length
-    count whole. Each row is judged on its own, also if it is repeated or has no id. No pages give no rows.
+    count whole. Each row is judged on its own, also if it is repeated or has no id. Other columns are ignored,
+    whatever their names. No pages give no rows.
     """
     return _judged(pages, F.col("page_id"), rules, model, threshold).withColumnRenamed("page", "page_id")
 
 
-def drop_blocked(
-    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = BLOCK_THRESHOLD
-) -> DataFrame:
+def drop_blocked(pages: DataFrame, rules: Rules, model: UrlModel, threshold: float = BLOCK_THRESHOLD) -> DataFrame:
     """The rows that ``judge_urls`` allows, unchanged."""
     return _judged(pages, F.struct("*"), rules, model, threshold).where(F.col("verdict") == ALLOW).select("page.*")
 
 
-def _judged(pages: DataFrame, page: Column, rules: Sequence[UrlRule], model: UrlModel, threshold: float) -> DataFrame:
+def _judged(pages: DataFrame, page: Column, rules: Rules, model: UrlModel, threshold: float) -> DataFrame:
     """The verdict on every row, behind what ``page`` keeps of it."""
-    found_host, found_path = host_and_path("url")
-    host, path = F.col("host"), F.col("path")
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    fitting = F.coalesce(
-        *(F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict])) for rule in ranked),
-        F.lit(None).cast("array<string>"),
-    )
-    parsed = pages.select(page.alias("page"), found_host.alias("host"), found_path.alias("path"))
-    scored = parsed.withColumns({"fitting": fitting, "block_score": model.block_score(host, path)})
+    host, path = host_and_path("url")
+    parsed = pages.select(page.alias("page"), host.alias("host"), path.alias("path"))
+    ruled = _with_stored_rule(parsed, rules) if isinstance(rules, DataFrame) else _with_listed_rule(parsed, rules)
+    scored = ruled.withColumn("block_score", model.block_score(F.col("host"), F.col("path")))
     name, verdict = F.col("fitting")[0], F.col("fitting")[1]
     by_model = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     return scored.select(
         "page", "host", "path", name.alias("rule"), F.coalesce(verdict, by_model).alias("verdict"), "block_score"
     )
+
+
+def _with_listed_rule(parsed: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """Add ``fitting``: the name and verdict of the deciding rule, or null."""
+    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
+    choices = (F.when(rule.fits(F.col("host"), F.col("path")), F.lit([rule.name, rule.verdict])) for rule in ranked)
+    return parsed.withColumn("fitting", F.coalesce(*choices, F.lit(None).cast("array<string>")))
+
+
+def _with_stored_rule(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Like ``_with_listed_rule``. An address looks up one key per ending of its host and length of a path ruled there.
+
+    So a host with a great many rules costs its URLs no more than one with a few.
+    """
+    rule_host = ascii_lower(F.substring_index("rule", "/", 1)).alias("ending")
+    rule_path = F.concat(F.lit("/"), F.regexp_extract("rule", "(?s)/(.*)", 1)).alias("prefix")
+    valid = rules.where(F.col("rule").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
+    stored = scratch_table(valid.select(rule_host, rule_path, "verdict").distinct(), "rules")
+    lengths = stored.groupBy("ending").agg(F.collect_set(F.char_length("prefix")).alias("lengths"))
+
+    labels = "size(split(host, '[.]'))"
+    endings = f"explode(transform(sequence(1, {labels}), n -> substring_index(host, '.', -n))) AS ending"
+    addresses = parsed.selectExpr("host", "path", "xxhash64(host, path) AS id", endings)
+    prefixes = F.expr("explode(array_distinct(transform(lengths, n -> left(path, n)))) AS prefix")
+    tried = salted_join(addresses, lengths, ["ending"]).select(*addresses.columns, prefixes)
+    fitting = salted_join(tried, stored, ["ending", "prefix"]).withColumn("name", F.concat("ending", "prefix"))
+    first = F.expr(f"min_by(array(name, verdict), struct(-char_length(name), verdict <> '{BLOCK}', name)) AS fitting")
+    deciding = scratch_table(fitting.groupBy("host", "path").agg(first), "verdicts")
+    return salted_join(parsed, deciding, ["host", "path"], "left")

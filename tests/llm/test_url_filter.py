@@ -1,12 +1,14 @@
 """Rules and the n-gram model for URLs. All addresses and their labels are made up for the tests."""
 
+import math
 import random
 
 import pytest
 
+from labelmill.llm import url_filter
 from labelmill.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, drop_blocked, judge_urls, train_url_model
 from labelmill.session import small_frame
-from tests.helpers import lookup
+from tests.helpers import assert_same_rows, lookup
 from tests.llm.helpers import plan_of, with_clashing_columns
 
 PAGES, LABELLED = "page_id bigint, url string", "url string, blocked boolean"
@@ -82,3 +84,44 @@ def test_only_blocked_pages_are_dropped(spark):
 
 def test_no_pages(spark):
     assert judge_urls(small_frame(spark, [], PAGES), RULES, BLOCKS_EVERYTHING).isEmpty()
+
+
+def test_scores_equal_a_plain_sum_over_the_ngrams(spark):
+    draw = random.Random(5)
+    model = UrlModel(tuple(draw.uniform(-0.3, 0.3) for _ in range(64)), 0.2)
+    parts = {"host": "^a.éxample.org$", "path": "^/$"}
+    grams = [
+        (name, list(part[start : start + size]))
+        for name, part in parts.items()
+        for size in (3, 4, 5)
+        for start in range(max(len(part) - size + 1, 1))
+    ]
+    hashed = small_frame(spark, grams, "name string, gram array<string>").selectExpr("hash(xxhash64(name, gram))")
+    logit = model.bias + sum(model.weights[value % 64] for (value,) in hashed.collect())
+    judged = judge_urls(small_frame(spark, [(1, "http://A.éxample.org/?q")], PAGES), [], model)
+    assert judged.first().block_score == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_a_table_of_many_rules_decides_like_a_list(spark, as_if_large):
+    draw = random.Random(6)
+    hosts = ["example.com", "www.example.com", "a.org", "x.a.org", "org", "", "s7.example", "m.s12.example", "hot.net"]
+    paths = ["", "/", "/en/", "/en/1", "/b/", "/b", "/u/77/x", "/u/7"]
+    pages = small_frame(spark, [(n, f"http://{draw.choice(hosts)}{draw.choice(paths)}") for n in range(400)], PAGES)
+    many = spark.range(100_000).selectExpr("if(id % 2 = 0, 'S' || id || '.example', 'hot.net/u/' || id)", "'block'")
+    named = [(rule.name, rule.verdict) for rule in RULES * 2] + [(None, BLOCK), ("org", "perhaps"), ("org", None)]
+    table = small_frame(spark, named, "rule string, verdict string").union(many)
+    listed = [*RULES, *(UrlRule.named(BLOCK, name) for name in ("s12.example", "hot.net/u/7", "hot.net/u/77"))]
+    joined = judge_urls(pages, table, UrlModel((0.0,), -5.0))
+    assert_same_rows(joined, judge_urls(pages, listed, UrlModel((0.0,), -5.0)))
+    assert not any(node in plan_of(joined) for node in ("Python", "Arrow", "NestedLoop", "Cartesian"))
+
+
+def test_accuracy_is_measured_on_hosts_that_training_never_saw(spark):
+    draw = random.Random(7)
+    sites = [("".join(draw.choices("bcdfghjklmnpqrstvwxz", k=9)), n % 2 == 0) for n in range(60)]
+
+    def accuracy(hint: str) -> float:
+        rows = [(f"http://{site}{hint * blocked}.example/{n}", blocked) for site, blocked in sites for n in range(3)]
+        return url_filter.accuracy_on_unseen_hosts(small_frame(spark, rows, LABELLED), folds=2)
+
+    assert accuracy("") < 0.7 and accuracy("casino") > 0.95
