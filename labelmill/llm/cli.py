@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.commands import job_parser, run_job
 from labelmill.llm import chat, exact_dedup, language, line_dedup, merkle, queries, simhash, url_filter, warc
 from labelmill.llm.archive import Archive
+from labelmill.llm.collocations import CollocationRules, mine_collocations
+from labelmill.llm.decontamination import MAX_HIT_SHARE, BenchmarkIndex, MatchLimits, remove_leaks
+from labelmill.llm.manifest import Manifest
 from labelmill.llm.mixing import Recipe, mix_documents
 from labelmill.llm.packing import assemble_sequences, pack_pieces
 from labelmill.llm.tokens import estimate_pieces, token_pieces
 from labelmill.llm.warc_files import read_warc_files, write_warc_files
+from labelmill.session import small_frame
 from labelmill.sources.stores import Folder, open_store
 
 log = logging.getLogger(__name__)
@@ -23,6 +28,7 @@ _QUERIES = {
     for query in (
         *(queries.exact_duplicates, queries.near_duplicates, queries.repeated_lines, queries.document_languages),
         *(queries.source_mix, queries.packed_sequences, queries.archived_pages),
+        *(queries.benchmark_leaks, queries.collocations),
     )
 }
 
@@ -55,6 +61,35 @@ def _drop_repeated_lines(spark: SparkSession, source: str, target: str, min_char
     _rewrite_documents(spark, source, target, lambda docs: line_dedup.drop_repeated_lines(docs, min_chars))
 
 
+def _decontaminate(
+    spark: SparkSession, source: str, target: str, tests: str, leak_words: int, coverage: float, max_hit_share: float
+) -> None:
+    """Cut the passages of a benchmark out of the documents, and drop those that consist largely of them."""
+
+    def cleaned(docs: DataFrame) -> DataFrame:
+        index = BenchmarkIndex(open_store(spark, tests).read("benchmark"), MatchLimits(leak_words, coverage))
+        return remove_leaks(docs, index, max_hit_share)
+
+    _rewrite_documents(spark, source, target, cleaned)
+
+
+def _mine_phrases(spark: SparkSession, source: str, target: str, max_words: int, min_count: int, top: int) -> None:
+    """List the phrases that hold together best in each language, as the table collocations."""
+    rules = CollocationRules(max_words, min_count, top=top)
+    _derive(spark, source, "documents", target, "collocations", lambda docs: mine_collocations(docs, rules))
+
+
+def _seal(spark: SparkSession, source: str, manifest: str) -> None:
+    """Seal the documents in a new Merkle manifest, and print its root."""
+    print(Manifest.create(open_store(spark, source).read("documents"), manifest).root)
+
+
+def _audit(spark: SparkSession, source: str, target: str, manifest: str) -> None:
+    """Check the documents against a manifest, and store each one's proof and finding as the table audit."""
+    _derive(spark, source, "documents", target, "audit", Manifest(spark, manifest).audit)
+    open_store(spark, target).read("audit").groupBy("finding").count().show()
+
+
 def _learn_languages(spark: SparkSession, source: str, model: str, max_passages: int, seed: int) -> None:
     """Train a language identifier on the documents that name their language, and save it."""
     settings = language.TrainingSettings(max_passages=max_passages, seed=seed)
@@ -91,9 +126,10 @@ def _pack(spark: SparkSession, source: str, target: str, tokenizer: str, end_id:
     _derive(spark, source, "documents", target, "sequences", sequences)
 
 
-def _format_chats(spark: SparkSession, source: str, target: str, roles: Sequence[str]) -> None:
+def _format_chats(spark: SparkSession, source: str, target: str, roles: Sequence[str], turns: int | None) -> None:
     """Turn conversations into the table chats: training texts with the spans of their loss mask."""
-    _derive(spark, source, "conversations", target, "chats", lambda rows: chat.format_chats(rows, trained_roles=roles))
+    formatted = partial(chat.format_chats, trained_roles=roles, turns_per_part=turns)
+    _derive(spark, source, "conversations", target, "chats", formatted)
 
 
 def _fingerprint(spark: SparkSession, source: str, target: str) -> None:
@@ -110,27 +146,38 @@ def _find_changes(spark: SparkSession, earlier: str, source: str, target: str) -
 def _filter_urls(
     spark: SparkSession, source: str, target: str, allow: Sequence[str], block: Sequence[str], threshold: float
 ) -> None:
-    """Keep the pages that a rule allows, or else a model of the table labelled_urls (url, blocked)."""
-    by_verdict = {url_filter.ALLOW: allow, url_filter.BLOCK: block}
+    """Keep the pages that a rule allows, or else a model of the table labelled_urls (url, blocked).
+
+    Rules come from the options and, if there is one, from the table url_rules (rule, verdict).
+    """
+    tables, by_verdict = open_store(spark, source), {url_filter.ALLOW: allow, url_filter.BLOCK: block}
     rules = [url_filter.UrlRule.named(verdict, name) for verdict, names in by_verdict.items() for name in names]
+    if tables.exists("url_rules"):
+        listed = small_frame(spark, [(rule.name, rule.verdict) for rule in rules], "rule string, verdict string")
+        rules = tables.read("url_rules").select(listed.columns).union(listed)
 
     def allowed(pages: DataFrame) -> DataFrame:
-        model = url_filter.train_url_model(open_store(spark, source).read("labelled_urls"))
+        model = url_filter.train_url_model(tables.read("labelled_urls"))
         return url_filter.drop_blocked(pages, rules, model, threshold)
 
     _derive(spark, source, "pages", target, "pages", allowed)
 
 
+def _score_url_model(spark: SparkSession, source: str, threshold: float) -> None:
+    """Print how often a model of the table labelled_urls is right about hosts that it has not seen."""
+    print(url_filter.accuracy_on_unseen_hosts(open_store(spark, source).read("labelled_urls"), threshold=threshold))
+
+
 def _archive_pages(spark: SparkSession, source: str, archive: str) -> None:
     """Make a WARC record of every row of pages, and store them in a new archive."""
     warc.archive_pages(open_store(spark, source).read("pages"), archive)
 
 
 def _import_warc(spark: SparkSession, files: str, archive: str) -> None:
-    """Store the records of WARC files in a new archive, and list the files that break off in its table damage."""
+    """Store the records of WARC files in a new archive, and list their damaged stretches in its table damage."""
     warc.archive_records(read_warc_files(spark, files), archive)
     if damaged := Folder(spark, archive).read("damage").count():
-        log.warning("%d files could not be read to their end; see the table damage in %s", damaged, archive)
+        log.warning("%d stretches of the files could not be read; see the table damage in %s", damaged, archive)
 
 
 def _export_warc(spark: SparkSession, archive: str, files: str) -> None:
@@ -154,7 +201,8 @@ def source_weight(argument: str) -> tuple[str, float]:
 
 _JOBS = (
     *(_drop_copies, _drop_near_copies, _drop_repeated_lines, _learn_languages, _keep_languages, _mix, _pack),
-    *(_format_chats, _fingerprint, _find_changes, _filter_urls, _archive_pages, _import_warc, _export_warc, _query),
+    *(_format_chats, _fingerprint, _find_changes, _filter_urls, _archive_pages, _import_warc, _export_warc),
+    *(_score_url_model, _decontaminate, _mine_phrases, _seal, _audit, _query),
 )
 
 _STORE = "a folder or catalog:<database>"
@@ -166,6 +214,8 @@ _ARGUMENTS = {
     "target": {"help": f"where to create the result: {_STORE}"},
     "folder": {"help": "a folder that holds documents.parquet or pages.parquet"},
     "model": {"help": "the folder of the language identifier"},
+    "tests": {"help": f"where the table benchmark (item_id, text) is: {_STORE}"},
+    "manifest": {"help": "the folder of the manifest"},
     "archive": {"help": "the folder of the archive"},
     "files": {"help": "the folder of .warc and .warc.gz files"},
     "query": {"choices": _QUERIES, "metavar": "query", "help": "one of %(choices)s"},
@@ -181,6 +231,13 @@ _ARGUMENTS = {
     "max_repeats": {"default": Recipe.max_repeats, "type": int, "help": "how often a document may be taken"},
     "seed": {"default": 0, "type": int, "help": "the seed of all random choices"},
     "roles": {"default": ("assistant",), "nargs": "+", "metavar": "ROLE", "help": "whose texts the loss mask covers"},
+    "turns": {"default": None, "type": int, "help": "cut conversations into parts of so many turns"},
+    "leak_words": {"default": MatchLimits.words, "type": int, "help": "so many words of an item in a row are a leak"},
+    "coverage": {"default": MatchLimits.coverage, "type": float, "help": "and so is this share of an item in a row"},
+    "max_hit_share": {"default": MAX_HIT_SHARE, "type": float, "help": "drop documents with more leaked words"},
+    "max_words": {"default": CollocationRules.max_words, "type": int, "help": "the most words in a phrase"},
+    "min_count": {"default": CollocationRules.min_count, "type": int, "help": "how often a phrase has to occur"},
+    "top": {"default": CollocationRules.top, "type": int, "help": "how many phrases to list per language"},
     "allow": {"default": (), "nargs": "+", "metavar": "RULE", "help": "hosts and paths to keep, like example.com/en/"},
     "block": {"default": (), "nargs": "+", "metavar": "RULE", "help": "hosts and paths to drop; the longest rule wins"},
     "threshold": {"default": url_filter.BLOCK_THRESHOLD, "type": float, "help": "the model blocks above this score"},

@@ -31,6 +31,7 @@ def exact_duplicate_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) ->
 
     A null text equals an empty one, and texts of any length are compared whole. Missing and repeated ids
     are settled by ``one_row_per_id``. No documents give no rows.
+    Other columns are ignored, whatever their names.
     """
     outlined = one_row_per_id(docs.select("doc_id", or_empty("text").alias("text"))).withColumns(
         {"n_bytes": F.octet_length("text"), "prefix_hash": F.xxhash64(ascii_lower(F.left("text", F.lit(prefix_chars))))}

@@ -28,6 +28,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
 
     A null or empty text is one empty line, and texts of any length are split whole. Missing and repeated
     ids are settled by ``one_row_per_id``. No documents give no rows.
+    Other columns are ignored, whatever their names.
     """
     lines = scratch_table(_hashed_lines(one_row_per_id(docs.select("doc_id", "text")), min_chars), "lines")
     sizes = lines.groupBy("doc_id").agg(F.count("*").alias("n_lines"))

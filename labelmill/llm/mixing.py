@@ -70,6 +70,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     A null or blank text has size 0, and texts of any length count whole. Null is a source of its own. Missing
     and repeated ids are settled by ``one_row_per_id``. No documents give no rows.
+    Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     size = F.regexp_count(or_empty("text"), F.lit(WORD_PATTERN)).cast("long")

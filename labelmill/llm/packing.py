@@ -43,7 +43,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, expected_pieces: int | None =
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``length`` and ``token_ids``, and the ``doc_ids`` and ``offsets`` in it."""
+    """One row per ``sequence_id``: its ``length`` and ``token_ids``, and the ``doc_ids`` and ``offsets`` in it.
+
+    ``packed`` comes from ``pack_pieces``, so a group is at most one sequence long. A piece without an id is a null
+    among ``doc_ids``, and a repeated document is listed as often as it was packed. Other columns are ignored,
+    whatever their names. No pieces give no rows.
+    """
     members = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("members")
     return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), members).select(
         "sequence_id",

@@ -37,6 +37,7 @@ def near_duplicate_groups(
 
     Null, empty and blank texts have the fingerprint 0, which links like any other. Texts of any length count
     whole. Missing and repeated ids are settled by ``one_row_per_id``. No documents give no rows.
+    Other columns are ignored, whatever their names.
     """
     prints = scratch_table(fingerprints(one_row_per_id(docs.select("doc_id", "text")), shingle_words), "simhashes")
     nodes = scratch_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "simhashes")

@@ -36,6 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
     A null or empty text is the single id ``end_id``, and texts of any length are tokenised whole. Each row
     counts on its own, also if it is repeated or has no id. No documents give no rows.
+    Other columns are ignored, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 

@@ -92,3 +92,15 @@ def test_pages_travel_through_warc_files_and_a_second_archive_unchanged(spark, t
     assert all(content in b"".join(returned) for content in sent)
     captures = describe_captures(read_warc_files(spark, f"{tmp_path}/returned"))
     assert_same_rows(without(captures, "url"), corpus_sql(tiny_tables, queries_sql.PAGE_CAPTURES))
+
+
+def test_a_corpus_is_sealed_decontaminated_audited_and_mined(spark, output, capsys):
+    item = prose(1, 15)
+    texts = [f"Santa Marta. {prose(n, 40)}" for n in range(2, 6)]
+    output.create("documents", documents(spark, enumerate([item, f"{texts[0]} {item}", *texts[1:]])))
+    output.create("benchmark", small_frame(spark, [(1, item)], "item_id long, text string"))
+    manifest, clean = run("seal", output), run("decontaminate", output, output.root)
+    audit = run("audit", clean, manifest.root).read("audit")
+    assert lookup(audit, "doc_id", "finding") == {0: "missing", 1: "changed", 2: "intact", 3: "intact", 4: "intact"}
+    assert audit.first().root in capsys.readouterr().out
+    assert lookup(run("mine-phrases", clean, "--min-count", "3").read("collocations"), "phrase", "a") == {"santa marta": 4}

@@ -86,3 +86,13 @@ def test_odd_rows_and_clashing_columns_under_a_budget_beyond_all_caps(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_no_documents_or_no_words(spark, rows):
     assert [row.taken for row in plan_mix(documents(spark, rows), Recipe((1,))).collect()] == [0] * len(rows)
+
+
+def test_each_document_gives_the_words_that_a_walk_round_its_shard_passes(spark):
+    sizes = {doc_id: doc_id * 7 % 23 for doc_id in range(60)}
+    docs = documents(spark, [(doc_id, "word " * size, "en", "web") for doc_id, size in sizes.items()])
+    draws = docs.selectExpr("xxhash64('order 0', doc_id)", "doc_id", "xxhash64('start 0', 0L) AS start").collect()
+    ring = [row.doc_id for row in sorted(draws) for _ in range(sizes[row.doc_id])]
+    start, quota = draws[0].start % -(-len(ring) // 16) * 16, round(1.5 * len(ring) / 16) * 16
+    passed = Counter(ring[place % len(ring)] for place in range(start, start + quota))
+    assert lookup(plan_mix(docs, Recipe([1], budget=1.5)), "doc_id", "taken") == {n: passed[n] for n in sizes}

@@ -14,8 +14,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from labelmill.llm import packing, queries, tokens, word_cache
+from labelmill.session import small_frame
 from tests.helpers import assert_same_rows, only, rows_of, settings, stored_rows
-from tests.llm.helpers import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.helpers import ODD_ROWS, documents, odd_documents, prose, with_clashing_columns
 
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32")
 
@@ -115,3 +116,13 @@ def test_odd_rows_clashing_columns_and_exactly_full_pieces(spark, tokenizer_file
 
 def test_no_documents(spark):
     assert queries.pack_documents(documents(spark, [])).isEmpty()
+
+
+def test_sequences_are_assembled_from_odd_pieces(spark):
+    rows = [(7, 2, None, 1, b"cccc"), (7, 0, 1, 1, b"aaaa"), (7, 1, 1, 1, b"aaaa")]
+    packed = small_frame(spark, rows, "sequence_id long, offset long, doc_id long, length long, token_ids binary")
+    extras = with_clashing_columns(spark.range(1).selectExpr("id AS members")).drop(*packed.columns)
+    assert [tuple(row) for row in packing.assemble_sequences(packed.join(extras)).collect()] == [
+        (7, 3, b"aaaaaaaacccc", [1, 1, None], [0, 1, 2])
+    ]
+    assert packing.assemble_sequences(packed.limit(0)).isEmpty()

@@ -5,10 +5,12 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from labelmill.llm.mixing import plan_mix
+from labelmill.llm.queries import TRAINING_MIX
 from labelmill.sources.stores import Folder
 from tests.helpers import Crash, assert_same_rows, crash_before_publishing, lookup, only, rows_of, stored_rows
 from tests.llm import test_line_dedup, test_packing, test_simhash
-from tests.llm.helpers import documents, odd_documents, prose
+from tests.llm.helpers import LONG_TEXT, ODD_ROWS, ODD_TEXTS, documents, odd_documents, prose
 
 
 def test_each_stage_acts_on_what_the_one_before_kept_also_after_a_stop(spark, tiny_tables, tmp_path, tokenizer_file):
@@ -48,9 +50,24 @@ def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=lambda stage: stage.__name__)
-def test_every_stage_takes_odd_rows_and_no_rows(spark, tiny_tables, output, stage):
+def test_every_stage_takes_odd_rows_and_no_rows(spark, tiny_tables, output, tokenizer_file, stage):
     docs = odd_documents(spark)
     some = output.create("some", stage(spark, docs, tiny_tables))
     none = output.create("none", stage(spark, docs.limit(0), tiny_tables))
-    assert some.count() > 0 and none.count() == 0
-    assert stage is corpus_pipeline.pack_sequences or some.dtypes == none.dtypes == docs.dtypes
+    assert none.count() == 0
+    if stage is corpus_pipeline.pack_sequences:
+        assert_same_rows(some.select(*test_packing.PIECE_COLUMNS), test_packing.expected_pieces(ODD_ROWS, tokenizer_file))
+        return
+
+    def mixed() -> list[tuple]:
+        planned = plan_mix(docs, TRAINING_MIX).where("size > 0").collect()
+        return [(row.doc_id, ODD_TEXTS[row.doc_id]) for row in planned for _ in range(int(row.taken / row.size + 0.5))]
+
+    expected = {
+        corpus_pipeline.keep_known_languages: lambda: [row for row in ODD_ROWS if (row[1] or "").strip()],
+        corpus_pipeline.drop_repeated_lines: lambda: (test_line_dedup.brute_force(ODD_TEXTS) | {3: None}).items(),
+        corpus_pipeline.drop_near_duplicates: lambda: [(1, ODD_TEXTS[1]), (2, ODD_TEXTS[2]), (3, None), (-6, LONG_TEXT)],
+        corpus_pipeline.mix_sources: mixed,
+    }
+    assert Counter(map(tuple, some.select("doc_id", "text").collect())) == Counter(list(expected[stage]()))
+    assert some.dtypes == none.dtypes == docs.dtypes
