@@ -60,7 +60,7 @@ DEFAULT_SHAPE = TreeShape()
 
 
 def leaf_digest(columns: Sequence[str] = SEALED_COLUMNS) -> Column:
-    """SHA-256 in hex of the values, each as ``-`` if null and else as ``<bytes>:<text>``, so none can pose as another."""
+    """SHA-256 in hex of the values, each as ``<bytes>:<text>`` or as ``-`` if null, so none can pose as another."""
     texts = [F.col(f"`{name}`").cast("string") for name in columns]
     framed = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
     return F.sha2(F.concat(*framed), 256)
@@ -111,11 +111,11 @@ class Manifest:
         return self._folded(self._tier(0).withColumn("shown", F.lit(None).cast("string"))).drop("folded_root")
 
     def audit(self, docs: DataFrame) -> DataFrame:
-        """Check ``docs`` against the manifest: ``proofs``, with ``root``, ``folded_root``, ``verified`` and ``finding``.
+        """Check ``docs``: the rows of ``proofs``, with ``root``, ``folded_root``, ``verified`` and ``finding``.
 
         ``folded_root`` is where a sealed row's proof leads from the row of ``docs`` with that id, and the row is
         ``verified`` if that is the root. The finding is ``intact`` or ``changed``; ``missing`` if ``docs`` lack the
-        row, which leaves ``folded_root`` null; or ``unlisted``, with nulls, for a row of ``docs`` that was never sealed.
+        row, which leaves ``folded_root`` null; or ``unlisted``, with nulls, for a row that was never sealed.
         Rows that share an id, null included, are paired in the order of their digests. Otherwise odd input counts
         as in ``create``.
         """
@@ -134,13 +134,14 @@ class Manifest:
         return self._tables.read(f"tier_{number}")
 
     def _folded(self, leaves: DataFrame) -> DataFrame:
-        """Each superblock of leaves is reduced, joins its own steps to its outer proof, and folds what was ``shown``."""
+        """Each superblock of leaves is reduced, joins its steps to its outer proof, and folds what was ``shown``."""
         shape = self.shape
 
         def finish(nodes: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:
             nodes = _with_proofs(nodes, outer, shape)
             roots = [None if pd.isna(leaf) else fold(leaf, proof) for leaf, proof in zip(nodes.shown, nodes.proof)]
-            return nodes.assign(leaf=nodes.digest, folded_root=roots)[["doc_id", "leaf", "subroot", "proof", "folded_root"]]
+            folded = nodes.assign(leaf=nodes.digest, folded_root=roots)
+            return folded[["doc_id", "leaf", "subroot", "proof", "folded_root"]]
 
         # As text, since pandas would turn integers beside a null into floats.
         named = leaves.selectExpr(*_NODE, "string(doc_id) AS doc_id", "shown")
@@ -154,7 +155,8 @@ class Manifest:
 
         def hand_down(nodes: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:
             nodes = _with_proofs(nodes, outer, shape)
-            below = {"tree": nodes.place, "block": 0, "subroot": nodes.digest} if holds_subroots else {"block": nodes.place}
+            of_sources = {"tree": nodes.place, "block": 0, "subroot": nodes.digest}
+            below = of_sources if holds_subroots else {"block": nodes.place}
             return nodes.assign(**below)[["tree", "block", "proof", "subroot"]]
 
         return self._with_outer_proofs(self._tier(tier + 1), tier + 1, hand_down, _OUTER)

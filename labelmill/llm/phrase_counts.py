@@ -71,7 +71,7 @@ class PhraseCounts(NamedTuple):
 
 
 def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> PhraseCounts:
-    """The words, and the phrases of up to ``max_words``, that ``docs`` (``text``, ``lang``) hold ``min_count`` times."""
+    """The words and the phrases of up to ``max_words`` that ``docs`` (``text``, ``lang``) hold often enough."""
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     texts = spread(docs.select(lang, or_empty("text").cast("binary").alias("text")), "text")
     encode = partial(_encoded_shards, shard_bytes=SHARD_BYTES)
@@ -85,7 +85,7 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> PhraseCoun
     words = scratch_table(numbered, "vocabulary")
     known = salted_join(entries.select("word", "lang", "shard", "number"), words, ["word", "lang"])
 
-    n_merges = max((n_tokens or 0) // KEYS_PER_MERGE, shuffle_partitions(docs), 2)
+    n_merges = max((n_tokens or 0) // KEYS_PER_MERGE, 2 * docs.sparkSession.sparkContext.defaultParallelism)
     all_bits = (n_merges - 1).bit_length()
     range_bits = [*range(BITS_PER_ROUND, all_bits, BITS_PER_ROUND), all_bits]
     layouts = {n_words: KeyLayout(n_words, max(n_ids.bit_length(), all_bits)) for n_words in range(2, max_words + 1)}

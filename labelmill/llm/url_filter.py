@@ -51,7 +51,7 @@ class UrlRule:
         return F.concat(F.lit("."), host).endswith(f".{self.host}") & path.startswith(self.path)
 
 
-# A few rules, which become expressions, or a table of any size with ``rule`` (as for ``UrlRule.named``) and ``verdict``.
+# A few rules, which become expressions, or a table of any size with ``rule`` (see ``UrlRule.named``) and ``verdict``.
 Rules = Sequence[UrlRule] | DataFrame
 
 

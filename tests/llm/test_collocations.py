@@ -64,7 +64,8 @@ def test_filters_are_smaller_than_their_keys_and_equally_full():
     ids[0] = 1
     layout = KeyLayout(3, 16)
     filters = list(layout.to_filters(layout.count(ids), 4))
-    assert sum(len(value) for stored in filters for value in stored.values() if isinstance(value, bytes)) < 4.5 * 200_000
+    n_bytes = sum(len(value) for stored in filters for value in stored.values() if isinstance(value, bytes))
+    assert n_bytes < 4.5 * 200_000
     assert max(stored["size"] for stored in filters) < 1.1 * 200_000 / 16
 
 
@@ -93,8 +94,9 @@ def test_many_shards_merged_in_several_rounds(spark, monkeypatch, as_if_large):
 
 def test_products_beyond_64_bits_are_exact(spark, monkeypatch):
     a, left, right = 10**15 - 1, 3 * 10**15 + 7, 10**15
+    words = [(1, "en", "a", left), (2, "en", "b", right)]
     counts = phrase_counts.PhraseCounts(
-        small_frame(spark, [(1, "en", "a", left), (2, "en", "b", right)], "word_id long, lang string, word string, f long"),
+        small_frame(spark, words, "word_id long, lang string, word string, f long"),
         small_frame(spark, [(0, [1, 2], a)], "id long, ids array<long>, f long"),
         small_frame(spark, [("en", left + right)], "lang string, n long"),
     )

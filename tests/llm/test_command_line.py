@@ -103,4 +103,5 @@ def test_a_corpus_is_sealed_decontaminated_audited_and_mined(spark, output, caps
     audit = run("audit", clean, manifest.root).read("audit")
     assert lookup(audit, "doc_id", "finding") == {0: "missing", 1: "changed", 2: "intact", 3: "intact", 4: "intact"}
     assert audit.first().root in capsys.readouterr().out
-    assert lookup(run("mine-phrases", clean, "--min-count", "3").read("collocations"), "phrase", "a") == {"santa marta": 4}
+    mined = run("mine-phrases", clean, "--min-count", "3").read("collocations")
+    assert lookup(mined, "phrase", "a") == {"santa marta": 4}

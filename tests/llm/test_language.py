@@ -126,11 +126,13 @@ def test_unknown_scripts_are_rejected_however_little_was_learned(spark, n_docume
 def test_a_model_of_one_language_rejects_others_in_the_same_script(spark, clean_tables):
     learned = train_language_model(queries.read_table(spark, clean_tables, "documents").where("lang = 'en'"))
     stored = [row for row in stored_rows(clean_tables, "documents") if row["n_chars"] > 300]
-    rejected = [[learned.judge(row["text"])[2] for row in stored if (row["lang"] == "en") == own] for own in (True, False)]
+    by_side = ([row["text"] for row in stored if (row["lang"] == "en") == own] for own in (True, False))
+    rejected = [[learned.judge(text)[2] for text in texts] for texts in by_side]
     assert np.mean(rejected[0]) < 0.02 and np.mean(rejected[1]) > 0.9
 
 
 def test_a_language_is_learned_from_a_few_letters_among_many_digits(spark):
     rows = [(n, "1234567890 " * 3000 + "two words", "en") for n in range(8)]
     rows += [(n, str(n), "fr") for n in range(3000)] + [(0, "0" * 500 + "é", "fr")] + [(0, "Kopie", "de")] * 3000
-    assert train_language_model(documents(spark, rows), TrainingSettings(max_passages=30)).languages == ("de", "en", "fr")
+    learned = train_language_model(documents(spark, rows), TrainingSettings(max_passages=30))
+    assert learned.languages == ("de", "en", "fr")

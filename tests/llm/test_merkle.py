@@ -9,7 +9,13 @@ from collections import Counter
 import pytest
 
 from labelmill.llm import merkle
-from labelmill.llm.merkle import changed_documents, compare_along_runs, compare_trees, fingerprint_documents, merkle_tree
+from labelmill.llm.merkle import (
+    changed_documents,
+    compare_along_runs,
+    compare_trees,
+    fingerprint_documents,
+    merkle_tree,
+)
 from labelmill.llm.neighbours import descending_runs
 from labelmill.llm.queries import read_table
 from labelmill.session import scratch_table, small_frame
@@ -137,9 +143,11 @@ def test_documents_with_sparse_ids_meet_their_successors_in_even_runs(spark, as_
     in_order = list(texts.values())
     pairs = list(zip(in_order, in_order[-1:] + in_order[:-1]))
     assert [row.next_text for row in found] == [following for _, following in pairs] and largest_share(runs) < 0.25
-    assert [(row.near_edited, row.near_next) for row in found] == [(row.likeness,) * 2 for row in compared(spark, pairs)]
+    likenesses = [row.likeness for row in compared(spark, pairs)]
+    assert [row.near_edited for row in found] == [row.near_next for row in found] == likenesses
 
 
 def test_odd_rows_along_runs(spark):
-    found = compare_along_runs(descending_runs(odd_documents(spark)).selectExpr("doc_id", "text", "string(NULL) AS edited"))
+    runs = descending_runs(odd_documents(spark))
+    found = compare_along_runs(runs.selectExpr("doc_id", "text", "string(NULL) AS edited"))
     assert lookup(found, "doc_id", "fingerprint") == {n: plain_root(text or "") for n, text in ODD_TEXTS.items()}

@@ -10,7 +10,7 @@ from labelmill.llm.queries import TRAINING_MIX
 from labelmill.sources.stores import Folder
 from tests.helpers import Crash, assert_same_rows, crash_before_publishing, lookup, only, rows_of, stored_rows
 from tests.llm import test_line_dedup, test_packing, test_simhash
-from tests.llm.helpers import LONG_TEXT, ODD_ROWS, ODD_TEXTS, documents, odd_documents, prose
+from tests.llm.helpers import ODD_ROWS, ODD_TEXTS, documents, odd_documents, prose
 
 
 def test_each_stage_acts_on_what_the_one_before_kept_also_after_a_stop(spark, tiny_tables, tmp_path, tokenizer_file):
@@ -56,7 +56,8 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, tiny_tables, output, toke
     none = output.create("none", stage(spark, docs.limit(0), tiny_tables))
     assert none.count() == 0
     if stage is corpus_pipeline.pack_sequences:
-        assert_same_rows(some.select(*test_packing.PIECE_COLUMNS), test_packing.expected_pieces(ODD_ROWS, tokenizer_file))
+        pieces = test_packing.expected_pieces(ODD_ROWS, tokenizer_file)
+        assert_same_rows(some.select(*test_packing.PIECE_COLUMNS), pieces)
         return
 
     def mixed() -> list[tuple]:
@@ -66,7 +67,7 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, tiny_tables, output, toke
     expected = {
         corpus_pipeline.keep_known_languages: lambda: [row for row in ODD_ROWS if (row[1] or "").strip()],
         corpus_pipeline.drop_repeated_lines: lambda: (test_line_dedup.brute_force(ODD_TEXTS) | {3: None}).items(),
-        corpus_pipeline.drop_near_duplicates: lambda: [(1, ODD_TEXTS[1]), (2, ODD_TEXTS[2]), (3, None), (-6, LONG_TEXT)],
+        corpus_pipeline.drop_near_duplicates: lambda: [(doc_id, ODD_TEXTS[doc_id]) for doc_id in (-6, 1, 2, 3)],
         corpus_pipeline.mix_sources: mixed,
     }
     assert Counter(map(tuple, some.select("doc_id", "text").collect())) == Counter(list(expected[stage]()))
