@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from labelmill.schemas import SchemaError
 from labelmill.session import build_session
 from labelmill.sources.stores import ParameterError
-from labelmill.sources.table import LayoutError
+from labelmill.sources.table import LayoutError, UnfinishedChange
 
 
 def job_parser(
@@ -37,7 +37,7 @@ def run_job(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) ->
     logging.getLogger("labelmill").setLevel(logging.INFO)
     try:
         parsed.pop("job")(SparkSession.getActiveSession() or build_session(), **parsed)
-    except (FileNotFoundError, FileExistsError, LayoutError, ParameterError, SchemaError) as error:
+    except (FileNotFoundError, FileExistsError, LayoutError, ParameterError, SchemaError, UnfinishedChange) as error:
         raise SystemExit(f"labelmill: {error}") from error
 
 

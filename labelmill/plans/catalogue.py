@@ -39,6 +39,7 @@ def set_up(source: Store, target: Store) -> Catalogue:
 
 def register_records(source_records: DataFrame, records: Table, delivery: str) -> DataFrame:
     """Append a delivery's records and return them. A delivery of the same name is not added twice."""
+    records.recover()
     if not records.has(delivery):
         records.append(catalogue.delivered_records(source_records), delivery)
     return records.appended_by(delivery)
@@ -49,6 +50,8 @@ def register_scans(source_images: DataFrame, images: Table, raw_labels: Table, d
 
     After a stop between the two tables, a call with the same delivery name completes the work.
     """
+    images.recover()
+    raw_labels.recover()
     if not images.has(delivery):
         last_id = largest("imgid", images.read(), raw_labels.read()) or 0
         images.append(catalogue.delivered_images(source_images, last_id + 1), delivery)

@@ -35,6 +35,7 @@ def fill_in_collectors(
     records: Table, strings: DataFrame, name_catalogue: DataFrame, cutoff: int = CUTOFF
 ) -> DataFrame:
     """Write matched names into records without one; return all records, with the score behind each new name."""
+    records.recover()
     matches = NameMatcher(name_catalogue, cutoff=cutoff).match(strings)
     return records.rewrite(fill_collectors(records.read(), matches))
 

@@ -18,6 +18,7 @@ from labelmill.plans.ingest import store_pending_scans
 from labelmill.plans.inspect_files import measure_scans
 from labelmill.schemas import CORNER_COLUMNS, LABEL_FIELDS, SCALED_COLUMNS
 from labelmill.session import side_by_side
+from labelmill.sources.layouts import FLAT, Layout
 from labelmill.sources.stores import Folder, Store
 
 log = logging.getLogger(__name__)
@@ -33,11 +34,12 @@ class Digitisation:
     Later scans and corrected records are taken in by ``refresh_features``.
 
     Words are compared with ``fields``. For a catalogue that holds only what deliveries carry, and so has
-    nothing in the usual label fields, pass ``FIELD_VERSIONS``.
+    nothing in the usual label fields, pass ``FIELD_VERSIONS``. Tables that will be refreshed should get a
+    ``layout`` by ``occid``.
     """
 
-    def __init__(self, source: Store, output: Folder, fields: Fields = LABEL_FIELDS):
-        self.output, self.fields = output, fields
+    def __init__(self, source: Store, output: Folder, fields: Fields = LABEL_FIELDS, layout: Layout = FLAT):
+        self.output, self.fields, self._store = output, fields, partial(output.create_once, layout=layout)
         self.words = output.table("ocr_words")
         # Opening the inputs checks their schemas, before anything is written.
         self._catalogue, self._hocr_files, self._image_files, self._stored_words = read_catalogue(
@@ -76,7 +78,7 @@ class Digitisation:
         """Also measures the images, which need nothing but the inputs."""
         side_by_side(
             self.output.spark,
-            lambda: self.output.create_once("candidate_records", self._catalogue.candidates),
+            lambda: self._store("candidate_records", self._catalogue.candidates),
             self._page_sizes,
         )
 
@@ -90,7 +92,7 @@ class Digitisation:
             stored = spread_in_runs(self._stored_words)
             return update_from(stored, self._page_sizes(), "filename").drop("matched", "changed")
 
-        self.output.create_once("ocr_words", resized)
+        self._store("ocr_words", resized)
 
     def _store_words(self) -> None:
         if not self.words.has("ingest"):
@@ -104,15 +106,15 @@ class Digitisation:
         find_matches = partial(field_matches, words, candidates, self.fields)
         side_by_side(
             self.output.spark,
-            lambda: self.output.create_once("word_field_matches", find_matches),
-            lambda: self.output.create_once("text_extent", lambda: text_extents(self.words.read())),
+            lambda: self._store("word_field_matches", find_matches),
+            lambda: self._store("text_extent", lambda: text_extents(self.words.read())),
         )
 
     def _store_labels(self) -> None:
         matches = self.output.read("word_field_matches")
-        self.output.create_once("word_labels", lambda: labels_from_matches(matches, self.fields))
+        self._store("word_labels", lambda: labels_from_matches(matches, self.fields))
 
     def _store_features(self) -> None:
         words = self.words.read("id", "occid", "text", *CORNER_COLUMNS)
         labels, extents = self.output.read_all("word_labels", "text_extent")
-        self.output.create_once("word_features", lambda: features_from_labels(labels, words, extents))
+        self._store("word_features", lambda: features_from_labels(labels, words, extents))

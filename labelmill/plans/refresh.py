@@ -55,7 +55,7 @@ def refresh_features(
     sizes, added = images.readable_sizes(measured), words.appended_by(ingest_tag)
     touched = progress.create_once("touched", lambda: _touched_records(tables, catalogue, added, sizes))
     if not words.has(run):
-        words.update("filename", sizes, run)
+        words.update("filename", sizes, run, near=touched)
 
     own_records = replace(catalogue, records=of_records(catalogue.records, touched))
     candidates = progress.create_once("candidate_records", own_records.candidates)

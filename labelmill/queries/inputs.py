@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.operators.catalogue import Catalogue
 from labelmill.plans.catalogue import read_catalogue
+from labelmill.sources.layouts import FLAT, Partitioned
 from labelmill.sources.stores import Folder
 from labelmill.sources.table import Table
 
@@ -15,9 +16,10 @@ def catalogue_and_words(spark: SparkSession, folder: str) -> tuple[Catalogue, Da
     return read_catalogue(Folder(spark, folder), "ocr_words")
 
 
-def working_copy(source: Folder, name: str) -> Table:
-    """A stored copy of an input table that a query is free to change."""
-    return Folder.scratch(source.spark, name).copy_from(source, name)
+def working_copy(source: Folder, name: str, ranges_of: str | None = None) -> Table:
+    """A stored copy of an input table that a query is free to change, partitioned by ``ranges_of`` a key if given."""
+    layout = Partitioned.to_fit(source.read(name), ranges_of) if ranges_of else FLAT
+    return Folder.scratch(source.spark, name).copy_from(source, name, layout)
 
 
 def stored(name: str, rows: DataFrame) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import io
+import os
+import stat
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -15,6 +18,16 @@ from pyspark.sql import SparkSession
 UNFINISHED = "_writing-"
 
 _HIDDEN = ("_", ".")
+# The endings under which download tools keep a file until it is complete.
+_PARTIAL_DOWNLOADS = (".part", ".crdownload")
+
+
+class ListedFile(NamedTuple):
+    """One version of a file. ``modified`` is in microseconds since 1970."""
+
+    name: str
+    modified: int
+    length: int
 
 
 def unfinished_beside(path: str) -> str:
@@ -48,9 +61,12 @@ class FileSystem:
         listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(entry.rpartition("/")[2] for entry in listed.split("\0") if entry)
 
-    def data_names(self, folder: str) -> list[str]:
-        """Those of ``names_in`` that a Parquet reader would look at."""
-        return [name for name in self.names_in(folder) if not name.startswith(_HIDDEN)]
+    def data_names(self, folder: str, depth: int = 1) -> list[str]:
+        """The paths from ``folder`` to all that lies ``depth`` levels below it and that a Parquet reader would see."""
+        names = [name for name in self.names_in(folder) if not name.startswith(_HIDDEN)]
+        if depth == 1:
+            return names
+        return [f"{name}/{inner}" for name in names for inner in self.data_names(f"{folder}/{name}", depth - 1)]
 
     def holds_data(self, path: str) -> bool:
         return self._first_data_name(path) is not None
@@ -69,12 +85,13 @@ class FileSystem:
             raise FileExistsError(f"{target} is already taken")
 
     @contextmanager
-    def new_folder(self, path: str) -> Iterator[str]:
+    def new_folder(self, path: str, is_made_by_block: bool = False) -> Iterator[str]:
         """An empty folder to fill, which becomes ``path`` only if the block ends without an error."""
         if self.exists(path):
             raise FileExistsError(f"{path} is already taken")
         unfinished = unfinished_beside(path.rstrip("/"))
-        self._store.mkdirs(self._path(unfinished))
+        if not is_made_by_block:
+            self._store.mkdirs(self._path(unfinished))
         yield unfinished
         self.rename(unfinished, path)
 
@@ -114,12 +131,40 @@ class TaskFolder:
         with self._store.open_input_file(f"{self._root}/{name}") as file:
             return file.read()
 
-    def files(self) -> Iterator[fs.FileInfo]:
-        """Every finished file directly in the folder, whatever its name or size, but for Hadoop's checksums."""
-        for entry in self._store.get_file_info(fs.FileSelector(self._root)):
-            is_checksum = entry.base_name.startswith(".") and entry.base_name.endswith(".crc")
-            if entry.is_file and not is_checksum and not entry.base_name.startswith(UNFINISHED):
-                yield entry
+    def can_open(self, name: str) -> bool:
+        try:
+            self.open(name).close()
+        except OSError:
+            return False
+        return True
+
+    def files(self, share: int = 0, shares: int = 1) -> Iterator[ListedFile]:
+        """One share of the files directly in the folder, whatever their size, but for unfinished ones and checksums.
+
+        On a mounted file system the names stream by, and only those of the share are looked up. Other stores
+        give nothing less than their whole listing.
+        """
+
+        def is_own(name: str) -> bool:
+            is_checksum = name.startswith(".") and name.endswith(".crc")
+            is_unfinished = name.startswith(UNFINISHED) or name.endswith(_PARTIAL_DOWNLOADS)
+            return not (is_checksum or is_unfinished) and zlib.crc32(os.fsencode(name)) % shares == share
+
+        if isinstance(self._store, fs.LocalFileSystem):
+            with os.scandir(self._root) as entries:
+                yield from filter(None, (_mounted_file(entry) for entry in entries if is_own(entry.name)))
+        else:
+            listed = self._store.get_file_info(fs.FileSelector(self._root))
+            yield from (self._listed(entry) for entry in listed if entry.is_file and is_own(entry.base_name))
+
+    def table_files(self, name: str) -> list[ListedFile]:
+        """In order, the file ``name`` itself, or those at any depth within it that a Parquet reader would see."""
+        entry = self._store.get_file_info(f"{self._root}/{name}")
+        return sorted(map(self._listed, self._files_within(entry)))
+
+    def holds_data(self, name: str) -> bool:
+        """Whether the subfolder ``name`` exists and holds anything that is not hidden."""
+        return bool(self._visible_in(self._store.get_file_info(f"{self._root}/{name}")))
 
     @contextmanager
     def writing(self, name: str) -> Iterator[BinaryIO]:
@@ -139,3 +184,28 @@ class TaskFolder:
         """Free a file's name by moving it, unchanged, into ``subfolder``."""
         self._store.create_dir(f"{self._root}/{subfolder}")
         self._store.move(f"{self._root}/{name}", f"{self._root}/{subfolder}/{name.rpartition('/')[2]}")
+
+    def _listed(self, entry: fs.FileInfo) -> ListedFile:
+        return ListedFile(entry.path[len(self._root) :].lstrip("/"), entry.mtime_ns // 1000, entry.size)
+
+    def _visible_in(self, folder: fs.FileInfo) -> list[fs.FileInfo]:
+        if folder.type != fs.FileType.Directory:
+            return []
+        entries = self._store.get_file_info(fs.FileSelector(folder.path, allow_not_found=True))
+        return [entry for entry in entries if not entry.base_name.startswith(_HIDDEN)]
+
+    def _files_within(self, entry: fs.FileInfo) -> Iterator[fs.FileInfo]:
+        if entry.is_file:
+            yield entry
+        for inner in self._visible_in(entry):
+            yield from self._files_within(inner)
+
+
+def _mounted_file(entry: os.DirEntry) -> ListedFile | None:
+    """None for a folder. A broken link, a name that is not UTF-8 or a file just gone is listed, and fails when read."""
+    name = os.fsencode(entry.name).decode(errors="replace")
+    try:
+        status = entry.stat()
+    except OSError:
+        return ListedFile(name, 0, 0)
+    return ListedFile(name, status.st_mtime_ns // 1000, status.st_size) if stat.S_ISREG(status.st_mode) else None

@@ -7,6 +7,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.operators.partitioning import spread_in_runs
@@ -15,7 +16,8 @@ from labelmill.schemas import TABLES, check_schema
 from labelmill.session import scratch_path, side_by_side
 from labelmill.sources.files import read_hocr_folder, read_image_folder
 from labelmill.sources.filesystem import FileSystem
-from labelmill.sources.table import LayoutError, NamedTable, Table
+from labelmill.sources.layouts import FLAT, Bucketed, Layout
+from labelmill.sources.table import LayoutError, NamedTable, Table, catalog_details, note_layout
 
 # Tables that a folder may hold as plain files instead: the subfolder, and how it is read.
 _FILE_FOLDERS = {"hocr_files": ("hocr", read_hocr_folder), "image_files": ("images", read_image_folder)}
@@ -49,7 +51,7 @@ class Store(ABC):
         """The rows of a table."""
 
     @abstractmethod
-    def create(self, name: str, rows: DataFrame) -> DataFrame:
+    def create(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
         """Write a new table, failing if it exists, and return its rows as stored."""
 
     @abstractmethod
@@ -61,10 +63,11 @@ class Store(ABC):
         raise LayoutError(f"{name} can only be changed in place in a folder or in Spark's catalog")
 
     def changeable(self, *names: str) -> list[Table]:
-        """Several tables, all checked to exist, to fit their schemas and to allow changes."""
+        """Several tables for their writer: recovered, and checked to exist, fit their schemas and allow changes."""
         tables = [self.table(name) for name in names]
         for table in tables:
             table.require_changeable()
+            table.recover()
         self.read_all(*names)
         return tables
 
@@ -77,9 +80,9 @@ class Store(ABC):
         self.require_absent(*tables)
         return side_by_side(self.spark, *(lambda item=item: self.create(*item) for item in tables.items()))
 
-    def create_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    def create_once(self, name: str, compute: Callable[[], DataFrame], layout: Layout = FLAT) -> DataFrame:
         """The table as an earlier start of the same job left it, or else as computed now."""
-        return self.read(name) if self.exists(name) else self.create(name, compute())
+        return self.read(name) if self.exists(name) else self.create(name, compute(), layout)
 
     def require_absent(self, *names: str) -> None:
         if taken := [name for name in names if self.exists(name)]:
@@ -129,24 +132,35 @@ class Folder(Store):
             return read_files(self.spark, f"{self.root}/{subfolder}")
         return self.table(name).read()
 
-    def create(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.table(name).create(rows)
+    def create(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
+        return self.table(name).create(rows, layout)
 
     def append(self, name: str, rows: DataFrame) -> None:
+        self.table(name).recover()
         self.table(name).append(self._fitted(name, rows))
 
+    def recover(self) -> None:
+        """Complete the changes that a stopped job left in any table here. Only their writer may call this."""
+        for entry in self.names():
+            if entry.endswith(".parquet"):
+                self.table(entry.removesuffix(".parquet")).recover()
+
     def pin_parameters(self, job: str, **parameters: object) -> None:
-        """Note what a job's results here depend on, and refuse to go on from results that others gave."""
+        """Start a job that writes here: note what its results depend on, refuse those that others gave, and recover."""
         files, path = FileSystem(self.spark, self.root), f"{self.root}/_{job}.parameters.json"
         wanted = json.dumps(parameters, sort_keys=True)
         if not files.exists(path):
             files.write_note(path, wanted)
         elif (earlier := files.read_note(path)) != wanted:
             raise ParameterError(f"{self.root} holds results for {earlier}; use another folder for {wanted}")
+        else:
+            self.recover()
 
-    def copy_from(self, source: Store, name: str) -> Table:
+    def copy_from(self, source: Store, name: str, layout: Layout = FLAT) -> Table:
         """This folder's copy of a table in ``source``, which is made now unless it is already there."""
-        self.create_once(name, lambda: spread_in_runs(source.read(name)))
+        if not self.exists(name):
+            rows = source.read(name)
+            self.create(name, spread_in_runs(rows) if layout is FLAT else rows, layout)
         return self.table(name)
 
 
@@ -178,15 +192,38 @@ class Warehouse(Store):
         return self.spark.catalog.tableExists(self.full_name(name))
 
     def read(self, name: str) -> DataFrame:
-        return self._checked(name, self.spark.table(self.full_name(name)))
+        """A table that holds half a change is refused, as in a folder."""
+        if (table := self._if_changeable(name)) is None:
+            return self._checked(name, self.spark.table(self.full_name(name)))
+        return table.between_changes(lambda: self.spark.table(self.full_name(name)))
 
-    def create(self, name: str, rows: DataFrame) -> DataFrame:
+    def create(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
         self.require_absent(name)
-        rows.write.saveAsTable(self.full_name(name), format="parquet")
+        if layout is FLAT or isinstance(layout, Bucketed):
+            writer = rows.write if layout is FLAT else layout.catalog_writer(rows)
+            writer.saveAsTable(self.full_name(name), format="parquet")
+        else:
+            # The catalog has no word for ranges, so the table is filled like a folder, and gets its name at the end.
+            names = {"staged": f"{self.database}.writing_{uuid.uuid4().hex}", "final": self.full_name(name)}
+            self.spark.catalog.createTable(names["staged"], source="parquet", schema=rows.schema.toNullable())
+            folder = catalog_details(self.spark, names["staged"])["location"]
+            note_layout(FileSystem(self.spark, folder), folder, layout, rows.schema)
+            NamedTable(self.spark, names["staged"], TABLES.get(name)).append(rows)
+            self.spark.sql("ALTER TABLE IDENTIFIER(:staged) RENAME TO IDENTIFIER(:final)", names)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._fitted(name, rows).write.insertInto(self.full_name(name))
+        if (table := self._if_changeable(name)) is None:
+            self._fitted(name, rows).write.insertInto(self.full_name(name))
+        else:
+            table.append(conform(self._checked(name, rows), table.schema))
+
+    def _if_changeable(self, name: str) -> Table | None:
+        """None for views and for tables of other formats, catalogs or layouts, which only Spark itself writes."""
+        try:
+            return NamedTable(self.spark, self.full_name(name), TABLES.get(name))
+        except (AnalysisException, LayoutError):
+            return None
 
 
 class Database(Store):
@@ -227,7 +264,9 @@ class Database(Store):
             rows = rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in held})
         return self._checked(name, rows)
 
-    def create(self, name: str, rows: DataFrame) -> DataFrame:
+    def create(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
+        if layout is not FLAT:
+            raise LayoutError(f"a relational database lays {name} out by itself")
         rows.write.save(format="jdbc", dbtable=f"{self.schema}.{name}", **self.options)
         return self.read(name)
 

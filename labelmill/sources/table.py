@@ -1,20 +1,24 @@
 """Folders of plain Parquet files that a job can create, append to and merge into without risking half a write.
 
-An append adds files, and a merge writes anew just the files that hold its keys, so any Parquet reader
-sees the current rows. The files of a change are staged under a hidden name, and count as written once that
-is renamed to ``_pending/<tag>``. They are then moved in, and the files they replace are kept in ``_replaced``.
-If a job stops during those moves, the next use of the table completes them. A table expects one writer at
-a time, and a file system that renames in one step.
+An append adds files, and a merge writes anew just the files that hold its keys, so any Parquet reader sees the
+current rows. In a table with a keyed ``Layout``, a merge does not even open the other parts.
+
+The files of a change are staged under a hidden name, and count as written once that is renamed to
+``_pending/<tag>``. They are then moved in, and the files they replace are kept in ``_replaced``. Readers never
+move anything: they wait for those moves, and refuse a table whose writer was stopped among them until a writer
+has called ``recover``. A table expects one writer at a time, and a file system that renames in one step.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,16 +28,27 @@ from labelmill.operators.relational import conform, update_from
 from labelmill.schemas import check_schema
 from labelmill.session import scratch_table
 from labelmill.sources.filesystem import FileSystem, unfinished_beside
+from labelmill.sources.layouts import FLAT, Bucketed, KeyedLayout, Layout, layout_from
+
+PENDING = "_pending"
+# How long a reader waits for a writer to finish moving files.
+READER_PATIENCE_SECONDS = 20.0
 
-_PENDING, _DONE, _REPLACED, _REPLACES = "_pending", "_done", "_replaced", "_replaces.json"
+_DONE, _REPLACED, _REPLACES, _LAYOUT = "_done", "_replaced/files", "_replaces.json", "_layout.json"
 # Spark reports file names as they appear in a URI, where a plus sign stands for itself.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS _file"
 
+_Seen = TypeVar("_Seen")
+
 
 class LayoutError(ValueError):
     """A table is stored in a way that allows no change in place."""
 
 
+class UnfinishedChange(RuntimeError):
+    """A table holds part of a change, because its writer is slow or was stopped."""
+
+
 @dataclass
 class _Change:
     """The ``folder`` in which a change stages its files, and the names of those that it ``replaces``."""
@@ -46,9 +61,9 @@ class _Change:
 class Table:
     """The table at ``path``. If a schema is declared, stored and written rows are checked against it.
 
-    The changing methods take an optional ``tag`` naming the unit of work, such as a batch. A job
-    that starts again asks ``has(tag)`` to learn whether that work is already in the table. Appending
-    to or merging into a table that does not exist yet brings it into being.
+    The changing methods take an optional ``tag`` naming the unit of work, such as a batch. A job that starts
+    again calls ``recover``, and then asks ``has(tag)`` to learn whether that work is already in the table.
+    Appending to or replacing in a table that does not exist yet brings it into being.
     """
 
     def __init__(self, spark: SparkSession, path: str, declared: StructType | None = None):
@@ -56,52 +71,91 @@ class Table:
         self.path = path.rstrip("/")
         self.declared = declared
         self._schema: StructType | None = None
+        self._layout: Layout = FLAT
         self._files = FileSystem(spark, self.path)
 
     @property
     def schema(self) -> StructType:
         return self._schema or self.read().schema
 
+    @property
+    def layout(self) -> Layout:
+        if self._schema is None and self._files.exists(f"{self.path}/{_LAYOUT}"):
+            note = json.loads(self._files.read_note(f"{self.path}/{_LAYOUT}"))
+            self._layout, self._schema = layout_from(note["layout"]), self._checked(StructType.fromJson(note["schema"]))
+        return self._layout
+
     def exists(self) -> bool:
-        self._finish_pending()
-        return self._files.holds_data(self.path)
+        return self.layout is not FLAT or self._files.holds_data(self.path)
 
     def has(self, tag: str) -> bool:
-        self._finish_pending()
-        return self._files.exists(f"{self.path}/{_DONE}/{tag}")
+        return any(self._files.exists(f"{self.path}/{state}/{tag}") for state in (PENDING, _DONE))
 
     def require_changeable(self) -> None:
         if not self._files.is_flat_folder(self.path):
-            raise LayoutError(f"{self.path} is a single file or is partitioned; change a copy of it instead")
+            raise LayoutError(f"{self.path} is a single file or is partitioned into folders; change a copy instead")
 
     def read(self, *columns: str) -> DataFrame:
         """The rows as they are now. The returned DataFrame can be used until the next merge."""
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
-        rows = self._scan(self.path) if self._schema else self.spark.read.parquet(self.path)
+        scan = self._scan if self._schema else self.spark.read.parquet
+        rows = self.between_changes(lambda: scan(self.path))
         self._schema = self._schema or self._checked(rows.schema)
         return rows.selectExpr(*columns) if columns else rows
 
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The rows of just those parts that can hold ``keys``; all rows if that lacks the key of the layout."""
+        if self.layout.key not in keys.columns:
+            return self.read()
+        typed = conform(keys, StructType([self.schema[self.layout.key]]))
+        names = self.between_changes(lambda: self._files.data_names(self.path))
+        return self._scan_files(self.layout.files_for(typed, names))
+
+    def between_changes(self, look: Callable[[], _Seen]) -> _Seen:
+        """What ``look`` gives at a moment when no files are being moved."""
+        pending, done = f"{self.path}/{PENDING}", f"{self.path}/{_DONE}"
+        deadline = time.monotonic() + READER_PATIENCE_SECONDS
+        while True:
+            finished = self._files.names_in(done)
+            if not self._files.holds_data(pending):
+                seen = look()
+                if not self._files.holds_data(pending) and self._files.names_in(done) == finished:
+                    return seen
+            elif time.monotonic() > deadline:
+                raise UnfinishedChange(f"{self.path} holds half a change; start its job again, or recover the table")
+            time.sleep(0.1)
+
     def appended_by(self, tag: str) -> DataFrame:
         """The rows that were appended under ``tag``, whatever has become of them since."""
-        replaced = f"{self.path}/{_REPLACED}/files"
-        folders = [self.path, replaced] if self._files.exists(replaced) else [self.path]
+        folders = filter(self._files.exists, (self.path, f"{self.path}/{_REPLACED}"))
         return self._scan(*folders, pathGlobFilter=f"{tag}.part-*")
 
-    def create(self, rows: DataFrame, **options: object) -> DataFrame:
-        """Write a new table, with any Parquet ``options``, and return its stored rows. None is ever overwritten."""
+    def create(self, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
+        """Write a new table and return its stored rows. None is ever overwritten."""
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
         schema, staged = self._checked(rows.schema), unfinished_beside(self.path)
-        rows.write.options(**options).parquet(staged)
+        if layout is FLAT:
+            rows.write.parquet(staged)
+        else:
+            tag = uuid.uuid4().hex
+            layout.writer(rows).parquet(f"{staged}/{_DONE}/{tag}")
+            self._move_in(f"{staged}/{_DONE}/{tag}", staged, layout, tag)
+            note_layout(self._files, staged, layout, schema)
         self._files.rename(staged, self.path)
-        self._schema = schema
+        self._layout, self._schema = layout, schema
         return self._scan(self.path)
 
+    def start_empty(self, schema: StructType, layout: KeyedLayout) -> None:
+        """Bring the table into being without any rows, unless it exists."""
+        if not self.exists():
+            note_layout(self._files, self.path, layout, self._checked(schema.toNullable()))
+
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
         with self._changing(tag) as change:
-            self._fitted(rows).write.parquet(change.folder)
+            self._stage(rows, change)
         return self.appended_by(change.tag)
 
     def rewrite(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
@@ -112,7 +166,7 @@ class Table:
         check_schema(self.path, rows.schema, self.schema)
         with self._changing(tag) as change:
             flagged = scratch_table(rows, "rewrite")
-            self._fitted(flagged).write.parquet(change.folder)
+            self._stage(flagged, change)
             change.replaces = self._files.data_names(self.path)
         return flagged
 
@@ -122,48 +176,81 @@ class Table:
         Null counts as a key.
         """
         with self._changing(tag) as change:
-            self._fitted(rows).write.parquet(change.folder)
+            self._stage(rows, change)
             keys = self._scan(change.folder).select(key)
             keys = (keys if deleting is None else keys.union(deleting.select(key))).distinct()
-            if self.exists():
-                held = salted_join(self._located(key), keys, [key], "left_semi", null_safe=True)
-                change.replaces = self._files_of(held)
+            change.replaces = self._files_holding(keys) if self.exists() else ()
             if change.replaces:
-                others = salted_join(self._scan_files(change.replaces), keys, [key], "left_anti", null_safe=True)
-                self._fitted(others).write.parquet(change.folder, "append")
+                stored = self._scan_files(change.replaces)
+                self._stage(salted_join(stored, keys, [key], "left_anti", null_safe=True), change)
 
-    def update(self, key: str, values: DataFrame, tag: str | None = None) -> None:
+    def merge(self, keys: DataFrame, merged: Callable[[DataFrame], DataFrame], tag: str | None = None) -> None:
+        """In one step, put ``merged(rows)`` in the place of the ``rows`` of all files that hold one of ``keys``.
+
+        Those include rows with other keys, which it has to keep. ``keys`` are distinct, and should be stored.
+        """
+        with self._changing(tag) as change:
+            change.replaces = self._files_holding(keys)
+            self._stage(merged(self._scan_files(change.replaces)), change)
+
+    def update(self, key: str, values: DataFrame, tag: str | None = None, near: DataFrame | None = None) -> None:
         """Set the other columns of ``values`` on all rows with the same ``key``; if they hold already, write nothing.
 
-        ``values`` has one row per key. It is read twice, so it should be stored.
+        ``values`` has one row per key. It is read several times, so it should be stored. If the table is laid out
+        by another key, ``near`` can list the values of that one among the rows that change.
         """
-        check_schema(self.path, self.schema, values.schema)
         with self._changing(tag) as change:
-            change.replaces = self._files_of(update_from(self._located(*values.columns), values, key).where("changed"))
+            check_schema(self.path, self.schema, values.schema)
+            located = self._located(self.near(values.select(key) if near is None else near), values.columns)
+            change.replaces = self._files_of(update_from(located, values, key).where("changed"))
             if change.replaces:
-                self._fitted(update_from(self._scan_files(change.replaces), values, key)).write.parquet(change.folder)
+                self._stage(update_from(self._scan_files(change.replaces), values, key), change)
+
+    def recover(self) -> None:
+        """Complete a change whose writer was stopped while it moved files. Only the writer may call this."""
+        for tag in self._files.data_names(f"{self.path}/{PENDING}"):
+            pending = f"{self.path}/{PENDING}/{tag}"
+            self._move_in(pending, self.path, self.layout, tag)
+            for name in json.loads(self._files.read_note(f"{pending}/{_REPLACES}")):
+                if self._files.exists(f"{self.path}/{name}"):
+                    self._files.rename(f"{self.path}/{name}", f"{self.path}/{_REPLACED}/{name}")
+            self._announce()
+            self._files.rename(pending, f"{self.path}/{_DONE}/{tag}")
+
+    def _announce(self) -> None:
+        """Called when the files of a change are in place."""
+
+    def _move_in(self, staged: str, table: str, layout: Layout, tag: str) -> None:
+        for name in self._files.data_names(staged, 1 if layout is FLAT else 2):
+            self._files.rename(f"{staged}/{name}", f"{table}/{layout.stored_name(name, tag)}")
 
     def _checked(self, schema: StructType) -> StructType:
         if self.declared is not None:
             check_schema(self.path, schema, self.declared)
         return schema
 
-    def _fitted(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the table's columns. Those beyond the declared ones are null where not given."""
+    def _stage(self, rows: DataFrame, change: _Change) -> None:
+        """Write ``rows`` with the table's columns. Those beyond the declared ones are null where not given."""
         if self._schema is None and not self.exists():
             self._schema = self._checked(rows.schema)
         check_schema(self.path, rows.schema, self.declared or self.schema)
-        return conform(rows, self.schema)
+        self.layout.writer(conform(rows, self.schema)).parquet(change.folder, "append")
 
     def _scan(self, *paths: str, **options: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).options(**options).parquet(*paths)
+        reader = self.spark.read.schema(self.schema).options(recursiveFileLookup=self.layout is not FLAT, **options)
+        return reader.parquet(*paths)
 
     def _scan_files(self, names: Sequence[str]) -> DataFrame:
         return self._scan(*(f"{self.path}/{name}" for name in names))
 
-    def _located(self, *columns: str) -> DataFrame:
+    @staticmethod
+    def _located(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The distinct values of ``columns`` in each ``_file``."""
-        return self.read(*columns, _FILE_NAME).distinct()
+        return rows.selectExpr(*columns, _FILE_NAME).distinct()
+
+    def _files_holding(self, keys: DataFrame) -> list[str]:
+        located = self._located(self.near(keys), keys.columns)
+        return self._files_of(salted_join(located, keys, keys.columns, "left_semi", null_safe=True))
 
     @staticmethod
     def _files_of(located: DataFrame) -> list[str]:
@@ -175,47 +262,48 @@ class Table:
         tag = tag or uuid.uuid4().hex
         if not re.fullmatch(r"[^\W_][\w.-]*", tag):
             raise ValueError(f"a tag consists of letters and digits, with dots and dashes within, unlike {tag!r}")
+        self.recover()
         if self.has(tag):
             raise FileExistsError(f"{self.path} already holds {tag}")
         self.require_changeable()
-        pending = f"{self.path}/{_PENDING}/{tag}"
+        pending = f"{self.path}/{PENDING}/{tag}"
         yield (change := _Change(tag, unfinished_beside(pending)))
         self._files.write_note(f"{change.folder}/{_REPLACES}", json.dumps(change.replaces))
         self._files.rename(change.folder, pending)
-        self._finish_pending()
-
-    def _finish_pending(self) -> None:
-        for tag in self._files.data_names(f"{self.path}/{_PENDING}"):
-            pending = f"{self.path}/{_PENDING}/{tag}"
-            for name in self._files.data_names(pending):
-                self._files.rename(f"{pending}/{name}", f"{self.path}/{tag}.{name}")
-            for name in json.loads(self._files.read_note(f"{pending}/{_REPLACES}")):
-                if self._files.exists(f"{self.path}/{name}"):
-                    self._files.rename(f"{self.path}/{name}", f"{self.path}/{_REPLACED}/files/{name}")
-            self._files.rename(pending, f"{self.path}/{_DONE}/{tag}")
+        self.recover()
 
 
 class NamedTable(Table):
     """A Parquet table of the session's catalog, changed in its own folder so that it keeps its name and schema.
 
-    The session sees each change at once. As after any write from outside, another session that has read the
-    table before needs a ``REFRESH TABLE``.
+    It may be flat, bucketed by one column, or ``Partitioned`` by ranges. The session sees each change at once. As
+    after any write from outside, another session that has read the table before needs a ``REFRESH TABLE``.
     """
 
     def __init__(self, spark: SparkSession, name: str, declared: StructType | None = None):
-        details = json.loads(spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
-        if details.get("provider", "").lower() != "parquet" or {"partition_columns", "num_buckets"} & details.keys():
-            raise LayoutError(f"{name} is no Parquet table, or has partitions or buckets; change a copy of it instead")
+        details = catalog_details(spark, name)
+        if details.get("provider", "").lower() != "parquet":
+            raise LayoutError(f"{name} is no Parquet table; change a copy of it instead")
         super().__init__(spark, details["location"], declared)
-        self.name = name
+        self.name, bucket_columns = name, details.get("bucket_columns", [])
+        if "partition_columns" in details or len(bucket_columns) > 1:
+            raise LayoutError(f"{name} has partition columns, or buckets by several columns; change a copy instead")
+        if self.layout is FLAT and bucket_columns:
+            self._layout = Bucketed(key=bucket_columns[0].strip("`"), buckets=int(details["num_buckets"]))
         self._schema = self._checked(spark.table(name).schema)
 
     def exists(self) -> bool:
         """Always, since the catalog knows the table even while it has no file."""
-        self._finish_pending()
         return True
 
-    def _finish_pending(self) -> None:
-        if self._files.holds_data(f"{self.path}/{_PENDING}"):
-            super()._finish_pending()
-            self.spark.catalog.refreshTable(self.name)
+    def _announce(self) -> None:
+        self.spark.catalog.refreshTable(self.name)
+
+
+def catalog_details(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+
+
+def note_layout(files: FileSystem, table: str, layout: KeyedLayout, schema: StructType) -> None:
+    """The schema is noted too, since a table of parts has no file while it has no rows."""
+    files.write_note(f"{table}/{_LAYOUT}", json.dumps({"layout": asdict(layout), "schema": schema.jsonValue()}))

@@ -6,8 +6,9 @@ import contextlib
 import functools
 import math
 import struct
+import time
 import zlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 from unittest import mock
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 
 from labelmill.operators.catalogue import Catalogue
 from labelmill.schemas import BOX_COLUMNS, TABLES, WORD
@@ -62,6 +64,26 @@ def crash_after_publishing(part_of_path: str):
     return _crash_at(part_of_path, published=True)
 
 
+def move_into(folder: Path, files: Mapping[str, bytes]) -> None:
+    """Let files arrive whole, by a rename."""
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / "on its way").write_bytes(content)
+        (folder / "on its way").rename(folder / path)
+
+
+def wait_until(query: StreamingQuery, is_reached: Callable[[], bool], seconds: float = 600) -> None:
+    """Ask between the batches of a running query, once it has had one without data, until the answer is yes."""
+    deadline, asked_after = time.monotonic() + seconds, query.lastProgress and query.lastProgress.batchId
+    while time.monotonic() < deadline and not query.awaitTermination(0.2):
+        last = query.lastProgress
+        if last and last.batchId > (asked_after or -1) + 1 and not last.numInputRows:
+            if is_reached():
+                return
+            asked_after = last.batchId
+    raise AssertionError("the stream never got there")
+
+
 @functools.cache
 def stored_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -118,8 +140,11 @@ def lookup(rows: DataFrame | Iterable[dict], key: str, value: str) -> dict:
 def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:
     """The same columns in the same order, and the same rows as often; floats may differ in their last digits."""
 
+    def nulls_first(values: Iterable) -> list[tuple]:
+        return [(value is not None, nulls_first(value) if isinstance(value, list) else value) for value in values]
+
     def in_order(rows: list[dict]) -> list[dict]:
-        return sorted(rows, key=lambda row: [(value is not None, value) for value in row.values()])
+        return sorted(rows, key=lambda row: nulls_first(row.values()))
 
     def same(left, right) -> bool:
         if isinstance(left, float) and isinstance(right, float):

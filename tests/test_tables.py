@@ -93,6 +93,7 @@ def test_a_change_that_dies_is_seen_whole_or_not_at_all(spark, output, rows, cra
         output.table("t").replace("name", rows(("a", 4), ("a", 5)), tag="merge")
     table = Folder(spark, output.root).table("t")
     assert table.has("merge") == survives
+    table.recover()
     assert [number for _, number in content(table)] == ([3, 4, 5] if survives else [1, 2, 3])
 
 
