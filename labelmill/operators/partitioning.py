@@ -28,6 +28,8 @@ _MAX_HASHED_BYTES_PER_TASK = 8 << 20
 _MIN_BYTES_PER_CORE = 2 << 20
 _COSTLY_BYTES_PER_PARTITION = 256 << 10
 
+_COLOCATED = "colocated"
+
 _known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame | None]] = WeakKeyDictionary()
 
 
@@ -64,6 +66,19 @@ def busy_partitions(rows: DataFrame) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
 
 
+def colocated_on(rows: DataFrame, key: str) -> DataFrame:
+    """Mark ``rows`` as bucketed by ``key`` and free of hot keys, so that ``salted_join`` leaves them where they are."""
+    return rows.withMetadata(key, {_COLOCATED: True})
+
+
+def heaviest_keys(rows: DataFrame, key: str, parts: int) -> list:
+    """The hot keys that would also fill over half of one of ``parts`` equal parts, so fewer than twice as many."""
+    fewest_rows = max(HOT_KEY_ROWS, rows.count() / parts / 2)
+    share = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / fewest_rows)
+    counts = rows.select(key).dropna().sample(share, seed=0).groupBy(key).count()
+    return [value for value, _ in counts.where(F.col("count") > fewest_rows * share).collect()]
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -86,6 +101,8 @@ def salted_join(
     """
     if many_to_many and how != "inner":
         raise ValueError(f"both sides can only be sliced in an inner join, not in a {how} join")
+    if not null_safe and all(_is_colocated(side, on) for side in (lookup, rows)):
+        return rows.join(lookup.hint("shuffle_hash"), list(on), how)
     like, helpers = rows if like is None else like, []
     limit, lookup_size = rows.sparkSession._jconf.autoBroadcastJoinThreshold(), estimated_bytes(lookup)
     spark_broadcasts_rows = how == "inner" and estimated_bytes(rows) <= min(limit, lookup_size)
@@ -109,6 +126,10 @@ def salted_join(
     return rows.join(lookup, ["_key", *helpers], how).drop("_key", *helpers)
 
 
+def _is_colocated(rows: DataFrame, on: Sequence[str]) -> bool:
+    return [field.name for field in rows.schema if field.metadata.get(_COLOCATED)] == list(on)
+
+
 def _sliced_and_copied(
     sliced: DataFrame, copied: DataFrame, on: Sequence[str], hot: DataFrame | None, name: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -12,13 +12,15 @@ from labelmill.operators.collectors import fill_collectors
 from labelmill.operators.matching import NameMatcher
 from labelmill.operators.relational import differing_keys
 from labelmill.plans.catalogue import read_catalogue
+from labelmill.plans.colocated import ColocatedRecords
 from labelmill.plans.derived import build_derived
 from labelmill.plans.digitise import Digitisation
 from labelmill.plans.refresh import refresh_features
 from labelmill.queries.inputs import catalogue_and_words, stored
 from labelmill.schemas import LABEL_FIELDS, SCALED_COLUMNS
 from labelmill.session import checkpoint, side_by_side
-from labelmill.sources.stores import Folder
+from labelmill.sources.layouts import Partitioned
+from labelmill.sources.stores import Folder, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -44,16 +46,23 @@ def scaled_word_features(spark: SparkSession, folder: str) -> DataFrame:
     return stored("word_features", features.word_features(words, catalogue))
 
 
+def colocated_word_features(spark: SparkSession, folder: str) -> DataFrame:
+    """``scaled_word_features`` from bucketed copies of the tables, in which only hot records need a shuffle."""
+    catalogue, words = catalogue_and_words(spark, folder)
+    return ColocatedRecords.create(Warehouse.scratch(spark, "buckets"), words, catalogue.candidates()).features()
+
+
 def refresh_changed_features(spark: SparkSession, folder: str) -> DataFrame:
     """Store extents and features, take in new scans and page sizes, and redo just the records they touch."""
     source, output = Folder(spark, folder), Folder.scratch(spark, "refresh")
     catalogue, words, *files = read_catalogue(source, "ocr_words", "hocr_files", "image_files")
+    layout = Partitioned.to_fit(words, "occid")
 
     def store_derived_tables() -> None:
-        extents = output.create("text_extent", extent.text_extents(words))
-        output.create("word_features", features.word_features(words, catalogue, extents=extents))
+        extents = output.create("text_extent", extent.text_extents(words), layout)
+        output.create("word_features", features.word_features(words, catalogue, extents=extents), layout)
 
-    side_by_side(spark, store_derived_tables, lambda: output.copy_from(source, "ocr_words"))
+    side_by_side(spark, store_derived_tables, lambda: output.copy_from(source, "ocr_words", layout))
     return refresh_features(output, catalogue, *files, run="refresh")
 
 
@@ -68,9 +77,11 @@ def relabel_changed_records(spark: SparkSession, folder: str, output: str | None
         source, "ocr_words", "name_queries", "name_catalogue", "hocr_files", "image_files"
     )
     tables.pin_parameters("relabel", source=source.root)
+    layout = Partitioned.to_fit(words, "occid")
 
     def store_derived_tables() -> DataFrame:
-        build_derived(tables, words, tables.create_once("candidate_records", catalogue.candidates))
+        candidates = tables.create_once("candidate_records", catalogue.candidates, layout)
+        build_derived(tables, words, candidates, layout=layout)
         return tables.create_once("earlier_label_counts", lambda: audits.label_counts(tables.read("word_labels")))
 
     def with_collectors() -> DataFrame:
@@ -80,7 +91,7 @@ def relabel_changed_records(spark: SparkSession, folder: str, output: str | None
         spark,
         store_derived_tables,
         lambda: tables.create_once("occurrences", with_collectors),
-        lambda: tables.copy_from(source, "ocr_words"),
+        lambda: tables.copy_from(source, "ocr_words", layout),
     )
     touched = refresh_features(tables, replace(catalogue, records=corrected), *files, run="corrections")
     collectors = (records.select("occid", "recordedby") for records in (catalogue.records, corrected))
