@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import struct
+from typing import BinaryIO
 
 # The PNG signature, followed by the length and the name of the header chunk that must come first.
 _PNG_START = b"\x89PNG\r\n\x1a\n\x00\x00\x00\rIHDR"
@@ -13,34 +15,45 @@ _JPEG_FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 _JPEG_MARKERS_WITHOUT_LENGTH = frozenset({0x01, *range(0xD0, 0xD9)})
 _JPEG_END_MARKER = 0xD9
 _JPEG_SCAN_MARKER = 0xDA
+# A frame segment has given its marker, length, precision, height and width after so many bytes.
+_JPEG_FRAME_BYTES = 9
 
 
-def image_size(content: bytes | memoryview) -> tuple[int, int] | None:
+def image_size(content: bytes) -> tuple[int, int] | None:
     """Width and height in pixels, or None for other content and for a header that is cut off."""
-    size = None
-    if content[: len(_PNG_START)] == _PNG_START and len(content) >= PNG_HEADER_BYTES:
-        size = struct.unpack_from(">ii", content, len(_PNG_START))
-    elif content[: len(JPEG_START)] == JPEG_START:
-        size = _jpeg_size(content)
+    return read_image_size(io.BytesIO(content))
+
+
+def read_image_size(image: BinaryIO) -> tuple[int, int] | None:
+    """``image_size`` of an open file, from a few bytes per segment, however long its header is."""
+    size, opening = None, image.read(PNG_HEADER_BYTES)
+    if opening.startswith(_PNG_START) and len(opening) == PNG_HEADER_BYTES:
+        size = struct.unpack_from(">ii", opening, len(_PNG_START))
+    elif opening.startswith(JPEG_START):
+        size = _jpeg_size(image)
     return size if size and min(size) > 0 else None
 
 
-def _jpeg_size(content: bytes | memoryview) -> tuple[int, int] | None:
-    """Step from segment to segment up to the pixels; a thumbnail is skipped with its segment."""
-    size, place = None, len(JPEG_START)
-    while place + 1 < len(content) and content[place] == 0xFF:
-        marker = content[place + 1]
+def _jpeg_size(image: BinaryIO) -> tuple[int, int] | None:
+    """Seek from segment to segment up to the pixels; a thumbnail is skipped with its segment."""
+    size, place, length = None, len(JPEG_START), image.seek(0, io.SEEK_END)
+    while place + 1 < length:
+        image.seek(place)
+        head = image.read(_JPEG_FRAME_BYTES)
+        if len(head) < 2 or head[0] != 0xFF:
+            break
+        marker = head[1]
         if marker == _JPEG_SCAN_MARKER:
             return size
         if marker == 0xFF:
             place += 1
         elif marker in _JPEG_MARKERS_WITHOUT_LENGTH:
             place += 2
-        elif marker == _JPEG_END_MARKER or place + 4 > len(content):
+        elif marker == _JPEG_END_MARKER or len(head) < 4:
             break
         else:
-            if marker in _JPEG_FRAME_MARKERS and place + 9 <= len(content):
-                height, width = struct.unpack_from(">HH", content, place + 5)
+            if marker in _JPEG_FRAME_MARKERS and len(head) == _JPEG_FRAME_BYTES:
+                height, width = struct.unpack_from(">HH", head, 5)
                 size = width, height
-            place += 2 + struct.unpack_from(">H", content, place + 2)[0]
+            place += 2 + struct.unpack_from(">H", head, 2)[0]
     return None

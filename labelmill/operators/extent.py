@@ -45,11 +45,21 @@ class PageRules:
         )
 
 
+def counted_words(words: DataFrame, rules: PageRules = PageRules()) -> DataFrame:
+    """The words that count towards an extent."""
+    return words.where(f"{rules.has_page()} AND {rules.clear_of_margin()}").where(is_word("text"))
+
+
 def text_extents(words: DataFrame, rules: PageRules = PageRules()) -> DataFrame:
     """Per record key, the bounds of its areas, lines and words, ignoring specks and the page's edge."""
-    counted = words.where(f"{rules.has_page()} AND {rules.clear_of_margin()}").where(is_word("text"))
     bounds = (f"{bound}({column}) AS {bound}_{column}" for column, bound in _BOUNDS.items())
-    return counted.groupBy("occid").agg(*map(F.expr, bounds))
+    return counted_words(words, rules).groupBy("occid").agg(*map(F.expr, bounds))
+
+
+def widest(extents: DataFrame) -> DataFrame:
+    """Per record key, the extent that covers all of its ``extents``."""
+    bounds = (f"{bound}({bound}_{column}) AS {bound}_{column}" for column, bound in _BOUNDS.items())
+    return extents.groupBy("occid").agg(*map(F.expr, bounds))
 
 
 def extent_losses(words: DataFrame, rules: PageRules = PageRules()) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +37,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_registered_sources: WeakKeyDictionary[SparkSession, set[type[DataSource]]] = WeakKeyDictionary()
+
 
 def build_session(
     name: str = "labelmill", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -90,3 +95,24 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def open_stream(spark: SparkSession, source: type[DataSource], schema: StructType, **options: str) -> DataFrame:
+    """A stream from a data source that is written in Python."""
+    if source not in (registered := _registered_sources.setdefault(spark, set())):
+        spark.dataSource.register(source)
+        registered.add(source)
+    # Spark looks such sources up in the active session, which a thread other than the first does not have.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+    return spark.readStream.load(format=source.name(), schema=schema, **options)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of Spark's own settings another value within the block. A stream started there keeps it."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

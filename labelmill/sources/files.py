@@ -1,4 +1,4 @@
-"""Folders of hOCR files and of scans, read as tables or streams with one row per file.
+"""Folders of hOCR files and of scans, read as tables with one row per file.
 
 Spark's own file sources leave out empty files and names that start with ``_`` or ``.``, which cameras do
 give. So tasks list and read these folders themselves, through Arrow's file systems.
@@ -6,101 +6,114 @@ give. So tasks list and read these folders themselves, through Arrow's file syst
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType
 
 from labelmill.functions.filenames import HOCR_FOLDER, IMAGE_FOLDER
+from labelmill.functions.image_header import read_image_size
 from labelmill.operators.partitioning import shuffle_partitions
 from labelmill.session import scratch_table
 from labelmill.sources.filesystem import FileSystem, TaskFolder
-from labelmill.sources.table import Table
 
-FILES_PER_BATCH = 100_000
+# Every task passes over all names to find its own, so more shares than this would cost more than they save.
+MAX_SHARES = 64
+BYTES_PER_BATCH = 16 << 20
 
 _LISTING = pa.schema({"name": pa.string(), "modified": pa.timestamp("us", "UTC"), "length": pa.int64()})
+_SIZE = pa.struct({"x": pa.int32(), "y": pa.int32()})
 _NAMES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 16 << 20
 
+_Value = TypeVar("_Value")
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``name``, ``modified`` and ``length`` of every file directly in ``folder``, as it is now."""
+
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The address by which tasks reach a folder, which has to exist."""
     store = FileSystem(spark, folder)
     if not store.exists(folder):
         raise FileNotFoundError(f"there is no folder {folder}")
-    uri = store.uri(folder)
+    return store.uri(folder)
+
+
+def listing_shares(spark: SparkSession) -> int:
+    """Between how many tasks the files of a folder are shared."""
+    return min(spark.sparkContext.defaultParallelism, MAX_SHARES)
+
 
-    def list_batches(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ({"name": f.base_name, "modified": f.mtime, "length": f.size} for f in TaskFolder(uri).files())
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``name``, ``modified`` and ``length`` of every file directly in ``folder``, as it is now."""
+    uri, shares = folder_uri(spark, folder), listing_shares(spark)
+
+    def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_shares = (share for batch in batches for share in batch["id"].to_pylist())
+        rows = (file._asdict() for share in own_shares for file in TaskFolder(uri).files(share, shares))
         while some := list(islice(rows, _NAMES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _LISTING)
 
-    return scratch_table(spark.range(1, numPartitions=1).mapInArrow(list_batches, from_arrow_schema(_LISTING)), "files")
+    each_share = spark.range(shares, numPartitions=shares)
+    return scratch_table(each_share.mapInArrow(list_batches, from_arrow_schema(_LISTING)), "files")
 
 
 def read_hocr_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file with the columns of ``hocr_files``. Bytes that are not UTF-8 become U+FFFD."""
-    return _as_hocr_files(list_files(spark, folder), folder)
+    """One row per file with the columns of ``hocr_files``; ``hocr`` is null if it is gone or cannot be opened."""
+    document = as_text(_content(folder_uri(spark, folder))).alias("hocr")
+    return _listed(spark, folder, HOCR_FOLDER).select("path", "modified", document)
 
 
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file with the columns of ``image_files``."""
-    return _with_content(list_files(spark, folder), folder, IMAGE_FOLDER)
+    """One row per file with the columns of ``image_files``, and its width ``x`` and height ``y``.
 
+    Those two are found by seeking through the header, so a job that uses no ``content`` reads no pixels.
+    """
+    uri = folder_uri(spark, folder)
 
-def watch_hocr_folder(folder: str, arrivals: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The files in ``folder`` as a stream of ``hocr_files`` rows. Later ones join it through ``note_arrivals``."""
-    note_arrivals(folder, arrivals, files_per_batch)
-    return _as_hocr_files(_arrival_stream(arrivals), folder)
+    @F.arrow_udf("x int, y int")
+    def measure_files(names: pa.Array) -> pa.Array:
+        files = TaskFolder(uri)
+        return pa.array([_unless_unreadable(measure_file, files, name) for name in names.to_pylist()], _SIZE)
 
+    sized = _listed(spark, folder, IMAGE_FOLDER).withColumn("size", measure_files("name"))
+    return sized.select("path", "modified", _content(uri).alias("content"), "size.x", "size.y")
 
-def watch_image_folder(folder: str, arrivals: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Like ``watch_hocr_folder`` for ``image_files`` rows, but an image that has been replaced arrives again."""
-    note_arrivals(folder, arrivals, files_per_batch, with_modified=True)
-    return _with_content(_arrival_stream(arrivals), folder, IMAGE_FOLDER)
 
+def measure_file(files: TaskFolder, name: str) -> tuple[int, int] | tuple[None, None]:
+    with files.open(name) as image:
+        return read_image_size(image) or (None, None)
 
-def note_arrivals(
-    folder: str, arrivals: Table, files_per_batch: int = FILES_PER_BATCH, with_modified: bool = False
-) -> None:
-    """Append the files that are new in ``folder`` to ``arrivals``, in one Parquet file per batch of the stream.
 
-    ``with_modified`` takes a known name for new again if the file's time or length has changed.
-    """
-    new = list_files(arrivals.spark, folder)
-    if known := arrivals.exists():
-        new = new.join(arrivals.read(), _LISTING.names if with_modified else "name", "left_anti")
-    if (count := new.count()) or not known:
-        arrivals.append(new.repartition(max(1, -(-count // files_per_batch))))
+def as_text(content: Column) -> Column:
+    """Bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(content.cast("string"))
 
 
-def _arrival_stream(arrivals: Table) -> DataFrame:
-    return arrivals.spark.readStream.load(arrivals.path, "parquet", arrivals.schema, maxFilesPerTrigger=1)
+def _listed(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    listed = list_files(spark, folder)
+    return listed.repartition(shuffle_partitions(listed), "name").withColumn("path", F.concat(F.lit(prefix), "name"))
 
 
-def _with_content(listed: DataFrame, folder: str, prefix: str) -> DataFrame:
-    """A file is opened only if its ``content`` is used, and after any filter on ``path`` or ``modified``."""
-    uri = FileSystem(listed.sparkSession, folder).uri(folder)
+def _content(uri: str) -> Column:
+    """A file is opened only if this column is used, and after any filter on ``path`` or ``modified``."""
 
     @F.arrow_udf(BinaryType())
     def read_files(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         files = TaskFolder(uri)
         for names, lengths in batches:
-            loads = np.cumsum(lengths.to_numpy()) // _BYTES_PER_BATCH
+            loads = np.cumsum(lengths.to_numpy()) // BYTES_PER_BATCH
             for some in np.split(names.to_numpy(False), np.flatnonzero(np.diff(loads)) + 1):
-                yield pa.array(map(files.read, some), pa.binary())
+                yield pa.array([_unless_unreadable(TaskFolder.read, files, name) for name in some], pa.binary())
 
-    return listed.repartition(shuffle_partitions(listed), "name").select(
-        F.concat(F.lit(prefix), "name").alias("path"), "modified", read_files("name", "length").alias("content")
-    )
+    return read_files("name", "length")
 
 
-def _as_hocr_files(listed: DataFrame, folder: str) -> DataFrame:
-    document = F.make_valid_utf8(F.col("content").cast("string"))
-    return _with_content(listed, folder, HOCR_FOLDER).select("path", "modified", document.alias("hocr"))
+def _unless_unreadable(read: Callable[[TaskFolder, str], _Value], files: TaskFolder, name: str) -> _Value | None:
+    try:
+        return read(files, name)
+    except (FileNotFoundError, PermissionError):
+        return None

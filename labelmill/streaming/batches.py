@@ -1,9 +1,7 @@
-"""Runs a stream batch by batch into a table, exactly once, and replays stored tables as streams."""
+"""Follows the tables and folders of a location as streams, and runs a stream into a table exactly once."""
 
 from __future__ import annotations
 
-import math
-import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 
@@ -11,26 +9,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from labelmill.operators.grouping import flag_likely_members
-from labelmill.operators.partitioning import estimated_bytes, salted_join
+from labelmill.operators.images import measure_images
 from labelmill.schemas import TABLES
-from labelmill.session import scratch_table
-from labelmill.sources.files import watch_hocr_folder, watch_image_folder
-from labelmill.sources.stores import Folder, Store
+from labelmill.session import setting
+from labelmill.sources.live_folder import watch_hocr_folder, watch_image_folder
+from labelmill.sources.live_table import watch_table
+from labelmill.sources.stores import Folder
 from labelmill.sources.table import Table
 
-MAX_BYTES_PER_BATCH = 16 << 30
+# With timeouts, Spark would otherwise run batch after batch without any data, and a stream would never catch up.
+_EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-# A table is replayed from at least this many files, so that even a small one arrives in three batches.
-_MIN_FILES = 9
-_MAX_SHARE_PER_BATCH = 0.4
 
-# Per table of files: the subfolder that can stand in for it, how that is watched, and what makes a row new.
-# A record's words are stored once, whereas its image may be downloaded again.
-_ARRIVING_FILES = {
-    "hocr_files": ("hocr", watch_hocr_folder, ["path"]),
-    "image_files": ("images", watch_image_folder, ["path", "modified"]),
-}
+def follow(source: Folder, name: str, output: Folder, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows that a declared table has and gains, as in ``live_table``. Nothing is copied."""
+    schema = StructType([TABLES[name][column] for column in columns or TABLES[name].names])
+    return watch_table(source.table(name), schema, f"{output.root}/ledgers/{name}")
+
+
+def follow_documents(source: Folder, output: Folder, every: float | None = None, rereads: bool = False) -> DataFrame:
+    """A stream of the table ``hocr_files`` in ``source``, or else of its subfolder as in ``watch_hocr_folder``."""
+    if _is_table(source, "hocr_files", output):
+        return follow(source, "hocr_files", output)
+    return watch_hocr_folder(f"{source.root}/hocr", output, every, rereads=rereads)
+
+
+def follow_images(source: Folder, output: Folder, every: float | None = None) -> DataFrame:
+    """A stream of ``measure_images``, from the table ``image_files`` in ``source`` or else from its subfolder."""
+    if _is_table(source, "image_files", output):
+        return measure_images(follow(source, "image_files", output))
+    return watch_image_folder(f"{source.root}/images", output, every)
 
 
 def write_batches(
@@ -38,77 +46,47 @@ def write_batches(
     target: Table,
     progress: str,
     write: Callable[[DataFrame, str], object],
-    every: str | None = None,
+    every: float | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Start calling ``write(batch, tag)`` for each batch that ``target`` does not hold yet.
+    """Call ``write(batch, tag)`` for each batch that ``target`` does not hold yet.
 
     ``write`` must end by changing ``target`` under that tag. Spark may deliver the last batch again
-    after a stop, and the tag is what keeps it from being stored twice. Progress is saved at the path
-    ``progress``. The stream ends when it has caught up, unless ``every`` gives an interval to go on at.
+    after a stop, and the tag is what keeps it from being stored twice. Progress is saved at the path ``progress``.
+    With ``every``, the query is returned while it runs, and looks for more data after so many seconds. Without,
+    it is returned when it has caught up and ended.
     """
     # The id stays the same across restarts, and tells this stream's batches from those of any other.
     stream_id: Future[str] = Future()
 
     def write_once(batch: DataFrame, number: int) -> None:
-        tag = f"batch-{number}-{stream_id.result()}"
+        tag, has_state = f"batch-{number}-{stream_id.result()}", mode != "append"
         if not target.has(tag):
-            write(batch, tag)
-        elif mode != "append":
+            if every is None or has_state or not batch.isEmpty():
+                write(batch, tag)
+        elif has_state:
             # A stream with state saves it only while its batch is being read.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).foreachBatch(write_once).start()
+    target.recover()
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(write_once)
+    with setting(stream.sparkSession, _EMPTY_BATCHES_SETTING, "false"):
+        query = writer.trigger(processingTime=f"{round(1000 * (every or 0))} milliseconds").start()
     stream_id.set_result(query.id)
+    if every is None:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
     return query
 
 
-def replay(
-    source: Store,
-    name: str,
-    output: Folder,
-    columns: Sequence[str] | None = None,
-    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
-) -> DataFrame:
-    """All rows of a declared table as a stream of several batches, to backfill a streaming job.
-
-    The first call stages the ``columns`` that the job needs in ``output``, and every later one streams the
-    same files again. Saved progress therefore stays valid, whatever becomes of the source meanwhile.
-    """
-    schema = StructType([TABLES[name][column] for column in columns or TABLES[name].names])
-    staged = output.table(f"replayed_{name}")
-    if not staged.exists():
-        rows = source.read(name).select(schema.names)
-        staged.create(rows, maxRecordsPerFile=math.ceil(rows.count() / _MIN_FILES))
-    batch_bytes = min(math.ceil(estimated_bytes(staged.read()) * _MAX_SHARE_PER_BATCH), max_bytes_per_batch)
-    return output.spark.readStream.load(staged.path, "parquet", schema, maxBytesPerTrigger=batch_bytes)
+def stored_batch(rows: DataFrame, target: Table) -> DataFrame:
+    """What was worked out from a batch, stored for several uses, each of which would read the source again."""
+    return Folder.scratch(target.spark, "batch").create("rows", rows)
 
 
-def follow_files(source: Folder, name: str, output: Folder) -> DataFrame:
-    """``hocr_files`` or ``image_files`` as a stream, from the table in ``source`` or else from its subfolder.
-
-    Unlike with ``replay``, each call adds to the stream the files that have come since the call before.
-    """
-    subfolder, watch, identity = _ARRIVING_FILES[name]
+def _is_table(source: Folder, name: str, output: Folder) -> bool:
     is_table = source.exists(name)
     output.pin_parameters(name, source="table" if is_table else "folder")
-    if not is_table:
-        return watch(f"{source.root}/{subfolder}", output.table(f"arrived_{name}"))
-    if (staged := output.table(f"replayed_{name}")).exists():
-        files = source.read(name)
-        new = scratch_table(files.select(identity).subtract(staged.read(*identity)), "arrivals")
-        if not new.isEmpty():
-            # The sieve keeps the content of nearly all known files out of the join.
-            likely = flag_likely_members(files, new, identity, "is_new").where("is_new")
-            staged.append(salted_join(likely, new, identity, "left_semi", like=files, null_safe=True))
-    return replay(source, name, output)
-
-
-def keep_up(catch_up: Callable[[], StreamingQuery], every: float | None = None) -> None:
-    """Run a stream until nothing is left and, if ``every`` is given, again and again after so many seconds."""
-    catch_up().awaitTermination()
-    while every is not None:
-        time.sleep(every)
-        catch_up().awaitTermination()
+    return is_table

@@ -1,7 +1,7 @@
 """Streaming jobs. Each takes a stream, the table to keep up to date and a path for its progress.
 
-All return the started query, and can be started again after a stop without losing or doubling rows.
-None drops late data. ``every`` is as in ``write_batches``.
+All can be started again after a stop without losing or doubling rows, also if their source table is sent anew.
+None drops late data. ``every`` and the returned query are as in ``write_batches``.
 """
 
 from __future__ import annotations
@@ -9,60 +9,61 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labelmill.learning.svm import KernelClassifier
 from labelmill.operators import extent, hocr, images
-from labelmill.operators.ingest import read_arrived_scans
+from labelmill.operators.ingest import read_arrived_scans, still_unread
 from labelmill.operators.labels import weak_labels
 from labelmill.operators.matching import NameMatcher
 from labelmill.plans.ingest import WordWriter
-from labelmill.session import checkpoint
+from labelmill.sources.layouts import MIN_PARTS, Bucketed
+from labelmill.sources.live_table import is_resent
 from labelmill.sources.table import Table
-from labelmill.streaming.batches import write_batches
+from labelmill.streaming.batches import stored_batch, write_batches
+from labelmill.streaming.extent_state import IDLE_SECONDS, widening_extents
 
 
 def _append_each(
-    stream: DataFrame, compute: Callable[[DataFrame], DataFrame], target: Table, progress: str, every: str | None
+    stream: DataFrame, compute: Callable[[DataFrame], DataFrame], target: Table, progress: str, every: float | None
 ) -> StreamingQuery:
-    return write_batches(stream, target, progress, lambda batch, tag: target.append(compute(batch), tag), every)
+    def write(batch: DataFrame, tag: str) -> None:
+        rows = compute(batch.drop("resent"))
+        target.append(rows.exceptAll(target.read()) if target.exists() and is_resent(batch) else rows, tag)
 
-
-def _upsert_each(totals: DataFrame, key: str, target: Table, progress: str, every: str | None) -> StreamingQuery:
-    def write(changed: DataFrame, tag: str) -> None:
-        target.replace(key, changed, tag=tag)
-
-    return write_batches(totals, target, progress, write, every, mode="update")
+    return write_batches(stream, target, progress, write, every)
 
 
 def store_words(
-    hocr_files: DataFrame, queue: DataFrame, words: Table, progress: str, every: str | None = None
+    hocr_files: DataFrame, queue: DataFrame, words: Table, progress: str, every: float | None = None
 ) -> StreamingQuery:
     """Store the words of each queued record when its file arrives. ``queue`` must be a stored table."""
     writer = WordWriter(words)
 
     def write(files: DataFrame, tag: str) -> None:
-        writer.append(read_arrived_scans(queue, files), tag)
+        waiting = stored_batch(still_unread(queue, words.read()), words) if is_resent(files) else queue
+        writer.append(read_arrived_scans(waiting, files), tag)
 
     return write_batches(hocr_files, words, progress, write, every)
 
 
 def label_words(
-    words: DataFrame, candidates: DataFrame, labels: Table, progress: str, every: str | None = None
+    words: DataFrame, candidates: DataFrame, labels: Table, progress: str, every: float | None = None
 ) -> StreamingQuery:
     """Append the weak labels of arriving words. ``candidates`` should be a stored table."""
     return _append_each(words, lambda batch: weak_labels(batch, candidates), labels, progress, every)
 
 
 def match_strings(
-    strings: DataFrame, matcher: NameMatcher, matches: Table, progress: str, every: str | None = None
+    strings: DataFrame, matcher: NameMatcher, matches: Table, progress: str, every: float | None = None
 ) -> StreamingQuery:
     """Append each arriving string with its best match in the catalogue."""
     return _append_each(strings, matcher.match, matches, progress, every)
 
 
 def classify_files(
-    hocr_files: DataFrame, model: KernelClassifier, predictions: Table, progress: str, every: str | None = None
+    hocr_files: DataFrame, model: KernelClassifier, predictions: Table, progress: str, every: float | None = None
 ) -> StreamingQuery:
     """Append the predicted field of every word that can be placed, from nothing but its hOCR file."""
 
@@ -72,33 +73,55 @@ def classify_files(
     return _append_each(hocr_files, classify, predictions, progress, every)
 
 
-def track_extents(words: DataFrame, extents: Table, progress: str, every: str | None = None) -> StreamingQuery:
-    """Upsert the extent of each record for which words arrive; start the stream with all words so far.
+def track_extents(
+    words: DataFrame,
+    extents: Table,
+    progress: str,
+    every: float | None = None,
+    idle_seconds: float = IDLE_SECONDS,
+    buckets: int = MIN_PARTS,
+) -> StreamingQuery:
+    """Widen the stored extent of each record by the words that arrive for it, however late.
 
-    A record can gain words at any time, so its twelve numbers stay in the stream's state for good. With
-    very many records, keep that state on disk, as ``RECOMMENDED_SETTINGS`` does.
+    The stream's state holds only the records that have had a word within ``idle_seconds``, and spares the table
+    their words that widen nothing. A new table gets so many ``buckets``, of which a batch touches only its own.
     """
-    return _upsert_each(extent.text_extents(words), "occid", extents, progress, every)
+    widening = widening_extents(words, idle_seconds)
+    extents.start_empty(widening.schema, Bucketed(key="occid", buckets=buckets))
+
+    def write(batch: DataFrame, tag: str) -> None:
+        recent = stored_batch(batch, extents)
+        extents.merge(recent.select("occid"), lambda stored: extent.widest(stored.unionByName(recent)), tag)
+
+    return write_batches(widening, extents, progress, write, every, mode="update")
 
 
 def apply_page_sizes(
-    image_files: DataFrame, words: Table, unreadable: Table, progress: str, every: str | None = None
+    image_files: DataFrame, words: Table, unreadable: Table, progress: str, every: float | None = None
 ) -> StreamingQuery:
     """Set the page size on the words of each arriving image, and list the files that are unreadable.
 
-    A batch writes anew only those files of the word table in which a size changes.
+    A batch writes anew only those files of the word table in which a size changes. If the table is laid out by
+    ``filename``, it opens no other parts.
     """
 
     def write(files: DataFrame, tag: str) -> None:
-        measured = checkpoint(images.measure_images(files))
+        measured = stored_batch(images.measure_images(files), words)
         if not unreadable.has(tag):
-            unreadable.append(images.unreadable_paths(measured), tag)
+            unreadable.replace("path", images.unreadable_paths(measured), deleting=measured, tag=tag)
         words.update("filename", images.readable_sizes(measured), tag)
 
     return write_batches(image_files, words, progress, write, every)
 
 
-def track_intake(hocr_files: DataFrame, days: Table, progress: str, every: str | None = None) -> StreamingQuery:
-    """Keep the counts of files and words per day. The state is one row per day, so it needs no watermark."""
-    counted = hocr.parse_files(hocr_files, "modified", with_words=False)
-    return _upsert_each(hocr.daily_intake(counted), "day", days, progress, every)
+def track_intake(hocr_files: DataFrame, days: Table, progress: str, every: float | None = None) -> StreamingQuery:
+    """Keep the counts of files and words per day. They are added up in the table, so the stream has no state."""
+
+    def write(files: DataFrame, tag: str) -> None:
+        counts = hocr.daily_intake(hocr.parse_files(files, "modified", with_words=False))
+        if days.exists() and not is_resent(files):
+            totals = (F.sum(name).alias(name) for name in counts.columns[1:])
+            counts = counts.unionByName(days.read()).groupBy("day").agg(*totals)
+        days.replace("day", counts, tag=tag)
+
+    return write_batches(hocr_files, days, progress, write, every)
