@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -81,16 +82,42 @@ def subsequence_score(text: str, name: str) -> int:
     return round(200 * (len(name) - unmatched.bit_count()) / max(len(text) + len(name), 1))
 
 
-def similarity(text: Column | str, name: Column | str, scorer: str) -> Column:
-    """The score of two columns that hold no nulls."""
-    score = {"ratio": ratio_score, "subsequence": subsequence_score, "edit": edit_score}[scorer]
+SCORE_FUNCTIONS = dict(zip(SCORERS, (ratio_score, subsequence_score, edit_score), strict=True))
+
+
+def similarity(text: Column | str, name: Column | str, scorer: str, tally: Accumulator | None = None) -> Column:
+    """The score of two columns that hold no nulls. The pairs are counted in ``tally``."""
+    score = SCORE_FUNCTIONS[scorer]
 
     def score_pairs(texts: pa.Array, names: pa.Array) -> pa.Array:
+        if tally is not None:
+            tally.add(len(texts))
         return pa.array(map(score, texts.to_pylist(), names.to_pylist()), pa.int32())
 
     return F.arrow_udf(score_pairs, IntegerType())(text, name)
 
 
+def score_ceilings(matchable: np.ndarray, lengths: np.ndarray, length: int, scorer: str) -> np.ndarray:
+    """The highest scores of a text of that ``length`` with names of which ``matchable`` characters can match."""
+    if scorer == "edit":
+        return np.rint(100.0 * matchable / np.maximum(lengths, length))
+    return np.rint(200.0 * matchable / (lengths + length))
+
+
+def leaders(
+    text: str, names: Sequence[str], ceilings: np.ndarray, scorer: str, cutoff: int, top: int
+) -> list[tuple[int, int]]:
+    """Index and score of the ``top`` names that reach ``cutoff``, scored by falling ceilings while any could win."""
+    hopeful, found = np.flatnonzero(ceilings >= cutoff), []
+    for index in hopeful[np.argsort(-ceilings[hopeful], kind="stable")].tolist():
+        if len(found) == top and (-int(ceilings[index]), index) > found[-1]:
+            break
+        if (score := SCORE_FUNCTIONS[scorer](text, names[index])) >= cutoff:
+            insort(found, (-score, index))
+            del found[top:]
+    return [(index, -negated) for negated, index in found]
+
+
 class NameBlock:
     """Names laid side by side as the bits of one long integer, a bit for each character."""
 
@@ -110,23 +137,8 @@ class NameBlock:
         """Index and score of the ``top`` names that reach ``cutoff``; of equal scores the earlier wins."""
         if round(200 * self._longest / (self._longest + len(text))) < cutoff:
             return []
-        common = self.common_subsequences(text)
-        if scorer == "edit":
-            bounds = np.rint(100 * common / np.maximum(self._lengths, len(text)))
-        else:
-            bounds = np.rint(200 * common / (self._lengths + len(text)))
-        hopeful = np.flatnonzero(bounds >= cutoff)
-        full_score = {"ratio": ratio_score, "edit": edit_score}.get(scorer)
-        leaders: list[tuple[int, int]] = []
-        for index in hopeful[np.argsort(-bounds[hopeful], kind="stable")].tolist():
-            bound = int(bounds[index])
-            if len(leaders) == top and (-bound, index) > leaders[-1]:
-                break
-            score = full_score(text, self._names[index]) if full_score else bound
-            if score >= cutoff:
-                insort(leaders, (-score, index))
-                del leaders[top:]
-        return [(index, -negated) for negated, index in leaders]
+        ceilings = score_ceilings(self.common_subsequences(text), self._lengths, len(text), scorer)
+        return leaders(text, self._names, ceilings, scorer, cutoff, top)
 
     def common_subsequences(self, text: str) -> np.ndarray:
         """The length of the longest common subsequence of ``text`` with each name (Hyyrö 2004)."""

@@ -2,22 +2,31 @@
 
 Strings are cleaned and normalised into *spellings*. Each distinct spelling is scored once, however
 many rows hold it, and the answer is joined back to those rows.
+
+A small catalogue goes to every task. A large one is searched at falling thresholds: first through its ``PrefixIndex``,
+which settles the spellings that have very similar names, and only for the others in the blocks of ``BlockedNames``.
+Within a block, a ``LetterIndex`` picks the few names worth scoring.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import repeat
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from labelmill.functions.similarity import SCORERS, NameBlock
+from labelmill.functions.letter_index import LetterIndex
+from labelmill.functions.similarity import SCORERS, similarity
 from labelmill.functions.text import normalise_name, spelling, strip_noise
 from labelmill.operators.name_blocks import BlockedNames
+from labelmill.operators.name_prefixes import THRESHOLDS, PrefixIndex
 from labelmill.operators.partitioning import busy_partitions, salted_join
 from labelmill.operators.relational import drop_repeated
-from labelmill.session import checkpoint, scratch_table
+from labelmill.session import scratch_table
 
 CUTOFF = 40
 MATCH_COLUMNS = ("collector_id", "recordedby", "score")
@@ -62,17 +71,20 @@ def distinct_spellings(spelled: DataFrame) -> DataFrame:
     return spellings.repartition(busy_partitions(spelled), F.xxhash64("spelling")).where("spelling <> ''")
 
 
-def _block_scorer(choices: pa.Table, scorer: str, cutoff: int, top: int) -> Callable[[pa.Array], pa.Table]:
-    """A function from spellings to their ``top`` matches among one block of choices."""
+def _block_scorer(
+    choices: pa.Table, scorer: str, top: int, tally: Accumulator
+) -> Callable[[pa.Array, Iterable[int]], pa.Table]:
+    """A function from spellings, and the scores they must reach, to their ``top`` matches in a block of choices."""
     ordered = choices.sort_by([("collector_id", "ascending"), ("recordedby", "ascending")])
-    block = NameBlock(ordered["name"].to_pylist()) if len(ordered) else None
+    block = LetterIndex(ordered["name"].to_pylist()) if len(ordered) else None
 
-    def score(spellings: pa.Array) -> pa.Table:
+    def score(spellings: pa.Array, floors: Iterable[int]) -> pa.Table:
         found = [
             (row, index, points, rank)
-            for row, text in enumerate(spellings.to_pylist() if block else [])
-            for rank, (index, points) in enumerate(block.best(text, scorer, cutoff, top), start=1)
+            for row, (text, floor) in enumerate(zip(spellings.to_pylist() if block else [], floors))
+            for rank, (index, points) in enumerate(block.best(text, scorer, floor, top), start=1)
         ]
+        tally.add(block.take_tally() if block else 0)
         rows, indexes, scores, ranks = (pa.array([match[n] for match in found], pa.int32()) for n in range(4))
         chosen = ordered.take(indexes)
         columns = [spellings.take(rows), chosen["collector_id"], chosen["recordedby"], scores, ranks]
@@ -84,7 +96,8 @@ def _block_scorer(choices: pa.Table, scorer: str, cutoff: int, top: int) -> Call
 class NameMatcher:
     """Finds the best catalogue names for OCR strings, exactly: no name that could win is skipped.
 
-    The choices are fixed when the matcher is made, so one matcher can serve many batches.
+    The choices are fixed when the matcher is made, so one matcher can serve many batches. ``pairs_scored``
+    counts the pairs of a spelling and a name that no index could rule out.
     """
 
     def __init__(self, name_catalogue: DataFrame, scorer: str = "ratio", cutoff: int = CUTOFF):
@@ -97,7 +110,12 @@ class NameMatcher:
         first_block = choices.limit(MAX_BROADCAST_NAMES + 1).toArrow()
         self._in_one_block = len(first_block) <= MAX_BROADCAST_NAMES
         context = name_catalogue.sparkSession.sparkContext
-        self._choices = context.broadcast(first_block) if self._in_one_block else BlockedNames(choices)
+        self.pairs_scored = context.accumulator(0)
+        if self._in_one_block:
+            self._choices = context.broadcast(first_block)
+        else:
+            stored = scratch_table(choices, "choices")
+            self._choices, self._prefixes = BlockedNames(stored), PrefixIndex(stored)
 
     def match(self, strings: DataFrame) -> DataFrame:
         """Every row of ``strings`` with ``clean_text`` and the best match for its ``array_to_string``."""
@@ -115,20 +133,32 @@ class NameMatcher:
     def score(self, spellings: DataFrame, top: int) -> DataFrame:
         """The ``top`` matches of each of some distinct, non-empty spellings, with their ``rank``."""
         if not self._in_one_block:
-            return best_per("spelling", self._scored_by_block(checkpoint(spellings), top), top)
-        choices, scorer, cutoff = self._choices, self.scorer, self.cutoff
+            return reduce(DataFrame.unionByName, self._at_falling_thresholds(spellings, top))
+        choices, scorer, cutoff, tally = self._choices, self.scorer, self.cutoff, self.pairs_scored
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            score = _block_scorer(choices.value, scorer, cutoff, top)
+            score = _block_scorer(choices.value, scorer, top, tally)
             for batch in batches:
-                yield from score(batch["spelling"]).to_batches()
+                yield from score(batch["spelling"], repeat(cutoff)).to_batches()
 
         return spellings.mapInArrow(score_batches, _SCORED)
 
+    def _at_falling_thresholds(self, spellings: DataFrame, top: int) -> Iterator[DataFrame]:
+        """A search finds all names that reach its threshold. If those are ``top`` many, no other can tie them."""
+        unsettled = scratch_table(spellings, "spellings")
+        for threshold in sorted({max(each, self.cutoff) for each in THRESHOLDS}, reverse=True):
+            score = similarity("spelling", "name", self.scorer, self.pairs_scored)
+            scored = self._prefixes.candidates(unsettled, threshold).withColumn("score", score).drop("name")
+            ranked = scratch_table(best_per("spelling", scored, top).where(F.col("score") >= threshold), "matches")
+            settled = ranked.where(F.col("rank") == top).select("spelling")
+            yield ranked.join(settled, "spelling", "left_semi")
+            unsettled = scratch_table(unsettled.join(settled, "spelling", "left_anti"), "spellings")
+        yield best_per("spelling", self._scored_by_block(unsettled, top), top)
+
     def _scored_by_block(self, spellings: DataFrame, top: int) -> DataFrame:
         """Score the spellings within the blocks they must visit. A much visited block is copied to several tasks."""
-        scorer, cutoff, tasks = self.scorer, self.cutoff, busy_partitions(spellings)
-        visits = scratch_table(self._choices.visits(spellings, scorer, cutoff, top), "visits")
+        scorer, tally, tasks = self.scorer, self.pairs_scored, busy_partitions(spellings)
+        visits = scratch_table(self._choices.visits(spellings, scorer, self.cutoff, top, tally), "visits")
         # One row per block, and the number of those is bounded.
         copies = F.broadcast(visits.groupBy("block").agg(F.ceil(F.count("*") / SPELLINGS_PER_BLOCK).alias("copies")))
 
@@ -137,7 +167,7 @@ class NameMatcher:
             return dealt.repartition(tasks, "block", "copy").groupBy("block", "copy")
 
         def score_block(texts: pa.Table, names: pa.Table) -> pa.Table:
-            return _block_scorer(names, scorer, cutoff, top)(texts["spelling"])
+            return _block_scorer(names, scorer, top, tally)(texts["spelling"], texts["floor"].to_pylist())
 
         left = grouped(visits, "pmod(xxhash64(spelling), copies)")
         right = grouped(self._choices.rows, "explode(sequence(0L, copies - 1))")

@@ -1,6 +1,6 @@
 """Approximate name matching: only names that share a MinHash signature with a string are scored.
 
-The work follows the number of similar pairs instead of the size of the catalogue.
+That is under one pair in a hundred, but a share that stays about the same as the catalogue grows.
 """
 
 from __future__ import annotations

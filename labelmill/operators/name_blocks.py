@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -21,7 +22,7 @@ from labelmill.operators.partitioning import salted_join
 from labelmill.operators.relational import number_rows
 from labelmill.session import scratch_table
 
-NAMES_PER_BLOCK = 2_000
+NAMES_PER_BLOCK = 4_000
 # Blocks grow rather than exceed this number, which bounds the table of their outlines.
 MAX_BLOCKS = 100_000
 
@@ -47,10 +48,12 @@ class BlockedNames:
         one_each = _with_clues(self.rows.select("name"), "name").groupBy("clue").agg(F.min("name").alias("name"))
         self._guesses = scratch_table(one_each, "guesses")
 
-    def visits(self, spellings: DataFrame, scorer: str, cutoff: int, top: int) -> DataFrame:
-        """Each ``spelling`` with every ``block`` that could hold one of its ``top`` matches, or a tie with them."""
+    def visits(
+        self, spellings: DataFrame, scorer: str, cutoff: int, top: int, tally: Accumulator | None = None
+    ) -> DataFrame:
+        """Each ``spelling`` with its ``floor``, and every ``block`` that could hold or tie its ``top`` matches."""
         guessed = salted_join(_with_clues(spellings, "spelling"), self._guesses, ["clue"]).drop("clue").distinct()
-        scored = guessed.withColumn("score", similarity("spelling", "name", scorer)).groupBy("spelling")
+        scored = guessed.withColumn("score", similarity("spelling", "name", scorer, tally)).groupBy("spelling")
         reached = scored.agg(F.get(F.sort_array(F.collect_list("score"), asc=False), top - 1).alias("score"))
         floors = spellings.join(reached, "spelling", "left").withColumn("score", F.greatest("score", F.lit(cutoff)))
         outlines = self._outlines
@@ -61,10 +64,10 @@ class BlockedNames:
             for some in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
                 texts = zip(some["spelling"].to_pylist(), some["score"].to_pylist(), strict=True)
                 blocks = [np.flatnonzero(_ceilings(_counts(text), lowest, highest) >= floor) for text, floor in texts]
-                yield pa.record_batch({"spelling": some["spelling"], "blocks": pa.array(blocks, pa.list_(pa.int32()))})
+                yield some.append_column("blocks", pa.array(blocks, pa.list_(pa.int32())))
 
-        listed = floors.mapInArrow(visit_batches, "spelling string, blocks array<int>")
-        return listed.selectExpr("spelling", "explode(blocks) AS block")
+        listed = floors.mapInArrow(visit_batches, "spelling string, score int, blocks array<int>")
+        return listed.selectExpr("spelling", "score AS floor", "explode(blocks) AS block")
 
 
 def _with_clues(rows: DataFrame, text: str) -> DataFrame:

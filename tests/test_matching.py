@@ -10,11 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from labelmill.functions import similarity
+from labelmill.functions.letter_index import LetterIndex
 from labelmill.functions.text import strip_noise
 from labelmill.operators import matching, minhash, name_blocks
 from labelmill.operators.matching import NameMatcher
+from labelmill.operators.name_prefixes import THRESHOLDS, PrefixIndex
 from labelmill.plans.collectors import fill_in_collectors
 from labelmill.queries import names, streams
+from labelmill.session import small_frame
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, lookup, only, rows_of, stored_rows, without, write_tables
 
@@ -194,6 +197,45 @@ def test_well_matched_spellings_visit_few_blocks_of_a_large_catalogue(large_cata
     assert visits.count() < 0.15 * good.count() * matcher._choices.n_blocks
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abcñ", min_size=1, max_size=12), min_size=2), st.integers(1, 90), st.integers(1, 3))
+def test_the_letter_index_finds_what_scoring_every_name_finds(texts, cutoff, top):
+    text, known = texts[0], texts[1:] * 7
+    for scorer, score in similarity.SCORE_FUNCTIONS.items():
+        in_order = sorted((-score(text, name), index) for index, name in enumerate(known))
+        expected = [(index, -negated) for negated, index in in_order[:top] if -negated >= cutoff]
+        assert LetterIndex(known).best(text, scorer, cutoff, top) == expected
+
+
+def test_the_prefix_index_misses_no_pair_that_reaches_its_threshold(spark):
+    draw = random.Random(8)
+
+    def misread(text: str) -> str:
+        return "".join(draw.choices([letter, "", letter + draw.choice("añ🌵")], [30, 1, 1])[0] for letter in text)
+
+    roots = ["".join(draw.choices("abcdeñ 🌵", k=draw.randint(1, 45))) for _ in range(25)]
+    known, texts = ({misread(root) for root in roots for _ in range(8)} - {""} for _ in range(2))
+    scores = {(text, name): similarity.subsequence_score(text, name) for text in texts for name in known}
+    index = PrefixIndex(small_frame(spark, zip(known), "name string"))
+    for threshold in THRESHOLDS:
+        spellings = small_frame(spark, zip(texts), "spelling string")
+        found = set(map(tuple, index.candidates(spellings, threshold).collect()))
+        assert {pair for pair, score in scores.items() if score >= threshold} <= found
+        assert sum(scores[pair] < 70 for pair in found) < 0.01 * len(scores)
+
+
+def test_all_stored_spellings_are_matched_in_a_large_catalogue_from_few_pairs(spark, clean_tables, large_catalogue):
+    catalogue = large_catalogue[0]
+    stored = (row["array_to_string"] for row in stored_rows(clean_tables, "name_queries"))
+    texts = {brute_force.normalised(brute_force.cleaned(text)) for text in stored}
+    everything = similarity.NameBlock([row.recordedby for row in sorted(catalogue.collect())])
+    matcher = NameMatcher(catalogue)
+    matches = matcher.match(strings(spark, *texts)).collect()
+    found = {row.array_to_string: (row.collector_id, row.score) for row in matches if row.score}
+    assert found == {text: best for text in texts for best in everything.best(text, "ratio", matching.CUTOFF, 1)}
+    assert 0 < matcher.pairs_scored.value < 0.1 * len(texts) * 30_000
+
+
 def test_precision_and_recall_at_each_cutoff(spark, tables):
     known = defaultdict(set)
     for record in stored_rows(tables, "occurrences"):
