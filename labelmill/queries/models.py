@@ -16,11 +16,12 @@ from labelmill.operators.features import split_rows, usable_rows, word_features
 from labelmill.operators.lines import LINE_WORD_COLUMNS
 from labelmill.operators.suggestions import suggest_values
 from labelmill.plans.classify import classify_words
+from labelmill.plans.publish import publish_classifier
 from labelmill.plans.train import train_and_save
 from labelmill.queries.features import classifier_rows
 from labelmill.queries.inputs import catalogue_and_words, stored
 from labelmill.schemas import FIELD_VERSIONS, SCALED_COLUMNS
-from labelmill.session import checkpoint
+from labelmill.session import checkpoint, scratch_path
 from labelmill.sources.stores import Folder
 
 log = logging.getLogger(__name__)
@@ -37,10 +38,13 @@ def _predicted(split: DataFrame, settings: Settings = Settings()) -> DataFrame:
 
 
 def _with_model_facts(saved: SavedResults) -> DataFrame:
-    settings = saved.model.settings
-    facts = {"c": settings.c, "gamma": settings.gamma, "accuracy": saved.accuracy}
+    return _with_facts(saved.predictions(), saved.model.settings, saved.accuracy)
+
+
+def _with_facts(predictions: DataFrame, settings: Settings, accuracy: float | None) -> DataFrame:
+    facts = {"c": settings.c, "gamma": settings.gamma, "accuracy": accuracy}
     columns = {name: F.lit(value).cast("double") for name, value in facts.items()}
-    return saved.predictions().withColumns({"feature_set": F.lit(settings.feature_set), **columns})
+    return predictions.withColumns({"feature_set": F.lit(settings.feature_set), **columns})
 
 
 def train_word_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +54,15 @@ def train_word_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return _with_model_facts(saved).select(*word, "feature_set", "c", "gamma", "accuracy")
 
 
+def publish_word_classifier(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Refit the tuning's winner with the hinge loss, save it at ``model`` for Spark ML, load it and predict."""
+    tuned = train_and_save(classifier_rows(spark, folder), Folder.scratch(spark, "training"))
+    split, settings = tuned.predictions(), tuned.model.settings
+    published = publish_classifier(split, settings, model or scratch_path(spark, "model"))
+    predictions = published.model.transform(split).select("id", "label", *SCALED_COLUMNS, "is_train", "prediction")
+    return _with_facts(predictions, settings, published.accuracy)
+
+
 def svm_predictions(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Train one kernel classifier on word positions, and predict the field of every test word."""
     return _predicted(_split(spark, folder), settings).select(*_PREDICTION_ROW)
