@@ -17,15 +17,15 @@ import pyarrow.compute as pc
 from labelmill.schemas import EDGES, LEVELS
 
 # HTML elements that never have content or an end tag.
-_VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_ROLES = frozenset({"ocr_page", "ocr_carea", "ocr_line", "ocrx_word"})
+ROLES = frozenset({"ocr_page", "ocr_carea", "ocr_line", "ocrx_word"})
 
 _NAME = r"[a-zA-Z][^\s/>]*+"
 _VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
 
 # One piece of markup and the text after it. Comments, scripts and declarations capture nothing.
-_TOKEN = re.compile(
+TOKEN = re.compile(
     rf"""(?:<(?:
             /({_NAME})[^>]*+>?                                      # an end tag
           | [sS](?i:cript\b.*?(?:</script\s*>|\Z)|tyle\b.*?(?:</style\s*>|\Z))
@@ -43,7 +43,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 
-_FOUR_NUMBERS = r"^\s*(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:\s+|$)){4}"
+FOUR_NUMBERS = r"^\s*(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:\s+|$)){4}"
 
 
 def parse_boxes(titles: pa.Array) -> dict[str, pa.Array]:
@@ -51,7 +51,7 @@ def parse_boxes(titles: pa.Array) -> dict[str, pa.Array]:
     always_with_box = pc.binary_join_element_wise(titles, "bbox ", ";")
     from_box_on = pc.list_element(pc.split_pattern(always_with_box, "bbox ", max_splits=1), 1)
     box = pc.list_element(pc.split_pattern(from_box_on, ";", max_splits=1), 0)
-    sound_box = pc.if_else(pc.match_substring_regex(box, _FOUR_NUMBERS), pc.ascii_ltrim_whitespace(box), None)
+    sound_box = pc.if_else(pc.match_substring_regex(box, FOUR_NUMBERS), pc.ascii_ltrim_whitespace(box), None)
     numbers = pc.ascii_split_whitespace(sound_box)
     return {edge: pc.list_element(numbers, place).cast(pa.float64()) for place, edge in enumerate(EDGES)}
 
@@ -84,7 +84,7 @@ class Outline:
         outer_scopes: list[tuple] = []
         # The scope: the open areas, the open lines paired with the areas around them, and the open words.
         areas = lines = words = ()
-        for closed, opened, classes, element_id, title, tag_end, text in _TOKEN.findall(document):
+        for closed, opened, classes, element_id, title, tag_end, text in TOKEN.findall(document):
             if closed:
                 closed = closed.lower()
                 if names and (names[-1] == closed or closed in names):
@@ -95,7 +95,7 @@ class Outline:
                 outer = areas, lines, words
                 roles = self._roles.get(classes)
                 if roles is None:
-                    roles = self._roles[classes] = _ROLES.intersection(unescape(classes.strip("'\"")).split())
+                    roles = self._roles[classes] = ROLES.intersection(unescape(classes.strip("'\"")).split())
                 if roles:
                     element = len(texts)
                     self._ids.append(element_id)
@@ -112,7 +112,7 @@ class Outline:
                     if "ocr_page" in roles:
                         self._pages.append(element)
                 opened = opened.lower()
-                if tag_end == "/>" or opened in _VOID_ELEMENTS:
+                if tag_end == "/>" or opened in VOID_ELEMENTS:
                     areas, lines, words = outer
                 else:
                     names.append(opened)

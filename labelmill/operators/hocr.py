@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from labelmill.functions.markup import Outline
+from labelmill.functions.markup_columns import outline
 from labelmill.operators.partitioning import spread
 from labelmill.schemas import BOX_COLUMNS, EDGES, ELEMENT_IDS, LEVELS, WORDS
 
@@ -32,14 +33,16 @@ _SUMMARY = (
 # A box is null in all four edges or in none, so its first edge speaks for it.
 _REQUIRED_FIELDS = (*ELEMENT_IDS, *(f"{level}_x0" for level in LEVELS))
 
+_STATUS = "CASE WHEN n_words = 0 THEN 'no_words' WHEN n_bad > 0 THEN 'malformed' ELSE 'ok' END"
+
 _DOCUMENTS_PER_OUTLINE = 256
 
 
 def _outline(documents: pa.Array) -> dict[str, pa.Array | np.ndarray]:
-    outline = Outline()
+    found = Outline()
     for document in documents:
-        outline.add(document.as_py() or "")
-    columns = outline.columns()
+        found.add(document.as_py() or "")
+    columns = found.columns()
     words, owners = columns["words"].flatten(), pc.list_parent_indices(columns["words"]).to_numpy()
     bad = np.logical_or.reduce([words.field(name).is_null().to_numpy(False) for name in _REQUIRED_FIELDS])
     n_words, n_bad = (np.bincount(own, minlength=len(documents)) for own in (owners, owners[bad]))
@@ -63,8 +66,15 @@ def parse_documents(rows: DataFrame, with_words: bool = True) -> DataFrame:
                 columns = {field.name: some[field.name] for field in kept} | _outline(some["hocr"])
                 yield pa.RecordBatch.from_pydict({name: columns[name] for name in schema.names})
 
-    status = "CASE WHEN n_words = 0 THEN 'no_words' WHEN n_bad > 0 THEN 'malformed' ELSE 'ok' END"
-    return rows.mapInArrow(outline_batches, schema).withColumn("status", F.expr(status))
+    return rows.mapInArrow(outline_batches, schema).withColumn("status", F.expr(_STATUS))
+
+
+def parse_documents_in_jvm(rows: DataFrame) -> DataFrame:
+    """The result of ``parse_documents`` from SQL functions alone. It is slower, but executors need no Python."""
+    parsed = rows.select("*", F.inline(F.array(outline(F.col("hocr"))))).drop("hocr")
+    is_bad = " OR ".join(f"word.{name} IS NULL" for name in _REQUIRED_FIELDS)
+    counts = "bigint(size(words)) AS n_words", f"bigint(size(filter(words, word -> {is_bad}))) AS n_bad"
+    return parsed.selectExpr("*", *counts).withColumn("status", F.expr(_STATUS))
 
 
 def parse_files(hocr_files: DataFrame, *kept: str, with_words: bool = True) -> DataFrame:
