@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from labelmill.operators import audits
 from labelmill.operators.catalogue import refresh_addresses
 from labelmill.operators.ingest import pending_queue
+from labelmill.operators.labels import field_columns
 from labelmill.operators.partitioning import spread_in_runs
 from labelmill.operators.versions import fill_from_versions
 from labelmill.plans.catalogue import hand_over, read_catalogue, register_records, register_scans, set_up
 from labelmill.plans.collection import COLLECTION_TABLES, CollectionUpdate
+from labelmill.plans.corrections import merge_records
 from labelmill.queries.inputs import catalogue_and_words, stored, working_copy
-from labelmill.schemas import TYPED_FIELDS, VERSIONS
+from labelmill.schemas import FIELD_VERSIONS, LABEL_FIELDS, TYPED_FIELDS, VERSIONS
 from labelmill.session import side_by_side
 from labelmill.sources.stores import Folder, Warehouse
 
@@ -30,6 +32,18 @@ def append_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     return register_records(source.read("source_records"), working_copy(source, "occurrences"), "delivery")
 
 
+def merge_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the delivery into the record table by key; return every record with its ``action``.
+
+    ``versions`` lists the four stored versions of each catalogue field, in the order of the table's columns.
+    """
+    source = Folder(spark, folder)
+    records, reports = working_copy(source, "occurrences", ranges_of="occid"), Folder.scratch(spark, "merge")
+    merged = merge_records(source.read("source_records"), records, reports, "delivery")
+    versions = f"array({', '.join(field_columns(FIELD_VERSIONS))}) AS versions"
+    return merged.selectExpr("occid", "processingstatus", "catalognumber", versions, *LABEL_FIELDS, "action")
+
+
 def append_images(spark: SparkSession, folder: str) -> DataFrame:
     """Register the delivery's scans under new serial ids, and return them with their raw-label rows."""
     source = Folder(spark, folder)

@@ -1,6 +1,6 @@
 """The catalogue queries restated in DuckDB's SQL, over views named after the tables."""
 
-from labelmill.schemas import FIELD_VERSIONS, RECORDS, SOURCE_RECORDS, TYPED_FIELDS
+from labelmill.schemas import FIELD_VERSIONS, LABEL_FIELDS, RECORDS, SOURCE_RECORDS, TYPED_FIELDS
 
 _DELIVERED_ADDRESSES = """
 SELECT CAST(id_biodiversity_work AS varchar) AS occid, count(*) AS n_images,
@@ -29,6 +29,25 @@ SELECT CAST(id_biodiversity_work AS varchar) AS occid, CAST(NULL AS varchar) AS
 FROM source_records
 """
 
+_CARRIED = ["catalognumber", *SOURCE_RECORDS.names[2:]]
+
+MERGED_RECORDS = f"""
+WITH delivered AS (SELECT DISTINCT * FROM ({DELIVERED_RECORDS}) WHERE occid IS NOT NULL),
+accepted AS (SELECT * FROM delivered QUALIFY count(*) OVER (PARTITION BY occid) = 1),
+merged AS (
+    SELECT o.* REPLACE ({", ".join(f"if(a.occid IS NULL, o.{name}, a.{name}) AS {name}" for name in _CARRIED)}),
+           CASE WHEN a.occid IS NULL THEN if(o.occid IN (SELECT occid FROM delivered), 'conflict', 'unchanged')
+                WHEN {" OR ".join(f"o.{name} IS DISTINCT FROM a.{name}" for name in _CARRIED)} THEN 'updated'
+                ELSE 'unchanged' END AS action
+    FROM occurrences o LEFT JOIN accepted a ON o.occid = a.occid
+    UNION ALL BY NAME
+    SELECT *, 'inserted' AS action FROM accepted ANTI JOIN occurrences USING (occid)
+)
+SELECT occid, processingstatus, catalognumber, [{", ".join(map(", ".join, FIELD_VERSIONS.values()))}] AS versions,
+       {", ".join(LABEL_FIELDS)}, action
+FROM merged
+"""
+
 _GIVEN = {f: f"list_filter([{', '.join(FIELD_VERSIONS[f])}], lambda v: trim(v, ' ') <> '')" for f in TYPED_FIELDS}
 _TAKES = {field: f"coalesce(trim({field}, ' '), '') = '' AND len({given}) > 0" for field, given in _GIVEN.items()}
 _DISPUTES = [f"list_unique(list_transform({given}, lambda v: lower(trim(v, ' ')))) > 1" for given in _GIVEN.values()]

@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.operators import hocr, images
 from labelmill.operators.ingest import stored_counts, without_double_reads
+from labelmill.operators.partitioning import spread
 from labelmill.operators.relational import largest
 from labelmill.plans import ingest
 from labelmill.plans.catalogue import IntegrityError, read_catalogue
+from labelmill.plans.corrections import replace_rescans
 from labelmill.plans.inspect_files import check_documents, extract_words, measure_scans
 from labelmill.queries.inputs import stored, working_copy
+from labelmill.schemas import WORDS
 from labelmill.session import scratch_path, side_by_side
 from labelmill.sources.stores import Folder
 from labelmill.sources.table import Table
 
 
-def _ingest_inputs(spark: SparkSession, folder: str) -> tuple[Table, DataFrame, DataFrame]:
+def _ingest_inputs(
+    spark: SparkSession, folder: str, ranges_of: str | None = None
+) -> tuple[Table, DataFrame, DataFrame]:
     """A working copy of the word table, the scan chosen for each candidate, and the hOCR files."""
     source = Folder(spark, folder)
     words, (catalogue, files) = side_by_side(
-        spark, lambda: working_copy(source, "ocr_words"), lambda: read_catalogue(source, "hocr_files")
+        spark, lambda: working_copy(source, "ocr_words", ranges_of), lambda: read_catalogue(source, "hocr_files")
     )
     return words, catalogue.scan_choices(), files
 
@@ -30,6 +35,12 @@ def hocr_words(spark: SparkSession, folder: str) -> DataFrame:
     return extract_words(Folder(spark, folder).read("hocr_files"), Folder.scratch(spark, "hocr"))
 
 
+def hocr_words_in_jvm(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``hocr_words``, for clusters whose executors have no Python."""
+    files = spread(Folder(spark, folder).read("hocr_files"), "path")
+    return hocr.word_rows(hocr.parse_documents_in_jvm(files.select("path", "hocr")), "path")
+
+
 def hocr_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """The status and word counts of every hOCR file. Files that are not ok go to a quarantine table."""
     return check_documents(Folder(spark, folder).read("hocr_files"), Folder.scratch(spark, "hocr"))
@@ -67,7 +78,20 @@ def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_failed_scans(spark: SparkSession, folder: str) -> DataFrame:
     """Read failed records again, replace their markers by words where possible, and report each outcome."""
-    return ingest.retry_failed(*_ingest_inputs(spark, folder))
+    return ingest.retry_failed(*_ingest_inputs(spark, folder, ranges_of="occid"))
+
+
+def replace_rescanned_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the words of the scans that were read again; return the word table, with ``old_id`` null on new rows."""
+    source = Folder(spark, folder)
+    words, files, last_id = side_by_side(
+        spark,
+        lambda: working_copy(source, "ocr_words", ranges_of="occid"),
+        lambda: source.read_all("hocr_files", "image_files"),
+        lambda: largest("id", source.read("ocr_words")),
+    )
+    replace_rescans(words, *files, Folder.scratch(spark, "rescans"), "rescans")
+    return words.read(f"if(id <= {last_id or 0}, id, NULL) AS old_id", *WORDS.names[1:])
 
 
 def overlong_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tests.helpers import assert_same_rows, run_sql
 QUERIES_WITH_SQL = {
     catalogue.set_up_catalogue: catalogue_sql.DELIVERY_INVENTORY,
     catalogue.append_occurrences: catalogue_sql.DELIVERED_RECORDS,
+    catalogue.merge_delivery: catalogue_sql.MERGED_RECORDS,
     catalogue.refresh_image_urls: catalogue_sql.REFRESHED_ADDRESSES,
     catalogue.fill_label_fields: catalogue_sql.FILLED_LABEL_FIELDS,
     catalogue.candidate_records: catalogue_sql.CANDIDATE_RECORDS,
@@ -44,6 +45,7 @@ QUERIES_WITH_SQL = {
     features.text_extent: features_sql.TEXT_EXTENTS,
     features.margin_losses: features_sql.MARGIN_LOSSES,
     features.scaled_word_features: features_sql.SCALED_FEATURES,
+    features.colocated_word_features: features_sql.SCALED_FEATURES,
     features.classifier_rows: features_sql.CLASSIFIER_ROWS,
     features.feature_vectors: features_sql.FEATURE_VECTORS,
     features.cv_folds: features_sql.CONTIGUOUS_FOLDS,
