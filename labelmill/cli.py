@@ -6,7 +6,6 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from labelmill.commands import job_parser, run_job
 from labelmill.functions.similarity import SCORERS
@@ -21,17 +20,21 @@ from labelmill.plans.acquire import fetch_and_read
 from labelmill.plans.catalogue import hand_over, read_catalogue, register_records, register_scans, set_up
 from labelmill.plans.collection import COLLECTION_TABLES, CollectionUpdate
 from labelmill.plans.collectors import find_collectors, match_names
+from labelmill.plans.colocated import ColocatedRecords
+from labelmill.plans.corrections import merge_records, replace_rescans
 from labelmill.plans.digitise import STAGES, Digitisation
 from labelmill.plans.ingest import retry_failed, store_in_batches
+from labelmill.plans.publish import publish_classifier
 from labelmill.plans.refresh import refresh_features
 from labelmill.plans.train import train_and_save
 from labelmill.queries import catalogue, features, labels, models, names, scans, streams
 from labelmill.schemas import FIELD_VERSIONS, LABEL_FIELDS, VERSIONS
-from labelmill.sources.files import watch_hocr_folder
+from labelmill.sources.layouts import MIN_PARTS, Partitioned
+from labelmill.sources.live_folder import watch_hocr_folder
 from labelmill.sources.stores import Folder, Warehouse, open_store
-from labelmill.streaming.batches import keep_up
 from labelmill.streaming.digitise import ScanWatch
 from labelmill.streaming.jobs import classify_files, store_words
+from labelmill.streaming.ledger import keep_scan_ledger
 
 _FIELDS = {"typed": LABEL_FIELDS, "versions": FIELD_VERSIONS}
 _GRIDS = {"full": FULL_GRID, "quick": QUICK_GRID}
@@ -60,6 +63,45 @@ def _deliver(spark: SparkSession, source: str, folder: str, run: str) -> None:
     register_scans(images, tables.table("images"), tables.table("rawlabels"), run)
 
 
+def _merge_delivery(spark: SparkSession, source: str, tables: str, output: str, run: str) -> None:
+    """Merge a delivery's records into the catalogue by key, and quarantine those without a key or in conflict."""
+    (records,), reports = open_store(spark, tables).changeable("occurrences"), Folder(spark, output).subfolder(run)
+    merged = merge_records(open_store(spark, source).read("source_records"), records, reports, run)
+    merged.groupBy("action").count().show()
+
+
+def _replace_rescans(spark: SparkSession, scans: str, tables: str, output: str, run: str) -> None:
+    """Replace the stored words of the scans that were read again."""
+    (words,), reports = open_store(spark, tables).changeable("ocr_words"), Folder(spark, output).subfolder(run)
+    replace_rescans(words, *Folder(spark, scans).read_all("hocr_files", "image_files"), reports, run)
+    reports.read("unused_files").groupBy("reason").count().show()
+
+
+def _partition(spark: SparkSession, source: str, target: str, table: str, key: str, parts: int | None) -> None:
+    """Copy a table into equal ranges of a key, so that merges read and rewrite only the ranges of their keys."""
+    rows = open_store(spark, source).read(table)
+    open_store(spark, target).create(table, rows, Partitioned.to_fit(rows, key, parts))
+
+
+def _colocate(spark: SparkSession, source: str, database: str, parts: int | None) -> None:
+    """Copy words and candidates into the same buckets, so that labels and extents need no shuffle."""
+    held, words = read_catalogue(open_store(spark, source), "ocr_words")
+    ColocatedRecords.create(Warehouse(spark, database), words, held.candidates(), parts)
+
+
+def _label_colocated(spark: SparkSession, database: str, target: str, fields: str) -> None:
+    """Write labels, extents and the classifier's input from the tables of colocate."""
+    records, compared = ColocatedRecords(Warehouse(spark, database)), _FIELDS[fields]
+    open_store(spark, target).create_all(
+        word_labels=records.labels(compared), text_extent=records.extents(), word_features=records.features(compared)
+    )
+
+
+def _recover(spark: SparkSession, tables: str, table: str) -> None:
+    """Complete the change that a stopped job left in a table. No other job may be writing to it."""
+    open_store(spark, tables).table(table).recover()
+
+
 def _fill_fields(spark: SparkSession, tables: str, order: list[str]) -> None:
     """Fill the blank typed fields of all records in place, from their stored versions."""
     (records,) = open_store(spark, tables).changeable("occurrences")
@@ -96,9 +138,11 @@ def _retry(spark: SparkSession, folder: str) -> None:
     retry_failed(tables.table("ocr_words"), held.scan_choices(), files).groupBy("outcome").count().show()
 
 
-def _digitise(spark: SparkSession, source: str, output: str, until: str, fields: str) -> None:
+def _digitise(spark: SparkSession, source: str, output: str, until: str, fields: str, parts: int | None) -> None:
     """Read pending scans, label all words and write the classifier's input."""
-    Digitisation(open_store(spark, source), Folder(spark, output), _FIELDS[fields]).run(until)
+    tables = open_store(spark, source)
+    layout = Partitioned.to_fit(tables.read("ocr_words"), "occid", parts)
+    Digitisation(tables, Folder(spark, output), _FIELDS[fields], layout).run(until)
 
 
 def _refresh(spark: SparkSession, source: str, output: str, run: str, fields: str) -> None:
@@ -117,6 +161,12 @@ def _train(
     counts_by_label(saved.predictions()).orderBy("label").show(truncate=False)
 
 
+def _publish(spark: SparkSession, model: str, published: str) -> None:
+    """Refit the winner of train with the hinge loss, and save it as a Spark ML pipeline."""
+    tuned = load_results(Folder(spark, model))
+    publish_classifier(tuned.predictions(), tuned.model.settings, published)
+
+
 def _match(spark: SparkSession, source: str, names: str, target: str, cutoff: int, scorer: str) -> None:
     """Match OCR strings to the catalogue of collectors, and write collector_matches."""
     matches = match_names(open_store(spark, source), open_store(spark, names), cutoff, scorer)
@@ -132,32 +182,29 @@ def _collectors(spark: SparkSession, source: str, output: str, cutoff: int, save
 def _watch(spark: SparkSession, files: str, model: str, output: str, every: float | None) -> None:
     """Classify the words of hOCR files as they arrive, and append them to word_predictions."""
     classifier, tables = load_results(Folder(spark, model)).model, Folder(spark, output)
-
-    def catch_up() -> StreamingQuery:
-        arriving = watch_hocr_folder(files, tables.table("arrivals"))
-        return classify_files(arriving, classifier, tables.table("word_predictions"), f"{output}/progress")
-
-    keep_up(catch_up, every)
+    arriving, predictions = watch_hocr_folder(files, tables, every), tables.table("word_predictions")
+    classify_files(arriving, classifier, predictions, f"{output}/progress", every).awaitTermination()
 
 
 def _watch_ingest(spark: SparkSession, files: str, folder: str, run: str, every: float | None) -> None:
     """Store the words of a catalogue folder's pending scans in place, as their hOCR files arrive."""
     tables = Folder(spark, folder)
-    held, words = read_catalogue(tables, "ocr_words")
+    (words,), (held,) = tables.changeable("ocr_words"), read_catalogue(tables)
     own = tables.subfolder(f"watch-{run}")
-    queue = own.create_once("queue", lambda: pending_queue(held.scan_choices(), words))
-
-    def catch_up() -> StreamingQuery:
-        arriving = watch_hocr_folder(files, own.table("arrivals"))
-        return store_words(arriving, queue, tables.table("ocr_words"), f"{own.root}/progress")
-
-    keep_up(catch_up, every)
+    queue = own.create_once("queue", lambda: pending_queue(held.scan_choices(), words.read()))
+    store_words(watch_hocr_folder(files, own, every), queue, words, f"{own.root}/progress", every).awaitTermination()
 
 
 def _watch_scans(spark: SparkSession, source: str, scans: str, output: str, every: float | None, fields: str) -> None:
     """Keep words, labels and the classifier's input current, as hOCR files and images arrive in either order."""
     watch = ScanWatch(open_store(spark, source), Folder(spark, scans), Folder(spark, output), _FIELDS[fields])
-    keep_up(watch.catch_up, every)
+    watch.run(every).awaitTermination()
+
+
+def _track_scans(spark: SparkSession, scans: str, output: str, every: float | None, parts: int | None) -> None:
+    """Keep the table scan_ledger, which pairs images with their hOCR files and shows what each scan lacks."""
+    keep_scan_ledger(Folder(spark, scans), Folder(spark, output), every, parts or MIN_PARTS).awaitTermination()
+    Folder(spark, output).read("scan_ledger").groupBy("state").count().show()
 
 
 def _copy(spark: SparkSession, source: str, target: str) -> None:
@@ -177,6 +224,7 @@ def _query(spark: SparkSession, query: str, folder: str, into: str | None) -> No
 _JOBS = (
     *(_set_up, _deliver, _fill_fields, _update_warehouse, _fetch, _ingest, _watch_ingest, _retry),
     *(_digitise, _refresh, _watch_scans, _train, _match, _collectors, _watch, _copy, _query),
+    *(_merge_delivery, _replace_rescans, _track_scans, _publish, _partition, _colocate, _label_colocated, _recover),
 )
 
 _STORE = "a folder, catalog:<database> or jdbc:<url>[#<schema>]"
@@ -193,11 +241,15 @@ _ARGUMENTS = {
     "output": {"help": "the folder for the job's tables and progress"},
     "files": {"help": "the folder in which hOCR files arrive"},
     "model": {"help": "the output folder of train"},
+    "published": {"help": "a new folder for the Spark ML pipeline"},
+    "table": {"help": "the name of a table, such as ocr_words"},
     "run": {"help": "a name for this run; repeat it to finish a run that was stopped"},
     "query": {"choices": sorted(ready_made_queries()), "metavar": "query", "help": "one of %(choices)s"},
     "into": {"default": None, "help": f"where to store the result: {_STORE}"},
     "saved_model": {"default": None, "help": "the output folder of train; without it a model is trained"},
     "every": {"default": None, "type": float, "help": "look for new files after so many seconds, instead of ending"},
+    "key": {"default": "occid", "help": "the text or integer column by which rows will be merged"},
+    "parts": {"default": None, "type": int, "help": "how many partitions or buckets; by default one per 128 MB"},
     "until": {"default": STAGES[-1], "choices": STAGES, "help": "the last stage to run"},
     "fields": {"default": "typed", "choices": _FIELDS, "help": "label by the 15 label fields or by all versions"},
     "order": {"default": VERSIONS, "nargs": "+", "choices": VERSIONS, "help": "the versions, most trusted first"},
