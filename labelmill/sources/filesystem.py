@@ -11,6 +11,8 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,13 @@ def unfinished_beside(path: str) -> str:
     return f"{parent}{slash}{UNFINISHED}{uuid.uuid4().hex}"
 
 
+def as_parquet(rows: pa.Table) -> bytes:
+    """The content of a small Parquet file."""
+    content = pa.BufferOutputStream()
+    pq.write_table(rows, content)
+    return content.getvalue().to_pybytes()
+
+
 class FileSystem:
     """Lists and renames paths on the store that holds ``root``, with Spark's own connectors and credentials."""
 
@@ -100,11 +109,11 @@ class FileSystem:
         with closing(self._store.open(self._path(path))) as file:
             return file.readAllBytes().decode()
 
-    def write_note(self, path: str, text: str) -> None:
+    def write_note(self, path: str, content: str | bytes) -> None:
         """Write a small new file, which appears whole or not at all."""
         unfinished = unfinished_beside(path)
         with closing(self._store.create(self._path(unfinished))) as file:
-            file.write(bytearray(text.encode()))
+            file.write(bytearray(content.encode() if isinstance(content, str) else content))
         self.rename(unfinished, path)
 
     def _first_data_name(self, path: str) -> str | None:

@@ -21,13 +21,14 @@ from dataclasses import asdict, dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from labelmill.operators.partitioning import salted_join
 from labelmill.operators.relational import conform, update_from
 from labelmill.schemas import check_schema
 from labelmill.session import scratch_table
-from labelmill.sources.filesystem import FileSystem, unfinished_beside
+from labelmill.sources.filesystem import FileSystem, as_parquet, unfinished_beside
 from labelmill.sources.layouts import FLAT, Bucketed, KeyedLayout, Layout, layout_from
 
 PENDING = "_pending"
@@ -145,6 +146,7 @@ class Table:
             note_layout(self._files, staged, layout, schema)
         self._files.rename(staged, self.path)
         self._layout, self._schema = layout, schema
+        self._show_to_readers()
         return self._scan(self.path)
 
     def start_empty(self, schema: StructType, layout: KeyedLayout) -> None:
@@ -214,11 +216,13 @@ class Table:
             for name in json.loads(self._files.read_note(f"{pending}/{_REPLACES}")):
                 if self._files.exists(f"{self.path}/{name}"):
                     self._files.rename(f"{self.path}/{name}", f"{self.path}/{_REPLACED}/{name}")
-            self._announce()
+            self._show_to_readers()
             self._files.rename(pending, f"{self.path}/{_DONE}/{tag}")
 
-    def _announce(self) -> None:
-        """Called when the files of a change are in place."""
+    def _show_to_readers(self) -> None:
+        """Parts without rows have no files, but other readers need one to learn the columns from."""
+        if self.layout is not FLAT and not self._files.holds_data(self.path):
+            self._files.write_note(f"{self.path}/empty.parquet", as_parquet(to_arrow_schema(self.schema).empty_table()))
 
     def _move_in(self, staged: str, table: str, layout: Layout, tag: str) -> None:
         for name in self._files.data_names(staged, 1 if layout is FLAT else 2):
@@ -296,7 +300,7 @@ class NamedTable(Table):
         """Always, since the catalog knows the table even while it has no file."""
         return True
 
-    def _announce(self) -> None:
+    def _show_to_readers(self) -> None:
         self.spark.catalog.refreshTable(self.name)
 
 
@@ -305,5 +309,4 @@ def catalog_details(spark: SparkSession, name: str) -> dict:
 
 
 def note_layout(files: FileSystem, table: str, layout: KeyedLayout, schema: StructType) -> None:
-    """The schema is noted too, since a table of parts has no file while it has no rows."""
     files.write_note(f"{table}/{_LAYOUT}", json.dumps({"layout": asdict(layout), "schema": schema.jsonValue()}))
