@@ -34,6 +34,10 @@ def parts_for(stored_bytes: int) -> int:
     return min(max(MIN_PARTS, math.ceil(stored_bytes / BYTES_PER_PART)), MAX_RANGES)
 
 
+def part_in_name(name: str) -> int | None:
+    return int(number[1]) if (number := _PART_IN_NAME.search(name)) else None
+
+
 class Layout:
     """The flat layout, in which any file may hold any key. The others cut a table into numbered *parts*."""
 
@@ -58,7 +62,7 @@ class KeyedLayout(Layout, ABC):
     def files_for(self, keys: DataFrame, names: Sequence[str]) -> list[str]:
         """Those of a table's files that can hold ``keys``. One that another tool has added has no part, and may."""
         parts = {part for (part,) in keys.select(self.part()).distinct().collect()}
-        return [name for name in names if not (number := _PART_IN_NAME.search(name)) or int(number[1]) in parts]
+        return [name for name in names if part_in_name(name) in parts or part_in_name(name) is None]
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that puts each part into a subfolder."""

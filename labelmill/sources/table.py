@@ -29,7 +29,7 @@ from labelmill.operators.relational import conform, update_from
 from labelmill.schemas import check_schema
 from labelmill.session import scratch_table
 from labelmill.sources.filesystem import FileSystem, as_parquet, unfinished_beside
-from labelmill.sources.layouts import FLAT, Bucketed, KeyedLayout, Layout, layout_from
+from labelmill.sources.layouts import FLAT, Bucketed, KeyedLayout, Layout, layout_from, part_in_name
 
 PENDING = "_pending"
 # How long a reader waits for a writer to finish moving files.
@@ -107,11 +107,7 @@ class Table:
 
     def near(self, keys: DataFrame) -> DataFrame:
         """The rows of just those parts that can hold ``keys``; all rows if that lacks the key of the layout."""
-        if self.layout.key not in keys.columns:
-            return self.read()
-        typed = conform(keys, StructType([self.schema[self.layout.key]]))
-        names = self.between_changes(lambda: self._files.data_names(self.path))
-        return self._scan_files(self.layout.files_for(typed, names))
+        return self._scan_files(self._files_near(keys)) if self.layout.key in keys.columns else self.read()
 
     def between_changes(self, look: Callable[[], _Seen]) -> _Seen:
         """What ``look`` gives at a moment when no files are being moved."""
@@ -187,7 +183,7 @@ class Table:
                 self._stage(salted_join(stored, keys, [key], "left_anti", null_safe=True), change)
 
     def merge(self, keys: DataFrame, merged: Callable[[DataFrame], DataFrame], tag: str | None = None) -> None:
-        """In one step, put ``merged(rows)`` in the place of the ``rows`` of all files that hold one of ``keys``.
+        """In one step, put ``merged(rows)`` in the place of the ``rows`` of the files that may hold ``keys``.
 
         Those include rows with other keys, which it has to keep. ``keys`` are distinct, and should be stored.
         """
@@ -252,8 +248,20 @@ class Table:
         """The distinct values of ``columns`` in each ``_file``."""
         return rows.selectExpr(*columns, _FILE_NAME).distinct()
 
+    def _files_near(self, keys: DataFrame) -> list[str]:
+        names = self.between_changes(lambda: self._files.data_names(self.path))
+        return names and self.layout.files_for(conform(keys, StructType([self.schema[self.layout.key]])), names)
+
     def _files_holding(self, keys: DataFrame) -> list[str]:
-        located = self._located(self.near(keys), keys.columns)
+        """Where the parts of ``keys`` have one file each, those are taken unsearched, so that new keys join them."""
+        if self.layout.key in keys.columns:
+            names = self._files_near(keys)
+            if len(set(map(part_in_name, names)) - {None}) == len(names):
+                return names
+            rows = self._scan_files(names)
+        else:
+            rows = self.read()
+        located = self._located(rows, keys.columns)
         return self._files_of(salted_join(located, keys, keys.columns, "left_semi", null_safe=True))
 
     @staticmethod
