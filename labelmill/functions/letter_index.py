@@ -15,13 +15,15 @@ from labelmill.functions.similarity import SCORE_FUNCTIONS, NameBlock, leaders,
 
 # Up to so many hopeful names are simply scored one by one.
 _FEW = 16
+# With up to so many names, comparing all at once is quicker than choosing among them.
+SMALL_BLOCK = 2_000
 
 
 class LetterIndex:
     """For each letter, how often every name holds it."""
 
-    def __init__(self, names: Sequence[str]):
-        self._n_scored = 0
+    def __init__(self, names: Sequence[str], small_block: int = SMALL_BLOCK):
+        self._n_scored, self._all_at_once = 0, NameBlock(names) if len(names) <= small_block else None
         self._names, self._lengths = names, np.array([len(name) for name in names])
         self._alphabet = frozenset(joined := "".join(names))
         self._letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
@@ -31,6 +33,9 @@ class LetterIndex:
 
     def best(self, text: str, scorer: str, cutoff: int, top: int) -> list[tuple[int, int]]:
         """Index and score of the ``top`` names that reach ``cutoff``; of equal scores the earlier wins."""
+        if self._all_at_once:
+            self._n_scored += len(self._names)
+            return self._all_at_once.best(text, scorer, cutoff, top)
         ceilings = score_ceilings(self._shared_letters(text), self._lengths, len(text), scorer)
         hopeful = np.flatnonzero(ceilings >= cutoff)
         if len(hopeful) > _FEW + top:

@@ -204,7 +204,7 @@ def test_the_letter_index_finds_what_scoring_every_name_finds(texts, cutoff, top
     for scorer, score in similarity.SCORE_FUNCTIONS.items():
         in_order = sorted((-score(text, name), index) for index, name in enumerate(known))
         expected = [(index, -negated) for negated, index in in_order[:top] if -negated >= cutoff]
-        assert LetterIndex(known).best(text, scorer, cutoff, top) == expected
+        assert LetterIndex(known, small_block=0).best(text, scorer, cutoff, top) == expected
 
 
 def test_the_prefix_index_misses_no_pair_that_reaches_its_threshold(spark):
