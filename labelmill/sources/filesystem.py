@@ -1,4 +1,4 @@
-"""The few file-system calls that the jobs need. None of them deletes anything."""
+"""The few file-system calls that the jobs need. Only ``passing_folder`` deletes anything, and only its own."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ import os
 import stat
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -104,6 +105,14 @@ class FileSystem:
         yield unfinished
         self.rename(unfinished, path)
 
+    @contextmanager
+    def passing_folder(self, parent: str) -> Iterator[str]:
+        """A new folder in ``parent``, which is removed with its content if the block ends without an error."""
+        own = f"{parent}/passing-{uuid.uuid4().hex}"
+        self._store.mkdirs(self._path(own))
+        yield own
+        self._store.delete(self._path(own), True)
+
     def read_note(self, path: str) -> str:
         """The text of a small file."""
         with closing(self._store.open(self._path(path))) as file:
@@ -148,9 +157,13 @@ class TaskFolder:
         return True
 
     def files(self, share: int = 0, shares: int = 1) -> Iterator[ListedFile]:
-        """One share of the files directly in the folder, whatever their size, but for unfinished ones and checksums.
+        """One share of the files directly in the folder, even empty ones, but for unfinished ones and checksums."""
+        return filter(None, (look_up() for _, look_up in self.listing(share, shares)))
+
+    def listing(self, share: int, shares: int) -> Iterator[tuple[str, Callable[[], ListedFile | None]]]:
+        """The names behind ``files``, each with a call that looks it up and gives None if it is no file.
 
-        On a mounted file system the names stream by, and only those of the share are looked up. Other stores
+        On a mounted file system the names stream by, and nothing is looked up unasked. Other stores
         give nothing less than their whole listing.
         """
 
@@ -161,10 +174,11 @@ class TaskFolder:
 
         if isinstance(self._store, fs.LocalFileSystem):
             with os.scandir(self._root) as entries:
-                yield from filter(None, (_mounted_file(entry) for entry in entries if is_own(entry.name)))
+                yield from ((_name_of(entry), partial(_mounted_file, entry)) for entry in entries if is_own(entry.name))
         else:
             listed = self._store.get_file_info(fs.FileSelector(self._root))
-            yield from (self._listed(entry) for entry in listed if entry.is_file and is_own(entry.base_name))
+            own = (entry for entry in listed if entry.is_file and is_own(entry.base_name))
+            yield from ((entry.base_name, partial(self._listed, entry)) for entry in own)
 
     def table_files(self, name: str) -> list[ListedFile]:
         """In order, the file ``name`` itself, or those at any depth within it that a Parquet reader would see."""
@@ -210,9 +224,13 @@ class TaskFolder:
             yield from self._files_within(inner)
 
 
+def _name_of(entry: os.DirEntry) -> str:
+    return os.fsencode(entry.name).decode(errors="replace")
+
+
 def _mounted_file(entry: os.DirEntry) -> ListedFile | None:
     """None for a folder. A broken link, a name that is not UTF-8 or a file just gone is listed, and fails when read."""
-    name = os.fsencode(entry.name).decode(errors="replace")
+    name = _name_of(entry)
     try:
         status = entry.stat()
     except OSError:
