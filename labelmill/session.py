@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -18,6 +19,8 @@ from pyspark.sql.datasource import DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from labelmill.sources.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Results never depend on these settings; they only make the jobs cheaper to run.
@@ -38,6 +41,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _registered_sources: WeakKeyDictionary[SparkSession, set[type[DataSource]]] = WeakKeyDictionary()
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
 def build_session(
@@ -65,7 +69,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/labelmill/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of one step of a long job when that step ends. It has to store its result elsewhere."""
+    parent = _scratch_folder(spark)
+    with FileSystem(spark, parent).passing_folder(parent) as folder:
+        outer = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(outer)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return _passing_folder.get() or f"{shared_folder(spark)}/labelmill"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -93,7 +113,7 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that their Spark jobs share the executors."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from labelmill.operators.images import measure_images
 from labelmill.schemas import TABLES
-from labelmill.session import setting
+from labelmill.session import passing_scratch, setting
 from labelmill.sources.live_folder import watch_hocr_folder, watch_image_folder
 from labelmill.sources.live_table import watch_table
 from labelmill.sources.stores import Folder
@@ -54,7 +54,7 @@ def write_batches(
     ``write`` must end by changing ``target`` under that tag. Spark may deliver the last batch again
     after a stop, and the tag is what keeps it from being stored twice. Progress is saved at the path ``progress``.
     With ``every``, the query is returned while it runs, and looks for more data after so many seconds. Without,
-    it is returned when it has caught up and ended.
+    it is returned when it has caught up and ended. Scratch tables that ``write`` makes last only for its batch.
     """
     # The id stays the same across restarts, and tells this stream's batches from those of any other.
     stream_id: Future[str] = Future()
@@ -63,7 +63,8 @@ def write_batches(
         tag, has_state = f"batch-{number}-{stream_id.result()}", mode != "append"
         if not target.has(tag):
             if every is None or has_state or not batch.isEmpty():
-                write(batch, tag)
+                with passing_scratch(target.spark):
+                    write(batch, tag)
         elif has_state:
             # A stream with state saves it only while its batch is being read.
             batch.write.format("noop").mode("append").save()
