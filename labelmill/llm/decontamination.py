@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from labelmill.operators.relational import with_running_total
 from labelmill.session import scratch_table
 
 MAX_HIT_SHARE = 0.5
+MAX_NESTING = 3
 
 # An automaton is built from this much of the benchmark, and one item more. It takes up to 15 times that room.
 SHARD_BYTES = 1 << 20
@@ -131,28 +133,41 @@ def find_leaks(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     return found.select("doc_id", "n_words", n_hit, contaminated, "item_ids", "spans", "longest_match")
 
 
-def remove_leaks(docs: DataFrame, index: BenchmarkIndex, max_hit_share: float = MAX_HIT_SHARE) -> DataFrame:
+def remove_leaks(
+    docs: DataFrame, index: BenchmarkIndex, max_hit_share: float = MAX_HIT_SHARE, max_nesting: int = MAX_NESTING
+) -> DataFrame:
     """``docs`` with a line break in the place of each span of ``find_leaks``, and ``n_chars``, if any, counted anew.
 
-    A document of which more than ``max_hit_share`` of the words are hit goes altogether. Clean documents, null texts
-    among them, stay as they are, and hardly any is shuffled. All columns are kept, whatever their names. Missing and
-    repeated ids are settled by ``one_row_per_id``. No documents give no rows. The words on both sides of a cut become
-    neighbours, so an item that was wrapped around another one is only found by a second call.
+    The words on both sides of a cut become neighbours and may form a new leak, so cut texts are searched again and
+    the result holds none. A document goes altogether if it would lose more than ``max_hit_share`` of its words, or
+    if it still leaks after ``max_nesting`` such cuts.
+
+    Clean documents, null texts among them, stay as they are, and hardly any is shuffled or searched twice. All columns
+    are kept, whatever their names. Missing and repeated ids are settled by ``one_row_per_id``. No documents give
+    no rows.
     """
-    docs = one_row_per_id(docs)
-    found = find_leaks(docs, index).where("contaminated")
-    leaks = scratch_table(found.selectExpr("doc_id", "spans", "n_hit / n_words AS hit_share"), "leaks")
-    keyed = wrapped(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
-    flagged = flag_likely_members(keyed, leaks, ["doc_id"], "leaky")
-    suspects = flagged.where("leaky").join(leaks, "doc_id", "left")
-
-    rest = _outside_spans(F.col("doc.text").cast("binary"), F.col("spans"))
+    suspects = wrapped(one_row_per_id(docs)).selectExpr("bigint(doc_id) AS doc_id", "doc", "0L AS n_cut")
+    clean = []
+    for nesting in count(1):
+        found = find_leaks(suspects.select("doc_id", "doc.text"), index).where("contaminated")
+        leaks = scratch_table(found.select("doc_id", "spans", "n_hit", "n_words"), "leaks")
+        if leaks.isEmpty():
+            return reduce(DataFrame.union, clean, suspects.select("doc")).select("doc.*")
+        flagged = flag_likely_members(suspects, leaks, ["doc_id"], "leaky")
+        clean.append(flagged.where("NOT leaky").select("doc"))
+        marked = flagged.where("leaky").join(leaks, "doc_id", "left")
+        suspects = scratch_table(_cut(marked, max_hit_share if nesting <= max_nesting else 0.0), "cut")
+
+
+def _cut(marked: DataFrame, max_hit_share: float) -> DataFrame:
+    """Each ``doc`` without its ``spans``, if it has any. ``n_cut`` counts the words that it has lost so far."""
+    rest, columns = _outside_spans(F.col("doc.text").cast("binary"), F.col("spans")), marked.schema["doc"].dataType
     cut = F.col("doc").withField("text", rest)
-    if "n_chars" in docs.columns:
-        cut = cut.withField("n_chars", F.char_length(rest).cast(docs.schema["n_chars"].dataType))
-    kept = suspects.where(F.coalesce("hit_share", F.lit(0.0)) <= max_hit_share)
-    mended = kept.select(F.when(F.isnull("spans"), F.col("doc")).otherwise(cut).alias("doc"))
-    return flagged.where("NOT leaky").select("doc").union(mended).select("doc.*")
+    if "n_chars" in columns.names:
+        cut = cut.withField("n_chars", F.char_length(rest).cast(columns["n_chars"].dataType))
+    kept = marked.where(F.expr("coalesce((n_cut + n_hit) / (n_cut + n_words), 0)") <= max_hit_share)
+    doc = F.when(F.isnull("spans"), F.col("doc")).otherwise(cut).alias("doc")
+    return kept.select("doc_id", doc, F.expr("n_cut + coalesce(n_hit, 0) AS n_cut"))
 
 
 def _outside_spans(content: Column, spans: Column) -> Column:
