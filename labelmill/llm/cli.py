@@ -188,6 +188,13 @@ def _export_warc(spark: SparkSession, archive: str, files: str) -> None:
     log.info("wrote %d records", write_warc_files(records, files))
 
 
+def _compare_seals(spark: SparkSession, old_manifest: str, manifest: str, target: str) -> None:
+    """Compare the manifests of two releases, and list the added, removed and changed ids in the table changes."""
+    output = open_store(spark, target)
+    output.require_absent("changes")
+    output.create("changes", Manifest(spark, manifest).changes_since(Manifest(spark, old_manifest)))
+
+
 def _query(spark: SparkSession, query: str, folder: str, target: str) -> None:
     """Run a ready-made query, which reports an operator's decisions, and store the result under its name."""
     open_store(spark, target).create(query, _QUERIES[query](spark, folder))
@@ -202,7 +209,7 @@ def source_weight(argument: str) -> tuple[str, float]:
 _JOBS = (
     *(_drop_copies, _drop_near_copies, _drop_repeated_lines, _learn_languages, _keep_languages, _mix, _pack),
     *(_format_chats, _fingerprint, _find_changes, _filter_urls, _archive_pages, _import_warc, _export_warc),
-    *(_score_url_model, _decontaminate, _mine_phrases, _seal, _audit, _query),
+    *(_score_url_model, _decontaminate, _mine_phrases, _seal, _audit, _compare_seals, _query),
 )
 
 _STORE = "a folder or catalog:<database>"
@@ -216,6 +223,7 @@ _ARGUMENTS = {
     "model": {"help": "the folder of the language identifier"},
     "tests": {"help": f"where the table benchmark (item_id, text) is: {_STORE}"},
     "manifest": {"help": "the folder of the manifest"},
+    "old_manifest": {"help": "the folder of the earlier release's manifest"},
     "archive": {"help": "the folder of the archive"},
     "files": {"help": "the folder of .warc and .warc.gz files"},
     "query": {"choices": _QUERIES, "metavar": "query", "help": "one of %(choices)s"},

@@ -103,8 +103,7 @@ class Manifest:
 
     def subroots(self) -> DataFrame:
         """``source``, ``n_rows`` and ``subroot``. Two manifests hold the same rows of a source if those are equal."""
-        tops = self._tier(self._summary.source_tiers).selectExpr("place AS tree", "digest AS subroot")
-        return self._tables.read("sources").join(tops, "tree").selectExpr("source", "width AS n_rows", "subroot")
+        return self._sources().selectExpr("source", "width AS n_rows", "subroot")
 
     def proofs(self) -> DataFrame:
         """``doc_id``, ``leaf``, ``subroot`` and ``proof`` of every sealed row."""
@@ -130,6 +129,32 @@ class Manifest:
             "doc_id", "leaf", "subroot", "root", "proof", "folded_root", "finding = 'intact' AS verified", "finding"
         )
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each ``doc_id`` whose rows differ between two releases of a dataset, found without any of their texts.
+
+        It has ``n_added`` rows that ``earlier`` lacks and has lost ``n_removed``, and its ``change`` is ``added``,
+        ``removed`` or, if both, ``changed``. Sources with equal subroots are not compared any further. A repeated row
+        counts as often as it occurs, and null is an id like any other. Equal or empty releases give no rows.
+        """
+        if self._summary.columns != earlier._summary.columns:
+            raise ValueError(f"one manifest seals {self._summary.columns}, and the other {earlier._summary.columns}")
+        signed = self._leaves_unlike(earlier, sign=1).union(earlier._leaves_unlike(self, sign=-1))
+        uneven = signed.groupBy("doc_id", "digest").agg(F.sum("sign").alias("surplus")).where("surplus <> 0")
+        counts = "sum(greatest(surplus, 0)) AS n_added", "sum(greatest(-surplus, 0)) AS n_removed"
+        change = "CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' ELSE 'changed' END"
+        return uneven.groupBy("doc_id").agg(*map(F.expr, counts)).withColumn("change", F.expr(change))
+
+    def _leaves_unlike(self, other: Manifest, sign: int) -> DataFrame:
+        """The leaves of the sources that ``other`` does not hold in just the same way."""
+        sealed = "struct(source, width, subroot) AS sealed"
+        unlike = self._sources().selectExpr("tree", sealed).join(other._sources().selectExpr(sealed), "sealed", "anti")
+        leaves = salted_join(self._tier(0), scratch_table(unlike.select("tree"), "trees"), ["tree"], "left_semi")
+        return leaves.selectExpr("doc_id", "digest", f"{sign} AS sign")
+
+    def _sources(self) -> DataFrame:
+        tops = self._tier(self._summary.source_tiers).selectExpr("place AS tree", "digest AS subroot")
+        return self._tables.read("sources").join(tops, "tree")
+
     def _tier(self, number: int) -> DataFrame:
         return self._tables.read(f"tier_{number}")
 

@@ -105,3 +105,5 @@ def test_a_corpus_is_sealed_decontaminated_audited_and_mined(spark, output, caps
     assert audit.first().root in capsys.readouterr().out
     mined = run("mine-phrases", clean, "--min-count", "3").read("collocations")
     assert lookup(mined, "phrase", "a") == {"santa marta": 4}
+    main(["compare-seals", manifest.root, run("seal", clean).root, output.root])
+    assert lookup(output.read("changes"), "doc_id", "change") == {0: "removed", 1: "changed"}

@@ -90,3 +90,28 @@ def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark, tmp_path):
     assert row.leaf == row.subroot == row.root == row.folded_root and row.proof == ""
     empty = Manifest.create(nothing, f"{tmp_path}/empty")
     assert empty.root is None and empty.audit(nothing).isEmpty()
+
+
+def test_two_releases_are_compared_by_their_manifests_alone(spark, tmp_path):
+    steady = [(100 + n, f"text {n}", "en", None) for n in range(30)]
+    old = [(1, "same"), (2, ""), (3, "gone"), (4, "twice"), (4, "twice"), (None, "no id"), (6, "moved")]
+    new = [(1, "same"), (2, None), (4, "twice"), (5, "new"), (None, "no id"), (None, "no id")]
+    releases = [
+        [*steady, *((*row, "en", "web") for row in old)],
+        [*steady, *((*row, "en", "web") for row in new), (6, "moved", "en", "books")],
+        [],
+    ]
+    before, after, empty = (
+        Manifest.create(documents(spark, rows), f"{tmp_path}/{number}") for number, rows in enumerate(releases)
+    )
+    assert set(map(tuple, after.changes_since(before).collect())) == {
+        (2, 1, 1, "changed"),
+        (3, 0, 1, "removed"),
+        (4, 0, 1, "removed"),
+        (5, 1, 0, "added"),
+        (6, 1, 1, "changed"),
+        (None, 1, 0, "added"),
+    }
+    assert before._leaves_unlike(after, sign=-1).count() == len(old)
+    assert after.changes_since(after).isEmpty()
+    assert sum(row.n_removed for row in empty.changes_since(before).collect()) == len(releases[0])
