@@ -2,11 +2,16 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.llm.chat import format_chats
+from labelmill.llm.collocations import mine_collocations
+from labelmill.llm.decontamination import BenchmarkIndex, find_leaks
 from labelmill.llm.documents import one_row_per_id
+from labelmill.llm.manifest import Manifest
 from labelmill.llm.packing import pack_pieces
+from labelmill.session import scratch_path, small_frame
 
 # Operators whose result could depend on the order of arrival, each with input that is full of ties.
 CASES = {
@@ -38,3 +43,30 @@ def test_rows_that_arrive_in_another_order_the_second_time_give_the_same_result(
     lose_shuffle_files(spark)
     assert sorted(result.collect()) == sorted(first)
     assert rows_read.value > read_before
+
+
+def leaks(docs: DataFrame) -> DataFrame:
+    items = small_frame(docs.sparkSession, [(1, "w1 w2 w3"), (2, "w0 w0")], "item_id long, text string")
+    return find_leaks(docs, BenchmarkIndex(items))
+
+
+def audit(docs: DataFrame) -> DataFrame:
+    return Manifest.create(docs, scratch_path(docs.sparkSession, "manifest")).audit(docs)
+
+
+@pytest.mark.parametrize("operator", [leaks, mine_collocations, audit])
+def test_tasks_that_die_halfway_and_lost_shuffles_change_nothing(spark, operator):
+    def dying_at_first(batches):
+        for batch in batches:
+            mixed = batch.take(np.random.default_rng().permutation(len(batch)))
+            yield mixed[: len(batch) // 2]
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("a loss that is made up for the test")
+            yield mixed[len(batch) // 2 :]
+
+    text = "concat('w', id % 3, ' w', id % 5, ' w', id % 7) text"
+    docs = spark.range(0, 2000, 1, 2).selectExpr("id doc_id", text, "'en' lang", "string(id % 4) source", "8L n_chars")
+    expected, disturbed = sorted(operator(docs).collect()), operator(docs.mapInArrow(dying_at_first, docs.schema))
+    assert expected and sorted(disturbed.collect()) == expected
+    lose_shuffle_files(spark)
+    assert sorted(disturbed.collect()) == expected
