@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.llm import language, line_dedup, mixing, simhash
 from labelmill.llm.queries import TRAINING_MIX, pack_documents, read_table
-from labelmill.session import build_session, scratch_path
+from labelmill.session import build_session, passing_scratch, scratch_path
 from labelmill.sources.stores import Folder
 
 
@@ -72,13 +72,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the table ``documents`` in ``sf_dir``, and return the packed pieces.
 
     Every stage is stored as a Parquet table in ``output``, by default a new scratch folder, and read from
-    there by the next. A run that was stopped goes on behind its last finished stage.
+    there by the next; its scratch tables are then freed. A run that was stopped goes on behind its last finished stage.
     """
     stored = Folder(spark, output or scratch_path(spark, "corpus"))
     stored.pin_parameters("corpus", tables=sf_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored.read(name) if stored.exists(name) else stored.create(name, stage(spark, docs, sf_dir))
+        with passing_scratch(spark):
+            docs = stored.read(name) if stored.exists(name) else stored.create(name, stage(spark, docs, sf_dir))
     return docs
 
 

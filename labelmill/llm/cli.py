@@ -15,8 +15,7 @@ from labelmill.llm.collocations import CollocationRules, mine_collocations
 from labelmill.llm.decontamination import MAX_HIT_SHARE, BenchmarkIndex, MatchLimits, remove_leaks
 from labelmill.llm.manifest import Manifest
 from labelmill.llm.mixing import Recipe, mix_documents
-from labelmill.llm.packing import assemble_sequences, pack_pieces
-from labelmill.llm.tokens import estimate_pieces, token_pieces
+from labelmill.llm.packing import assemble_sequences, pack_texts
 from labelmill.llm.warc_files import read_warc_files, write_warc_files
 from labelmill.session import small_frame
 from labelmill.sources.stores import Folder, open_store
@@ -120,8 +119,7 @@ def _pack(spark: SparkSession, source: str, target: str, tokenizer: str, end_id:
     """Tokenise documents and pack them into the table sequences."""
 
     def sequences(docs: DataFrame) -> DataFrame:
-        pieces = token_pieces(docs, tokenizer, tokens, end_id)
-        return assemble_sequences(pack_pieces(pieces, tokens, estimate_pieces(docs, tokens)))
+        return assemble_sequences(pack_texts(docs, tokenizer, tokens, end_id))
 
     _derive(spark, source, "documents", target, "sequences", sequences)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import bisect
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from labelmill.llm import tokens
 from labelmill.llm.batches import Batches, map_batches, offsets_of
 from labelmill.operators.partitioning import shuffle_partitions
 
@@ -23,12 +24,26 @@ _PLACEMENT = ("sequence_id", "offset")
 _SEQUENCE_BITS_PER_TASK = 33
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, expected_pieces: int | None = None) -> DataFrame:
+def pack_texts(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+    """``pack_pieces`` of the ``token_pieces`` of ``docs``, whose ids cross the shuffle in as few bytes as hold them."""
+    id_type = tokens.narrowest_type(tokenizer_file, end_id)
+    pieces = tokens.token_pieces(docs, tokenizer_file, capacity, end_id, id_type)
+    widen = partial(tokens.widened, id_type=id_type)
+    return pack_pieces(pieces, capacity, tokens.estimate_pieces(docs, capacity), finish=widen)
+
+
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int,
+    expected_pieces: int | None = None,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda placed: placed,
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id``, ``piece``, ``length``, and any other columns).
 
     The pieces of a sequence lie without gaps from offset 0, and hold at most ``capacity`` tokens. They are dealt
     to tasks in turn, so every task gets the same mix of lengths and no key can be hot. ``expected_pieces``
-    only sizes that shuffle; give it if counting ``pieces`` would mean computing them twice.
+    only sizes that shuffle; give it if counting ``pieces`` would mean computing them twice. ``finish`` may change
+    the values in each batch of placed pieces, which saves a second pass through Python.
 
     Every row is placed once, also if it is repeated or has no id; columns that already have one of the two
     names are replaced. Lengths must lie between 1 and ``capacity``. No pieces give no rows.
@@ -39,7 +54,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, expected_pieces: int | None =
     # Mixed from a fixed order, so that copies scatter over the pools, yet a task that is run again packs alike.
     dealt = pieces.repartition(tasks).sortWithinPartitions("doc_id", "piece", "length").sortWithinPartitions(F.rand(0))
     placed = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
-    return map_batches(dealt, partial(_place, capacity=capacity), placed)
+    return map_batches(dealt, lambda batches: map(finish, _place(batches, capacity)), placed)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

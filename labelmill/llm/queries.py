@@ -87,11 +87,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, keep_ids:
     Without ``keep_ids`` only the checksums are shuffled, and the result has no ``token_ids``.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = tokens.token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    described, ids = ["doc_id", "piece", "start", "length", "ids_crc32"], ["token_ids"] if keep_ids else []
-    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).select(*described, *ids)
-    packed = packing.pack_pieces(summed, SEQUENCE_TOKENS, tokens.estimate_pieces(docs, SEQUENCE_TOKENS))
-    return packed.select(*described, "sequence_id", "offset", *ids)
+    described = "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")
+    if keep_ids:
+        packed = packing.pack_texts(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+        return packed.select(*described, "sequence_id", "offset", "token_ids")
+    summed = tokens.token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID).select(*described)
+    return packing.pack_pieces(summed, SEQUENCE_TOKENS, tokens.estimate_pieces(docs, SEQUENCE_TOKENS))
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:

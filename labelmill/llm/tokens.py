@@ -27,12 +27,14 @@ _PROBE = " It's  New York,\tin 20 26!\r\n\n( ok )\v- \f'd McÉlan?! STRAßE... a
 _USUAL_BYTES_PER_TOKEN = 4
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, id_type: np.dtype = TOKEN_TYPE
+) -> DataFrame:
     """Tokenise every row (``doc_id``, ``text``), add ``end_id``, and cut after every ``max_tokens`` ids.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``token_ids``,
-    as little-endian unsigned 32-bit numbers. ``tokenizer_file`` is a JSON file of the ``tokenizers`` library,
-    and is needed only where the job is started.
+    as numbers of ``id_type``: by default little-endian, unsigned and of 32 bits. ``tokenizer_file`` is a JSON file
+    of the ``tokenizers`` library, and is needed only where the job is started.
 
     A null or empty text is the single id ``end_id``, and texts of any length are tokenised whole. Each row
     counts on its own, also if it is repeated or has no id. No documents give no rows.
@@ -46,13 +48,30 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
         if "tokenizer" not in own:
             own["tokenizer"] = _WordwiseTokenizer(own["definition"])
         for batch in batches:
-            ids, offsets = own["tokenizer"].encode(batch["text"].cast(pa.string()))
+            # A mix repeats documents next to each other, and those are tokenised once.
+            distinct = batch["text"].cast(pa.string()).dictionary_encode()
+            ids, offsets = own["tokenizer"].encode(distinct.dictionary)
+            per_row = pa.LargeListArray.from_arrays(offsets, ids.astype(id_type, copy=False)).take(distinct.indices)
+            ids, offsets = per_row.values.to_numpy(), per_row.offsets.to_numpy()
             yield _cut(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long"), decodable("text").alias("text"))
     return map_batches(spread(texts, "doc_id"), cut_batches, _PIECES)
 
 
+def narrowest_type(tokenizer_file: str, end_id: int) -> np.dtype:
+    """The smallest ``id_type`` that holds every id of a tokenizer."""
+    largest = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True).values())
+    return np.min_scalar_type(largest)
+
+
+def widened(pieces: pa.RecordBatch, id_type: np.dtype) -> pa.RecordBatch:
+    """Rows of ``token_pieces`` with their ``token_ids`` turned from ``id_type`` into ``TOKEN_TYPE``."""
+    ids = np.frombuffer(b"".join(pieces["token_ids"].to_pylist()), id_type).astype(TOKEN_TYPE)
+    token_ids = _as_binary(ids, pieces["length"].to_numpy())
+    return pieces.set_column(pieces.schema.get_field_index("token_ids"), "token_ids", token_ids)
+
+
 def estimate_pieces(docs: DataFrame, max_tokens: int) -> int:
     """Roughly how many rows ``token_pieces`` will give, without tokenising."""
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -116,7 +135,10 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_lengths: np.ndarray, max_tokens
     piece = np.arange(len(doc)) - offsets_of(n_pieces)[doc]
     start = piece * max_tokens
     length = np.minimum(doc_lengths[doc] - start, max_tokens)
-    buffers = [offsets_of(length) * TOKEN_TYPE.itemsize, ids.astype(TOKEN_TYPE, copy=False)]
-    token_ids = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, *map(pa.py_buffer, buffers)])
-    columns = [doc_ids.take(doc), piece.astype(np.int32), start, length, token_ids.cast(pa.binary())]
+    columns = [doc_ids.take(doc), piece.astype(np.int32), start, length, _as_binary(ids, length)]
     return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
+
+
+def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    buffers = [offsets_of(lengths) * ids.itemsize, ids]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, *map(pa.py_buffer, buffers)]).cast(pa.binary())
