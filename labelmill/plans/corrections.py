@@ -15,6 +15,7 @@ from labelmill.operators.relational import largest
 from labelmill.schemas import WORD
 from labelmill.session import scratch_table, side_by_side
 from labelmill.sources.stores import Folder
+from labelmill.sources.summaries import stored_scans
 from labelmill.sources.table import Table
 
 
@@ -23,14 +24,14 @@ def replace_rescans(words: Table, hocr_files: DataFrame, image_files: DataFrame,
 
     New rows get ids above all stored ones. ``unused_files`` lists the other files of stored scans, with the reason.
     """
+    known = stored_scans(words)
 
     def read_files() -> DataFrame:
-        scans = scratch_table(rescans.scans_with_files(words.read(), hocr_files), "scans")
+        scans = scratch_table(rescans.scans_with_files(known, hocr_files), "scans")
         return read_arrived_scans(scratch_table(rescans.rescan_queue(scans, image_files), "queue"), hocr_files)
 
-    words.recover()
     read, last_id = side_by_side(
-        words.spark, lambda: reports.create_once("rescans", read_files), lambda: largest("id", words.read())
+        words.spark, lambda: reports.create_once("rescans", read_files), lambda: largest("id", known)
     )
     reports.create_once("unused_files", lambda: rescans.unused_files(read))
     if not words.has(run):

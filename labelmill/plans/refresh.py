@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from labelmill.plans.derived import merge_staged, of_records, redo_records, resi
 from labelmill.plans.ingest import store_pending_scans
 from labelmill.plans.inspect_files import note_measured
 from labelmill.schemas import LABEL_FIELDS, WORD
+from labelmill.session import scratch_table
 from labelmill.sources.stores import Folder, ParameterError
+from labelmill.sources.summaries import stored_scans
 
 _FILE_VERSION = ["path", "modified"]
 # Where several apply to a record, the first is reported.
@@ -36,7 +39,8 @@ def refresh_features(
 
     ``tables`` holds ``ocr_words``, ``text_extent`` and ``word_features``. The main job's other tables are kept up
     to date if they are there. Records that were corrected, added, removed or put on hold are found by comparison
-    with its ``candidate_records``. Only new or modified images are measured.
+    with its ``candidate_records``. Only new or modified images are measured. Of a word table with a keyed layout,
+    only the parts of touched records are read, and the files that its summary of scans does not cover yet.
 
     A call with the same ``run`` name finishes a stopped refresh and otherwise changes nothing; until then, other
     names are refused. Returns each touched record with its ``reason``, its numbers of feature rows before and
@@ -45,15 +49,16 @@ def refresh_features(
     tables.pin_parameters("labelling", fields=fields)
     _require_others_finished(tables, run)
     progress, words = tables.subfolder(_PROGRESS_PREFIX + run), tables.table("ocr_words")
+    scans = cache(lambda: stored_scans(words))
 
     measured = progress.create_once("measured_images", lambda: images.measure_images(_unmeasured(image_files, tables)))
     known_sizes = note_measured(measured, tables, run)
     if not words.has(ingest_tag := f"{run}-ingest"):
-        store_pending_scans(words, catalogue.scan_choices(), hocr_files, ingest_tag, known_sizes)
+        store_pending_scans(words, catalogue.scan_choices(), hocr_files, ingest_tag, known_sizes, scans())
 
     # Once the tables are merged nothing tells what was new, so this list is stored first.
     sizes, added = images.readable_sizes(measured), words.appended_by(ingest_tag)
-    touched = progress.create_once("touched", lambda: _touched_records(tables, catalogue, added, sizes))
+    touched = progress.create_once("touched", lambda: _touched_records(tables, catalogue, scans(), added, sizes))
     if not words.has(run):
         words.update("filename", sizes, run, near=touched)
 
@@ -82,16 +87,19 @@ def _unmeasured(image_files: DataFrame, tables: Folder) -> DataFrame:
     return flag_likely_members(image_files, new, _FILE_VERSION, "is_new").where("is_new")
 
 
-def _touched_records(tables: Folder, catalogue: Catalogue, added: DataFrame, sizes: DataFrame) -> DataFrame:
+def _touched_records(
+    tables: Folder, catalogue: Catalogue, scans: DataFrame, added: DataFrame, sizes: DataFrame
+) -> DataFrame:
     """Includes the null key: its words have no features, but they do have page sizes and an extent."""
     causes = added.where(f"processed = {WORD}").selectExpr("occid", "0 AS cause")
-    causes = causes.union(resized_records(tables.read("ocr_words"), sizes).selectExpr("occid", "1"))
+    causes = causes.union(resized_records(scans, sizes).selectExpr("occid", "1"))
     if tables.exists("candidate_records"):
         stored = tables.read("candidate_records")
         corrected = differing_keys(stored, catalogue.candidates().select(stored.columns), "occid")
         causes = causes.union(corrected.selectExpr("occid", "2"))
     reasons = causes.groupBy("occid").agg(F.get(F.lit(list(_REASONS)), F.min("cause")).alias("reason"))
-    return reasons.join(_rows_per_record(tables.read("word_features"), "n_before"), "occid", "left")
+    touched = scratch_table(reasons, "touched")
+    return touched.join(_rows_per_record(tables.table("word_features").near(touched), "n_before"), "occid", "left")
 
 
 def _report(touched: DataFrame, features: DataFrame, extents: DataFrame) -> DataFrame:

@@ -109,6 +109,13 @@ class Table:
         """The rows of just those parts that can hold ``keys``; all rows if that lacks the key of the layout."""
         return self._scan_files(self._files_near(keys)) if self.layout.key in keys.columns else self.read()
 
+    def file_names(self) -> list[str]:
+        return self.between_changes(lambda: self._files.data_names(self.path))
+
+    def in_files(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files, each with the name of its ``_file``."""
+        return self._scan_files(names).selectExpr("*", _FILE_NAME)
+
     def between_changes(self, look: Callable[[], _Seen]) -> _Seen:
         """What ``look`` gives at a moment when no files are being moved."""
         pending, done = f"{self.path}/{PENDING}", f"{self.path}/{_DONE}"
@@ -249,7 +256,7 @@ class Table:
         return rows.selectExpr(*columns, _FILE_NAME).distinct()
 
     def _files_near(self, keys: DataFrame) -> list[str]:
-        names = self.between_changes(lambda: self._files.data_names(self.path))
+        names = self.file_names()
         return names and self.layout.files_for(conform(keys, StructType([self.schema[self.layout.key]])), names)
 
     def _files_holding(self, keys: DataFrame) -> list[str]:

@@ -1,9 +1,8 @@
 """Tables that are laid out by a key: merges that prune, joins without a shuffle, and readers beside a writer."""
 
 import threading
-from contextlib import contextmanager
 from pathlib import Path
-from urllib.parse import unquote, urlparse
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,28 +16,12 @@ from labelmill.sources import table as tables
 from labelmill.sources.layouts import Bucketed, Partitioned
 from labelmill.sources.stores import Folder, Warehouse
 from labelmill.sources.table import UnfinishedChange
-from tests.helpers import Crash, assert_same_rows, crash_after_publishing, frame, lookup, word
+from tests.helpers import Crash, assert_same_rows, crash_after_publishing, files_of, frame, lookup, unreadable, word
 
 COLUMNS = "name string, number int"
 RANGES, BUCKETS = Partitioned(key="name", bounds=("k2", "k4", "k6", "l")), Bucketed(key="name", buckets=4)
 
 
-def files_of(rows) -> set[Path]:
-    return {Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles()}
-
-
-@contextmanager
-def unreadable(files: set[Path]):
-    """Within this context, any job that opens one of these files fails."""
-    contents = {path: path.read_bytes() for path in files}
-    for path, content in contents.items():
-        path.write_bytes(bytes(len(content)))
-    yield
-    for path, content in contents.items():
-        assert path.exists()
-        path.write_bytes(content)
-
-
 def test_every_key_finds_its_range(spark):
     keys = small_frame(spark, [(key,) for key in (None, "", "b", "b ", "d", "ｚ", "🌵")], "key string")
     assert [n for (n,) in keys.select(KeyRanges("key", ("b", "d", "ｚ")).number()).collect()] == [0, 0, 0, 1, 1, 2, 3]
