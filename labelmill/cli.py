@@ -32,6 +32,7 @@ from labelmill.schemas import FIELD_VERSIONS, LABEL_FIELDS, VERSIONS
 from labelmill.sources.layouts import MIN_PARTS, Partitioned
 from labelmill.sources.live_folder import watch_hocr_folder
 from labelmill.sources.stores import Folder, Warehouse, open_store
+from labelmill.sources.summaries import stored_scans
 from labelmill.streaming.digitise import ScanWatch
 from labelmill.streaming.jobs import classify_files, store_words
 from labelmill.streaming.ledger import keep_scan_ledger
@@ -191,7 +192,7 @@ def _watch_ingest(spark: SparkSession, files: str, folder: str, run: str, every:
     tables = Folder(spark, folder)
     (words,), (held,) = tables.changeable("ocr_words"), read_catalogue(tables)
     own = tables.subfolder(f"watch-{run}")
-    queue = own.create_once("queue", lambda: pending_queue(held.scan_choices(), words.read()))
+    queue = own.create_once("queue", lambda: pending_queue(held.scan_choices(), stored_scans(words)))
     store_words(watch_hocr_folder(files, own, every), queue, words, f"{own.root}/progress", every).awaitTermination()
 
 

@@ -7,7 +7,7 @@ import logging
 from labelmill.operators import images
 from labelmill.operators.catalogue import CATALOGUE_TABLES, Catalogue, delivered_addresses
 from labelmill.plans.catalogue import register_records, register_scans
-from labelmill.plans.ingest import store_pending_scans
+from labelmill.plans.ingest import store_page_sizes, store_pending_scans
 from labelmill.session import scratch_table
 from labelmill.sources.stores import Store
 
@@ -24,6 +24,7 @@ class CollectionUpdate:
     works on what those before it left, and readers of the tables see it as soon as it is finished. Stored ids never
     change, and new ones follow the largest. An update with the same ``run`` name finishes one that was stopped,
     and otherwise changes nothing. The images that cannot be read are listed in the table ``unreadable_images``.
+    Of a word table with a keyed layout, it reads the parts that change and the files that are new since the last job.
     """
 
     def __init__(self, delivery: Store, scans: Store, target: Store, run: str):
@@ -70,4 +71,4 @@ class CollectionUpdate:
             self.target.table("unreadable_images").replace("path", unreadable, deleting=measured)
         else:
             self.target.create("unreadable_images", unreadable)
-        self._words.update("filename", images.readable_sizes(measured), tag)
+        store_page_sizes(self._words, images.readable_sizes(measured), tag)

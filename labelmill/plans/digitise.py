@@ -98,7 +98,8 @@ class Digitisation:
         if not self.words.has("ingest"):
             candidates = self.output.read("candidate_records")
             choices = choose_scans(candidates, candidates)
-            store_pending_scans(self.words, choices, self._hocr_files, "ingest", self._page_sizes())
+            # A summary of the fresh copy would cost more than the one look that it saves.
+            store_pending_scans(self.words, choices, self._hocr_files, "ingest", self._page_sizes(), self.words.read())
 
     def _store_matches(self) -> None:
         """Also stores the extents, which need nothing but the words."""

@@ -17,9 +17,10 @@ from labelmill.operators import extent, hocr, images
 from labelmill.operators.ingest import read_arrived_scans, still_unread
 from labelmill.operators.labels import weak_labels
 from labelmill.operators.matching import NameMatcher
-from labelmill.plans.ingest import WordWriter
+from labelmill.plans.ingest import WordWriter, store_page_sizes
 from labelmill.sources.layouts import MIN_PARTS, Bucketed
 from labelmill.sources.live_table import is_resent
+from labelmill.sources.summaries import stored_scans
 from labelmill.sources.table import Table
 from labelmill.streaming.batches import stored_batch, write_batches
 from labelmill.streaming.extent_state import IDLE_SECONDS, widening_extents
@@ -39,10 +40,10 @@ def store_words(
     hocr_files: DataFrame, queue: DataFrame, words: Table, progress: str, every: float | None = None
 ) -> StreamingQuery:
     """Store the words of each queued record when its file arrives. ``queue`` must be a stored table."""
-    writer = WordWriter(words)
+    writer = WordWriter(words, stored_scans(words))
 
     def write(files: DataFrame, tag: str) -> None:
-        waiting = stored_batch(still_unread(queue, words.read()), words) if is_resent(files) else queue
+        waiting = stored_batch(still_unread(queue, stored_scans(words)), words) if is_resent(files) else queue
         writer.append(read_arrived_scans(waiting, files), tag)
 
     return write_batches(hocr_files, words, progress, write, every)
@@ -102,14 +103,14 @@ def apply_page_sizes(
     """Set the page size on the words of each arriving image, and list the files that are unreadable.
 
     A batch writes anew only those files of the word table in which a size changes. If the table is laid out by
-    ``filename``, it opens no other parts.
+    ``filename`` or ``occid``, it opens only the parts of its own scans.
     """
 
     def write(files: DataFrame, tag: str) -> None:
         measured = stored_batch(images.measure_images(files), words)
         if not unreadable.has(tag):
             unreadable.replace("path", images.unreadable_paths(measured), deleting=measured, tag=tag)
-        words.update("filename", images.readable_sizes(measured), tag)
+        store_page_sizes(words, images.readable_sizes(measured), tag)
 
     return write_batches(image_files, words, progress, write, every)
 
