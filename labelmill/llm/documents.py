@@ -8,12 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.operators.grouping import flag_likely_members, unused_name
+from labelmill.operators.grouping import SIEVE_ADDRESS_BITS, flag_likely_members, unused_name
 from labelmill.session import scratch_table
 
 WHITESPACE = " \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# With more members than bits, a sieve spares too few texts the shuffle to be worth a second scan.
+_MAX_SIEVED = 64 << SIEVE_ADDRESS_BITS
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -64,3 +67,17 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def wrapped(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the whole row as the struct ``doc``, so that no joined column can clash with its own."""
     return docs.select("doc_id", F.struct("*").alias("doc"))
+
+
+def with_exceptions(docs: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """``wrapped(docs)`` with the other columns of ``exceptions``, which are null for a document that has no row there.
+
+    Only the texts of the exceptions are shuffled, and by chance a few more; the others go from the scan straight
+    into the result. ``exceptions`` has at most one row per ``doc_id``, and should be stored.
+    """
+    if exceptions.count() > _MAX_SIEVED:
+        return wrapped(docs).join(exceptions.hint("shuffle_hash"), "doc_id", "left")
+    flagged = flag_likely_members(wrapped(docs), exceptions, ["doc_id"], "may_differ")
+    passing, meeting = (flagged.where(F.col("may_differ") == value).drop("may_differ") for value in (False, True))
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in exceptions.drop("doc_id").schema}
+    return meeting.join(exceptions.hint("shuffle_hash"), "doc_id", "left").union(passing.withColumns(nulls))

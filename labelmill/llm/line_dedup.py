@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelmill.llm.documents import WHITESPACE, ascii_lower, evaluated_once, one_row_per_id, or_empty, wrapped
+from labelmill.llm.documents import WHITESPACE, ascii_lower, evaluated_once, one_row_per_id, or_empty, with_exceptions
 from labelmill.operators.partitioning import shuffle_partitions, spread
 from labelmill.session import scratch_table
 
@@ -56,10 +56,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> Dat
     """``docs`` with the decisions of ``keep_bitmaps`` applied to ``text``, and to ``n_chars`` if it is there.
 
     A document that loses all its lines stays, with an empty text. Other columns pass unchanged.
+    Documents that lose no line bypass the join with the bitmaps, as in ``with_exceptions``.
     """
     docs = one_row_per_id(docs)
-    text = F.when(F.col("n_dropped") > 0, kept_text("doc.text", "keep")).otherwise(F.col("doc.text"))
-    marked = wrapped(docs).join(keep_bitmaps(docs, min_chars), "doc_id")
+    shortened = scratch_table(keep_bitmaps(docs, min_chars).where("n_dropped > 0").select("doc_id", "keep"), "bitmaps")
+    text = F.when(F.col("keep").isNotNull(), kept_text("doc.text", "keep")).otherwise(F.col("doc.text"))
+    marked = with_exceptions(docs, shortened)
     cleaned = marked.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 

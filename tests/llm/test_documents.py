@@ -1,8 +1,9 @@
-"""Settling rows that share an id. The texts are made up for the tests."""
+"""Settling rows that share an id, and bringing decisions to their documents. The texts are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from labelmill.llm.documents import one_row_per_id
+from labelmill.llm.documents import one_row_per_id, with_exceptions
 from labelmill.session import scratch_table
 from tests.helpers import lookup
 from tests.llm.helpers import documents, plan_of
@@ -25,3 +26,15 @@ def test_settled_ids_are_listed_without_reading_texts(spark):
     stored = scratch_table(documents(spark, [(1, "a"), (1, "b"), (2, "c")]), "documents")
     ids = one_row_per_id(stored).select("doc_id")
     assert "text:string" not in plan_of(ids) and sorted(ids.collect()) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(("max_sieved", "most_shuffled"), [(500, 505), (499, 5000)])
+def test_only_exceptions_are_shuffled_unless_too_many(spark, monkeypatch, as_if_large, max_sieved, most_shuffled):
+    monkeypatch.setattr("labelmill.llm.documents._MAX_SIEVED", max_sieved)
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'extra' AS may_differ", "'extra' AS mark")
+    marked = with_exceptions(docs, spark.range(10, 5010, 10).selectExpr("id AS doc_id", "-id AS mark"))
+    rows = marked.selectExpr("doc", "mark", "spark_partition_id() AS task").collect()
+    expected = [((n, "extra", "extra"), -n if n and n % 10 == 0 else None) for n in range(5000)]
+    assert sorted((tuple(row.doc), row.mark) for row in rows) == expected
+    joining_tasks = {row.task for row in rows if row.mark}
+    assert most_shuffled - 10 < sum(row.task in joining_tasks for row in rows) <= most_shuffled
