@@ -12,7 +12,7 @@ from itertools import accumulate, cycle, islice, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelmill.llm.documents import WORD_PATTERN, one_row_per_id, or_empty, wrapped
+from labelmill.llm.documents import WORD_PATTERN, one_row_per_id, or_empty, with_exceptions
 from labelmill.operators.partitioning import spread
 from labelmill.session import scratch_table, small_frame
 
@@ -98,11 +98,20 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as often as ``plan_mix`` takes it.
 
     A cut document is rounded to the nearest number of whole copies, and one without words is not taken.
+    Most documents are taken as often as is usual in their source, and those bypass the join with the plan.
     """
     docs = one_row_per_id(docs)
-    copies = plan_mix(docs, recipe).selectExpr("doc_id", "int(round(try_divide(taken, size))) AS copies")
-    chosen = wrapped(docs).join(copies.where("copies > 0"), "doc_id")
-    return chosen.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    counted = plan_mix(docs, recipe).selectExpr(
+        "doc_id",
+        "source",
+        "coalesce(int(round(try_divide(taken, size))), 0) AS copies",
+        "coalesce(int(round(try_divide(target, source_size))), 0) AS usual",
+    )
+    plan = scratch_table(counted, "copies")
+    by_source = F.broadcast(plan.select("source", "usual").distinct())
+    marked = with_exceptions(docs, plan.where("copies <> usual").select("doc_id", "copies"))
+    chosen = marked.join(by_source, F.col("doc.source").cast("string").eqNullSafe(F.col("source")))
+    return chosen.select("doc", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", "usual")))).select("doc.*")
 
 
 def capped_shares(total: Fraction, weights: Sequence[Fraction], caps: Sequence[int]) -> list[Fraction]:
