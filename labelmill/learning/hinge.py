@@ -1,14 +1,15 @@
 """Fits true support-vector machines, one per pair of labels and with the hinge loss, to any number of rows.
 
-Near a given boundary, a row's loss is either zero or linear in the weights, unless the row is close to its margin.
-So one pass over the rows adds up the linear part exactly, and samples rows the more surely the closer they are. A task
-per pair solves that bounded problem, and a second pass finds how far to go towards its solution. The sample only
-decides how fast this converges; where it ends is the optimum over all rows. A pair whose rows all fit into the sample
-is solved at once.
+A pair whose rows all fit into one task's sample is solved at once. The others take Newton steps on a hinge whose corner
+is rounded off over some *width*, which is halved until the rounding no longer matters. One pass over the rows adds up
+the slope exactly, and samples the rows near their margin, which alone bend the loss. A task per pair turns both into a
+direction, and a second pass finds how far to go. The sample only decides how fast this converges; where it ends is the
+optimum over all rows.
 """
 
 from __future__ import annotations
 
+import io
 import logging
 import math
 from collections.abc import Iterator, Sequence
@@ -18,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,23 @@ from labelmill.session import scratch_table, side_by_side
 
 log = logging.getLogger(__name__)
 
-_STEP_LENGTHS = np.append(0, 0.5 ** np.arange(0, 12, 0.5))
+_STEP_LENGTHS = np.append(0, 0.5 ** np.append(np.arange(0, 4, 0.5), np.arange(4, 20)))
+_SHORT_STEP = 0.25
 # How many tasks' summaries one task merges.
 _FAN_IN = 64
 _SUMMARIES = "pair bigint, sign bigint, sample binary, pull binary"
-# The leading columns of a sample, before the coordinates. A row's gap is how far it falls short of its margin.
-_RANK, _GAP, _COUNT, _POINT = 0, 1, 2, slice(3, None)
-_SMALLEST_GAP = 1e-9
+# The leading columns of a sample, before the coordinates.
+_RANK, _WEIGHT, _POINT = 0, 1, slice(2, None)
+
+_FIRST_WIDTH = 0.5
+# The width is halved once a step gains less than this share of what the rounding adds to the loss.
+_SHARPEN_BELOW = 0.2
+# A row that has just left its margin may come back, so its curvature fades over some steps instead of at once.
+_REMEMBERED_STEPS, _FADING = 5, 0.5
+# A row whose curvature, times the width, is below this is not worth sampling. Its slope still counts.
+_FLAT = 1e-5
+# Further than so many widths from the margin, the rounding is lost in the precision of a double.
+_ROUNDED_WIDTHS = 40
 
 
 @dataclass(frozen=True)
@@ -42,7 +54,8 @@ class HingeSettings:
     """The ``cost`` of the hinge loss and the kernel's ``gamma``, and then what bounds the work.
 
     The kernel is spanned by up to ``landmarks`` points, picked among ``landmark_pool`` rows. A task holds at most
-    ``sample_rows`` of each label. A pair is settled once a step gains less than ``tolerance`` of its objective.
+    ``sample_rows`` of each label. A pair is settled once a step's gain and the rounding of the hinge together are less
+    than ``tolerance`` of its objective.
     """
 
     cost: float = 1.0
@@ -76,7 +89,10 @@ class PairMachines:
 def fit_hinge(rows: DataFrame, settings: HingeSettings) -> PairMachines:
     """Fit to all ``rows`` (``label``, and ``point`` as an array of doubles). Equal rows are merged and weighted."""
     draw = F.expr(f"(pmod(xxhash64(label, point), {1 << 52}) + 1) / {1 << 52} AS draw")
-    distinct = scratch_table(rows.groupBy("label", "point").count().select("*", draw), "points")
+    merged, cores = rows.groupBy("label", "point").count(), rows.sparkSession.sparkContext.defaultParallelism
+    # A task sends samples for each label that it meets, so it should meet few.
+    in_order = merged.select("*", draw).repartitionByRange(cores, "label", "draw").sortWithinPartitions("label")
+    distinct = scratch_table(in_order, "points")
     pool = distinct.orderBy(F.xxhash64("draw")).limit(settings.landmark_pool).select("point")
     counts, candidates = side_by_side(rows.sparkSession, lambda: label_counts(distinct), pool.toArrow)
     kernel = KernelMap.spanning(as_matrix(candidates["point"]), settings.gamma, settings.landmarks)
@@ -90,20 +106,28 @@ def fit_hinge(rows: DataFrame, settings: HingeSettings) -> PairMachines:
     sizes, (first, second) = np.array(list(counts.values())), np.triu_indices(len(counts), 1)
     is_sampled = np.maximum(sizes[first], sizes[second]) > settings.sample_rows
     weights, is_open = np.zeros((len(first), kernel.width)), np.ones(len(first), bool)
-    for step in range(settings.max_steps):
+    shared, widths, recent = rows.sparkSession.sparkContext.broadcast(whitening), np.full(len(first), _FIRST_WIDTH), []
+    for _ in range(settings.max_steps):
         if not is_open.any():
             break
-        targets = weights.copy()
-        targets[is_open] = _solved(distinct, _Pass(machines(weights), is_open), whitening, settings, step == 0)
+        so_far, targets = machines(weights), weights.copy()
+        recent = [(so_far.coefficients, widths), *recent][:_REMEMBERED_STEPS]
+        summaries = _summaries(distinct, _Pass(so_far, is_open, widths), recent, is_sampled, settings.sample_rows)
+        targets[is_open] = _solved(summaries, _Pass(so_far, is_open, widths), weights, is_sampled, shared, settings)
+        weights[~is_sampled] = targets[~is_sampled]
         is_open &= is_sampled
-        if step == 0:
-            weights = targets
-            continue
+        if not is_open.any():
+            break
         tried = weights[:, None] + _STEP_LENGTHS[:, None] * (targets - weights)[:, None]
-        losses = _losses(distinct, _Pass(machines(weights), is_open), machines(targets).coefficients)
+        losses, roundings = _losses(distinct, _Pass(so_far, is_open, widths), machines(targets).coefficients)
         objectives = (tried[:, :, :-1] ** 2).sum(axis=2) / 2 + settings.cost * losses
-        weights = tried[np.arange(len(tried)), objectives.argmin(axis=1)]
-        is_open &= objectives.min(axis=1) < (1 - settings.tolerance) * objectives[:, 0]
+        rounded = objectives + settings.cost * roundings
+        best = np.arange(len(tried)), rounded.argmin(axis=1)
+        # A short step gains little because its direction was poor, not because the optimum is near.
+        gains = (rounded[:, 0] - rounded[best]) / np.clip(_STEP_LENGTHS[best[1]] / _SHORT_STEP, _STEP_LENGTHS[-1], 1)
+        weights, excess = tried[best], settings.cost * roundings[best]
+        widths = np.where(gains < _SHARPEN_BELOW * excess, widths / 2, widths)
+        is_open &= gains + excess > settings.tolerance * objectives[best]
     if is_open.any():
         log.warning("%d pairs of labels were still improving after %d steps", is_open.sum(), settings.max_steps)
     return machines(weights)
@@ -126,15 +150,21 @@ class _LabelRows(NamedTuple):
     draws: np.ndarray
 
     def gaps(self, coefficients: np.ndarray) -> np.ndarray:
-        """By pair and row."""
+        """By pair and row, how far the row falls short of its margin."""
         return 1 - self.signs[:, None] * (coefficients[self.pairs] @ self.closeness.T)
 
+    def derivatives(self, coefficients: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By pair and row, slope and curvature of the rounded hinge ``width * log(1 + exp(gap / width))``."""
+        slopes = (1 + np.tanh(self.gaps(coefficients) / (2 * widths[self.pairs, None]))) / 2
+        return slopes, slopes * (1 - slopes) / widths[self.pairs, None]
+
 
 class _Pass(NamedTuple):
-    """The machines that a pass measures the rows by, and the pairs that it is for."""
+    """The machines that a pass measures the rows by, the pairs that it is for, and the width of each pair's hinge."""
 
     machines: PairMachines
     is_open: np.ndarray
+    widths: np.ndarray
 
     def by_label(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_LabelRows]:
         first, second = np.triu_indices(len(self.machines.labels), 1)
@@ -148,7 +178,7 @@ class _Pass(NamedTuple):
 
 
 class _Summary(NamedTuple):
-    """One side of a pair: a priority ``sample`` (Duffield et al. 2007), and the closeness of all rows with a loss."""
+    """One side of a pair: a priority ``sample`` (Duffield et al. 2007), and all rows' closeness times slope."""
 
     sample: np.ndarray
     pull: np.ndarray
@@ -160,39 +190,50 @@ class _Summary(NamedTuple):
         return cls(sample[np.argsort(sample[:, _RANK])[: size + 1]], sum(part.pull for part in parts))
 
     @classmethod
-    def from_rows(cls, rows: pa.Table, dimensions: int, size: int) -> _Summary:
+    def from_rows(cls, rows: pa.Table, size: int) -> _Summary:
         parts = zip(rows["sample"].to_pylist(), rows["pull"].to_pylist(), strict=True)
-        width = _POINT.start + dimensions
-        summaries = [cls(np.frombuffer(sample).reshape(-1, width), np.frombuffer(pull)) for sample, pull in parts]
-        return cls.merged(summaries, size)
+        return cls.merged([cls(np.load(io.BytesIO(sample)), np.frombuffer(pull)) for sample, pull in parts], size)
 
     def as_row(self, pair: int, sign: int) -> pa.RecordBatch:
-        row = {"pair": pair, "sign": sign, "sample": self.sample.tobytes(), "pull": self.pull.tobytes()}
+        np.save(sample := io.BytesIO(), self.sample)
+        row = {"pair": pair, "sign": sign, "sample": sample.getvalue(), "pull": self.pull.tobytes()}
         return pa.RecordBatch.from_pylist([row])
 
     def weighted(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sampled rows, and for how many rows each one stands."""
+        """The sampled points, each with its weight divided by its chance of being sampled."""
         rows, threshold = self.sample[:size], self.sample[size, _RANK] if len(self.sample) > size else np.inf
-        return rows, np.maximum(rows[:, _COUNT], (np.abs(rows[:, _GAP]) + _SMALLEST_GAP) / threshold)
+        weights = rows[:, _WEIGHT].astype(float)
+        return rows[:, _POINT].astype(float), np.maximum(weights, np.sqrt(weights) / threshold)
+
 
+def _summaries(
+    rows: DataFrame, current: _Pass, recent: Sequence[tuple], is_sampled: np.ndarray, size: int
+) -> DataFrame:
+    """Each task's ``_Summary`` of both sides of each open pair, merged in a tree until few are left.
 
-def _summaries(rows: DataFrame, current: _Pass, size: int) -> DataFrame:
-    """Each task's ``_Summary`` of both sides of each open pair, merged in a tree until few are left."""
-    dimensions = current.machines.landmarks.shape[1]
+    A sampled pair's rows are weighted by their curvature under the ``recent`` coefficients and widths, the current ones
+    first. Single precision will do for those, as they only steer. Other pairs get all their rows, with their counts.
+    """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, int], list[_Summary]] = {}
         for own in current.by_label(batches):
-            all_gaps = own.gaps(current.machines.coefficients)
-            pulls = ((all_gaps > 0) * own.counts).astype(float) @ own.closeness
-            for side, gaps, pull in zip(zip(own.pairs.tolist(), own.signs.tolist()), all_gaps, pulls):
-                ranks = own.draws * (np.abs(gaps) + _SMALLEST_GAP) / own.counts
-                new = _Summary(np.column_stack([ranks, gaps, own.counts, own.points]), pull)
-                held[side] = [_Summary.merged([*held.get(side, []), new], size)]
+            slopes, curvatures = zip(*(own.derivatives(*step) for step in recent))
+            pulls = (slopes[0] * own.counts) @ own.closeness
+            faded = np.max([_FADING**age * each for age, each in enumerate(curvatures)], axis=0)
+            for pair, sign, bends, pull in zip(own.pairs.tolist(), own.signs.tolist(), faded, pulls):
+                if is_sampled[pair]:
+                    near = np.flatnonzero(bends * current.widths[pair] > _FLAT)
+                    weights = bends[near] * own.counts[near]
+                    ranks = own.draws[near] / np.sqrt(weights)
+                    sample = np.column_stack([ranks, weights, own.points[near]]).astype(np.float32)
+                else:
+                    sample = np.column_stack([own.draws / own.counts, own.counts, own.points])
+                held[pair, sign] = [_Summary.merged([*held.get((pair, sign), []), _Summary(sample, pull)], size)]
         return (summary.as_row(*side) for side, (summary,) in held.items())
 
     def merge(key: tuple, parts: pa.Table) -> pa.Table:
-        row = _Summary.from_rows(parts, dimensions, size).as_row(key[0].as_py(), key[1].as_py())
+        row = _Summary.from_rows(parts, size).as_row(key[0].as_py(), key[1].as_py())
         return pa.Table.from_batches([row]).append_column("part", parts["part"][:1])
 
     summaries = rows.mapInArrow(summarise, _SUMMARIES).withColumn("part", F.spark_partition_id().cast("long"))
@@ -204,41 +245,56 @@ def _summaries(rows: DataFrame, current: _Pass, size: int) -> DataFrame:
 
 
 def _solved(
-    rows: DataFrame, current: _Pass, whitening: np.ndarray, settings: HingeSettings, is_first: bool
+    summaries: DataFrame,
+    current: _Pass,
+    weights: np.ndarray,
+    is_sampled: np.ndarray,
+    whitening: Broadcast,
+    settings: HingeSettings,
 ) -> np.ndarray:
-    """The weights that solve each open pair's summaries. At first there is no boundary to be near to, and no pull."""
-    shared, machines = rows.sparkSession.sparkContext.broadcast(whitening), replace(current.machines, coefficients=None)
+    """Per open pair, where a Newton step leads from its ``weights``; or its solution, if all its rows are there."""
+    machines, widths = replace(current.machines, coefficients=None), current.widths
 
-    def solve(summaries: pa.Table) -> pa.Table:
-        signed, weights, pull = [], [], 0
+    def solve(parts: pa.Table) -> pa.Table:
+        pair, signed, costs, pull = parts["pair"][0].as_py(), [], [], 0
         for sign in (1, -1):
-            own = summaries.filter(pc.equal(summaries["sign"], sign))
-            summary = _Summary.from_rows(own, machines.landmarks.shape[1], settings.sample_rows)
-            sample, stands_for = summary.weighted(settings.sample_rows)
-            closeness = machines.closeness(sample[:, _POINT])
-            signed.append(sign * closeness @ shared.value)
-            weights.append(stands_for)
-            pull += sign * (summary.pull - (stands_for * (sample[:, _GAP] > 0)) @ closeness) @ shared.value
-        costs, pull = settings.cost * np.hstack(weights), pull * (0 if is_first else settings.cost)
-        found = widest_margin(np.vstack(signed), costs, pull)
-        return pa.table({"pair": summaries["pair"][:1], "weights": [found]})
-
-    tasks = min(int(current.is_open.sum()), 2 * rows.sparkSession.sparkContext.defaultParallelism)
-    by_pair = _summaries(rows, current, settings.sample_rows).repartition(tasks, "pair").groupBy("pair")
-    solutions = by_pair.applyInArrow(solve, "pair bigint, weights array<double>").toArrow()
+            summary = _Summary.from_rows(parts.filter(pc.equal(parts["sign"], sign)), settings.sample_rows)
+            points, stands_for = summary.weighted(settings.sample_rows)
+            signed += [sign * machines.closeness(step) @ whitening.value for step in in_steps(points)]
+            costs.append(settings.cost * stands_for)
+            pull += sign * settings.cost * summary.pull @ whitening.value
+        signed, costs = np.vstack(signed), np.hstack(costs)
+        if is_sampled[pair]:
+            signed *= np.sqrt(costs)[:, None]
+            # The intercept is free, so it needs some curvature of its own in case no row is near its margin.
+            penalty = np.append(np.ones(len(pull) - 1), settings.cost * _FLAT / widths[pair])
+            descent = pull - np.append(weights[pair, :-1], 0)
+            found = weights[pair] + np.linalg.solve(signed.T @ signed + np.diag(penalty), descent)
+        else:
+            found = widest_margin(signed, costs, np.zeros(len(pull)))
+        return pa.table({"pair": [pair], "weights": [found]})
+
+    tasks = min(int(current.is_open.sum()), summaries.sparkSession.sparkContext.defaultParallelism)
+    task_of_pair = ", ".join(map(str, np.cumsum(current.is_open) % tasks))
+    dealt = summaries.withColumn("task", F.expr(f"array({task_of_pair})[pair]")).repartitionById(tasks, "task")
+    solutions = dealt.groupBy("task", "pair").applyInArrow(solve, "pair bigint, weights array<double>").toArrow()
     return as_matrix(solutions.sort_by("pair")["weights"])
 
 
 def _losses(rows: DataFrame, current: _Pass, targets: np.ndarray) -> np.ndarray:
-    """By pair and step length, the summed hinge loss of all rows on the way to the coefficients ``targets``."""
-    shape = (len(targets), len(_STEP_LENGTHS))
+    """The hinge loss of all rows and what its rounding adds, each by pair and length of the step to ``targets``."""
+    shape = (2, len(targets), len(_STEP_LENGTHS))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         losses = np.zeros(shape)
         for own in current.by_label(batches):
             here, there = own.gaps(current.machines.coefficients), own.gaps(targets)
+            widths, counts = current.widths[own.pairs], own.counts.astype(float)
+            start, change = here / widths[:, None], (there - here) / widths[:, None]
             for place, length in enumerate(_STEP_LENGTHS):
-                losses[own.pairs, place] += np.maximum(here + length * (there - here), 0) @ own.counts
+                gaps = start + length * change
+                rounding = np.log1p(np.exp(-np.minimum(np.abs(gaps), _ROUNDED_WIDTHS)))
+                losses[:, own.pairs, place] += widths * [np.maximum(gaps, 0) @ counts, rounding @ counts]
         yield pa.record_batch({"place": np.arange(losses.size), "loss": losses.ravel()})
 
     totals = rows.mapInArrow(add_up, "place bigint, loss double").groupBy("place").agg(F.sum("loss").alias("loss"))
