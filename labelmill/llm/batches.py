@@ -6,22 +6,14 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-# Work on a batch of text takes many times its size, so Spark's usual 64 MB is too much for small executors.
-MAX_BATCH_BYTES = 2 << 20
+from labelmill.session import limit_batch_size
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def limit_batch_size(spark: SparkSession) -> None:
-    """Lower the session's size of Arrow batches to ``MAX_BATCH_BYTES``, unless it is lower already."""
-    if spark._jconf.arrowMaxBytesPerBatch() > MAX_BATCH_BYTES:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(MAX_BATCH_BYTES))
-
-
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` over batches of bounded size."""
     limit_batch_size(rows.sparkSession)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from labelmill.llm.batches import MAX_BATCH_BYTES, Batches, map_batches
+from labelmill.llm.batches import Batches, map_batches
 from labelmill.llm.warc_records import Damage, records_in
 from labelmill.operators.partitioning import shuffle_partitions
+from labelmill.session import MAX_BATCH_BYTES
 from labelmill.sources.files import list_files
 from labelmill.sources.filesystem import FileSystem, TaskFolder
 
