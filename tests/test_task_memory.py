@@ -72,3 +72,8 @@ def test_one_python_worker_measures_any_header(spark):
     assert measured._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
     expected = {file["path"]: image_size(file["content"] or b"") or (None, None) for file in files}
     assert {row.path: (row.x, row.y) for row in measured.collect()} == expected
+
+
+def test_a_stream_reads_repeated_documents_in_small_batches(scans, tmp_path):
+    batches = list(streamed(tmp_path / "scans/hocr_files.parquet", tmp_path / "notes"))
+    assert sum(map(len, batches)) == FILES and max(batch.nbytes for batch in batches) < MOST_BYTES
