@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelmill.functions.image_header import image_size
-from labelmill.operators import hocr
+from labelmill.operators import hocr, ingest
 from labelmill.operators.images import measure_images
 from labelmill.operators.scan_states import judged_files
 from labelmill.sources.live_table import TableReader
@@ -77,3 +77,14 @@ def test_one_python_worker_measures_any_header(spark):
 def test_a_stream_reads_repeated_documents_in_small_batches(scans, tmp_path):
     batches = list(streamed(tmp_path / "scans/hocr_files.parquet", tmp_path / "notes"))
     assert sum(map(len, batches)) == FILES and max(batch.nbytes for batch in batches) < MOST_BYTES
+
+
+def queue_of(scans: Folder):
+    """One pending record for each scan."""
+    columns = "concat('d', id) AS occid", "string(id) AS catalognumber", "concat('scans/d', id, '.jpg') AS url"
+    return ingest.pending_queue(scans.spark.range(FILES).selectExpr(*columns), scans.read("ocr_words"))
+
+
+def test_watched_documents_are_parsed_in_small_batches(scans, small_workers):
+    parsed = ingest.parse_queued(scans.read("hocr_files"), queue_of(scans))
+    assert [row.status for row in parsed.collect()] == ["ok"] * FILES
