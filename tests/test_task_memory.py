@@ -88,3 +88,8 @@ def queue_of(scans: Folder):
 def test_watched_documents_are_parsed_in_small_batches(scans, small_workers):
     parsed = ingest.parse_queued(scans.read("hocr_files"), queue_of(scans))
     assert [row.status for row in parsed.collect()] == ["ok"] * FILES
+
+
+def test_pending_scans_are_read_in_small_batches(scans, small_workers):
+    read = ingest.read_scans(scans.create("queue", queue_of(scans)), scans.read("hocr_files"))
+    assert [row.outcome for row in read.collect()] == ["ok"] * FILES
