@@ -9,6 +9,7 @@ from labelmill.functions.image_header import image_size
 from labelmill.operators import hocr, ingest
 from labelmill.operators.images import measure_images
 from labelmill.operators.scan_states import judged_files
+from labelmill.plans.ingest import store_pending_scans
 from labelmill.sources.live_table import TableReader
 from labelmill.sources.stores import Folder
 from tests.helpers import frame, hocr_document, jpeg, settings, write_tables
@@ -93,3 +94,9 @@ def test_watched_documents_are_parsed_in_small_batches(scans, small_workers):
 def test_pending_scans_are_read_in_small_batches(scans, small_workers):
     read = ingest.read_scans(scans.create("queue", queue_of(scans)), scans.read("hocr_files"))
     assert [row.outcome for row in read.collect()] == ["ok"] * FILES
+
+
+def test_words_are_appended_from_small_batches(scans, small_workers, output):
+    choices = queue_of(scans).select("occid", "catalognumber", "url")
+    added = store_pending_scans(output.copy_from(scans, "ocr_words"), choices, scans.read("hocr_files"))
+    assert [row.text for row in added.collect()] == ["uno"] * FILES
