@@ -100,3 +100,8 @@ def test_words_are_appended_from_small_batches(scans, small_workers, output):
     choices = queue_of(scans).select("occid", "catalognumber", "url")
     added = store_pending_scans(output.copy_from(scans, "ocr_words"), choices, scans.read("hocr_files"))
     assert [row.text for row in added.collect()] == ["uno"] * FILES
+
+
+def test_a_stream_reads_repeated_images_in_small_batches(scans, tmp_path):
+    batches = list(streamed(tmp_path / "scans/image_files.parquet", tmp_path / "notes"))
+    assert sum(map(len, batches)) == FILES and max(batch.nbytes for batch in batches) < MOST_BYTES
