@@ -10,6 +10,7 @@ from labelmill.operators import hocr, ingest
 from labelmill.operators.images import measure_images
 from labelmill.operators.scan_states import judged_files
 from labelmill.plans.ingest import store_pending_scans
+from labelmill.plans.inspect_files import measure_scans
 from labelmill.sources.live_table import TableReader
 from labelmill.sources.stores import Folder
 from tests.helpers import frame, hocr_document, jpeg, settings, write_tables
@@ -105,3 +106,8 @@ def test_words_are_appended_from_small_batches(scans, small_workers, output):
 def test_a_stream_reads_repeated_images_in_small_batches(scans, tmp_path):
     batches = list(streamed(tmp_path / "scans/image_files.parquet", tmp_path / "notes"))
     assert sum(map(len, batches)) == FILES and max(batch.nbytes for batch in batches) < MOST_BYTES
+
+
+def test_scans_are_measured_in_small_batches(scans, small_workers, output):
+    sizes = measure_scans(scans.read("image_files"), output)
+    assert [(row.x, row.y) for row in sizes.collect()] == [(30, 20)] * FILES
