@@ -1,5 +1,8 @@
 """Python tasks hold a few megabytes at a time, however large their input. All files are made up for the tests."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -111,3 +114,18 @@ def test_a_stream_reads_repeated_images_in_small_batches(scans, tmp_path):
 def test_scans_are_measured_in_small_batches(scans, small_workers, output):
     sizes = measure_scans(scans.read("image_files"), output)
     assert [(row.x, row.y) for row in sizes.collect()] == [(30, 20)] * FILES
+
+
+def test_a_stream_never_holds_a_whole_row_group(tmp_path):
+    edges = np.random.default_rng(0).random(4_000_000)
+    pq.write_table(pa.table({"word_x0": edges}), tmp_path / "words.parquet", row_group_size=len(edges))
+    rows, held, before = 0, 0, pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for batch in streamed(tmp_path / "words.parquet", tmp_path / "notes"):
+            assert np.array_equal(batch["word_x0"], edges[rows : rows + len(batch)])
+            rows += len(batch)
+            held = max(held, tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before)
+    finally:
+        tracemalloc.stop()
+    assert rows == len(edges) and held < edges.nbytes / 4
