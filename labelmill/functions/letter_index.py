@@ -15,6 +15,8 @@ from labelmill.functions.similarity import SCORE_FUNCTIONS, NameBlock, leaders,
 
 # Up to so many hopeful names are simply scored one by one.
 _FEW = 16
+# Names are scored in tiers of falling ceilings, and each tier raises the score that the next has to reach.
+_TIER_ENDS = (64, 256, 1_024)
 # With up to so many names, comparing all at once is quicker than choosing among them.
 SMALL_BLOCK = 2_000
 
@@ -44,6 +46,22 @@ class LetterIndex:
             cutoff = max(cutoff, sorted(SCORE_FUNCTIONS[scorer](text, self._names[n]) for n in likeliest)[-top])
             hopeful = hopeful[ceilings[hopeful] >= cutoff]
             self._n_scored += len(likeliest)
+        found, by_ceiling = [], hopeful[np.argsort(-ceilings[hopeful])]
+        for tier in np.split(by_ceiling, [end for end in _TIER_ENDS if end < len(hopeful)]):
+            found += self._best_among(np.sort(tier[ceilings[tier] >= cutoff]), ceilings, text, scorer, cutoff, top)
+            found = sorted(found, key=lambda match: (-match[1], match[0]))[:top]
+            if len(found) == top:
+                cutoff = found[-1][1]
+        return found
+
+    def take_tally(self) -> int:
+        """How many names have got past their ceiling since this was last asked."""
+        count, self._n_scored = self._n_scored, 0
+        return count
+
+    def _best_among(
+        self, hopeful: np.ndarray, ceilings: np.ndarray, text: str, scorer: str, cutoff: int, top: int
+    ) -> list[tuple[int, int]]:
         indexes = hopeful.tolist()
         names = [self._names[index] for index in indexes]
         self._n_scored += len(names)
@@ -53,11 +71,6 @@ class LetterIndex:
             found = leaders(text, names, ceilings[hopeful], scorer, cutoff, top)
         return [(indexes[place], score) for place, score in found]
 
-    def take_tally(self) -> int:
-        """How many names have got past their ceiling since this was last asked."""
-        count, self._n_scored = self._n_scored, 0
-        return count
-
     def _shared_letters(self, text: str) -> np.ndarray:
         shared = np.zeros(len(self._names), self._count_type)
         for letter, count in Counter(text).items():
