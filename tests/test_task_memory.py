@@ -134,3 +134,16 @@ def test_a_stream_never_holds_a_whole_row_group(tmp_path):
 def test_documents_are_checked_in_small_batches(scans, small_workers, output):
     verdicts = check_documents(scans.read("hocr_files"), output)
     assert [(row.status, row.n_words) for row in verdicts.collect()] == [("ok", 1)] * FILES
+
+
+def assert_streamed_in_small_batches(files: pa.Table, folder):
+    pq.write_table(files, folder / "files.parquet")
+    batches = list(streamed(folder / "files.parquet", folder / "notes"))
+    assert max(batch.nbytes for batch in batches) < MOST_BYTES
+    assert pa.Table.from_batches(batches).equals(files)
+
+
+def test_documents_that_follow_empty_ones_stream_in_small_batches(tmp_path):
+    documents = [""] * 40 + [f"{hocr_document('uno')}<!--{' ' * FILE_BYTES}-->"] * 2 * FILES
+    paths = [f"hocr/d{n}.hocr" for n in range(len(documents))]
+    assert_streamed_in_small_batches(pa.table({"path": paths, "hocr": documents}), tmp_path)
