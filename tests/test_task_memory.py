@@ -147,3 +147,9 @@ def test_documents_that_follow_empty_ones_stream_in_small_batches(tmp_path):
     documents = [""] * 40 + [f"{hocr_document('uno')}<!--{' ' * FILE_BYTES}-->"] * 2 * FILES
     paths = [f"hocr/d{n}.hocr" for n in range(len(documents))]
     assert_streamed_in_small_batches(pa.table({"path": paths, "hocr": documents}), tmp_path)
+
+
+def test_images_that_follow_failed_downloads_stream_in_small_batches(tmp_path):
+    images = [b""] * 40 + [jpeg(30, 20, thumbnail=bytes(FILE_BYTES))] * 2 * FILES
+    paths = [f"images/d{n}.jpg" for n in range(len(images))]
+    assert_streamed_in_small_batches(pa.table({"path": paths, "content": images}), tmp_path)
