@@ -153,3 +153,10 @@ def test_images_that_follow_failed_downloads_stream_in_small_batches(tmp_path):
     images = [b""] * 40 + [jpeg(30, 20, thumbnail=bytes(FILE_BYTES))] * 2 * FILES
     paths = [f"images/d{n}.jpg" for n in range(len(images))]
     assert_streamed_in_small_batches(pa.table({"path": paths, "content": images}), tmp_path)
+
+
+def test_a_run_of_large_images_among_small_ones_streams_in_small_batches(tmp_path):
+    small = [jpeg(30 + n, 20) for n in range(10 * FILES)]
+    large = [jpeg(30 + n, 20, thumbnail=bytes(FILE_BYTES)) for n in range(FILES)]
+    paths = [f"images/d{n}.jpg" for n in range(len(small + large))]
+    assert_streamed_in_small_batches(pa.table({"path": paths, "content": small + large}), tmp_path)
