@@ -18,6 +18,8 @@ from labelmill.operators.extent import EXTENT_COLUMNS, counted_words
 from labelmill.schemas import BOX_COLUMNS
 
 IDLE_SECONDS = 3600.0
+# A worker holds two pandas frames per record until it has an Arrow batch to send, so these batches are kept short.
+RECORDS_PER_BATCH = 1_000
 
 # With the left and top edges negated, an extent is the maximum in all twelve places.
 _SIGNS = ["-" if column.startswith("min_") else "" for column in EXTENT_COLUMNS]
@@ -30,17 +32,19 @@ def widening_extents(words: DataFrame, idle_seconds: float = IDLE_SECONDS) -> Da
     A record leaves the state with the first batch that comes ``idle_seconds`` after its last word. Words are
     combined before they are shuffled, so a record with a great many of them burdens no task.
     """
+    # States leave a worker only along with rows, so a record that has no news still has to give one.
+    no_news = pd.DataFrame({"occid": [None], "reach": [None]})
 
     def widen(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
+            yield no_news
             return
         known = [state.get[0]] if state.exists else []
         reach = np.fmax.reduce([*known, *(each for part in parts for each in part["reach"].array)]).tolist()
         state.update((reach,))
         state.setTimeoutDuration(max(1, round(1000 * idle_seconds)))
-        if known != [reach]:
-            yield pd.DataFrame({"occid": [key[0]], "reach": [reach]})
+        yield no_news if known == [reach] else pd.DataFrame({"occid": [key[0]], "reach": [reach]})
 
     edges = ", ".join(sign + column for sign, column in zip(_SIGNS, BOX_COLUMNS, strict=True))
     combined = counted_words(words).selectExpr("occid", f"array({edges}) AS reach").mapInArrow(_combine, _REACH)
@@ -48,7 +52,7 @@ def widening_extents(words: DataFrame, idle_seconds: float = IDLE_SECONDS) -> Da
         widen, _REACH, "reach array<double>", "update", GroupStateTimeout.ProcessingTimeTimeout
     )
     bounds = (f"{sign}reach[{place}] AS {name}" for place, (sign, name) in enumerate(zip(_SIGNS, EXTENT_COLUMNS)))
-    return widened.selectExpr("occid", *bounds)
+    return widened.where("reach IS NOT NULL").selectExpr("occid", *bounds)
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

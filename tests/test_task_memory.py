@@ -1,22 +1,27 @@
 """Python tasks hold a few megabytes at a time, however large their input. All files are made up for the tests."""
 
+import gc
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from labelmill.functions.image_header import image_size
 from labelmill.operators import hocr, ingest
+from labelmill.operators.extent import text_extents
 from labelmill.operators.images import measure_images
 from labelmill.operators.scan_states import judged_files
 from labelmill.plans.ingest import store_pending_scans
 from labelmill.plans.inspect_files import check_documents, measure_scans
 from labelmill.sources.live_table import TableReader
 from labelmill.sources.stores import Folder
-from tests.helpers import frame, hocr_document, jpeg, settings, write_tables
+from labelmill.streaming.jobs import track_extents
+from tests.helpers import assert_same_rows, frame, hocr_document, jpeg, settings, word, write_tables
 
 FILES = 300
 FILE_BYTES = 50_000
@@ -160,3 +165,27 @@ def test_a_run_of_large_images_among_small_ones_streams_in_small_batches(tmp_pat
     large = [jpeg(30 + n, 20, thumbnail=bytes(FILE_BYTES)) for n in range(FILES)]
     paths = [f"images/d{n}.jpg" for n in range(len(small + large))]
     assert_streamed_in_small_batches(pa.table({"path": paths, "content": small + large}), tmp_path)
+
+
+@pytest.mark.parametrize(("idle_seconds", "n_again"), [(3600, 3000), (0.001, 1)], ids=["unchanged", "idle"])
+def test_the_states_of_records_do_not_pile_up_in_a_worker(spark, tmp_path, output, monkeypatch, idle_seconds, n_again):
+    apply = GroupedData.applyInPandasWithState
+
+    def guarded(grouped, function, *arguments):
+        def checked(key, parts, state):
+            if key[0].endswith("000") and (held := sum(type(each) is pd.DataFrame for each in gc.get_objects())) > 2500:
+                raise MemoryError(f"{held} frames are held")
+            yield from function(key, parts, state)
+
+        return apply(grouped, checked, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", guarded)
+    source, extents = Folder(spark, f"{tmp_path}/source").table("ocr_words"), output.table("text_extent")
+    words = [word(n, "Flora", occid=f"d{n}0") for n in range(3000)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for arriving in (words, words[:n_again]):
+            source.append(frame(spark, "ocr_words", arriving).coalesce(1))
+            stream = spark.readStream.load(source.path, "parquet", source.schema)
+            track_extents(stream, extents, f"{output.root}/progress", idle_seconds=idle_seconds)
+    assert extents.read().count() == len(words)
+    assert_same_rows(extents.read(), text_extents(source.read()))
