@@ -2,12 +2,14 @@
 
 import gc
 import tracemalloc
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
@@ -18,10 +20,11 @@ from labelmill.operators.images import measure_images
 from labelmill.operators.scan_states import judged_files
 from labelmill.plans.ingest import store_pending_scans
 from labelmill.plans.inspect_files import check_documents, measure_scans
-from labelmill.sources.live_table import TableReader
+from labelmill.queries import streams
+from labelmill.sources.live_table import TableReader, watch_table
 from labelmill.sources.stores import Folder
 from labelmill.streaming.jobs import track_extents
-from tests.helpers import assert_same_rows, frame, hocr_document, jpeg, settings, word, write_tables
+from tests.helpers import assert_same_rows, catalogue_rows, frame, hocr_document, jpeg, settings, word, write_tables
 
 FILES = 300
 FILE_BYTES = 50_000
@@ -189,3 +192,67 @@ def test_the_states_of_records_do_not_pile_up_in_a_worker(spark, tmp_path, outpu
             track_extents(stream, extents, f"{output.root}/progress", idle_seconds=idle_seconds)
     assert extents.read().count() == len(words)
     assert_same_rows(extents.read(), text_extents(source.read()))
+
+
+@pytest.fixture
+def arrivals(tmp_path) -> str:
+    """Tables with a document and an image for each of five records, of which one has been read."""
+    keys = [f"d{n}" for n in range(5)]
+    return write_tables(
+        tmp_path / "arrivals",
+        ocr_words=[word(1, "uno")],
+        hocr_files=[{"path": f"hocr/{key}.hocr", "hocr": hocr_document("uno")} for key in keys],
+        image_files=[{"path": f"images/{key}.jpg", "content": jpeg(30, 20)} for key in keys],
+        **catalogue_rows([{"occid": key} for key in keys]),
+    )
+
+
+@pytest.fixture
+def steps_of_tasks(tmp_path, monkeypatch):
+    """A call that tells which Python steps have run together in a task, where each takes a worker of its own."""
+    (notes := tmp_path / "steps").mkdir()
+
+    def noted(step, function):
+        def call(values):
+            (notes / f"{TaskContext.get().taskAttemptId()}.{step}").touch()
+            return function(values)
+
+        return call
+
+    def watched(*arguments):
+        stream = watch_table(*arguments)
+        return stream.mapInArrow(noted("read", iter), stream.schema)
+
+    def together() -> set[tuple[str, ...]]:
+        steps = defaultdict(tuple)
+        for note in sorted(notes.iterdir()):
+            steps[note.stem] += (note.suffix[1:],)
+        return set(steps.values())
+
+    monkeypatch.setattr("labelmill.streaming.batches.watch_table", watched)
+    monkeypatch.setattr("labelmill.operators.images.image_size", noted("measure", image_size))
+    monkeypatch.setattr(hocr, "_outline", noted("parse", hocr._outline))
+    return together
+
+
+def test_a_watch_needs_one_python_worker_per_task(spark, arrivals, steps_of_tasks):
+    progress = streams.watch_scan_folders(spark, arrivals).collect()
+    assert sorted((row.n_added, row.n_sized) for row in progress) == [(0, 1)] + [(1, 1)] * 4
+    assert steps_of_tasks() == {("read",), ("measure",), ("parse",)}
+
+
+def test_the_scan_ledger_needs_one_python_worker_per_task(spark, arrivals, steps_of_tasks):
+    assert [row.state for row in streams.track_scan_files(spark, arrivals).collect()] == ["ready"] * 5
+    assert steps_of_tasks() == {("read",), ("measure",), ("parse",)}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["short queue", "long queue"])
+def test_streamed_ingest_needs_one_python_worker_per_task(spark, arrivals, steps_of_tasks, broadcast_limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert [row.text for row in streams.stream_ingest(spark, arrivals).collect()] == ["uno"] * 4
+    assert steps_of_tasks() == {("read",), ("parse",)}
+
+
+def test_the_daily_intake_needs_one_python_worker_per_task(spark, arrivals, steps_of_tasks):
+    assert [row.n_ok for row in streams.stream_daily_intake(spark, arrivals).collect()] == [5]
+    assert steps_of_tasks() == {("read",), ("parse",)}
