@@ -256,3 +256,8 @@ def test_streamed_ingest_needs_one_python_worker_per_task(spark, arrivals, steps
 def test_the_daily_intake_needs_one_python_worker_per_task(spark, arrivals, steps_of_tasks):
     assert [row.n_ok for row in streams.stream_daily_intake(spark, arrivals).collect()] == [5]
     assert steps_of_tasks() == {("read",), ("parse",)}
+
+
+def test_streamed_page_sizes_need_one_python_worker_per_task(spark, arrivals, steps_of_tasks):
+    assert [(row.x, row.y) for row in streams.stream_page_sizes(spark, arrivals).collect()] == [(30, 20)]
+    assert steps_of_tasks() == {("read",), ("measure",)}
