@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from labelmill.operators.catalogue import choose_scans
 from labelmill.operators.extent import text_extents
 from labelmill.operators.features import features_from_labels
+from labelmill.operators.ingest import last_ids
 from labelmill.operators.labels import Fields, field_matches, labels_from_matches
 from labelmill.operators.partitioning import spread_in_runs
 from labelmill.operators.relational import update_from
@@ -17,7 +18,7 @@ from labelmill.plans.catalogue import read_catalogue
 from labelmill.plans.ingest import store_pending_scans
 from labelmill.plans.inspect_files import measure_scans
 from labelmill.schemas import CORNER_COLUMNS, LABEL_FIELDS, SCALED_COLUMNS
-from labelmill.session import side_by_side
+from labelmill.session import scratch_table, side_by_side
 from labelmill.sources.layouts import FLAT, Layout
 from labelmill.sources.stores import Folder, Store
 
@@ -98,8 +99,9 @@ class Digitisation:
         if not self.words.has("ingest"):
             candidates = self.output.read("candidate_records")
             choices = choose_scans(candidates, candidates)
-            # A summary of the fresh copy would cost more than the one look that it saves.
-            store_pending_scans(self.words, choices, self._hocr_files, "ingest", self._page_sizes(), self.words.read())
+            # One pass tells the keys, the file names and the last id. A full summary would read more columns.
+            known = scratch_table(last_ids(self.words.read()), "last_ids")
+            store_pending_scans(self.words, choices, self._hocr_files, "ingest", self._page_sizes(), known)
 
     def _store_matches(self) -> None:
         """Also stores the extents, which need nothing but the words."""

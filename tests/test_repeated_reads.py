@@ -5,11 +5,16 @@ from unittest import mock
 import pytest
 
 from labelmill.operators import partitioning
+from labelmill.operators.relational import conform
+from labelmill.plans import digitise
 from labelmill.plans.derived import merge_staged
+from labelmill.plans.ingest import store_pending_scans
+from labelmill.schemas import MARKER, WORDS
 from labelmill.session import small_frame
 from labelmill.sources import table as tables
 from labelmill.sources.layouts import FLAT, Partitioned
-from tests.helpers import assert_same_rows, files_of
+from labelmill.sources.stores import Folder
+from tests.helpers import assert_same_rows, files_of, frame
 
 RANGES = Partitioned(key="occid", bounds=("a", "b"))
 either_layout = pytest.mark.parametrize("layout", [FLAT, RANGES], ids=["flat", "ranges"])
@@ -41,3 +46,33 @@ def test_redone_records_are_merged_by_their_stored_list(spark, output, as_if_lar
     assert_same_rows(output.read("word_labels"), labels(*kept, *redone))
     assert [files_of(call.args[1]) for call in joins.call_args_list] == [files_of(touched)] * 2
     assert calls_on(stored, searches) == 1
+
+
+def words_of(spark, *rows):
+    return conform(small_frame(spark, rows, "id bigint, occid string, filename string"), WORDS)
+
+
+def test_the_queue_is_worked_out_once_before_it_gets_its_page_sizes(spark, output, as_if_large):
+    known = output.create("ocr_words", words_of(spark, (7, "read", "a.jpg"), (7, "read", "a.jpg"), (3, None, None)))
+    # The addresses are made up for the test.
+    scans = [("read", "1", None), ("no_url", "2", None), (None, None, None), ("new", "3", "http://example.org/b.jpg")]
+    choices = small_frame(spark, scans, "occid string, catalognumber string, url string")
+    sizes = output.create("sizes", small_frame(spark, [("b.jpg", 8, 6), (None, 1, 1)], "filename string, x int, y int"))
+    words, stored, no_files = output.table("ocr_words"), files_of(known), frame(spark, "hocr_files", [])
+
+    with watched(partitioning, "_hot_keys") as searches:
+        added = store_pending_scans(words, choices, no_files, "monday", sizes, known).collect()
+    assert {(row.occid, row.processed) for row in added} == {(None, MARKER), ("no_url", MARKER), ("new", MARKER)}
+    assert sorted(row.id for row in added) == [8, 9, 10]
+    assert calls_on(stored, searches) == 0
+
+
+def test_the_main_job_queues_and_numbers_after_one_pass_over_its_words(spark, output, tiny_tables):
+    rows = [(7, "a", "a.jpg"), (7, "a", "a.jpg"), (2, "a", "a.jpg"), (9, None, "b.jpg"), (4, "a", None), (None, "", "")]
+    stored = files_of(output.create("ocr_words", words_of(spark, *rows)))
+
+    with mock.patch.object(digitise, "store_pending_scans") as store:
+        digitise.Digitisation(Folder(spark, tiny_tables), output).run(until="words")
+    known = store.call_args.args[-1]
+    assert not stored & files_of(known)
+    assert_same_rows(known, words_of(spark, *set(rows) - {(2, "a", "a.jpg")}).select("occid", "filename", "id"))
